@@ -100,3 +100,10 @@ class TopicArchive:
         # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy days.
         balanced = rows.select(*columns).hint("rebalance", columns[-1])
         balanced.write.mode("append").partitionBy(columns[-1]).parquet(self._folder / table)
+
+
+def archive_records(records: DataFrame, path: str) -> TopicArchive:
+    """Add topic records to the archive at a path; those it already holds are skipped."""
+    archive = TopicArchive(records.sparkSession, path)
+    archive.add(records)
+    return archive

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdpulse.jobs.archive import TopicArchive
+from crowdpulse.jobs.archive import archive_records
 from crowdpulse.operators import topic
 from crowdpulse.plans.shared_sql import RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
 from crowdpulse.session import new_work_folder
@@ -97,9 +97,8 @@ FROM copies GROUP BY emoji_type, window_start
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by event day with a quarantine, and summarize what was stored."""
-    archive = TopicArchive(spark, new_work_folder(spark, "archive"))
-    archive.add(read_payloads(spark, data_dir, "topic_records"))
-    return archive.summary()
+    records = read_payloads(spark, data_dir, "topic_records")
+    return archive_records(records, new_work_folder(spark, "archive")).summary()
 
 
 ARCHIVE_TOPIC_SQL = f"""

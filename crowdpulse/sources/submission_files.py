@@ -30,3 +30,8 @@ def read_submission_files(spark: SparkSession, path: str, streaming: bool = Fals
     """Every line as a `request_body`, with the `received_date` of its folder."""
     reader = spark.readStream if streaming else spark.read
     return reader.schema(_LINES).text(path)
+
+
+def as_requests(lines: DataFrame) -> DataFrame:
+    """Give each line the `request_id` that ingest needs. It is random, as equal lines are all events."""
+    return lines.withColumn("request_id", F.shiftrightunsigned(F.xxhash64(F.uuid()), 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+import time
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +15,8 @@ from crowdpulse.functions.times import as_interval
 from crowdpulse.operators.counting import REFRESH_INTERVAL
 from crowdpulse.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # State with a key per user, connection or event outgrows the heap, so it is kept on disk.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,6 +85,33 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Log each batch until all queries have ended. If one fails or on an interrupt, stop them all."""
+    logged = {query.id: -1 for query in queries}
+    try:
+        while True:
+            running = any(query.isActive for query in queries)
+            for query in queries:
+                logged[query.id] = _log_batches(query, after=logged[query.id])
+                if not query.isActive:
+                    query.awaitTermination()
+            if not running:
+                return
+            time.sleep(poll_seconds)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    for progress in query.recentProgress:
+        if progress.batchId > after and progress.numInputRows:
+            after = progress.batchId
+            observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+            log.info("Batch %d read %d rows %s", after, progress.numInputRows, observed or "")
+    return after
+
+
 class Ledger:
     """The stored output of a job that settles some rows in each batch and carries the rest over.
 
