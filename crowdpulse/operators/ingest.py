@@ -35,8 +35,7 @@ def validate(
     return (
         with_fields(requests, body)
         .withColumn("missing_fields", payloads.missing_fields(F.col("fields"), required))
-        .withColumn("status", status)
-        .drop("fields")
+        .select(*requests.columns, status.alias("status"), lacking)
     )
 
 

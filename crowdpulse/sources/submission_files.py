@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.times import utc_date
 
 _LINES = "request_body string, received_date date"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_submission_files(submissions: DataFrame, path: str) -> None:
@@ -18,12 +19,19 @@ def write_submission_files(submissions: DataFrame, path: str) -> None:
     line = F.col("request_body")
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
-    (
-        submissions.where(F.col("request_body").isNotNull())
-        .select(line.alias("line"), utc_date("received_at").alias("received_date"))
-        .write.partitionBy("received_date")
-        .text(path)
-    )
+    columns = [line.alias("line"), utc_date("received_at").alias("received_date")]
+    has_mark = F.col("request_body").startswith(_BYTE_ORDER_MARK)
+    submissions.where(~has_mark).select(columns).write.partitionBy("received_date").text(path)
+    _append_marked_lines(submissions.where(has_mark).select(columns), path)
+
+
+def _append_marked_lines(lines: DataFrame, path: str) -> None:
+    """Readers drop a byte order mark that opens a file, so such a file gets a second one to lose."""
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    padded = F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), "line")
+    for (day,) in lines.select("received_date").distinct().collect():
+        of_day = lines.where(F.col("received_date") == day).select(padded)
+        of_day.write.mode("append").text(f"{path}/received_date={day}")
 
 
 def read_submission_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

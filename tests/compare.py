@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 from collections.abc import Iterable, Sequence
 
@@ -70,8 +69,3 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     kinds = [[field.type.id for field in _zoneless(table).schema] for table in (actual, expected)]
     assert kinds[0] == kinds[1], f"{actual.schema} is not {expected.schema}"
     assert_rows(_tuples(actual), _tuples(expected))
-
-
-def micros(instant: datetime.datetime) -> int:
-    """Microseconds since the epoch of a zoneless UTC time."""
-    return (instant - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1)
