@@ -11,6 +11,7 @@ SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 # Stands for the end of an open interval: some 73,000 years away, with room left for arithmetic.
 FOREVER = 2**61

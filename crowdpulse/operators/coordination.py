@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import SECOND
@@ -25,20 +25,17 @@ def lockstep_links(
     beats, so that heavy senders are not linked by chance. This rule itself bounds both the pairs of a
     beat and the links of a sender.
     """
-    presses = materialize(
-        with_values(reactions, "user_id", *_BEAT).select(*_BEAT, "user_id").distinct()
-    )
+    presses = with_values(reactions, "user_id", *_BEAT).select(*_BEAT, "user_id").distinct()
     # One sender more than a crowd is enough to recognize it.
-    beats = (
+    members = (
         top_rows(presses, _BEAT, [F.col("user_id")], crowd + 1)
-        .groupBy(*_BEAT)
-        .agg(F.collect_list("user_id").alias("users"))
-        .where(F.size("users").between(2, crowd))
+        .withColumn("senders", F.max("place").over(Window.partitionBy(*_BEAT)))
+        .where(F.col("senders").between(2, crowd))
     )
+    lower = Window.partitionBy(*_BEAT).orderBy("user_id").rowsBetween(Window.unboundedPreceding, -1)
     pairs = (
-        beats.withColumn("source", F.explode("users"))
-        .withColumn("target", F.explode("users"))
-        .where(F.col("source") < F.col("target"))
+        members.withColumn("partners", F.collect_list("user_id").over(lower))
+        .select(F.explode("partners").alias("source"), F.col("user_id").alias("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= min_shared)

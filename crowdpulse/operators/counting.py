@@ -55,18 +55,16 @@ def windowed_counts(
     come for them; complete mode counts every row regardless. Each task counts before the one shuffle,
     so a dominant emoji causes no skew.
     """
+    events = with_values(events, "event_ts")
+    groups = [*keys, bucket_start("event_ts", window).alias("window_start")]
     if lateness is not None:
-        events = events.withWatermark("event_ts", as_interval(lateness))
-    return (
-        events.groupBy(*keys, F.window("event_ts", as_interval(window)))
-        .agg(F.count("*").alias("event_count"))
-        .select(
-            *keys,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_count",
-        )
-    )
+        # Spark's watermark starts at the epoch, which would make earlier times late from the outset.
+        events = events.withColumn("clock", F.greatest("event_ts", F.timestamp_micros(F.lit(0))))
+        events = events.withWatermark("clock", as_interval(lateness))
+        groups.append(F.window("clock", as_interval(window)))
+    window_end = shift("window_start", window).alias("window_end")
+    counts = events.groupBy(*groups).agg(F.count("*").alias("event_count"))
+    return counts.select(*keys, "window_start", window_end, "event_count")
 
 
 def with_scaled_count(counts: DataFrame, threshold: int = SCALE_THRESHOLD) -> DataFrame:

@@ -14,8 +14,8 @@ from crowdpulse.functions.times import MINUTE, floor_to
 from crowdpulse.operators.events import non_empty_payloads, with_values
 from crowdpulse.operators.registry import live_changes, live_intervals, route
 from crowdpulse.primitives.intervals import interval_gaps, interval_join, newest_live
-from crowdpulse.primitives.joins import setting_values
-from crowdpulse.primitives.running import Running, with_running
+from crowdpulse.primitives.joins import setting_array
+from crowdpulse.primitives.running import Running, latest, with_running
 from crowdpulse.primitives.timeline import with_events_within
 from crowdpulse.session import materialize
 
@@ -27,8 +27,7 @@ def arrivals(reactions: DataFrame) -> DataFrame:
 
 def fan_out(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Copy every row of a table or stream to every `cluster_id`, with no join and no shuffle."""
-    cluster_ids = F.lit(setting_values(clusters, "cluster_id")).cast("array<string>")
-    return rows.withColumn("cluster_id", F.explode(cluster_ids))
+    return rows.withColumn("cluster_id", F.explode(setting_array(clusters, "cluster_id")))
 
 
 def deliver(
@@ -120,20 +119,26 @@ def counts_by_sender_cluster(
     which the id's cluster changes, and each reaction takes the latest of those.
     """
     connections = live_intervals(route(with_values(subscriptions, "recipient"), clusters))
-    switches = materialize(
-        newest_live(connections, "recipient", F.struct("connection_id", "cluster_id")).select(
-            F.col("recipient").alias("user_id"),
-            "at",
-            F.struct("at", "label.cluster_id").alias("switch"),
-        )
+    # Clusters travel as their numbers from 1, with 0 for none, which aggregate without a sort.
+    cluster_ids = setting_array(clusters, "cluster_id")
+    number = F.array_position(cluster_ids, F.col("cluster_id")).cast("int").alias("number")
+    switches = newest_live(connections, "recipient", F.struct("connection_id", number)).select(
+        F.col("recipient").alias("user_id"), "at", F.zeroifnull("label.number").alias("switch")
+    )
+    merged = arrivals(reactions).unionByName(materialize(switches), allowMissingColumns=True)
+    placed = with_running(
+        merged.withColumn("is_reaction", F.isnull("switch")),
+        ["user_id"],
+        ["at", "is_reaction"],
+        copies="copies",
+        number=Running(latest, F.col("switch")),
     )
-    presses = arrivals(reactions).groupBy("user_id", "at", "emoji_type").count()
-    merged = presses.unionByName(switches, allowMissingColumns=True)
-    minute = F.timestamp_micros(floor_to(F.col("at"), MINUTE)).alias("minute_start")
-    # A switch has no `count`, so it sorts before the reactions of the same instant.
     return (
-        with_running(merged, ["user_id"], ["at", "count"], switch=Running(F.max, F.col("switch")))
-        .where(F.col("count").isNotNull())
-        .groupBy(F.col("switch.cluster_id").alias("cluster_id"), "emoji_type", minute)
-        .agg(F.sum("count").alias("event_count"))
+        placed.where("is_reaction")
+        .groupBy(
+            F.get(cluster_ids, F.col("number") - 1).alias("cluster_id"),
+            "emoji_type",
+            F.timestamp_micros(floor_to(F.col("at"), MINUTE)).alias("minute_start"),
+        )
+        .agg(F.sum("copies").alias("event_count"))
     )

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.lines import DISCONNECTED_LINE, render, user_or_unknown
 from crowdpulse.functions.times import FOREVER, HOUR, SECOND, floor_to
 from crowdpulse.operators.delivery import arrivals
+from crowdpulse.operators.events import with_values
 from crowdpulse.operators.feeds import notices
-from crowdpulse.operators.registry import stays
-from crowdpulse.primitives.intervals import as_intervals, ends_of_time, interval_join, sessions
+from crowdpulse.operators.registry import live_intervals
+from crowdpulse.primitives.intervals import (
+    as_intervals,
+    disjoint_parts,
+    ends_of_time,
+    interval_join,
+    sessions,
+)
 from crowdpulse.primitives.joins import lookup_join
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.primitives.timeline import with_events_before, with_events_within
@@ -27,32 +34,29 @@ def _silences(events: DataFrame, timeout: int) -> DataFrame:
     """The pauses longer than `timeout` between events `at`, from `start` to `end`.
 
     The times before the first event and after the last are silences too. No pause inside a slot as
-    long as the timeout can be one, so only each slot's first and last event are compared.
+    long as the timeout can be one, so only one row per slot of the calendar is put in order, and
+    there are no more silences than that, whatever the traffic.
     """
-    slots = (
+    return (
         events.select("at")
         .unionByName(ends_of_time(events.sparkSession))
         .groupBy(floor_to(F.col("at"), timeout))
         .agg(F.min("at").alias("end"), F.max("at").alias("last"))
-    )
-    return (
-        with_running(slots, [], ["end"], HOUR, start=Running(F.max, F.col("last"), "before"))
+        .select(F.lag("last").over(Window.orderBy("end")).alias("start"), "end")
         .where(F.col("end") - F.col("start") > timeout)
-        .select("start", "end")
     )
 
 
 def _cut_after_silences(spans: DataFrame, silences: DataFrame) -> DataFrame:
     """Cut recipients' spans wherever a silence ends, so that no piece has one between two events."""
-    numbered = with_running(
-        materialize(silences),
-        [],
-        ["end"],
-        HOUR,
-        number=Running(F.sum, F.lit(1)),
-        begin=Running(F.max, F.col("end"), "before"),
+    in_order = Window.orderBy("end")
+    periods = materialize(
+        silences.select(
+            F.row_number().over(in_order).alias("number"),
+            F.lag("end").over(in_order).alias("begin"),
+            F.col("end").alias("at"),
+        )
     )
-    periods = materialize(numbered.select("number", "begin", F.col("end").alias("at")))
     probes = spans.withColumn("at", F.explode(F.array(F.col("start") + 1, "end")))
     touched = F.sequence(F.min("events_before") + 1, F.max("events_before") + 1)
     pieces = (
@@ -69,11 +73,13 @@ def _cut_after_silences(spans: DataFrame, silences: DataFrame) -> DataFrame:
 def _delivery_runs(reactions: DataFrame, subscriptions: DataFrame, timeout: int) -> DataFrame:
     """Each recipient's deliveries as runs without an idle pause: `first_at`, `last_at`, `events`.
 
-    Everybody who is connected gets the same reactions. So within a stay, a recipient is idle only when
+    Everybody who is connected gets the same reactions. So a connected recipient is idle only when
     the whole audience is silent, and single deliveries need not be listed.
     """
     events = arrivals(reactions)
-    pieces = _cut_after_silences(materialize(stays(subscriptions)), _silences(events, timeout))
+    connections = live_intervals(with_values(subscriptions, "recipient"))
+    connected = materialize(disjoint_parts(connections, ["recipient"]))
+    pieces = _cut_after_silences(connected, _silences(events, timeout))
     runs = with_events_within(materialize(pieces), events).where(F.col("events") > 0)
     return runs.select("recipient", "first_at", "last_at", "events")
 
@@ -137,22 +143,15 @@ def _expiring_lulls(lulls: DataFrame, logged: DataFrame, timeout: int) -> DataFr
     Timers can run out only in a calm: from `timeout` after a logged notice until the next one. Adds
     the `calm_start` and `calm_end` around `due`, and the start of the `next_calm`.
     """
-    calms = _silences(logged, timeout).select(
-        (F.col("start") + timeout).alias("calm_start"), F.col("end").alias("calm_end")
-    )
-    linked = with_running(
-        materialize(calms),
-        [],
-        ["calm_start"],
-        HOUR,
-        start=Running(F.max, F.col("calm_end"), "before"),
-        next_calm=Running(F.min, F.col("calm_start"), "after"),
-    )
-    catchments = linked.withColumns(
+    in_order = Window.orderBy("end")
+    calm_start = F.col("start") + timeout
+    # A calm catches the timers that are due in it, and those held up since the calm before.
+    catchments = _silences(logged, timeout).withColumns(
         {
-            "start": F.coalesce("start", F.lit(-FOREVER)),
-            "end": F.col("calm_end"),
-            "next_calm": F.coalesce("next_calm", F.lit(FOREVER)),
+            "calm_start": calm_start,
+            "calm_end": F.col("end"),
+            "next_calm": F.lead(calm_start, 1, FOREVER).over(in_order),
+            "start": F.lag("end", 1, -FOREVER).over(in_order),
         }
     )
     own_expiry = F.col("last_at") + timeout

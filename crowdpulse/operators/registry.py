@@ -40,11 +40,6 @@ def live_intervals(connections: DataFrame) -> DataFrame:
     return as_intervals(connections, "connected_at", "disconnected_at")
 
 
-def stays(subscriptions: DataFrame) -> DataFrame:
-    """The stretches, `start` to `end`, in which a named recipient had at least one live connection."""
-    return merge_intervals(live_intervals(with_values(subscriptions, "recipient")), ["recipient"])
-
-
 def _failed_sends(log: DataFrame) -> DataFrame:
     return log.where(F.col("change_kind") == SEND_FAILED)
 
@@ -178,7 +173,7 @@ def watch_time(subscriptions: DataFrame) -> DataFrame:
     closed = subscriptions.withColumn("disconnected_at", F.coalesce("disconnected_at", horizon))
     length = F.col("end") - F.col("start")
     return (
-        stays(closed)
+        merge_intervals(live_intervals(with_values(closed, "recipient")), ["recipient"])
         .groupBy("recipient")
         .agg(
             F.sum("intervals").alias("connections"),

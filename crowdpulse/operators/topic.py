@@ -9,7 +9,7 @@ from crowdpulse.functions.scaling import scaled_count
 from crowdpulse.functions.times import HOUR, MILLISECOND, MINUTE, bucket_start, floor_to
 from crowdpulse.operators.events import EVENT_TEXT, complete_events, timed_events
 from crowdpulse.primitives.intervals import as_intervals, interval_join
-from crowdpulse.primitives.running import Running, with_running
+from crowdpulse.primitives.running import Running, latest, with_running
 from crowdpulse.primitives.timeline import with_events_within
 from crowdpulse.sources.topics import REACTION_TOPIC
 
@@ -54,20 +54,21 @@ def seen_by_runs(records: DataFrame, runs: DataFrame, topic: str = REACTION_TOPI
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The offset ranges missing inside each partition, with the publish times on either side."""
-    offset, before = F.col("record_offset"), F.col("previous.record_offset")
+    offset, before = F.col("record_offset"), F.col("before")
     neighbours = with_running(
         records.select("record_partition", "record_offset", "record_ts"),
         ["record_partition"],
         ["record_offset"],
         _OFFSET_BLOCK,
-        previous=Running(F.max, F.struct("record_offset", "record_ts"), "before"),
+        before=Running(F.max, offset, "before"),
+        before_ts=Running(latest, F.col("record_ts"), "before"),
     )
     return neighbours.where(before + 1 < offset).select(
         "record_partition",
         (before + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
         (offset - before - 1).alias("missing_count"),
-        F.col("previous.record_ts").alias("before_ts"),
+        "before_ts",
         F.col("record_ts").alias("after_ts"),
     )
 

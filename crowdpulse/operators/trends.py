@@ -6,14 +6,14 @@ bucket of the calendar, not one per reaction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.scaling import SCALE_THRESHOLD
 from crowdpulse.functions.times import HOUR, MINUTE, SECOND, floor_div, floor_to
 from crowdpulse.operators.counting import event_minute, windowed_counts
 from crowdpulse.operators.events import with_values
-from crowdpulse.primitives.intervals import merge_intervals
+from crowdpulse.primitives.intervals import sessions
 from crowdpulse.primitives.joins import setting_values, shuffle_partitions
 from crowdpulse.primitives.ranking import exact_percentile, most_frequent, top_rows
 from crowdpulse.primitives.running import Running, with_running, with_trailing_sum
@@ -138,9 +138,9 @@ def highlights(reactions: DataFrame, percentile: int = 98, max_gap: int = 5 * SE
     seconds = counts.groupBy("at").agg(F.sum("event_count").alias("volume"))
     threshold = exact_percentile(seconds, [], "volume", percentile).first()["volume"]
     busy = seconds.where(F.col("volume") >= threshold)
-    moments = merge_intervals(busy.select(at.alias("start"), (at + max_gap).alias("end")))
-    covered = F.sequence("start", F.col("end") - max_gap, F.lit(SECOND))
-    inside = materialize(counts.join(moments.select("start", F.explode(covered).alias("at")), "at"))
+    moments = sessions(busy.select(at, at, "volume").toDF("first_at", "last_at", "events"), [], max_gap)
+    covered = F.explode(F.sequence("first_at", "last_at", F.lit(SECOND)))
+    inside = materialize(counts.join(moments.select("first_at", covered).toDF("start", "at"), "at"))
 
     leaders = (
         inside.groupBy("start", "emoji_type")
@@ -173,34 +173,33 @@ def thin_out(reactions: DataFrame, one_in: int = SCALE_THRESHOLD, seed: int = 0)
     group = ["emoji_type", "window_start"]
     hash_range = 2**62
     place = F.pmod(F.xxhash64("event_ts", "user_id", F.lit(seed)), F.lit(hash_range))
-    distinct = (
-        with_values(reactions, "event_ts")
-        .groupBy("emoji_type", "event_ts", "user_id")
-        .agg(F.count("*").alias("copies"))
-        .select("*", event_minute(), place.alias("place"))
+    rows = with_values(reactions, "event_ts").select(
+        "emoji_type", event_minute(), place.alias("place"), "event_ts", "user_id"
     )
-    copies, through = F.col("copies"), F.col("through")
+    copies, through, size = F.col("copies"), F.col("through"), F.col("size")
     shuffled = with_running(
-        distinct,
+        rows,
         group,
         ["place", "event_ts", "user_id"],
         hash_range // shuffle_partitions(reactions.sparkSession),
+        copies="copies",
         through=Running(F.sum, copies),
         size=Running(F.sum, copies, "all"),
     )
-
-    # Position p is drawn if (p * picks + offset) / size passes a whole number on the way to p + 1.
-    size = F.col("size")
     picks = floor_div(size + (one_in - 1), one_in)
     offset = F.pmod(F.xxhash64(*group, F.lit(seed)), size)
-    drawn_by = [
-        F.call_function("div", rows.cast("decimal(19,0)") * picks + offset, size)
-        for rows in (through - copies, through)
-    ]
-    drawn = drawn_by[1] - drawn_by[0]
+
+    def picks_among_first(count: Column) -> Column:
+        """`(count * picks + offset) // size`, arranged so that no product overflows."""
+        whole = floor_div(count, one_in)
+        rest = whole * (picks * one_in - size) + count % one_in * picks
+        return whole + floor_div(rest + offset, size)
+
+    drawn = picks_among_first(through) - picks_among_first(through - copies)
     pick_no = F.row_number().over(Window.partitionBy(*group).orderBy("event_ts", "user_id"))
     return (
         shuffled.where(drawn > 0)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), drawn)))
-        .select(*group, pick_no.alias("pick_no"), "user_id", "event_ts", (size / picks).alias("weight"))
+        .withColumns({"pick_no": pick_no, "weight": size / picks})
+        .select(*group, "pick_no", "user_id", "event_ts", "weight")
     )

@@ -37,6 +37,18 @@ FROM notices JOIN (SELECT recipient, min(connected_at) AS since FROM connections
 """
 
 
+def first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user first opened a feed, and with which request, computed in one batch."""
+    firsts = feeds.first_requests(read_table(spark, data_dir, "feed_requests"))
+    return firsts.select("user_id", "first_seen", firsts["feed_id"].alias("first_feed_id"))
+
+
+FIRST_SEEN_USERS_SQL = f"""
+WITH {FEEDS}
+SELECT user_id, opened_at AS first_seen, feed_id AS first_feed_id FROM first_feeds
+"""
+
+
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cluster: the one they first asked for, or an evenly spread one."""
     return feeds.assign_clusters(*read_tables(spark, data_dir, "feed_requests", "fanout_clusters"))

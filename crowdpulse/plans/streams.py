@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.functions.times import DAY, HOUR
+from crowdpulse.functions.times import HOUR, WEEK
 from crowdpulse.operators.events import EVENT_TEXT, decode_events
 from crowdpulse.plans.registry import LIVE_SUBSCRIBERS_SQL
 from crowdpulse.plans.shared_sql import CLICKS, FEEDS, MONITORS, REQUESTS, TOPIC_EVENTS, scaled
@@ -202,10 +202,10 @@ GROUP BY emoji_type, window_start
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions, ended by 20 idle seconds, over daily batches."""
+    """Each sender's sessions, ended by 20 idle seconds, over weekly batches."""
     output = new_work_folder(spark, "sender-sessions")
     history = _reaction_history(spark, data_dir, "user_id", "emoji_type")
-    replay(history, DAY, partial(sessions.start_sender_sessions, output=output))
+    replay(history, WEEK, partial(sessions.start_sender_sessions, output=output))
     return sessions.read_sender_sessions(spark, output)
 
 
@@ -226,10 +226,10 @@ GROUP BY user_id, session_start
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each emoji and minute whose count passes 1000, over daily batches."""
+    """One alert for each emoji and minute whose count passes 1000, over weekly batches."""
     output = new_work_folder(spark, "alerts")
     history = _reaction_history(spark, data_dir, "emoji_type", "event_ts")
-    replay(history, DAY, partial(monitoring.start_threshold_alerts, output=output))
+    replay(history, WEEK, partial(monitoring.start_threshold_alerts, output=output))
     return monitoring.alerts_table(spark, output).read()
 
 
@@ -244,11 +244,11 @@ QUALIFY row_number() OVER arrival = 1001
 
 
 def stream_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accepted request's delay until it was published, from two streams in daily batches."""
+    """Each accepted request's delay until it was published, from two streams in weekly batches."""
     output = new_work_folder(spark, "publish-latency")
     requests, records = read_tables(spark, data_dir, "submissions", "topic_records")
     histories = [(requests, "received_at"), (records.select("record_value", "record_ts"), "record_ts")]
-    replay(histories, DAY, partial(monitoring.start_publish_latency, output=output))
+    replay(histories, WEEK, partial(monitoring.start_publish_latency, output=output))
     return monitoring.read_publish_latency(spark, output)
 
 

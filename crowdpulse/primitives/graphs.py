@@ -24,21 +24,22 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("source", "target"))
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _stars_per_batch(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by stars with the same components, like a combiner."""
 
-    def contract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ends, nodes = pd.factorize(frame[["source", "target"]].to_numpy().ravel(), sort=True)
-            roots = np.arange(len(nodes))
-            while (pairs := np.sort(roots[ends].reshape(-1, 2))).size and np.diff(pairs).any():
-                np.minimum.at(roots, pairs[:, 1], pairs[:, 0])
+            sources, targets, roots = ends[::2], ends[1::2], np.arange(len(nodes))
+            while not np.array_equal(roots[sources], roots[targets]):
+                lesser, greater = np.sort([roots[sources], roots[targets]], axis=0)
+                np.minimum.at(roots, greater, lesser)
                 while not np.array_equal(roots[roots], roots):
                     roots = roots[roots]
             leaves = roots != np.arange(len(nodes))
             yield pd.DataFrame({"source": nodes[leaves], "target": nodes[roots[leaves]]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(to_stars, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     point from the greater node to the lesser.
     """
     edges = edges.select("source", "target")
-    while not _is_star_forest(edges := materialize(_contract_batches(edges).distinct())):
+    while not _is_star_forest(edges := materialize(_stars_per_batch(edges).distinct())):
         edges = _small_star(_large_star(edges)).distinct()
     members = edges.select(F.explode(F.array("source", "target")), "target")
     return members.toDF("node", "component").distinct()
@@ -110,15 +111,15 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     even_share = 1 / max(nodes.count(), 1)
     # An empty edge from every node to itself keeps nodes that nothing flows into.
     loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(
+    links = (
         lookup_join(edges, nodes, "source")
         .select("source", "target", (F.col("weight") / F.col("out")).alias("share"))
         .unionByName(loops)
     )
-    lanes = None if fits_broadcast(nodes) else Lanes.measure(links, "source")
+    lanes = None if fits_broadcast(nodes) else Lanes.measure(edges, "source")
     if lanes:
         partitions = shuffle_partitions(edges.sparkSession)
-        links = lanes.split(links).repartition(partitions, "source", "_lane")
+        links = lanes.split(materialize(links)).repartition(partitions, "source", "_lane")
         links = links.sortWithinPartitions("source", "_lane")
 
     scores = nodes.select("source", F.lit(even_share).alias("score"))

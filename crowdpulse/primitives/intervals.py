@@ -99,6 +99,13 @@ def interval_gaps(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def disjoint_parts(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Trim a key's intervals so that they cover the same time, and no instant twice."""
+    trimmed = F.greatest("start", "_reach").alias("start")
+    parts = _with_reach(intervals, keys).select(*keys, trimmed, "end")
+    return parts.where(F.col("start") < F.col("end"))
+
+
 def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Join a key's intervals that overlap or touch; `intervals` counts the parts of each.
 
@@ -152,8 +159,8 @@ def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
     An interval crosses exactly one highest power-of-two boundary of time, which splits it into two
     arms. Left of that boundary it is live from its start on, and right of it until its end. So among
     the intervals that share a boundary, a running maximum towards the boundary finds the newest live
-    one. Each instant asks only at the powers of two that its key uses, and overlapping intervals are
-    never paired.
+    one. Each end asks at the powers of two that its key uses, a start needs no asking, and
+    overlapping intervals are never paired.
     """
     start, end = F.col("start") + FOREVER, F.col("end") + FOREVER
     level = F.length(F.bin(start.bitwiseXOR(end))) - 1
@@ -164,31 +171,26 @@ def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
         F.call_function("shiftleft", F.lit(1).cast("long"), level).alias("_width"),
         F.struct(F.col("start"), label.alias("label")).alias("_claim"),
     )
-    arms = spans.select(
-        key, "_width", "_claim", F.explode(F.array("start", F.col("end") - 1)).alias("at")
-    )
-    instants = spans.select(key, F.explode(F.array("start", "end")).alias("at")).distinct()
+    # Rows at one instant are ordered by role: an interval's first instant, its last, a question.
+    tips = F.posexplode(F.array("start", F.col("end") - 1)).alias("_role", "at")
+    arms = spans.select(key, "_width", "_claim", tips)
     widths = spans.groupBy(key).agg(F.bit_or("_width").alias("_widths"))
     questions = (
-        lookup_join(instants, widths, key)
+        lookup_join(spans.select(key, F.col("end").alias("at")).distinct(), widths, key)
         .withColumn("_width", F.explode(F.lit([2**power for power in range(63)])))
         .where(F.col("_widths").bitwiseAND(F.col("_width")) != 0)
-        .drop("_widths")
+        .select(key, "_width", F.lit(2).alias("_role"), "at")
     )
 
     arm = floor_div(F.col("at"), F.col("_width"))
     both = arms.unionByName(questions, allowMissingColumns=True).withColumns(
-        {
-            "_arm": arm,
-            "_inwards": F.when(arm % 2 == 0, F.col("at")).otherwise(-F.col("at")),
-            "_asks": F.col("_claim").isNull(),
-        }
-    )
-    answered = with_running(
-        both, [key, "_width", "_arm"], ["_inwards", "_asks"], _best=Running(F.max, F.col("_claim"))
+        {"_arm": arm, "_inwards": F.when(arm % 2 == 0, F.col("at")).otherwise(-F.col("at"))}
     )
+    best = Running(F.max, F.col("_claim"))
     return (
-        answered.where("_asks")
-        .groupBy(key, (F.col("at") - FOREVER).alias("at"))
+        with_running(both, ["_arm", "_width", key], ["_inwards", "_role"], _best=best)
+        .where(F.col("_role") != 1)
+        .groupBy((F.col("at") - FOREVER).alias("at"), key)
         .agg(F.max("_best")["label"].alias("label"))
+        .select(key, "at", "label")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -34,6 +34,11 @@ def setting_values(table: DataFrame, column: str) -> list[str]:
     return sorted({row[0] for row in rows if row[0] is not None})
 
 
+def setting_array(table: DataFrame, column: str) -> Column:
+    """`setting_values` as a literal array."""
+    return F.lit(setting_values(table, column)).cast("array<string>")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy.
 

@@ -8,7 +8,7 @@ or one row per block of it, whatever share of the data the key has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,18 +22,22 @@ TIME_BLOCK = 10 * SECOND
 
 
 class Running(NamedTuple):
-    """`combine` (`F.sum`, `F.min` or `F.max`) of the non-null `value`s in a frame.
+    """`combine` (`F.sum`, `F.min`, `F.max` or `latest`) of the non-null `value`s in a frame.
 
-    The frame is the key's rows `before` the current one, `through` it, from it `onwards`, `after` it,
-    or `all` of them.
+    The frame is the key's rows `before` the current one, `through` it, from it `onwards`, or `all`.
     """
 
     combine: Callable[[Column], Column]
     value: Column
-    frame: Literal["before", "through", "onwards", "after", "all"] = "through"
+    frame: Literal["before", "through", "onwards", "all"] = "through"
 
 
-def _rows_so_far(keys: Sequence[str], order: Sequence[str], backwards: bool, own: bool) -> WindowSpec:
+def latest(value: Column) -> Column:
+    """The last value `before` or `through` a row. At most one row per position may have a value."""
+    return F.last(value, ignorenulls=True)
+
+
+def _frame(keys: Sequence[str], order: Sequence[str], backwards: bool, own: bool) -> WindowSpec:
     position, *ties = order
     # A seed has no position and must come first in either direction.
     if backwards:
@@ -43,40 +47,54 @@ def _rows_so_far(keys: Sequence[str], order: Sequence[str], backwards: bool, own
     return ordered.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
 
 
+def _seeds(
+    rows: DataFrame, keys: Sequence[str], position: str, measures: Mapping[str, Running]
+) -> DataFrame:
+    """One row per key and `_block`, with what the block inherits from the key's other blocks."""
+    summaries, inherited = [], {}
+    for name, (combine, value, frame) in measures.items():
+        if combine is latest:
+            summary = F.max_by(value, F.when(value.isNotNull(), F.col(position)))
+        else:
+            summary = combine(value)
+        summaries.append(summary.alias(name))
+        if frame == "all":
+            others = Window.partitionBy(*keys)
+        else:
+            others = _frame(keys, ["_block"], backwards=frame == "onwards", own=False)
+        inherited[name] = combine(F.col(name)).over(others)
+    return rows.groupBy("_block", *keys).agg(*summaries).withColumns(inherited)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     block: int = TIME_BLOCK,
+    copies: str | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed within each key in the given order.
 
     The first ordering column is a non-null integer position and `block` is the width of a block in
-    its unit; further columns break ties. Rows at one position share a block, so reduce them first
-    where they can be many. A frame without values gives null. `rows` is read twice: materialize it
-    if it is costly.
+    its unit; further columns break ties. A frame without values gives null. `rows` is read twice,
+    so materialize it if it is costly.
+
+    Rows at one position share a block, so they must be reduced where they can be many. With
+    `copies`, equal rows become one, with their number in a column of that name that sums can use.
     """
-    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    rows = rows.withColumn("_block", floor_to(F.col(order[0]), block))
+    rows = each_row = rows.withColumn("_block", floor_to(F.col(order[0]), block))
+    if copies:
+        each_row = rows.withColumn(copies, F.lit(1))
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
-    summaries = rows.groupBy(*keys, "_block").agg(
-        *(measure.combine(F.col(name)).alias(name) for name, measure in measures.items())
-    )
-    inherited, results = {}, {}
+    results = {}
     for name, (combine, _, frame) in measures.items():
-        combined = combine(F.col(name))
-        backwards = frame in ("onwards", "after")
-        in_block = _rows_so_far(["_block", *keys], order, backwards, frame not in ("before", "after"))
-        if frame == "all":
-            inherited[name] = combined.over(Window.partitionBy(*keys))
-            results[name] = F.first(name).over(in_block)
-        else:
-            inherited[name] = combined.over(_rows_so_far(keys, ["_block"], backwards, own=False))
-            results[name] = combined.over(in_block)
-
+        in_block = _frame(["_block", *keys], order, frame == "onwards", own=frame != "before")
+        results[name] = (F.first if frame == "all" else combine)(F.col(name)).over(in_block)
     return (
-        rows.unionByName(summaries.withColumns(inherited), allowMissingColumns=True)
+        rows.withColumns({name: measure.value for name, measure in measures.items()})
+        .unionByName(_seeds(each_row, keys, order[0], measures), allowMissingColumns=True)
         .withColumns(results)
         .where(F.col(order[0]).isNotNull())
         .drop("_block")

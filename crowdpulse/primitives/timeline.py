@@ -35,14 +35,14 @@ def with_events_before(probes: DataFrame, events: DataFrame, keys: Sequence[str]
     """
     probes = _salted(probes)
     place = [*keys, "at", "_salt"]
-    ticks = events.groupBy(*keys, "at").agg(F.count("*").alias("_events"))
-    merged = ticks.unionByName(probes.select(*place).distinct(), allowMissingColumns=True)
+    merged = events.select(*keys, "at").unionByName(probes.select(*place), allowMissingColumns=True)
     event_at = F.when(F.col("_is_event"), F.col("at"))
     placed = with_running(
-        merged.withColumn("_is_event", F.col("_events").isNotNull()),
+        merged.withColumn("_is_event", F.isnull("_salt")),
         keys,
         ["at", "_is_event"],
-        events_before=Running(F.sum, F.col("_events")),
+        copies="_copies",
+        events_before=Running(F.sum, F.when(F.col("_is_event"), F.col("_copies"))),
         previous_at=Running(F.max, event_at),
         next_at=Running(F.min, event_at, "onwards"),
     )

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     # Spark's default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time to build a batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()

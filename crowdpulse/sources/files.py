@@ -30,6 +30,10 @@ class Folder:
         paths = (status.getPath().toString() for status in found or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves the folder, as with a local disk or a network share."""
+        return self._system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in all files below the path."""
         return self._system.getContentSummary(self._to_path(self.path)).getLength()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import utc_date
 
-_LINES = "request_body string, received_date date"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -37,7 +36,12 @@ def _append_marked_lines(lines: DataFrame, path: str) -> None:
 def read_submission_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Every line as a `request_body`, with the `received_date` of its folder."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(_LINES).text(path)
+    # Partition discovery would fail on a folder that has no day yet.
+    from_day = F.substring_index("_metadata.file_path", "/received_date=", -1)
+    return reader.text(path, recursiveFileLookup=True).select(
+        F.col("value").alias("request_body"),
+        F.substring_index(from_day, "/", 1).try_cast("date").alias("received_date"),
+    )
 
 
 def as_requests(lines: DataFrame) -> DataFrame:

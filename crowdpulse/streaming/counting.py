@@ -38,8 +38,10 @@ def start_counting(records: DataFrame, output: str, run: Run) -> StreamingQuery:
     spark = records.sparkSession
     writer = scaled_counts(timed_events(records)).writeStream.outputMode("complete")
     if output == CONSOLE:
-        return run.start(spark, writer.format("console").option("truncate", "false"))
-    return run.start(spark, writer.foreachBatch(counts_table(spark, output).replace))
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.foreachBatch(counts_table(spark, output).replace)
+    return run.start(spark, writer, few_keys=True)
 
 
 def start_ingest_and_counting(
@@ -68,7 +70,8 @@ def start_bounded_counting(
     counts = scaled_counts(plausibly_timed(reactions), lateness=lateness)
     writer = counts.writeStream.outputMode("update").foreachBatch(counts_table(spark, output).write)
     # A batch without input could change no count, and the next one with input frees the state too.
-    return run.start(spark, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return run.start(spark, writer, no_empty_batches, few_keys=True)
 
 
 def start_window_history(
@@ -77,7 +80,7 @@ def start_window_history(
     """Append each window to a Parquet folder exactly once, when the watermark has passed its end."""
     counts = scaled_counts(plausibly_timed(reactions), lateness=lateness)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return run.start(reactions.sparkSession, writer)
+    return run.start(reactions.sparkSession, writer, few_keys=True)
 
 
 def read_window_history(spark: SparkSession, path: str) -> DataFrame:
@@ -120,4 +123,5 @@ def start_leaderboard(records: DataFrame, output: str, run: Run) -> StreamingQue
         .groupBy("emoji_type")
         .agg(F.count("*").alias("event_count"), F.max("record_ts").alias("last_published"))
     )
-    return run.start(spark, counts.writeStream.outputMode("complete").foreachBatch(store))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(store)
+    return run.start(spark, writer, few_keys=True)

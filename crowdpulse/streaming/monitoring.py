@@ -74,16 +74,16 @@ def _crossing_steps(steps: DataFrame, order: str, earlier: Column, threshold: in
     )
 
 
-def _new_alerts(rows: DataFrame, totals: DataFrame, threshold: int) -> DataFrame:
+def _cell() -> Column:
+    """A window and a second as one join key, in which a null emoji equals itself."""
+    return F.struct(*_WINDOW, "second").alias("cell")
+
+
+def _new_alerts(rows: DataFrame, seconds: DataFrame, threshold: int) -> DataFrame:
     """Find each crossing's second first, so that only that second's instants have to be ordered."""
-    rows = rows.withColumn("second", bucket_start("received_at", SECOND))
-    # The totals so far have no second, and so come first.
-    seconds = totals.unionByName(rows.groupBy(*_WINDOW, "second").count(), allowMissingColumns=True)
-    cell = F.struct(*_WINDOW, "second").alias("cell")
-    crossings = with_values(_crossing_steps(seconds, "second", F.lit(0), threshold), "second").select(
-        cell, (F.col("total") - F.col("count")).alias("earlier")
-    )
-    rows = rows.select("*", cell)
+    crossings = with_values(_crossing_steps(seconds, "second", F.lit(0), threshold), "second")
+    crossings = crossings.select(_cell(), (F.col("total") - F.col("count")).alias("earlier"))
+    rows = rows.select("*", _cell())
     if fits_broadcast(crossings):
         crossings = F.broadcast(crossings)
         rows = rows.join(crossings, "cell", "left_semi")
@@ -105,10 +105,14 @@ def start_threshold_alerts(
     totals = VersionedTable(spark, f"{output}/totals", f"{_WINDOW_SCHEMA}, count long")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        rows = with_values(batch, "event_ts").select("emoji_type", event_minute(), "received_at")
-        so_far = totals.read(before=batch_id)
-        alerts.write(_new_alerts(rows, so_far, threshold), batch_id)
-        both = so_far.unionByName(rows.select(*_WINDOW, F.lit(1).alias("count")))
-        totals.replace(both.groupBy(*_WINDOW).agg(F.sum("count").alias("count")), batch_id)
+        second = bucket_start("received_at", SECOND).alias("second")
+        rows = with_values(batch, "event_ts").select("emoji_type", event_minute(), second, "received_at")
+        # The totals so far have no second, and so come first.
+        seconds = totals.read(before=batch_id).unionByName(
+            rows.groupBy(*_WINDOW, "second").count(), allowMissingColumns=True
+        )
+        with cached(seconds):
+            alerts.write(_new_alerts(rows, seconds, threshold), batch_id)
+            totals.replace(seconds.groupBy(*_WINDOW).agg(F.sum("count").alias("count")), batch_id)
 
     return run.start(spark, reactions.writeStream.foreachBatch(advance))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdpulse.functions.times import floor_div
 from crowdpulse.session import new_work_folder
 from crowdpulse.sources.files import Folder, glob_literal
-from crowdpulse.streaming.runtime import Run, finish
+from crowdpulse.streaming.runtime import Run
 
 
 def replay(
@@ -25,30 +25,22 @@ def replay(
     """
     spark = histories[0][0].sparkSession
     work = Folder(spark, new_work_folder(spark, "replay"))
-    streams, schedule = [], {}
+    work.make_folder("played")
+    streams = []
     for index, (rows, arrival) in enumerate(histories):
-        numbered = rows.withColumn("period", floor_div(F.unix_micros(arrival), period))
-        numbered.write.partitionBy("period").parquet(work / f"waiting/{index}")
-        for name in work.find(f"waiting/{index}/period=*"):
-            schedule.setdefault(int(name.partition("=")[2]), []).append((index, name))
-        work.make_folder(f"played/{index}")
-        pattern = f"{glob_literal(work.path)}/played/{index}/*"
+        place = {"period": floor_div(F.unix_micros(arrival), period), "input": F.lit(index)}
+        rows.withColumns(place).write.mode("append").partitionBy(*place).parquet(work / "waiting")
+        pattern = f"{glob_literal(work.path)}/played/*/input={index}"
         streams.append(spark.readStream.schema(rows.schema).parquet(pattern))
+    numbers = sorted(int(name.partition("=")[2]) for name in work.find("waiting/period=*"))
 
-    import os
-    if os.environ.get("RESTART"):
-        for number, folders in sorted(schedule.items()):
-            for index, name in folders:
-                work.move(name, f"played/{index}/{number}")
-            finish(start(*streams, run=Run(work / "checkpoint", refresh=None)))
-        return
     query = start(*streams, run=Run(work / "checkpoint", refresh=0))
     try:
-        for number, folders in sorted(schedule.items()):
-            for index, name in folders:
-                work.move(name, f"played/{index}/{number}")
+        for number in numbers:
+            work.move(f"waiting/period={number}", f"played/{number}")
             # The first call can be answered by a look for files that began before the move.
             query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
+    work.remove("played")

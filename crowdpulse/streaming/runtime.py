@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,10 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crowdpulse.functions.times import as_interval
 from crowdpulse.operators.counting import REFRESH_INTERVAL
+from crowdpulse.sources.files import Folder
 from crowdpulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State with a key per user, connection or event outgrows the heap, so it is kept on disk.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +29,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted file system Spark's default way to rename a checkpoint file starts several helper
+# processes, which takes half of a small batch's time. A plain rename is atomic there too.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -42,29 +55,45 @@ class Run:
         return Run(f"{self.checkpoint}/{name}", self.refresh)
 
     def start(
-        self, spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        defaults: Mapping[str, str] | None = None,
+        few_keys: bool = False,
     ) -> StreamingQuery:
-        """Start a query. `defaults` apply to it alone, and only where the session sets nothing."""
+        """Start a query. `defaults` apply to it alone, and only where the session sets nothing.
+
+        Every state partition is committed in every batch. So there is one per core unless the
+        session says otherwise, and a quarter as many for state with `few_keys`, like minute counts.
+        """
         if self.refresh is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_interval(self.refresh))
-        # Every state partition is committed in every batch, so Spark's 200 suit few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, {**partitions, **(defaults or {})}):
+        wanted = dict(defaults or {})
+        if Folder(spark, self.checkpoint).is_mounted():
+            wanted |= _MOUNTED_CHECKPOINT
+        settings = {name: wanted[name] for name in wanted if spark.conf.get(name, None) is None}
+        partitions = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(math.ceil(partitions / 4) if few_keys else partitions)
+        with _changed_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back right after."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -124,7 +124,7 @@ def _reactions(draw: random.Random) -> list[tuple]:
     rows = []
     for _ in range(500):
         user, arrival = draw.choice(_USERS), _moment(draw)
-        lead = draw.choice([0, 0, 0, -1, -2, 60, 60.000001, -130, -86_400, -1.7e9, 2e8])
+        lead = draw.choice([0, 0, 0, -1, -2, 60, 60.000001, -130, -86_400, -1.8e9, 2e8])
         lead = {"ann": 19_800, "Ann": -900, "ｚ": 900}.get(user, lead)
         sent = None if draw.random() < 0.05 else at(arrival + lead)
         rows += [(user, draw.choice(_EMOJIS), sent, at(arrival))] * draw.choice([1, 1, 1, 2, 7])

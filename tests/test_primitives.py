@@ -46,7 +46,7 @@ def test_running_aggregates_in_every_frame(spark):
         before=Running(F.max, value, "before"),
         through=Running(F.sum, value),
         onwards=Running(F.sum, value, "onwards"),
-        after=Running(F.min, value, "after"),
+        least=Running(F.min, value, "onwards"),
         total=Running(F.sum, value, "all"),
     )
 
@@ -58,7 +58,7 @@ def test_running_aggregates_in_every_frame(spark):
     for key in {row[0] for row in rows}:
         own = sorted((row for row in rows if row[0] == key), key=lambda row: row[1:3])
         for index, row in enumerate(own):
-            frames = [own[:index], own[: index + 1], own[index:], own[index + 1 :], own]
+            frames = [own[:index], own[: index + 1], own[index:], own[index:], own]
             expected.append((*row, *map(combined, [max, sum, sum, min, sum], frames)))
     assert_rows(result, expected)
 
