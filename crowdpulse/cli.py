@@ -38,7 +38,7 @@ _STATIC_OPTIONS = {"subscriptions", "clusters"}
 
 _OPTION_HELP = {
     **{option: f"Parquet file or folder of {table}" for option, table in _TABLE_OPTIONS.items()},
-    "source": "broker to read from: kafka://host:port, or a Parquet file or folder of topic records",
+    "source": "broker to read from: kafka://host:port, or Parquet files of topic records",
     "broker": "broker to publish to: kafka://host:port, or a folder",
     "output": "folder for the results",
 }
@@ -105,11 +105,15 @@ def _add_job_options(parser: argparse.ArgumentParser, job: _Job) -> None:
             "--lines", action="store_true", help="the requests are daily folders of JSON lines"
         )
     if job.is_streaming:
-        parser.add_argument("--checkpoint", required=True, help="folder that a restart resumes from")
         parser.add_argument(
-            "--refresh", type=float, default=REFRESH_INTERVAL / SECOND, help="seconds between batches"
+            "--checkpoint", required=True, help="folder that a restart resumes from"
+        )
+        parser.add_argument(
+            "--refresh", type=float, default=REFRESH_INTERVAL / SECOND, help="seconds per batch"
+        )
+        parser.add_argument(
+            "--once", action="store_true", help="handle the present input, then end"
         )
-        parser.add_argument("--once", action="store_true", help="handle the present input, then end")
 
 
 def _parser() -> argparse.ArgumentParser:

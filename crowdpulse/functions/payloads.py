@@ -72,7 +72,7 @@ def is_empty_value(text: Column) -> Column:
 
 
 def field_value(fields: Column, name: str | Column) -> Column:
-    """The value under a key of `object_fields`: the last if it is repeated, null if it is absent."""
+    """The value under a key of `object_fields`: the last if repeated, null if absent."""
     from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
     return F.get(F.map_values(fields), F.size(fields) - from_end)
 

@@ -17,7 +17,7 @@ def first_segment(path: Column) -> Column:
 
 
 def hashed_cluster(user_id: Column, cluster_ids: Sequence[str]) -> Column:
-    """An evenly spread choice of cluster. It depends on the id alone, so a retried task repeats it."""
+    """An evenly spread choice of cluster. It depends on the id alone, so a retry repeats it."""
     choices = F.lit(sorted(cluster_ids)).cast("array<string>")
     place = F.pmod(F.xxhash64(user_id), F.lit(max(len(cluster_ids), 1)))
     return F.get(choices, place.cast("int"))
@@ -26,8 +26,8 @@ def hashed_cluster(user_id: Column, cluster_ids: Sequence[str]) -> Column:
 def client_id(cluster_id: Column, connection_id: Column) -> Column:
     """A subscriber's label: its cluster, an underscore and eight hexadecimal digits.
 
-    The digits are the id's low 32 bits, masked by a hash of the high ones. Unlike with a plain hash,
-    ids handed out in sequence do not collide, however many hundreds of millions there are.
+    The digits are the id's low 32 bits, masked by a hash of the high ones. Unlike with a plain
+    hash, ids handed out in sequence do not collide, however many hundreds of millions there are.
     """
     wide = connection_id.cast("long")
     digits = wide.bitwiseXOR(F.xxhash64(F.shiftright(wide, 32))).bitwiseAND(0xFFFFFFFF)

@@ -1,4 +1,4 @@
-"""Time expressions. They work on microseconds since the epoch, so the session's zone never matters."""
+"""Time expressions. They work on microseconds since the epoch, whatever the session's zone."""
 
 from __future__ import annotations
 
@@ -69,8 +69,8 @@ def parse_time(text: Column) -> Column:
     """The instant that ISO-8601 text names, or null; never an error.
 
     Takes the forms that senders use: `yyyy-MM-ddTHH:mm:ss`, an optional fraction of up to six
-    digits, and an optional `Z` or offset. Text without a zone is UTC. The pattern refuses the looser
-    forms that a cast would take, and the cast refuses dates that do not exist.
+    digits, and an optional `Z` or offset. Text without a zone is UTC. The pattern refuses the
+    looser forms that a cast would take, and the cast refuses dates that do not exist.
     """
     zoned = F.when(names_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))

@@ -1,4 +1,4 @@
-"""A typed archive of the topic, by event day, with a quarantine for records that cannot be typed."""
+"""A typed archive of the topic by event day, with a quarantine for unusable records."""
 
 from __future__ import annotations
 
@@ -97,7 +97,8 @@ class TopicArchive:
 
     def _append(self, table: str, rows: DataFrame) -> None:
         columns = StructType.fromDDL(_TABLES[table]).names
-        # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy days.
+        # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy
+        # days.
         balanced = rows.select(*columns).hint("rebalance", columns[-1])
         balanced.write.mode("append").partitionBy(columns[-1]).parquet(self._folder / table)
 

@@ -1,4 +1,4 @@
-"""Stored minute counts: kept current by daily loads, and repaired after the counting job was down."""
+"""Stored minute counts: kept current by daily loads, and repaired after a downtime."""
 
 from __future__ import annotations
 
@@ -26,12 +26,13 @@ _LOADED = """
     loads long, first_load date, last_load date
 """
 _REPAIRED = """
-    emoji_type string, window_start timestamp, seen_count long, missed_count long, scaled_count double
+    emoji_type string, window_start timestamp,
+    seen_count long, missed_count long, scaled_count double
 """
 
 
 def loaded_counts_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `merge_loads` maintains. Its versions are the loads, so all of them are kept."""
+    """The table that `merge_loads` maintains. Its versions are the loads, so all are kept."""
     return VersionedTable(spark, path, _LOADED, key=_WINDOW, keep_snapshots=None)
 
 
@@ -60,15 +61,16 @@ def _merge_load(table: VersionedTable, counts: DataFrame, day: datetime.date) ->
 
 
 def merge_loads(reactions: DataFrame, path: str) -> list[datetime.date]:
-    """Merge each whole day of arrivals into the stored counts, oldest first; return the days merged.
+    """Merge each whole day of arrivals into the stored counts, and return the days merged.
 
-    Late reactions correct the windows of earlier days. A load is committed whole or not at all, and one
-    that is already in the table is skipped, so the job can be run again after any stop. A new load that
-    is older than the table's latest is refused.
+    Late reactions correct the windows of earlier days. A load is committed whole or not at all, and
+    one that is already in the table is skipped, so the job can be run again after any stop. A new
+    load that is older than the table's latest is refused.
     """
     table = loaded_counts_table(reactions.sparkSession, path)
     applied = [datetime.date.fromordinal(version) for version in table.versions()]
-    arrivals = reactions.withColumn("day", utc_date("received_at")).where(~F.col("day").isin(applied))
+    arrivals = reactions.withColumn("day", utc_date("received_at"))
+    arrivals = arrivals.where(~F.col("day").isin(applied))
     counts = materialize(windowed_counts(arrivals, ["day", "emoji_type"]))
     days = sorted(row["day"] for row in counts.select("day").distinct().collect())
     for day in days:
@@ -98,7 +100,9 @@ def _counts_within(records: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _with_scaled_total(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("scaled_count", scaled_count(F.col("seen_count") + F.col("missed_count")))
+    return counts.withColumn(
+        "scaled_count", scaled_count(F.col("seen_count") + F.col("missed_count"))
+    )
 
 
 def store_seen_counts(records: DataFrame, runs: DataFrame, path: str) -> None:
@@ -117,7 +121,9 @@ def repair_downtime(records: DataFrame, runs: DataFrame, path: str) -> None:
     The missed count is set and not added, so repairing twice changes nothing.
     """
     table = repaired_counts_table(records.sparkSession, path)
-    missed = _counts_within(records, _downtimes(runs)).withColumnRenamed("event_count", "missed_count")
+    missed = _counts_within(records, _downtimes(runs)).withColumnRenamed(
+        "event_count", "missed_count"
+    )
     repaired = (
         missed.unionByName(table.read().select(*_WINDOW, "seen_count"), allowMissingColumns=True)
         .groupBy(*_WINDOW)

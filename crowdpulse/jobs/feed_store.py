@@ -11,7 +11,9 @@ from crowdpulse.sources.versioned import VersionedTable
 
 def feeds_table(spark: SparkSession, path: str) -> VersionedTable:
     """Every recipient's lines."""
-    return VersionedTable(spark, path, "recipient string, line_at timestamp, kind string, line string")
+    return VersionedTable(
+        spark, path, "recipient string, line_at timestamp, kind string, line string"
+    )
 
 
 def write_feeds(

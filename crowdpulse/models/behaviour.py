@@ -39,7 +39,8 @@ def _crowd_shares(reactions: DataFrame, moment: Column) -> DataFrame:
 
 
 def _mix_and_clock(named: DataFrame) -> DataFrame:
-    moment = F.struct("emoji_type", bucket_start("received_at", MINUTE).alias("minute")).alias("moment")
+    minute = bucket_start("received_at", MINUTE).alias("minute")
+    moment = F.struct("emoji_type", minute).alias("moment")
     per_row = {
         "crowd_agreement": F.col("agreement"),
         "clock_error": F.log1p(F.abs(elapsed("event_ts", "received_at")) / SECOND),
@@ -50,7 +51,10 @@ def _mix_and_clock(named: DataFrame) -> DataFrame:
     return (
         lookup_join(named.select("*", moment), _crowd_shares(named, moment), "moment")
         .groupBy("user_id", "emoji_type")
-        .agg(F.count("*").alias("uses"), *(F.sum(value).alias(name) for name, value in per_row.items()))
+        .agg(
+            F.count("*").alias("uses"),
+            *(F.sum(value).alias(name) for name, value in per_row.items()),
+        )
         .groupBy("user_id")
         .agg(
             total.alias("event_count"),
@@ -90,11 +94,12 @@ def sender_features(reactions: DataFrame) -> DataFrame:
 def automation_scores(reactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Each sender's learned chance of being a program, as `score`.
 
-    A hash of the id holds out a quarter of the labelled senders as the `test` split. The model learns
-    from the `train` split alone, and its quality on the held-out senders is logged.
+    A hash of the id holds out a quarter of the labelled senders as the `test` split. The model
+    learns from the `train` split alone, and its quality on the held-out senders is logged.
     """
     held_out = F.substring(F.md5("user_id"), 1, 1).isin("0", "1", "2", "3")
-    split = F.when(F.col("is_automated").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    unlabelled = F.col("is_automated").isNull()
+    split = F.when(unlabelled, "unlabelled").when(held_out, "test").otherwise("train")
     senders = materialize(
         sender_features(reactions).join(labels, "user_id", "left").withColumn("split", split)
     )
@@ -134,9 +139,9 @@ def anomaly_scores(reactions: DataFrame, threshold: float = 5.0, evidence: int =
     """How unusual each sender's pace, emoji mix and clock are, with no labels needed.
 
     An aspect's score is its most deviant feature, and `score` is the length of the three. All are
-    scaled by `n / (n + evidence)` for a sender with `n` reactions, so that a few odd clicks do not top
-    the list. `reason` names the most deviant feature, and `is_anomaly` says if `score` reaches the
-    threshold.
+    scaled by `n / (n + evidence)` for a sender with `n` reactions, so that a few odd clicks do not
+    top the list. `reason` names the most deviant feature, and `is_anomaly` says if `score` reaches
+    the threshold.
     """
     senders = materialize(sender_features(reactions))
     trust = F.col("event_count") / (F.col("event_count") + evidence)

@@ -16,17 +16,16 @@ _FEATURES = ["attendance", "loyalty", "absence"]
 
 
 def _visits(history: DataFrame) -> tuple[DataFrame, int]:
-    """Each sender's active days, numbered from 0 among the days with any traffic; and their number."""
-    active = materialize(
-        with_values(history, "user_id").select("user_id", utc_date("received_at").alias("day")).distinct()
-    )
+    """Each sender's active days, numbered from 0 among the days with traffic; and their number."""
+    day = utc_date("received_at").alias("day")
+    active = materialize(with_values(history, "user_id").select("user_id", day).distinct())
     days = sorted(row["day"] for row in active.select("day").distinct().collect())
     number = F.array_position(F.lit(days).cast("array<date>"), F.col("day")) - 1
     return active.withColumn("day", number), len(days)
 
 
 def _standing_before(visits: DataFrame, targets: Sequence[int]) -> DataFrame:
-    """For each `target` day and sender known before it: their record until then, and if they `came`."""
+    """For each `target` day and sender known before it: their record so far, and if they `came`."""
     day, target, active = F.col("day"), F.col("target"), F.col("active_days")
     past = F.when(day < target, day)
     missed = target - F.col("first_day") - active

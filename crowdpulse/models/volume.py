@@ -1,8 +1,8 @@
 """Forecasts of each palette emoji's arrivals one minute ahead.
 
-Traffic is a slowly drifting level with bursts of some seconds. Repeating the last minute misses every
-burst twice: when it comes, and when it has gone. So the forecast blends estimates of the level that
-ignore bursts with the minute's last seconds, which show whether one is still running.
+Traffic is a slowly drifting level with bursts of some seconds. Repeating the last minute misses
+every burst twice: when it comes, and when it has gone. So the forecast blends estimates of the
+level that ignore bursts with the minute's last seconds, which show whether one is still running.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _ESTIMATES = ["minute_level", "slice_level", "closing_rate"]
 
 
 def _arrivals_per_minute(reactions: DataFrame, emojis: Sequence[str]) -> DataFrame:
-    """Each emoji's `actual` count in every `minute` with any traffic, also in `slices` and `closing`."""
+    """Each emoji's count in every `minute` with traffic: `actual`, in `slices`, and `closing`."""
     at, emoji = F.unix_micros("received_at"), F.col("emoji_type")
     into_minute = F.pmod(at, F.lit(MINUTE))
     starts = range(0, MINUTE, _SLICE)
@@ -33,7 +33,9 @@ def _arrivals_per_minute(reactions: DataFrame, emojis: Sequence[str]) -> DataFra
         F.when(emoji.isin(list(emojis)), emoji).alias("emoji_type"),
     ).agg(
         F.count("*").alias("actual"),
-        F.array(*(F.count_if(floor_to(into_minute, _SLICE) == start) for start in starts)).alias("slices"),
+        F.array(
+            *(F.count_if(floor_to(into_minute, _SLICE) == start) for start in starts)
+        ).alias("slices"),
         F.count_if(into_minute >= MINUTE - _CLOSING).alias("closing"),
     )
     counts = materialize(counts)
@@ -47,11 +49,12 @@ def _arrivals_per_minute(reactions: DataFrame, emojis: Sequence[str]) -> DataFra
 
 
 def _midmean(values: Column) -> Column:
-    """The mean of an array's middle half: as deaf to bursts as a median, but finer for small counts."""
+    """The mean of an array's middle half. It ignores bursts like a median, but is finer."""
     trimmed = F.floor(F.size(values) / 4).cast("int")
     kept = F.size(values) - 2 * trimmed
     middle = F.slice(F.sort_array(values), trimmed + 1, kept)
-    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / F.greatest(kept, F.lit(1))
+    total = F.aggregate(middle, F.lit(0.0), lambda so_far, value: so_far + value)
+    return total / F.greatest(kept, F.lit(1))
 
 
 def _with_estimates(minutes: DataFrame) -> DataFrame:
@@ -73,9 +76,10 @@ def _with_estimates(minutes: DataFrame) -> DataFrame:
 
 
 def forecasts(history: DataFrame, later: DataFrame, palette: DataFrame) -> DataFrame:
-    """A `forecast` for every minute with traffic in `later`, beside its `actual` and `previous` count.
+    """A `forecast` for each minute with traffic in `later`, beside `actual` and `previous`.
 
-    The blend is learned from `history` alone, and a forecast sees only what arrived before its minute.
+    The blend is learned from `history` alone, and a forecast sees only what arrived before its
+    minute.
     """
     reactions = history.withColumn("is_history", F.lit(True)).unionByName(
         later.withColumn("is_history", F.lit(False))

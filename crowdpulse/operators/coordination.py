@@ -18,12 +18,12 @@ _BEAT = ["event_ts", "emoji_type"]
 def lockstep_links(
     reactions: DataFrame, crowd: int = 20, min_shared: int = 3, min_percent: int = 1
 ) -> DataFrame:
-    """Pairs of senders, `source` below `target`, who keep sending one emoji at the very same instant.
+    """Pairs of senders, `source` below `target`, who keep sending an emoji at the same instant.
 
     Such an emoji and instant is a beat. A beat of more than `crowd` senders is a crowd's and proves
     nothing. A pair must share `min_shared` other beats, which must be `min_percent` of each one's
-    beats, so that heavy senders are not linked by chance. This rule itself bounds both the pairs of a
-    beat and the links of a sender.
+    beats, so that heavy senders are not linked by chance. This rule itself bounds both the pairs of
+    a beat and the links of a sender.
     """
     presses = with_values(reactions, "user_id", *_BEAT).select(*_BEAT, "user_id").distinct()
     # One sender more than a crowd is enough to recognize it.
@@ -50,7 +50,7 @@ def lockstep_links(
 
 
 def lockstep_groups(reactions: DataFrame) -> DataFrame:
-    """Each linked sender's group, named after its lowest id, with its size and the sender's `links`."""
+    """Each linked sender's group, named after its lowest id, its size, and their own `links`."""
     links = materialize(lockstep_links(reactions))
     members = graphs.connected_components(links).toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -63,7 +63,7 @@ def lockstep_groups(reactions: DataFrame) -> DataFrame:
 
 
 def hops_to_automation(reactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The senders whom lockstep links connect to a known program, with the nearest one and `hops`."""
+    """The senders whom lockstep links connect to a known program, with the nearest and `hops`."""
     links = materialize(lockstep_links(reactions))
     linked = graphs.both_ways(links).select(F.col("source").alias("node"))
     programs = labels.where("is_automated").select(F.col("user_id").alias("node"))

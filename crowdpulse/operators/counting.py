@@ -51,14 +51,15 @@ def windowed_counts(
 ) -> DataFrame:
     """The `event_count` per key and tumbling window, of a table or a stream.
 
-    `lateness` sets a watermark. In update and append mode it frees old windows and drops the rows that
-    come for them; complete mode counts every row regardless. Each task counts before the one shuffle,
-    so a dominant emoji causes no skew.
+    `lateness` sets a watermark. In update and append mode it frees old windows and drops the rows
+    that come for them; complete mode counts every row regardless. Each task counts before the one
+    shuffle, so a dominant emoji causes no skew.
     """
     events = with_values(events, "event_ts")
     groups = [*keys, bucket_start("event_ts", window).alias("window_start")]
     if lateness is not None:
-        # Spark's watermark starts at the epoch, which would make earlier times late from the outset.
+        # Spark's watermark starts at the epoch, which would make earlier times late from the
+        # outset.
         events = events.withColumn("clock", F.greatest("event_ts", F.timestamp_micros(F.lit(0))))
         events = events.withWatermark("clock", as_interval(lateness))
         groups.append(F.window("clock", as_interval(window)))
@@ -127,7 +128,7 @@ def refresh_changelog(reactions: DataFrame, refresh: int = REFRESH_INTERVAL) ->
 
 
 def periods_of(instant: str) -> Column:
-    """Generator of `grain` and `period_start` for each period that holds a timestamp, and the total."""
+    """Generator of `grain` and `period_start` for the periods that hold a timestamp."""
     starts = {grain: bucket_start(instant, width) for grain, width in GRAINS.items()}
     starts["total"] = F.lit(None).cast("timestamp")
     return F.inline(
@@ -141,7 +142,7 @@ def periods_of(instant: str) -> Column:
 
 
 def count_rollup(reactions: DataFrame) -> DataFrame:
-    """Reactions and exact distinct senders by minute, hour, day and in total, per emoji and for all.
+    """Reactions and exact distinct senders by minute, hour, day and total, per emoji and in all.
 
     Rows are reduced to one per sender, emoji and minute before they are copied into the eight
     groupings. `all_emoji` tells the row for all emoji from the row of the null emoji.
@@ -159,7 +160,7 @@ def count_rollup(reactions: DataFrame) -> DataFrame:
 
 
 def unique_reactors(reactions: DataFrame) -> DataFrame:
-    """Per emoji and minute: the named senders, how many are new to it, and the heaviest one's share."""
+    """Per emoji and minute: the named senders, those new to it, and the heaviest one's share."""
     per_sender = (
         with_values(require_user(reactions), "event_ts")
         .groupBy("emoji_type", "user_id", event_minute())
@@ -181,8 +182,8 @@ def unique_reactors(reactions: DataFrame) -> DataFrame:
 def clock_offsets(reactions: DataFrame, step: int = 30 * MINUTE) -> DataFrame:
     """Each sender's clock `offset`: their median lead on the server, to the nearest zone `step`.
 
-    Snapping keeps the order of values, so the median of the snapped leads is the snapped median, and a
-    sender has only a handful of those.
+    Snapping keeps the order of values, so the median of the snapped leads is the snapped median,
+    and a sender has only a handful of those.
     """
     offset = floor_to(elapsed("received_at", "event_ts") + step // 2, step).alias("offset")
     leads = with_values(reactions, "user_id", "event_ts").select("user_id", offset)
@@ -190,7 +191,7 @@ def clock_offsets(reactions: DataFrame, step: int = 30 * MINUTE) -> DataFrame:
 
 
 def clock_corrected_counts(reactions: DataFrame) -> DataFrame:
-    """Minute counts after undoing senders' clock offsets; `moved_count` counts the repaired rows."""
+    """Minute counts after undoing senders' clock offsets; `moved_count` rows were repaired."""
     wrong_clocks = clock_offsets(reactions).where(F.col("offset") != 0)
     return with_scaled_count(
         lookup_join(with_values(reactions, "event_ts"), wrong_clocks, "user_id", "left")

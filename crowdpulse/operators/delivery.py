@@ -1,8 +1,8 @@
 """Fan-out: every event goes through every cluster to whoever is connected at that moment.
 
 Nothing is replayed, and senders get their own events. `deliver` lists deliveries row by row, which
-suits a few standing receivers. For the whole audience that list would be events times viewers, so the
-reports here compute their figures from running counts and never build it.
+suits a few standing receivers. For the whole audience that list would be events times viewers, so
+the reports here compute their figures from running counts and never build it.
 """
 
 from __future__ import annotations
@@ -44,8 +44,10 @@ def deliver(
     return interval_join(records, instant, connections)
 
 
-def delivery_totals(reactions: DataFrame, subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per connection: reactions `delivered`, how many were its recipient's own, the first and last."""
+def delivery_totals(
+    reactions: DataFrame, subscriptions: DataFrame, clusters: DataFrame
+) -> DataFrame:
+    """Per connection: reactions `delivered`, its recipient's own among them, the first and last."""
     connections = live_intervals(route(subscriptions, clusters))
     events = arrivals(reactions).withColumnRenamed("user_id", "recipient")
     everyone = with_events_within(
@@ -85,7 +87,7 @@ def missed_while_reconnecting(
 
 
 def egress(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per cluster and minute: the `records` forwarded, and the `sends` and `sent_bytes` they cause."""
+    """Per cluster and minute: the `records` forwarded, and their `sends` and `sent_bytes`."""
     traffic = materialize(
         non_empty_payloads(records)
         .groupBy(F.unix_micros("record_ts").alias("at"))
@@ -100,7 +102,9 @@ def egress(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) ->
     return (
         with_running(merged, ["cluster_id"], ["at", "records"], live=change)
         .where(F.col("records").isNotNull())
-        .groupBy("cluster_id", F.timestamp_micros(floor_to(F.col("at"), MINUTE)).alias("minute_start"))
+        .groupBy(
+            "cluster_id", F.timestamp_micros(floor_to(F.col("at"), MINUTE)).alias("minute_start")
+        )
         .agg(
             F.sum("records").alias("records"),
             F.sum(live * F.col("records")).alias("sends"),
@@ -112,11 +116,11 @@ def egress(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) ->
 def counts_by_sender_cluster(
     reactions: DataFrame, subscriptions: DataFrame, clusters: DataFrame
 ) -> DataFrame:
-    """Reactions per minute of arrival, emoji and the cluster of their sender's newest live connection.
+    """Reactions per minute, emoji and the cluster of their sender's newest live connection.
 
-    The cluster is null for a sender who was not connected. A shared id has many connections and many
-    reactions, which a join would pair up. So the connections are first reduced to the instants at
-    which the id's cluster changes, and each reaction takes the latest of those.
+    The cluster is null for a sender who was not connected. A shared id has many connections and
+    many reactions, which a join would pair up. So the connections are first reduced to the instants
+    at which the id's cluster changes, and each reaction takes the latest of those.
     """
     connections = live_intervals(route(with_values(subscriptions, "recipient"), clusters))
     # Clusters travel as their numbers from 1, with 0 for none, which aggregate without a sort.

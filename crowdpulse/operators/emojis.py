@@ -40,7 +40,7 @@ def off_palette(reactions: DataFrame, palette: DataFrame) -> DataFrame:
 
 
 def transitions(reactions: DataFrame, max_gap: int = 20 * SECOND) -> DataFrame:
-    """How often a sender follows one emoji with another within `max_gap`, and with what probability.
+    """How often, and how probably, a sender follows one emoji with another within `max_gap`.
 
     Reactions of one instant are taken in code point order, and copies of a row follow each other.
     """
@@ -72,14 +72,14 @@ def transitions(reactions: DataFrame, max_gap: int = 20 * SECOND) -> DataFrame:
 def affinity(reactions: DataFrame, tile_size: int = 256) -> DataFrame:
     """For each pair of emoji that share a sender: the exact `shared_users`, `jaccard` and `lift`.
 
-    Senders with the same set of emoji are counted together, so pairs are listed per distinct set and
-    not per sender or reaction. Ingest takes any text as an emoji, so the vocabulary is hashed into
-    tiles of about `tile_size` values, which bounds every set that is held in a row.
+    Senders with the same set of emoji are counted together, so pairs are listed per distinct set
+    and not per sender or reaction. Ingest takes any text as an emoji, so the vocabulary is hashed
+    into tiles of about `tile_size` values, which bounds every set that is held in a row.
     """
     used = materialize(
         with_values(reactions, "user_id", "emoji_type").select("user_id", "emoji_type").distinct()
     )
-    users, vocabulary = used.agg(F.count_distinct("user_id"), F.count_distinct("emoji_type")).first()
+    users, vocabulary = used.agg(*map(F.count_distinct, used.columns)).first()
     tile = F.pmod(F.xxhash64("emoji_type"), F.lit(math.ceil(vocabulary / tile_size) or 1))
     sets = used.groupBy("user_id", tile.alias("tile")).agg(
         F.sort_array(F.collect_list("emoji_type")).alias("emojis")

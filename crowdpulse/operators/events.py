@@ -14,7 +14,7 @@ EVENT_TEXT = ("user_id", "emoji_type", "timestamp_text")
 
 
 def with_fields(rows: DataFrame, payload: str = "record_value") -> DataFrame:
-    """Add `fields`, the payload's top-level keys and values; null unless it is one strict object."""
+    """Add `fields`, the payload's top-level keys and values; null unless it is a strict object."""
     return with_column_once(rows, "fields", payloads.object_fields(F.col(payload)))
 
 

@@ -1,7 +1,7 @@
 """Users' text feeds: reaction lines, presence notices and the queues behind them.
 
-A user is registered at their first feed request and never removed. So a return is not announced, and
-notices keep reaching users who have left.
+A user is registered at their first feed request and never removed. So a return is not announced,
+and notices keep reaching users who have left.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from crowdpulse.session import materialize
 
 
 def first_requests(feed_requests: DataFrame) -> DataFrame:
-    """Each user's first request, ties by `feed_id`: `first_seen`, `feed_id`, `requested_cluster`."""
+    """Each user's first request: `first_seen`, `feed_id` (least on ties), `requested_cluster`."""
     request = F.struct(F.col("opened_at").alias("first_seen"), "feed_id", "requested_cluster")
     return (
         feed_requests.groupBy(user_or_unknown().alias("user_id"))
@@ -61,7 +61,9 @@ def notices(feed_requests: DataFrame) -> DataFrame:
     )
     disconnected = (
         with_values(feed_requests, "closed_at")
-        .select("feed_id", user_or_unknown().alias("user_id"), F.col("closed_at").alias("notice_at"))
+        .select(
+            "feed_id", user_or_unknown().alias("user_id"), F.col("closed_at").alias("notice_at")
+        )
         .distinct()
         .withColumns({"kind": F.lit("disconnected"), "line": render(DISCONNECTED_LINE)})
     )
@@ -79,7 +81,7 @@ def notice_reach(feed_requests: DataFrame) -> DataFrame:
 
 
 def broadcast_notices(sent: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per notice and `recipient` who had connected by then, whether or not they still are."""
+    """One row per notice and `recipient` who had connected by then, even if they have left."""
     known = (
         with_values(subscriptions, "recipient")
         .groupBy("recipient")
@@ -118,7 +120,9 @@ def feed_tails(
     ties = [F.asc_nulls_last("user_id"), F.asc_nulls_last("emoji_type")]
     return (
         with_latest_events(connections, arrivals(reactions), ties, lines)
-        .select("connection_id", "cluster_id", "start", F.posexplode("latest").alias("age", "event"))
+        .select(
+            "connection_id", "cluster_id", "start", F.posexplode("latest").alias("age", "event")
+        )
         .select("*", "event.*")
         .where(F.col("at") >= F.col("start"))
         .select(
@@ -131,7 +135,7 @@ def feed_tails(
 
 
 def backlog(feed_requests: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Per user: the reactions `queued` since they were first seen, and those `unread` since they left.
+    """Per user: the reactions `queued` since they were first seen, and `unread` since they left.
 
     A user has left once all their feeds are closed.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.lines import DISCONNECTED_LINE, render, user_or_unknown
@@ -48,7 +48,7 @@ def _silences(events: DataFrame, timeout: int) -> DataFrame:
 
 
 def _cut_after_silences(spans: DataFrame, silences: DataFrame) -> DataFrame:
-    """Cut recipients' spans wherever a silence ends, so that no piece has one between two events."""
+    """Cut recipients' spans where a silence ends, so that no piece has one between two events."""
     in_order = Window.orderBy("end")
     periods = materialize(
         silences.select(
@@ -106,8 +106,8 @@ def _lulls(
 ) -> DataFrame:
     """The times in which a user has a feed open and nothing of their own resets its timer.
 
-    A lull runs from `last_at`, a delivery or the opening of a feed, `until` the next of those or the
-    closing of the user's last open feed.
+    A lull runs from `last_at`, a delivery or the opening of a feed, `until` the next of those or
+    the closing of the user's last open feed.
     """
     feeds = as_intervals(feed_requests, "opened_at", "closed_at").select(
         user_or_unknown().alias("recipient"), "start", "end"
@@ -156,7 +156,9 @@ def _expiring_lulls(lulls: DataFrame, logged: DataFrame, timeout: int) -> DataFr
     )
     own_expiry = F.col("last_at") + timeout
     return (
-        interval_join(lulls.withColumn("expiry", F.timestamp_micros(own_expiry)), "expiry", catchments)
+        interval_join(
+            lulls.withColumn("expiry", F.timestamp_micros(own_expiry)), "expiry", catchments
+        )
         .withColumn("due", F.greatest(own_expiry, "calm_start"))
         .where(F.col("due") < F.col("until"))
         .drop("expiry")
@@ -164,26 +166,25 @@ def _expiring_lulls(lulls: DataFrame, logged: DataFrame, timeout: int) -> DataFr
 
 
 def _waves(expiring: DataFrame, timeout: int) -> DataFrame:
-    """The instants `at` which idle disconnects happen. Each resets every timer that is still running.
+    """The instants `at` which idle disconnects happen. Each resets all running timers.
 
-    That makes the waves a chain, which has to be followed in order. Two things keep it short. The next
-    wave depends only on the longest lull among those due within a timeout of the last wave, so only
-    lulls that outlast all before them or all after them in their slot matter. And a timer that is due
-    right at the start of a calm expires whatever went before, so the chain can be cut there.
+    That makes the waves a chain, which has to be followed in order. Two things keep it short. The
+    next wave depends only on the longest lull among those due within a timeout of the last wave, so
+    only lulls that outlast all before them or all after them in their slot matter. And a timer that
+    is due right at the start of a calm expires whatever went before, so the chain can be cut there.
     """
     until = F.col("until")
     in_slot = Window.partitionBy(floor_to(F.col("due"), timeout))
-    outlasts = [
-        F.coalesce(
-            until > F.max(until).over(in_slot.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(True),
-        )
-        for order in (F.asc("due"), F.desc("due"))
-    ]
+
+    def outlasts_all_before(order: Column) -> Column:
+        others = in_slot.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(until > F.max(until).over(others), F.lit(True))
+
+    is_decisive = outlasts_all_before(F.asc("due")) | outlasts_all_before(F.desc("due"))
     decisive = materialize(
         expiring.groupBy("due", "calm_start", "calm_end", "next_calm")
         .agg(F.max(until).alias("until"))
-        .withColumn("is_decisive", outlasts[0] | outlasts[1])
+        .withColumn("is_decisive", is_decisive)
         .where("is_decisive")
     )
     certain = F.when(F.col("due") == F.col("calm_start"), F.col("due")).otherwise(-FOREVER)
@@ -216,9 +217,10 @@ def disconnect_cascade(
     """The idle disconnects when every presence notice resets everybody's timer, these included.
 
     A user's timer starts when they open a feed, or get a reaction while one is open. It stops when
-    their last feed closes or when it runs out. A line that arrives at the very instant of expiry still
-    saves them. Because a disconnect is itself a notice, it postpones all others, and disconnects come
-    in waves at least a timeout apart. `postponed_us` is the delay that notices added.
+    their last feed closes or when it runs out. A line that arrives at the very instant of expiry
+    still saves them. Because a disconnect is itself a notice, it postpones all others, and
+    disconnects come in waves at least a timeout apart. `postponed_us` is the delay that notices
+    added.
     """
     logged = notices(feed_requests).select(F.unix_micros("notice_at").alias("at"))
     lulls = _lulls(reactions, subscriptions, feed_requests, timeout)

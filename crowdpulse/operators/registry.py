@@ -93,8 +93,8 @@ def only_live(entries: DataFrame) -> DataFrame:
 def merge_log(subscriptions: DataFrame, log: DataFrame) -> DataFrame:
     """Apply a change log to stored connections; `outcome` is inserted, updated or unchanged.
 
-    A new connection comes from its earliest connect entry, and the earliest known end wins. Both are
-    minima, so neither the log's order nor applying it twice makes a difference.
+    A new connection comes from its earliest connect entry, and the earliest known end wins. Both
+    are minima, so neither the log's order nor applying it twice makes a difference.
     """
     kind = F.col("change_kind")
     entry = F.struct("logged_at", "seq", "recipient", "url_path")
@@ -142,7 +142,7 @@ def live_changes(subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def concurrency(subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per cluster and minute with a change: arrivals, departures, and the peak and final number live.
+    """Per cluster and minute with a change: arrivals, departures, and peak and final size.
 
     Changes at one instant take effect together, so a reconnect never counts as two connections.
     """

@@ -40,8 +40,8 @@ def sender_gaps(reactions: DataFrame) -> DataFrame:
 def profiles(reactions: DataFrame) -> DataFrame:
     """Each sender's volume, variety, favourite emoji, active days and exact median gap.
 
-    A sender's gaps add up to at most the time they were around, so few of them can be distinct: some
-    eight million in a year, however many reactions there are.
+    A sender's gaps add up to at most the time they were around, so few of them can be distinct:
+    some eight million in a year, however many reactions there are.
     """
     named = with_values(reactions, "user_id")
     tastes = (
@@ -95,8 +95,10 @@ def top_senders(reactions: DataFrame, palette: DataFrame, k: int = 10) -> DataFr
 
 
 def peak_rates(reactions: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
-    """Each sender's most arrivals in any sliding second, when first reached, and rows over `limit`."""
-    rates = with_trailing_sum(sender_instants(reactions), ["user_id"], "at", "events", SECOND, "rate")
+    """Each sender's peak arrivals in a sliding second, when it was, and their rows over `limit`."""
+    rates = with_trailing_sum(
+        sender_instants(reactions), ["user_id"], "at", "events", SECOND, "rate"
+    )
     return (
         rates.groupBy("user_id", "rate")
         .agg(F.sum("events").alias("events"), F.min("at").alias("at"))
@@ -111,7 +113,7 @@ def peak_rates(reactions: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
 
 
 def cooldown_filter(reactions: DataFrame, cooldown: int = SECOND) -> DataFrame:
-    """Let each sender through at most once per `cooldown`, counting the rows `suppressed` after each.
+    """Let each sender through at most once per `cooldown`, counting the rows `suppressed`.
 
     Dropped rows do not restart the wait. Of the rows of one instant the lowest emoji goes first.
     """
@@ -130,7 +132,8 @@ def cooldown_filter(reactions: DataFrame, cooldown: int = SECOND) -> DataFrame:
 
 def daily_retention(reactions: DataFrame) -> DataFrame:
     """For the named senders who first reacted on each day, how many reacted so many days later."""
-    active = require_user(reactions).select("user_id", utc_date("received_at").alias("day")).distinct()
+    day = utc_date("received_at").alias("day")
+    active = require_user(reactions).select("user_id", day).distinct()
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_date"))
     return (
         active.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))

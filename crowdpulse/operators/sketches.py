@@ -1,7 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the audience.
 
-Each task reduces its rows to sketches before the shuffle, so a busy minute costs no more than a quiet
-one.
+Each task reduces its rows to sketches before the shuffle, so a busy minute costs no more than a
+quiet one.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def minute_summaries(reactions: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def reach(summaries: DataFrame) -> DataFrame:
-    """Estimated distinct senders per emoji by minute, hour, day and in total, from summaries alone."""
+    """Estimated distinct senders per emoji by minute, hour, day and total, from the summaries."""
     return (
         summaries.select("*", periods_of("window_start"))
         .groupBy("grain", "period_start", "emoji_type")
@@ -78,8 +78,9 @@ def delay_quantiles(
 def heavy_senders(reactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The senders behind at least one in `one_in` of an hour's reactions, with estimated counts.
 
-    A frequent-items sketch is sized to be off by under a tenth of that share, and the cut lies a tenth
-    below it. So no heavy sender is missed, and nobody under four fifths of the share is reported.
+    A frequent-items sketch is sized to be off by under a tenth of that share, and the cut lies a
+    tenth below it. So no heavy sender is missed, and nobody under four fifths of the share is
+    reported.
     """
     tracked = 30 * one_in
     heaviest = F.call_function("approx_top_k", F.col("user_id"), F.lit(2 * one_in), F.lit(tracked))
@@ -93,7 +94,7 @@ def heavy_senders(reactions: DataFrame, one_in: int = 200) -> DataFrame:
 
 
 def audience_overlap(reactions: DataFrame, precision: int = 14) -> DataFrame:
-    """For each pair of days: estimated senders on either day and on both, from one theta sketch each."""
+    """For each pair of days: estimated senders on either and on both, from daily theta sketches."""
     days = (
         with_values(reactions, "user_id")
         .groupBy(utc_date("received_at").alias("day"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.scaling import scaled_count
-from crowdpulse.functions.times import HOUR, MILLISECOND, MINUTE, bucket_start, floor_to
+from crowdpulse.functions.times import HOUR, MILLISECOND, MINUTE, floor_to
+from crowdpulse.operators.counting import event_minute
 from crowdpulse.operators.events import EVENT_TEXT, complete_events, timed_events
 from crowdpulse.primitives.intervals import as_intervals, interval_join
 from crowdpulse.primitives.running import Running, latest, with_running
@@ -76,8 +77,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def reconcile(submissions: DataFrame, records: DataFrame) -> DataFrame:
     """The events that were accepted and published a different number of times.
 
-    Events have no id, so they are compared by their three values as text. The `finding` is `unlogged`
-    if no request is known, `lost` if records are missing, and `resent` if there are too many.
+    Events have no id, so they are compared by their three values as text. The `finding` is
+    `unlogged` if no request is known, `lost` if records are missing, and `resent` if there are too
+    many.
     """
     accepted = complete_events(submissions, "request_body").select(
         *EVENT_TEXT, F.lit(True).alias("is_request")
@@ -101,9 +103,9 @@ def reconcile(submissions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def resend_inflation(records: DataFrame) -> DataFrame:
-    """Per emoji and minute, how far retries and resent flushes raise the count and its scaled value."""
+    """Per emoji and minute, how far retries and resent flushes raise the count."""
     copies = timed_events(records).groupBy("user_id", "emoji_type", "event_ts").count()
-    windows = copies.groupBy("emoji_type", bucket_start("event_ts", MINUTE).alias("window_start")).agg(
+    windows = copies.groupBy("emoji_type", event_minute()).agg(
         F.sum("count").alias("record_count"),
         F.count("*").alias("distinct_count"),
         F.max("count").alias("max_copies"),

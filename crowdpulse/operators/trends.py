@@ -1,7 +1,7 @@
 """What the audience reacted with and when: leaders, trends, highlights and dashboard series.
 
-Each report first counts reactions per emoji and time bucket, so its windows and joins see one row per
-bucket of the calendar, not one per reaction.
+Each report first counts reactions per emoji and time bucket, so its windows and joins see one row
+per bucket of the calendar, not one per reaction.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _bucket_counts(reactions: DataFrame, width: int) -> DataFrame:
 
 
 def top_emojis(reactions: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` most used emoji of every minute, ties by code point, with their share of the minute."""
+    """The `k` most used emoji of every minute, ties by code point, with their shares of it."""
     counts = windowed_counts(with_values(reactions, "emoji_type"))
     totals = counts.groupBy("window_start").agg(F.sum("event_count").alias("total"))
     leaders = top_rows(counts, ["window_start"], [F.desc("event_count"), F.asc("emoji_type")], k)
@@ -73,7 +73,9 @@ def minute_series(reactions: DataFrame, palette: DataFrame, average_minutes: int
     emojis = setting_values(palette, "emoji_type")
     emoji, at = F.col("emoji_type"), F.col("at")
     counts = materialize(
-        _bucket_counts(reactions.withColumn("emoji_type", F.when(emoji.isin(emojis), emoji)), MINUTE)
+        _bucket_counts(
+            reactions.withColumn("emoji_type", F.when(emoji.isin(emojis), emoji)), MINUTE
+        )
     )
     grid = (
         counts.select(floor_to(at, HOUR).alias("at"))
@@ -130,15 +132,17 @@ def trending(
 def highlights(reactions: DataFrame, percentile: int = 98, max_gap: int = 5 * SECOND) -> DataFrame:
     """The stretches in which the audience reacted most, with each one's peak and leading emoji.
 
-    A second is busy if it reaches the percentile of the seconds that have reactions. Busy seconds at
-    most `max_gap` apart form a moment, which also counts the quieter seconds between them.
+    A second is busy if it reaches the percentile of the seconds that have reactions. Busy seconds
+    at most `max_gap` apart form a moment, which also counts the quieter seconds between them.
     """
     at = F.col("at")
     counts = materialize(_bucket_counts(reactions, SECOND))
     seconds = counts.groupBy("at").agg(F.sum("event_count").alias("volume"))
     threshold = exact_percentile(seconds, [], "volume", percentile).first()["volume"]
     busy = seconds.where(F.col("volume") >= threshold)
-    moments = sessions(busy.select(at, at, "volume").toDF("first_at", "last_at", "events"), [], max_gap)
+    moments = sessions(
+        busy.select(at, at, "volume").toDF("first_at", "last_at", "events"), [], max_gap
+    )
     covered = F.explode(F.sequence("first_at", "last_at", F.lit(SECOND)))
     inside = materialize(counts.join(moments.select("first_at", covered).toDF("start", "at"), "at"))
 
@@ -166,9 +170,9 @@ def highlights(reactions: DataFrame, percentile: int = 98, max_gap: int = 5 * SE
 def thin_out(reactions: DataFrame, one_in: int = SCALE_THRESHOLD, seed: int = 0) -> DataFrame:
     """Draw `ceil(n / one_in)` of the `n` reactions of each emoji and minute, all equally likely.
 
-    A hash shuffles each group, and the rows at evenly spaced positions from a hashed offset are drawn.
-    Positions, unlike a hash threshold, give every copy of a repeated row its own chance, and the draw
-    is the same for any input order. The `weight`s of a group's picks sum to `n`.
+    A hash shuffles each group, and the rows at evenly spaced positions from a hashed offset are
+    drawn. Positions, unlike a hash threshold, give every copy of a repeated row its own chance, and
+    the draw is the same for any input order. The `weight`s of a group's picks sum to `n`.
     """
     group = ["emoji_type", "window_start"]
     hash_range = 2**62

@@ -114,7 +114,8 @@ drifts AS (
 ),
 moved AS (
     SELECT emoji_type, event_ts,
-           coalesce(floor((leads[(len(leads) + 1) // 2] + 900000000) / 1800000000), 0)::BIGINT AS steps
+           coalesce(floor((leads[(len(leads) + 1) // 2] + 900000000) / 1800000000), 0)::BIGINT
+               AS steps
     FROM clicks LEFT JOIN drifts USING (user_id) WHERE event_ts IS NOT NULL
 )
 SELECT emoji_type, date_trunc('minute', event_ts - to_minutes(30 * steps)) AS window_start,

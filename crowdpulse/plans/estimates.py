@@ -10,7 +10,7 @@ from crowdpulse.sources.tables import read_table
 
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per emoji and minute, and estimate distinct senders from those alone."""
+    """Store a small summary per emoji and minute, and estimate distinct senders from those."""
     path = new_work_folder(spark, "minute-summaries")
     summaries = sketches.minute_summaries(read_table(spark, data_dir, "reactions"))
     summaries.write.parquet(path)

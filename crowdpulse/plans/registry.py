@@ -26,7 +26,8 @@ def evict_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 EVICT_SUBSCRIBERS_SQL = f"""
 WITH {CONNECTIONS}
 SELECT connection_id, recipient, url_path, connected_at, disconnected_at FROM connections
-WHERE connection_id NOT IN (SELECT connection_id FROM connection_log WHERE change_kind = 'send_failed')
+WHERE connection_id NOT IN (
+    SELECT connection_id FROM connection_log WHERE change_kind = 'send_failed')
 """
 
 

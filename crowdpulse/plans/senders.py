@@ -60,8 +60,9 @@ counts AS (
     SELECT received_at::DATE AS received_date, emoji_type, user_id, count(*) AS event_count
     FROM clicks SEMI JOIN emoji_palette USING (emoji_type) WHERE user_id <> '' GROUP BY ALL
 )
-SELECT received_date, emoji_type, (row_number() OVER ranking)::INTEGER AS place, user_id, event_count,
-       sum(event_count) OVER ranking / sum(event_count) OVER (PARTITION BY received_date, emoji_type)
+SELECT received_date, emoji_type, (row_number() OVER ranking)::INTEGER AS place, user_id,
+       event_count, sum(event_count) OVER ranking
+           / sum(event_count) OVER (PARTITION BY received_date, emoji_type)
            AS cumulative_share
 FROM counts
 WINDOW ranking AS (PARTITION BY received_date, emoji_type ORDER BY event_count DESC, user_id)
@@ -112,7 +113,7 @@ FROM clicks JOIN cohorts USING (user_id) GROUP BY cohort_date, days_later, cohor
 
 
 def audience_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new users go from opening a feed to connecting to reacting, and how long it takes."""
+    """How many new users go from opening a feed to connecting to reacting, and how fast."""
     tables = read_tables(spark, data_dir, "feed_requests", "subscriptions", "reactions")
     return senders.funnel(*tables)
 
@@ -158,7 +159,9 @@ FROM reachable GROUP BY user_id
 
 def hops_to_known_automation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that lockstep links connect to a known automated sender, and how closely."""
-    return coordination.hops_to_automation(*read_tables(spark, data_dir, "reactions", "sender_labels"))
+    return coordination.hops_to_automation(
+        *read_tables(spark, data_dir, "reactions", "sender_labels")
+    )
 
 
 HOPS_TO_KNOWN_AUTOMATION_SQL = f"""
@@ -169,7 +172,8 @@ reached(user_id, hops, nearest_seed) USING KEY (user_id) AS (
     SELECT partner, min(hops) + 1, min(nearest_seed) FROM reached JOIN links USING (user_id)
     WHERE partner NOT IN (SELECT user_id FROM recurring.reached) GROUP BY partner
 )
-SELECT user_id, hops, nearest_seed, is_automated FROM reached LEFT JOIN sender_labels USING (user_id)
+SELECT user_id, hops, nearest_seed, is_automated
+FROM reached LEFT JOIN sender_labels USING (user_id)
 """
 
 
@@ -200,5 +204,6 @@ scores AS (
         FROM echoed JOIN scores USING (user_id) GROUP BY target) USING (user_id)
     WHERE step < 10
 )
-SELECT user_id, echoes::BIGINT AS echoes, score FROM scores JOIN nodes USING (user_id) WHERE step = 10
+SELECT user_id, echoes::BIGINT AS echoes, score
+FROM scores JOIN nodes USING (user_id) WHERE step = 10
 """

@@ -132,7 +132,7 @@ bodies AS (
 
 
 def stays(spans: str) -> str:
-    """Merged `(recipient, connected_at, until)` rows of `spans`, as `since`, `until` and `parts`."""
+    """Merged `(recipient, connected_at, until)` rows, as `since`, `until` and `parts`."""
     return f"""
 reaches AS (
     SELECT recipient, connected_at, until, max(until) OVER (

@@ -27,7 +27,8 @@ hours AS (
     FROM clicks GROUP BY batch
 ),
 marked AS (
-    SELECT emoji_type, window_start, window_start + INTERVAL 1 MINUTE AS window_end, one_back, two_back
+    SELECT emoji_type, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+           one_back, two_back
     FROM clicks JOIN (
         SELECT batch, lag(mark, 1) OVER (ORDER BY batch) AS one_back,
                lag(mark, 2) OVER (ORDER BY batch) AS two_back
@@ -42,7 +43,9 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, Run]:
     return f"{folder}/output", Run(f"{folder}/checkpoint", refresh=None)
 
 
-def _reaction_history(spark: SparkSession, data_dir: str, *columns: str) -> list[tuple[DataFrame, str]]:
+def _reaction_history(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> list[tuple[DataFrame, str]]:
     reactions = read_table(spark, data_dir, "reactions")
     return [(reactions.select(*columns, "received_at"), "received_at")]
 
@@ -65,7 +68,7 @@ FROM requests WHERE status = 'accepted'
 
 
 def stream_scaled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counting job: the raw topic as scaled counts per emoji and minute, late events included."""
+    """The counting job: scaled counts per emoji and minute from the topic, late events too."""
     output, run = _locations(spark, "counting")
     finish(counting.start_counting(stream_payloads(spark, data_dir, "topic_records"), output, run))
     return counting.counts_table(spark, output).read().drop("event_count")
@@ -118,7 +121,9 @@ def stream_live_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry job: each cluster's live subscribers after the stream of connection changes."""
     output, run = _locations(spark, "registry")
     log = stream_table(spark, data_dir, "connection_log")
-    finish(delivery.start_registry(log, read_table(spark, data_dir, "fanout_clusters"), output, run))
+    finish(
+        delivery.start_registry(log, read_table(spark, data_dir, "fanout_clusters"), output, run)
+    )
     return delivery.read_live_subscribers(spark, output)
 
 
@@ -128,7 +133,9 @@ STREAM_LIVE_SUBSCRIBERS_SQL = LIVE_SUBSCRIBERS_SQL
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of users, each announced once, from the stream of feed requests."""
     output, run = _locations(spark, "user-register")
-    finish(first_seen.start_user_register(stream_table(spark, data_dir, "feed_requests"), output, run))
+    finish(
+        first_seen.start_user_register(stream_table(spark, data_dir, "feed_requests"), output, run)
+    )
     return first_seen.register_table(spark, output).read()
 
 
@@ -156,7 +163,9 @@ SELECT DISTINCT user_id, emoji_type, event_ts FROM topic_events WHERE event_ts I
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time emoji leaderboard and the total of published events."""
     output, run = _locations(spark, "leaderboard")
-    finish(counting.start_leaderboard(stream_payloads(spark, data_dir, "topic_records"), output, run))
+    finish(
+        counting.start_leaderboard(stream_payloads(spark, data_dir, "topic_records"), output, run)
+    )
     return counting.leaderboard_table(spark, output).read()
 
 
@@ -170,7 +179,7 @@ FROM topic_events WHERE emoji_type IS NOT NULL GROUP BY emoji_type
 
 
 def stream_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute counts with bounded state over hourly batches; reactions that come too late are lost."""
+    """Minute counts with bounded state over hourly batches, dropping very late reactions."""
     output = new_work_folder(spark, "bounded-counts")
     history = _reaction_history(spark, data_dir, "emoji_type", "event_ts")
     replay(history, HOUR, partial(counting.start_bounded_counting, output=output))
@@ -185,7 +194,7 @@ FROM marked WHERE two_back IS NULL OR window_end > two_back GROUP BY emoji_type,
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of closed minutes over hourly batches; each is appended once and never revised."""
+    """The history of closed minutes over hourly batches, each appended once for good."""
     output = new_work_folder(spark, "window-history")
     history = _reaction_history(spark, data_dir, "emoji_type", "event_ts")
     replay(history, HOUR, partial(counting.start_window_history, output=output))
@@ -247,7 +256,10 @@ def stream_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's delay until it was published, from two streams in weekly batches."""
     output = new_work_folder(spark, "publish-latency")
     requests, records = read_tables(spark, data_dir, "submissions", "topic_records")
-    histories = [(requests, "received_at"), (records.select("record_value", "record_ts"), "record_ts")]
+    histories = [
+        (requests, "received_at"),
+        (records.select("record_value", "record_ts"), "record_ts"),
+    ]
     replay(histories, WEEK, partial(monitoring.start_publish_latency, output=output))
     return monitoring.read_publish_latency(spark, output)
 

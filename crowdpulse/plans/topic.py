@@ -58,7 +58,8 @@ QUALIFY missing_count > 0
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were lost, published too often or never logged."""
     return topic.reconcile(
-        read_payloads(spark, data_dir, "submissions"), read_payloads(spark, data_dir, "topic_records")
+        read_payloads(spark, data_dir, "submissions"),
+        read_payloads(spark, data_dir, "topic_records"),
     )
 
 

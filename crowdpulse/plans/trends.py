@@ -53,7 +53,7 @@ FROM streaks GROUP BY ALL
 
 
 def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free dashboard series per palette emoji, with change, moving average and running total."""
+    """Gap-free minute series per palette emoji, with change, moving average and running total."""
     return trends.minute_series(*read_tables(spark, data_dir, "reactions", "emoji_palette"))
 
 

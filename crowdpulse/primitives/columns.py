@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is computed once per row.
 
-    When Spark pushes a filter below a projection it copies the projected expression into the filter,
-    so a payload would be parsed again for every condition on it. It does not push past a generator.
+    When Spark pushes a filter below a projection it copies the projected expression into the
+    filter, so a payload would be parsed again for every condition on it. It does not push past a
+    generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))

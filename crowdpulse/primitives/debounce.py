@@ -75,7 +75,9 @@ def _follow_chains(steps: DataFrame, key: str, cooldown: int, shortcuts_of: int
             heads = following[heads]
             heads = heads[heads >= 0]
         rows = np.flatnonzero(taken)
-        return replaced(table.take(rows), "weight", np.add.reduceat(table["weight"].to_numpy(), rows))
+        return replaced(
+            table.take(rows), "weight", np.add.reduceat(table["weight"].to_numpy(), rows)
+        )
 
     def shortcuts(table: pa.Table) -> pa.Table:
         starts = block_starts(table)
@@ -132,9 +134,9 @@ def debounce(
 ) -> DataFrame:
     """Filter rows that are unique in a non-null `key` and `at`, and carry a `weight`.
 
-    Keeps a key's first row, then each row that is at least `cooldown` after the last kept one. A kept
-    row's weight grows by that of the rows dropped after it. Other columns pass through. Each block
-    factor must divide the next.
+    Keeps a key's first row, then each row that is at least `cooldown` after the last kept one. A
+    kept row's weight grows by that of the rows dropped after it. Other columns pass through. Each
+    block factor must divide the next.
     """
     steps = instants.withColumnRenamed("at", "entry").withColumn("exit", F.col("entry"))
     kept = _chain(steps, key, cooldown, [cooldown * factor for factor in block_factors])

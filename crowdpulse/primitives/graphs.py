@@ -65,9 +65,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named after the least node in it.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), so the iterations grow with the logarithm of a chain's length. Edges always
-    point from the greater node to the lesser.
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), so the iterations grow with the logarithm of a chain's length.
+    Edges always point from the greater node to the lesser.
     """
     edges = edges.select("source", "target")
     while not _is_star_forest(edges := materialize(_stars_per_batch(edges).distinct())):
@@ -79,8 +79,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `node` reachable from the seed nodes, with its `hops` and the least `seed` that near.
 
-    A breadth-first search. In an undirected graph a level's neighbours lie at most one level back, so
-    an iteration does not look at all that has been visited.
+    A breadth-first search. In an undirected graph a level's neighbours lie at most one level back,
+    so an iteration does not look at all that has been visited.
     """
     links = both_ways(materialize(edges)).toDF("node", "neighbour")
     levels = [materialize(seeds.select("node", F.col("node").alias("seed")))]
@@ -99,9 +99,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each `node`'s PageRank `score` along directed edges with a `weight`, from a uniform start.
 
-    Nodes without outgoing edges spread their score over all nodes. The edges are not shuffled again in
-    any iteration: the scores are either broadcast, or sent to edges that stay partitioned by source,
-    with the busiest sources split.
+    Nodes without outgoing edges spread their score over all nodes. The edges are not shuffled again
+    in any iteration: the scores are either broadcast, or sent to edges that stay partitioned by
+    source, with the busiest sources split.
     """
     edges = materialize(edges)
     ends = F.stack(F.lit(2), "source", "weight", "target", F.col("weight") * 0)

@@ -20,7 +20,8 @@ _JOIN_LANES = 32
 
 def as_intervals(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Replace two timestamp columns by `start` and `end`; a null end means still open."""
-    return rows.withColumns({"start": F.unix_micros(start), "end": end_micros(end)}).drop(start, end)
+    bounds = {"start": F.unix_micros(start), "end": end_micros(end)}
+    return rows.withColumns(bounds).drop(start, end)
 
 
 def ends_of_time(spark: SparkSession) -> DataFrame:
@@ -126,8 +127,8 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 def with_session(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Label pieces of activity, `first_at` to `last_at`, with the first instant of their `session`.
 
-    A pause longer than `gap` ends a session. All pieces of a key meet in one window, so they must have
-    been reduced to about one per slot of time, as `sessions` does.
+    A pause longer than `gap` ends a session. All pieces of a key meet in one window, so they must
+    have been reduced to about one per slot of time, as `sessions` does.
     """
     ordered = Window.partitionBy(*keys).orderBy("first_at", "last_at")
     reach = F.max("last_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -137,7 +138,7 @@ def with_session(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def sessions(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Join a key's pieces, each with `first_at`, `last_at` and `events`, that are at most `gap` apart.
+    """Join a key's pieces (`first_at`, `last_at`, `events`) that are at most `gap` apart.
 
     Pieces that begin in the same slot, which is as long as the gap, are in the same session for
     certain. They are combined before the shuffle, which leaves at most one row per slot of the
@@ -157,10 +158,10 @@ def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
     The newest is the one with the greatest start, then the greatest label; null if none is live.
 
     An interval crosses exactly one highest power-of-two boundary of time, which splits it into two
-    arms. Left of that boundary it is live from its start on, and right of it until its end. So among
-    the intervals that share a boundary, a running maximum towards the boundary finds the newest live
-    one. Each end asks at the powers of two that its key uses, a start needs no asking, and
-    overlapping intervals are never paired.
+    arms. Left of that boundary it is live from its start on, and right of it until its end. So
+    among the intervals that share a boundary, a running maximum towards the boundary finds the
+    newest live one. Each end asks at the powers of two that its key uses, a start needs no asking,
+    and overlapping intervals are never paired.
     """
     start, end = F.col("start") + FOREVER, F.col("end") + FOREVER
     level = F.length(F.bin(start.bitwiseXOR(end))) - 1

@@ -25,8 +25,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def setting_values(table: DataFrame, column: str) -> list[str]:
     """The sorted values of a configuration table, such as the clusters or the palette.
 
-    As literals they need no join at all. Such a table does not grow with the traffic, so one that is
-    too long to be a setting is refused instead of being fetched.
+    As literals they need no join at all. Such a table does not grow with the traffic, so one that
+    is too long to be a setting is refused instead of being fetched.
     """
     rows = table.select(column).take(SETTINGS_ROWS + 1)
     if len(rows) > SETTINGS_ROWS:
@@ -59,8 +59,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 class Lanes:
     """Splits the hot keys of a join over several tasks; join on the key and `_lane`.
 
-    The large side's rows take the lane of the partition they come from. That separates even identical
-    rows, and unlike a random salt it does not change when a task is retried.
+    The large side's rows take the lane of the partition they come from. That separates even
+    identical rows, and unlike a random salt it does not change when a task is retried.
     """
 
     key: str
@@ -76,7 +76,9 @@ class Lanes:
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row of the large side one lane."""
-        lane = F.when(F.xxhash64(self.key).isin(self.hot_hashes), F.spark_partition_id() % self.count)
+        lane = F.when(
+            F.xxhash64(self.key).isin(self.hot_hashes), F.spark_partition_id() % self.count
+        )
         return facts.withColumn("_lane", lane.otherwise(0))
 
     def copy(self, lookup: DataFrame) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 as `place`.
 
-    Spark applies a limit of up to 1000 before the shuffle too, so each task sends at most `k` rows of
-    a group, however large it is.
+    Spark applies a limit of up to 1000 before the shuffle too, so each task sends at most `k` rows
+    of a group, however large it is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
 def most_frequent(value: str, count: str) -> Column:
-    """Aggregate: the non-null `value` with the greatest `count`, the lowest by code point on ties."""
+    """Aggregate: the non-null `value` with the greatest `count`, the lowest one on ties."""
     candidate = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
     return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
 

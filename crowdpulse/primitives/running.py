@@ -1,9 +1,9 @@
 """Running aggregates that never sort a whole key in one task.
 
-A plain window sends every row of a key to one task. Here the ordering is cut into blocks. Each block
-is reduced to one summary row, a small window over the summaries gives what every block inherits from
-the others, and that seeds a window over the block alone. A task therefore holds one block of a key,
-or one row per block of it, whatever share of the data the key has.
+A plain window sends every row of a key to one task. Here the ordering is cut into blocks. Each
+block is reduced to one summary row, a small window over the summaries gives what every block
+inherits from the others, and that seeds a window over the block alone. A task therefore holds one
+block of a key, or one row per block of it, whatever share of the data the key has.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import SECOND, floor_to
 
-# About the square root of a year in microseconds, which balances the two levels: a block has at most
-# ten million distinct instants, and a year has three million blocks.
+# About the square root of a year in microseconds, which balances the two levels: a block has at
+# most ten million distinct instants, and a year has three million blocks.
 TIME_BLOCK = 10 * SECOND
 
 
@@ -106,9 +106,9 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add `name`: the key's sum of `value` over the positions in `(position - reach, position]`.
 
-    The reach is finite, so no summaries are needed: the rows near the end of a block are copied into
-    the next one. The sum is the difference of two running sums, because Spark adds up a sliding frame
-    anew for every row, which is quadratic for a dense key.
+    The reach is finite, so no summaries are needed: the rows near the end of a block are copied
+    into the next one. The sum is the difference of two running sums, because Spark adds up a
+    sliding frame anew for every row, which is quadratic for a dense key.
     """
     block = 10 * reach
     home = floor_to(F.col(position), block)

@@ -2,7 +2,8 @@
 
 A million open connections and a million events make a trillion pairs. But the number of events in a
 span is the number before its end minus the number before its start, so it is enough to sort the
-spans' ends in among the events and keep a running count. Instants are microseconds in a column `at`.
+spans' ends in among the events and keep a running count. Instants are microseconds in a column
+`at`.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def is_mounted(self) -> bool:
-        """Whether the operating system serves the folder, as with a local disk or a network share."""
+        """Whether the operating system serves the folder, from a disk or a network share."""
         return self._system.getUri().getScheme() == "file"
 
     def size(self) -> int:

@@ -25,7 +25,7 @@ def write_submission_files(submissions: DataFrame, path: str) -> None:
 
 
 def _append_marked_lines(lines: DataFrame, path: str) -> None:
-    """Readers drop a byte order mark that opens a file, so such a file gets a second one to lose."""
+    """Readers drop a byte order mark that opens a file, so such a file gets a spare one."""
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     padded = F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), "line")
     for (day,) in lines.select("received_date").distinct().collect():
@@ -45,5 +45,5 @@ def read_submission_files(spark: SparkSession, path: str, streaming: bool = Fals
 
 
 def as_requests(lines: DataFrame) -> DataFrame:
-    """Give each line the `request_id` that ingest needs. It is random, as equal lines are all events."""
+    """Give each line the `request_id` that ingest needs: a random one, as lines can be equal."""
     return lines.withColumn("request_id", F.shiftrightunsigned(F.xxhash64(F.uuid()), 1))

@@ -97,7 +97,8 @@ def stream_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 def _across_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table that is too small for Spark to split among the cores.
 
-    JSON compresses so well that a few megabytes are seconds of parsing. A larger table is not shuffled.
+    JSON compresses so well that a few megabytes are seconds of parsing. A larger table is not
+    shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

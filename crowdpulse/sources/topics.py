@@ -1,7 +1,8 @@
 """Topics, kept by a Kafka cluster or in a folder.
 
 Both kinds of broker give records in the columns of the `topic_records` table plus a `headers` map.
-Both take messages with the columns `topic`, `payload` and `headers`, and publish them without a key.
+Both take messages with the columns `topic`, `payload` and `headers`, and publish them without a
+key.
 """
 
 from __future__ import annotations
@@ -116,11 +117,12 @@ def open_broker(location: str, options: Mapping[str, str] | None = None) -> Brok
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rename the connector's columns. Kafka lets a header repeat, and the last one wins."""
-    last_first = F.reverse("headers")
     names = F.array_distinct(F.col("headers.key"))
-    values = F.transform(
-        names, lambda name: F.filter(last_first, lambda h: h["key"] == name)[0]["value"].cast("string")
-    )
+
+    def last_value(name: Column) -> Column:
+        matches = F.filter("headers", lambda header: header["key"] == name)
+        return F.element_at(matches, -1)["value"].cast("string")
+
     return records.select(
         F.col("offset").alias("record_offset"),
         F.col("partition").cast("long").alias("record_partition"),
@@ -128,7 +130,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("value").alias("record_value"),
         F.col("timestamp").alias("record_ts"),
         F.col("timestampType").alias("ts_type"),
-        F.map_from_arrays(names, values).alias("headers"),
+        F.map_from_arrays(names, F.transform(names, last_value)).alias("headers"),
         "topic",
     )
 

@@ -31,9 +31,9 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table with one writer. With a `key`, a row replaces the earlier one with the same key.
 
-    After `compact_every` changes a keyed table is written out whole, so that a read merges a bounded
-    number of folders. Folders behind the last `keep_snapshots` whole copies are removed if this very
-    object wrote them; `None` keeps all.
+    After `compact_every` changes a keyed table is written out whole, so that a read merges a
+    bounded number of folders. Folders behind the last `keep_snapshots` whole copies are removed if
+    this very object wrote them; `None` keeps all.
     """
 
     def __init__(
@@ -63,7 +63,7 @@ class VersionedTable:
         return max(self.versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from `before` a version, which is what a retry must build on."""
+        """The current rows, or those from `before` a version, on which a retry must build."""
         commits = [c for c in self._list() if before is None or c.version < before]
         return self._merged(self._scan(commits), len(_since_snapshot(commits)))
 

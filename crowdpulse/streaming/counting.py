@@ -32,8 +32,8 @@ def counts_table(spark: SparkSession, path: str) -> VersionedTable:
 def start_counting(records: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Turn topic records into scaled minute counts, and hand over all of them after each batch.
 
-    A late reaction corrects its window however old that is, so no window is ever freed: the state has
-    a row per emoji and minute. `output` is a table's path, or `console` to print.
+    A late reaction corrects its window however old that is, so no window is ever freed: the state
+    has a row per emoji and minute. `output` is a table's path, or `console` to print.
     """
     spark = records.sparkSession
     writer = scaled_counts(timed_events(records)).writeStream.outputMode("complete")
@@ -62,9 +62,10 @@ def start_ingest_and_counting(
 def start_bounded_counting(
     reactions: DataFrame, output: str, run: Run, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Keep minute counts current with bounded state, upserting only the windows that a batch changed.
+    """Keep minute counts current with bounded state, upserting only the changed windows.
 
-    A window is freed once the watermark has passed it, and reactions for it are dropped from then on.
+    A window is freed once the watermark has passed it, and reactions for it are dropped from then
+    on.
     """
     spark = reactions.sparkSession
     counts = scaled_counts(plausibly_timed(reactions), lateness=lateness)
@@ -77,7 +78,7 @@ def start_bounded_counting(
 def start_window_history(
     reactions: DataFrame, output: str, run: Run, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Append each window to a Parquet folder exactly once, when the watermark has passed its end."""
+    """Append each window to a Parquet folder once, when the watermark has passed its end."""
     counts = scaled_counts(plausibly_timed(reactions), lateness=lateness)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
     return run.start(reactions.sparkSession, writer, few_keys=True)
@@ -94,7 +95,7 @@ def leaderboard_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def _with_places(totals: DataFrame) -> DataFrame:
-    """Add `place` and `total_count`. Only distinct counts are ordered, and n rows have √(2n) at most."""
+    """Add `place` and `total_count`. Only the distinct counts, which are few, are put in order."""
     ahead = Window.orderBy(F.desc("event_count")).rowsBetween(Window.unboundedPreceding, -1)
     everybody = ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = (

@@ -24,10 +24,10 @@ _REGISTRY = """
 def start_fan_out(
     records: DataFrame, subscriptions: DataFrame, clusters: DataFrame, output: str, run: Run
 ) -> StreamingQuery:
-    """Store each non-empty record once per connection live at its publish time, a folder per cluster.
+    """Store each non-empty record once per connection that was live, in a folder per cluster.
 
-    The subscriptions are taken as they are at the start. A restart picks up changes to them, and never
-    revises what was delivered.
+    The subscriptions are taken as they are at the start. A restart picks up changes to them, and
+    never revises what was delivered.
     """
     deliveries = deliver(non_empty_payloads(records), subscriptions, clusters)
     writer = deliveries.select(*StructType.fromDDL(_DELIVERIES).names).writeStream
@@ -46,7 +46,7 @@ def _registry_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_registry(log: DataFrame, clusters: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Apply a stream of connects, disconnects and failed sends, in any order, to a stored registry."""
+    """Apply connects, disconnects and failed sends, in any order, to a stored registry."""
     spark = log.sparkSession
     writer = latest_entries(log, clusters).writeStream.outputMode("update")
     return run.start(spark, writer.foreachBatch(_registry_table(spark, output).write), LARGE_STATE)

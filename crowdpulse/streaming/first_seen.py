@@ -16,14 +16,17 @@ from crowdpulse.streaming.runtime import LARGE_STATE, Run, cached
 _USERS = "user_id string, first_seen timestamp, first_feed_id long, line string"
 
 
-def _changed_groups(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+def _changed_groups(
+    rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
     """Aggregate a stream for update mode, with `is_new` true in the first batch that has a group.
 
-    In a stream `current_timestamp` is the batch's own time, which a restart repeats. This does the work
-    of `dropDuplicates`, but as an aggregate it collapses copies before the shuffle.
+    In a stream `current_timestamp` is the batch's own time, which a restart repeats. This does the
+    work of `dropDuplicates`, but as an aggregate it collapses copies before the shuffle.
     """
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new, *aggregates)
 
 
 def register_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -49,12 +52,16 @@ def start_user_register(feed_requests: DataFrame, output: str, run: Run) -> Stre
             register.write(users, batch_id)
             announcements.write(users.where("is_new"), batch_id)
 
-    request = F.struct(F.col("opened_at").alias("first_seen"), F.col("feed_id").alias("first_feed_id"))
+    request = F.struct(
+        F.col("opened_at").alias("first_seen"), F.col("feed_id").alias("first_feed_id")
+    )
     users = _changed_groups(
         feed_requests, [user_or_unknown().alias("user_id")], F.min(request).alias("request")
     )
     changed = users.select("user_id", "request.*", render(CONNECTED_LINE).alias("line"), "is_new")
-    return run.start(spark, changed.writeStream.outputMode("update").foreachBatch(store), LARGE_STATE)
+    return run.start(
+        spark, changed.writeStream.outputMode("update").foreachBatch(store), LARGE_STATE
+    )
 
 
 def distinct_events_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -70,4 +77,6 @@ def start_resend_filter(records: DataFrame, output: str, run: Run) -> StreamingQ
     spark = records.sparkSession
     events = _changed_groups(timed_events(records), ["event_ts", "user_id", "emoji_type"])
     writer = events.where("is_new").writeStream.outputMode("update")
-    return run.start(spark, writer.foreachBatch(distinct_events_table(spark, output).write), LARGE_STATE)
+    return run.start(
+        spark, writer.foreachBatch(distinct_events_table(spark, output).write), LARGE_STATE
+    )

@@ -12,7 +12,8 @@ from crowdpulse.operators.topic import throughput
 from crowdpulse.sources.topics import REACTION_TOPIC, Broker, rejects_topic
 from crowdpulse.streaming.runtime import Run
 
-# The name under which each batch's `published` and `rejected` counts appear in the query's progress.
+# The name under which each batch's `published` and `rejected` counts appear in the query's
+# progress.
 INGEST_METRICS = "ingest"
 
 
@@ -37,10 +38,12 @@ def as_messages(requests: DataFrame, topic: str = REACTION_TOPIC) -> DataFrame:
 def start_ingest(
     requests: DataFrame, broker: Broker, run: Run, topic: str = REACTION_TOPIC
 ) -> StreamingQuery:
-    """Publish a stream of requests. One pass with no shuffle writes both accepted and rejected ones."""
+    """Validate a stream of requests and publish them, the rejected ones to a topic apart."""
     published = F.col("topic") == topic
     messages = as_messages(requests, topic).observe(
-        INGEST_METRICS, F.count_if(published).alias("published"), F.count_if(~published).alias("rejected")
+        INGEST_METRICS,
+        F.count_if(published).alias("published"),
+        F.count_if(~published).alias("rejected"),
     )
     return run.start(requests.sparkSession, broker.publisher(messages))
 
@@ -51,7 +54,7 @@ def with_request_id(records: DataFrame) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, broker: Broker, topic: str = REACTION_TOPIC) -> DataFrame:
-    """The requests that were refused: `request_id`, `status`, `missing_fields` and `request_body`."""
+    """The refused requests: `request_id`, `status`, `missing_fields` and `request_body`."""
     return with_request_id(broker.read(spark, rejects_topic(topic))).select(
         "request_id",
         F.col("headers")["status"].alias("status"),
@@ -60,7 +63,9 @@ def read_rejected(spark: SparkSession, broker: Broker, topic: str = REACTION_TOP
     )
 
 
-def published_per_batch(spark: SparkSession, broker: Broker, topic: str = REACTION_TOPIC) -> DataFrame:
+def published_per_batch(
+    spark: SparkSession, broker: Broker, topic: str = REACTION_TOPIC
+) -> DataFrame:
     """The `messages` that each batch put in a folder topic, and the `running_total` over all runs.
 
     The records of a batch all carry its time, so the topic itself is the tally.

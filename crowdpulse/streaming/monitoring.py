@@ -32,8 +32,8 @@ def start_publish_latency(
 ) -> StreamingQuery:
     """Match accepted requests with their topic records. Either stream may run ahead of the other.
 
-    A request is settled once the topic has moved past its deadline. A record is carried as long as a
-    waiting or future request could match it. A stream-to-stream join would pair all copies of a
+    A request is settled once the topic has moved past its deadline. A record is carried as long as
+    a waiting or future request could match it. A stream-to-stream join would pair all copies of a
     retried event with each other, and would withhold the last unmatched requests.
     """
     spark = requests.sparkSession
@@ -89,14 +89,16 @@ def _new_alerts(rows: DataFrame, seconds: DataFrame, threshold: int) -> DataFram
         rows = rows.join(crossings, "cell", "left_semi")
     instants = crossings.join(rows.groupBy("cell", *_WINDOW, "received_at").count(), "cell")
     return _crossing_steps(instants, "received_at", F.col("earlier"), threshold).select(
-        *_WINDOW, F.col("received_at").alias("crossed_at"), F.col("total").alias("count_at_crossing")
+        *_WINDOW,
+        F.col("received_at").alias("crossed_at"),
+        F.col("total").alias("count_at_crossing"),
     )
 
 
 def start_threshold_alerts(
     reactions: DataFrame, output: str, run: Run, threshold: int = SCALE_THRESHOLD
 ) -> StreamingQuery:
-    """Append one alert when an emoji's minute count first passes the threshold, however late that is.
+    """Append one alert when an emoji's minute count first passes the threshold, however late.
 
     The alert names the exact arrival that did it, and the count including arrivals tied with it.
     """
@@ -106,7 +108,9 @@ def start_threshold_alerts(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         second = bucket_start("received_at", SECOND).alias("second")
-        rows = with_values(batch, "event_ts").select("emoji_type", event_minute(), second, "received_at")
+        rows = with_values(batch, "event_ts").select(
+            "emoji_type", event_minute(), second, "received_at"
+        )
         # The totals so far have no second, and so come first.
         seconds = totals.read(before=batch_id).unionByName(
             rows.groupBy(*_WINDOW, "second").count(), allowMissingColumns=True

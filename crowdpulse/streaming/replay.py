@@ -20,8 +20,8 @@ def replay(
     """Run `start(*streams, run=...)` over tables, each given with its column of arrival times.
 
     Every period that has rows is exactly one batch. Limiting a batch to one file would achieve that
-    only if one task wrote a whole period. So all tasks write into a folder per period, and these are
-    moved under the job's eyes one by one. Like Spark's checkpoints, this needs atomic renames.
+    only if one task wrote a whole period. So all tasks write into a folder per period, and these
+    are moved under the job's eyes one by one. Like Spark's checkpoints, this needs atomic renames.
     """
     spark = histories[0][0].sparkSession
     work = Folder(spark, new_work_folder(spark, "replay"))

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they start and stop, and how they carry rows between batches."""
+"""How streaming jobs start and stop, and how they carry rows from batch to batch."""
 
 from __future__ import annotations
 
@@ -43,8 +43,8 @@ _MOUNTED_CHECKPOINT = {
 class Run:
     """Where a job keeps its progress, and how often it looks for input.
 
-    A job that is started again with the same `checkpoint` and outputs resumes where it stopped. With
-    `refresh=None` it handles the input that is there and then ends.
+    A job that is started again with the same `checkpoint` and outputs resumes where it stopped.
+    With `refresh=None` it handles the input that is there and then ends.
     """
 
     checkpoint: str
@@ -115,7 +115,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
-    """Log each batch until all queries have ended. If one fails or on an interrupt, stop them all."""
+    """Log each batch until all queries have ended. A failure or an interrupt stops them all."""
     logged = {query.id: -1 for query in queries}
     try:
         while True:

@@ -56,9 +56,9 @@ def start_sender_sessions(
 ) -> StreamingQuery:
     """Group each sender's reactions into sessions that end after a pause longer than `gap`.
 
-    Spark's `session_window` would shuffle a shared id's every row to one task, and would withhold the
-    sessions that are open when the input ends. Here rows are reduced per slot of time first, and open
-    sessions, with their set of distinct emoji, are stored and can be read.
+    Spark's `session_window` would shuffle a shared id's every row to one task, and would withhold
+    the sessions that are open when the input ends. Here rows are reduced per slot of time first,
+    and open sessions, with their set of distinct emoji, are stored and can be read.
     """
     spark = reactions.sparkSession
     ledger = Ledger(spark, output, _CLOSED, _OPEN)

@@ -26,7 +26,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
             # Hundreds of tiny queries finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session
@@ -61,7 +64,7 @@ def settings(spark: SparkSession) -> Iterator:
 
 @pytest.fixture
 def like_a_large_job(settings) -> None:
-    """Make small inputs take the paths of large ones: no broadcasts, many tasks, many Arrow batches."""
+    """Make small inputs behave like large ones: no broadcasts, many tasks and Arrow batches."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -142,7 +142,14 @@ def _payload(draw: random.Random, seconds: float) -> str | None:
     if draw.random() < 0.3:
         return draw.choice(_STRAY_PAYLOADS)
     time = at(seconds).isoformat()
-    times = [time, time + "Z", time + "Z", time + "+05:30", time + "-18:00", "1969-12-31T23:59:59.5"]
+    times = [
+        time,
+        time + "Z",
+        time + "Z",
+        time + "+05:30",
+        time + "-18:00",
+        "1969-12-31T23:59:59.5",
+    ]
     bad_times = [time + "+18:01", time + " ", "2025-02-30T00:00:00", "2025-03-08", 1741030453, None]
     body = {
         "user_id": draw.choice([*_USERS, 40_000]),
@@ -199,7 +206,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "submissions": submissions,
         "topic_records": records,
         "subscriptions": [
-            (number, draw.choice(_USERS), draw.choice(_PATHS), *_lifetime(draw)) for number in range(120)
+            (number, draw.choice(_USERS), draw.choice(_PATHS), *_lifetime(draw))
+            for number in range(120)
         ],
         "monitor_subscriptions": [
             (number, draw.choice(["wall", "desk", ""]), draw.choice(_PATHS), *_lifetime(draw))
@@ -207,7 +215,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "connection_log": _connection_log(draw),
         "feed_requests": feeds + feeds[:9],
-        "sender_labels": [("bot0", True), ("bot3", True), ("bot1", False), ("ann", False), ("x", True)],
+        "sender_labels": [
+            ("bot0", True),
+            ("bot3", True),
+            ("bot1", False),
+            ("ann", False),
+            ("x", True),
+        ],
         "consumer_runs": [
             (1, at(10), at(40)),
             (2, at(40), at(110)),

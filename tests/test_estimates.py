@@ -18,7 +18,8 @@ def crowded_dir(tmp_path_factory):
     """More senders and delays than any sketch holds, some of them from a clock at the year 1."""
     folder = write_tables(tmp_path_factory.mktemp("crowded"))
     reactions = """
-        SELECT CASE WHEN n % 50 = 0 THEN '' WHEN n % 2 = 0 THEN 'fan' || hash(n) % (1 + hash(-n) % 150)
+        SELECT CASE WHEN n % 50 = 0 THEN ''
+                    WHEN n % 2 = 0 THEN 'fan' || hash(n) % (1 + hash(-n) % 150)
                     ELSE 'user' || hash(n) % 150000 END AS user_id,
                CASE WHEN n % 7 > 0 THEN '👍' END AS emoji_type,
                CASE WHEN n % 40 = 0 THEN TIMESTAMPTZ '0001-01-01 00:00:00Z'
@@ -59,7 +60,9 @@ def test_delay_quantiles(spark, folder):
     """
     delays = dict(_exact(folder, exact))
     rows = sorted(rows_of(estimates.approx_delay_quantiles(spark, folder)))
-    assert [row[:2] for row in rows] == [(h, p) for h in sorted(delays) for p in (1, 50, 90, 95, 99)]
+    assert [row[:2] for row in rows] == [
+        (h, p) for h in sorted(delays) for p in (1, 50, 90, 95, 99)
+    ]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
     for hour, percent, count, delay in rows:
         first, last = bisect_left(delays[hour], delay) + 1, bisect_right(delays[hour], delay)
@@ -82,7 +85,9 @@ def test_heavy_senders(spark, folder):
 
 
 def test_audience_overlap(spark, folder):
-    exact = "SELECT received_at::DATE, list(user_id) FROM clicks WHERE user_id IS NOT NULL GROUP BY ALL"
+    exact = """
+        SELECT received_at::DATE, list(user_id) FROM clicks WHERE user_id IS NOT NULL GROUP BY ALL
+    """
     audiences = {day: set(users) for day, users in _exact(folder, exact)}
     rows = sorted(rows_of(estimates.approx_audience_overlap(spark, folder)))
     assert [row[:2] for row in rows] == list(combinations(sorted(audiences), 2))

@@ -38,7 +38,8 @@ def test_programs_are_told_from_people_among_held_out_senders(spark, data_dir):
     splits = """
         SELECT user_id, CASE WHEN is_automated IS NULL THEN 'unlabelled'
                              WHEN md5(user_id) < '4' THEN 'test' ELSE 'train' END, count(*)
-        FROM reactions LEFT JOIN sender_labels USING (user_id) WHERE user_id IS NOT NULL GROUP BY ALL
+        FROM reactions LEFT JOIN sender_labels USING (user_id)
+        WHERE user_id IS NOT NULL GROUP BY ALL
     """
     assert_rows(result.drop("score"), sql_rows(data_dir, splits))
     scores = _pandas(result)
@@ -77,7 +78,8 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     used = "SELECT user_id, emoji_type FROM reactions SEMI JOIN emoji_palette USING (emoji_type)"
     users, emojis = zip(*sql_rows(data_dir, f"{used} WHERE user_id IS NOT NULL"), strict=True)
     mixes = pd.crosstab(pd.Series(users), pd.Series(emojis), normalize="index")
-    result = _pandas(models.audience_segments(spark, data_dir)).set_index("user_id").loc[mixes.index]
+    result = _pandas(models.audience_segments(spark, data_dir))
+    result = result.set_index("user_id").loc[mixes.index]
     centres = mixes.groupby(result.segment).mean()
     distances = ((mixes.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
@@ -88,8 +90,11 @@ def test_segments_are_tight_and_settled(spark, data_dir):
 
 @pytest.mark.parametrize("distinct_mixes", [2, 5])
 def test_every_distinct_mix_gets_a_segment_while_there_are_enough(spark, distinct_mixes):
-    senders = [(f"same{n}", 0) for n in range(200)] + [(f"odd{n}", n) for n in range(distinct_mixes)]
-    rows = [(user, emoji, None, at(0)) for user, fires in senders for emoji in ["👍"] + ["🔥"] * fires]
+    senders = [(f"same{n}", 0) for n in range(200)]
+    senders += [(f"odd{n}", n) for n in range(distinct_mixes)]
+    rows = [
+        (user, emoji, None, at(0)) for user, fires in senders for emoji in ["👍"] + ["🔥"] * fires
+    ]
     result = _pandas(tastes.segments(frame(spark, "reactions", rows), _palette(spark)))
     assert set(result.segment) == set(range(distinct_mixes))
     assert np.allclose(result.distance, 0)
@@ -104,7 +109,8 @@ def test_suggestions_beat_offering_everybody_the_favourites(spark, data_dir):
     offers = _pandas(models.emoji_suggestions(spark, data_dir)).sort_values("place")
     per_user = offers.groupby("user_id")
     assert set(offers.user_id) == set(history.user_id)
-    assert (per_user.emoji_type.nunique() == 3).all() and per_user.score.is_monotonic_decreasing.all()
+    assert (per_user.emoji_type.nunique() == 3).all()
+    assert per_user.score.is_monotonic_decreasing.all()
     favourites = history.emoji_type.value_counts().index[:3]
     assert len(latest.merge(offers)) >= 1.2 * latest.emoji_type.isin(favourites).sum()
 
@@ -137,7 +143,8 @@ def test_forecast_beats_repeating_the_previous_minute(spark, data_dir):
     assert_rows(result.drop("forecast"), sql_rows(data_dir, facts))
     rows = _pandas(result)
     assert (rows.forecast >= 0).all()
-    assert (rows.forecast - rows.actual).abs().mean() < 0.85 * (rows.previous - rows.actual).abs().mean()
+    errors = rows[["forecast", "previous"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.forecast < 0.85 * errors.previous
 
 
 def test_a_forecast_does_not_see_its_own_minute_or_later_ones(spark, data_dir):
@@ -165,7 +172,13 @@ def test_planted_moods_are_found_again_in_another_show(spark):
     rows += [("flood", "🔥", None, at(60 * 5))] * 1_000
     phases = moods.mood_phases(frame(spark, "reactions", rows), _palette(spark), moods=2)
     expected = [
-        (at(0 if start < 300 else 18_000), start % 300 // 10 + 1, at(60 * start), at(60 * start + 600), emoji)
+        (
+            at(0 if start < 300 else 18_000),
+            start % 300 // 10 + 1,
+            at(60 * start),
+            at(60 * start + 600),
+            emoji,
+        )
         for start, emoji in script
     ]
     assert_rows(phases.drop("mood", "voices"), expected)

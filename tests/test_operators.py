@@ -43,7 +43,9 @@ def test_subscriber_ids_hardly_collide(spark, step):
 
 def test_a_requested_cluster_is_kept_as_it_is(spark, awkward_dir):
     rows = rows_of(assign_clusters(spark, awkward_dir))
-    firsts = "SELECT user_id, opened_at, requested_cluster, requested_cluster IS NULL FROM first_feeds"
+    firsts = """
+        SELECT user_id, opened_at, requested_cluster, requested_cluster IS NULL FROM first_feeds
+    """
     assert_rows([row[:4] for row in rows], sql_rows(awkward_dir, f"WITH {FEEDS} {firsts}"))
     for _, _, requested, assigned, cluster in rows:
         assert cluster in dict(CLUSTERS) if assigned else cluster == requested
@@ -85,7 +87,9 @@ def test_affinity_with_a_vocabulary_of_many_tiles(spark, awkward_dir):
 
 def test_thinned_feed_draws_real_rows_whatever_the_input_order(spark, awkward_dir):
     groups, picks = defaultdict(Counter), defaultdict(list)
-    timed = "SELECT emoji_type, window_start, user_id, event_ts FROM clicks WHERE event_ts IS NOT NULL"
+    timed = """
+        SELECT emoji_type, window_start, user_id, event_ts FROM clicks WHERE event_ts IS NOT NULL
+    """
     for row in sql_rows(awkward_dir, f"WITH {CLICKS} {timed}"):
         groups[row[:2]][row[2:]] += 1
     drawn = rows_of(thinned_feed(spark, awkward_dir))
@@ -147,7 +151,11 @@ def _replay_timers(folder, timeout):
 
 
 def test_one_idle_disconnect_postpones_the_others(spark):
-    requests = [(1, "a", None, at(0), None), (2, "b", None, at(0), None), (3, "c", None, at(0), None)]
+    requests = [
+        (1, "a", None, at(0), None),
+        (2, "b", None, at(0), None),
+        (3, "c", None, at(0), None),
+    ]
     connections = [(1, "b", None, at(0), at(10)), (2, "c", None, at(0), None)]
     reactions = [("x", "👍", None, at(5)), ("x", "👍", None, at(25))]
     result = idleness.disconnect_cascade(

@@ -43,7 +43,15 @@ def _damaged_payloads(count):
         '{"user_id":"a","user_id":null,"emoji_type":true,"timestamp":-12}',
         *'[] {} 0 "" [0] null false true "x" 0.0'.split(),
     ]
-    splinters = [*'{}[]",:\\ \n\t\x00\x0c\xa0\ufeff\'/-+.0', "]}", "},{", "NaN", "//", "null", "\\u12"]
+    splinters = [
+        *'{}[]",:\\ \n\t\x00\x0c\xa0\ufeff\'/-+.0',
+        "]}",
+        "},{",
+        "NaN",
+        "//",
+        "null",
+        "\\u12",
+    ]
     payloads = set()
     for _ in range(count):
         text = draw.choice(sound)
@@ -70,7 +78,9 @@ def test_validation_checks_only_that_the_keys_are_present(spark):
         "": ("malformed", None),
         None: ("malformed", None),
     }
-    assert_rows(validate(_texts(spark, cases)), [(body, *verdict) for body, verdict in cases.items()])
+    assert_rows(
+        validate(_texts(spark, cases)), [(body, *verdict) for body, verdict in cases.items()]
+    )
 
 
 def test_decoding_agrees_with_a_strict_parser_on_damaged_payloads(spark):
@@ -84,7 +94,9 @@ def test_decoding_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     for text in payloads:
         value = _strict(text)
         fields = value if isinstance(value, dict) else {}
-        expected.append((text, isinstance(value, dict), *(as_text(fields.get(key)) for key in KEYS)))
+        expected.append(
+            (text, isinstance(value, dict), *(as_text(fields.get(key)) for key in KEYS))
+        )
     assert_rows(decoded.select("request_body", F.isnotnull("fields"), *events.EVENT_TEXT), expected)
 
 

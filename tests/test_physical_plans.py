@@ -31,7 +31,13 @@ def test_the_main_count_reads_two_columns_and_shuffles_partial_counts_once(plan_
 
 @pytest.mark.parametrize(
     "name",
-    ["validate_submissions", "parse_event_time", "cluster_fan_out", "resend_inflation", "ingest_health"],
+    [
+        "validate_submissions",
+        "parse_event_time",
+        "cluster_fan_out",
+        "resend_inflation",
+        "ingest_health",
+    ],
 )
 def test_a_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1

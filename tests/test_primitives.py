@@ -34,7 +34,12 @@ def _span_frame(spark, spans):
 def test_running_aggregates_in_every_frame(spark):
     draw = random.Random(1)
     rows = [
-        (draw.choice([*KEYS, None]), draw.randrange(-60, 60), tie, draw.choice([None, None, 1, -7, 3]))
+        (
+            draw.choice([*KEYS, None]),
+            draw.randrange(-60, 60),
+            tie,
+            draw.choice([None, None, 1, -7, 3]),
+        )
         for tie in range(300)
     ]
     value = F.col("value")
@@ -76,26 +81,34 @@ def test_trailing_sum_across_block_boundaries(spark):
 
 def test_interval_join_finds_each_pair_once(spark):
     spans = _spans(random.Random(3), 60)
-    points = {edge + step for span in spans for edge in span[2:] for step in (-1, 0) if edge < FOREVER}
+    points = {
+        edge + step for span in spans for edge in span[2:] for step in (-1, 0) if edge < FOREVER
+    }
     table = spark.createDataFrame([(point,) for point in points], "at long")
     joined = intervals.interval_join(
         table.withColumn("instant", F.timestamp_micros("at")), "instant", _span_frame(spark, spans)
     )
-    expected = [(at, number) for at in points for number, _, start, end in spans if start <= at < end]
+    expected = [
+        (at, number) for at in points for number, _, start, end in spans if start <= at < end
+    ]
     assert_rows(joined.select("at", "number"), expected)
 
 
 def test_merged_intervals_and_their_gaps(spark):
     draw = random.Random(4)
     starts = [draw.randrange(-200, 200) for _ in range(200)]
-    spans = [(draw.choice(KEYS), start, start + draw.choice([-1, 0, 1, 2, 3, 35])) for start in starts]
+    spans = [
+        (draw.choice(KEYS), start, start + draw.choice([-1, 0, 1, 2, 3, 35])) for start in starts
+    ]
     merged = []
     for key, start, end in sorted(span for span in spans if span[1] < span[2]):
         if merged and merged[-1][0] == key and start * SECOND <= merged[-1][2]:
             merged[-1][2:] = max(merged[-1][2], end * SECOND), merged[-1][3] + 1
         else:
             merged.append([key, start * SECOND, end * SECOND, 1])
-    table = _span_frame(spark, [(0, key, start * SECOND, end * SECOND) for key, start, end in spans])
+    table = _span_frame(
+        spark, [(0, key, start * SECOND, end * SECOND) for key, start, end in spans]
+    )
     assert_rows(intervals.merge_intervals(table, ["key"]), merged)
     gaps = [(a[0], a[2], b[1]) for a, b in zip(merged, merged[1:], strict=False) if a[0] == b[0]]
     assert_rows(intervals.interval_gaps(table, ["key"]), gaps)
@@ -104,8 +117,12 @@ def test_merged_intervals_and_their_gaps(spark):
 def test_newest_live_interval_at_every_change(spark):
     spans = _spans(random.Random(5), 300)
     expected = []
-    for key, at in {(key, at) for _, key, start, end in spans if start < end for at in (start, end)}:
-        live = [(start, number) for number, k, start, end in spans if k == key and start <= at < end]
+    for key, at in {
+        (key, at) for _, key, start, end in spans if start < end for at in (start, end)
+    }:
+        live = [
+            (start, number) for number, k, start, end in spans if k == key and start <= at < end
+        ]
         expected.append((key, at, max(live)[1] if live else None))
     assert_rows(intervals.newest_live(_span_frame(spark, spans), "key", F.col("number")), expected)
 
@@ -135,7 +152,9 @@ def test_latest_events_reach_back_over_sparse_blocks(spark):
         [F.asc("tie")],
         4,
     )
-    newest_first = [{"at": at, "tie": tie} for at, tie in sorted(events, key=lambda e: (-e[0], e[1]))]
+    newest_first = [
+        {"at": at, "tie": tie} for at, tie in sorted(events, key=lambda e: (-e[0], e[1]))
+    ]
     assert_rows(result, [(at, [e for e in newest_first if e["at"] < at][:4]) for (at,) in probes])
 
 
@@ -149,7 +168,9 @@ def test_debounce_equals_one_pass_in_order(spark, block_factors):
         "sparse": draw.sample(range(-3_000, 3_000), 40),
         "alone": [29],
     }
-    rows = [(key, at, draw.randint(1, 3)) for key, times in histories.items() for at in sorted(times)]
+    rows = [
+        (key, at, draw.randint(1, 3)) for key, times in histories.items() for at in sorted(times)
+    ]
     expected = []
     for key, at, weight in rows:
         if expected and expected[-1][0] == key and at < expected[-1][1] + 10:
@@ -176,9 +197,14 @@ def _distances(edges, sources):
 def test_components_of_a_long_shuffled_chain_and_a_random_graph(spark):
     draw = random.Random(9)
     chain = draw.sample(range(300), 300)
-    pairs = [*zip(chain, chain[1:], strict=False), *(draw.sample(range(300, 500), 2) for _ in range(120))]
+    pairs = [
+        *zip(chain, chain[1:], strict=False),
+        *(draw.sample(range(300, 500), 2) for _ in range(120)),
+    ]
     edges = [(f"n{a}", f"n{b}") for a, b in pairs]
-    result = graphs.connected_components(spark.createDataFrame(edges, "source string, target string"))
+    result = graphs.connected_components(
+        spark.createDataFrame(edges, "source string, target string")
+    )
     nodes = {node for edge in edges for node in edge}
     assert_rows(result, [(node, min(_distances(edges, [node]))) for node in nodes])
 
@@ -199,7 +225,9 @@ def test_nearest_seed_is_the_least_of_the_equally_near(spark):
 
 
 def test_lanes_split_a_hot_key_even_when_its_rows_are_identical(spark):
-    facts = spark.range(0, 9_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    facts = spark.range(0, 9_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    )
     lanes = joins.Lanes.measure(facts, "key")
     sizes = rows_of(lanes.split(facts).where("key = 0").groupBy("_lane").count())
     assert len(sizes) == lanes.count

@@ -15,7 +15,9 @@ MESSAGES = "topic string, payload string, headers map<string,string>"
 
 
 def test_messages_survive_the_kafka_connectors_columns(spark):
-    messages = spark.createDataFrame([("t", "❤️", {"request_id": "7"}), ("t", None, None)], MESSAGES)
+    messages = spark.createDataFrame(
+        [("t", "❤️", {"request_id": "7"}), ("t", None, None)], MESSAGES
+    )
     stored = topics.to_kafka(messages).withColumns(
         {
             "key": F.lit(None).cast("binary"),
@@ -45,7 +47,9 @@ def test_a_location_selects_the_broker_and_options_override_defaults():
 
 def test_publishing_twice_to_a_folder_keeps_offsets_unique_and_topics_apart(spark, tmp_path):
     broker = topics.FolderBroker(str(tmp_path))
-    messages = spark.createDataFrame([("a", "1", None), ("a", "1", None), ("b", "2", None)], MESSAGES)
+    messages = spark.createDataFrame(
+        [("a", "1", None), ("a", "1", None), ("b", "2", None)], MESSAGES
+    )
     broker.publish(messages)
     broker.publish(messages)
     records = rows_of(broker.read(spark, "a").select("record_offset", "record_value"))
@@ -54,10 +58,14 @@ def test_publishing_twice_to_a_folder_keeps_offsets_unique_and_topics_apart(spar
 
 def test_every_line_comes_back_whole(spark, tmp_path):
     bodies = ["", " ", "a\r\nb", "\ufeff{}", "x\u2028y\x00", "ü" * 300_000, "same", "same", None]
-    requests = frame(spark, "submissions", [(n, at(100 * n), body) for n, body in enumerate(bodies)])
+    requests = frame(
+        spark, "submissions", [(n, at(100 * n), body) for n, body in enumerate(bodies)]
+    )
     write_submission_files(requests, str(tmp_path / "lines"))
     expected = [
-        (body.replace("\r\n", "  "), at(100 * n).date()) for n, body in enumerate(bodies) if body is not None
+        (body.replace("\r\n", "  "), at(100 * n).date())
+        for n, body in enumerate(bodies)
+        if body is not None
     ]
     assert_rows(read_submission_files(spark, str(tmp_path / "lines")), expected)
 

@@ -23,7 +23,9 @@ PAIRS = "key string, value long"
 
 def _pairs(spark, *rows):
     return spark.range(0, 1, 1, 1).select(
-        F.inline(F.array(*(F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in rows)))
+        F.inline(
+            F.array(*(F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in rows))
+        )
     )
 
 
@@ -112,4 +114,5 @@ def test_feeds_are_the_same_after_a_rerun_and_read_in_time_order(spark, awkward_
     for _ in range(2):
         feed_store.write_feeds(*read_tables(spark, awkward_dir, *tables), str(tmp_path))
     expected = f"FROM ({USER_FEED_SQL}) WHERE recipient = 'wall' ORDER BY line_at, kind, line"
-    assert rows_of(feed_store.read_feed(spark, str(tmp_path), "wall")) == sql_rows(awkward_dir, expected)
+    lines = rows_of(feed_store.read_feed(spark, str(tmp_path), "wall"))
+    assert lines == sql_rows(awkward_dir, expected)

@@ -70,10 +70,16 @@ def test_ingest_accounts_for_every_request_once(spark, job, awkward_dir):
 
     verdicts = sql_rows(awkward_dir, VALIDATE_SUBMISSIONS_SQL)
     published = ingest.with_request_id(broker.read(spark)).select("request_id", "record_key")
-    assert_rows(published, [(number, None) for number, status, _ in verdicts if status == "accepted"])
+    assert_rows(
+        published, [(number, None) for number, status, _ in verdicts if status == "accepted"]
+    )
     assert_rows(
         ingest.read_rejected(spark, broker).drop("request_body"),
-        [(n, status, ",".join(lacking or [])) for n, status, lacking in verdicts if status != "accepted"],
+        [
+            (n, status, ",".join(lacking or []))
+            for n, status, lacking in verdicts
+            if status != "accepted"
+        ],
     )
     report = ingest.published_per_batch(spark, broker).drop("batch_time")
     assert_rows(report, [(reported[0], reported[0]), (reported[1], sum(reported))])
@@ -111,8 +117,12 @@ def test_a_late_reaction_is_counted_dropped_or_withheld_by_mode(spark, tmp_path)
     for batch in batches:
         records = [record(0, event("ann", emoji, seconds), 400) for emoji, seconds in batch]
         reactions = [("ann", emoji, at(seconds), at(400)) for emoji, seconds in batch]
-        complete.feed(partial(counting.start_counting, output=complete.output), topic_records=records)
-        append.feed(partial(counting.start_window_history, output=append.output), reactions=reactions)
+        complete.feed(
+            partial(counting.start_counting, output=complete.output), topic_records=records
+        )
+        append.feed(
+            partial(counting.start_window_history, output=append.output), reactions=reactions
+        )
         bounded = update.feed(
             partial(counting.start_bounded_counting, output=update.output), reactions=reactions
         )
@@ -121,8 +131,12 @@ def test_a_late_reaction_is_counted_dropped_or_withheld_by_mode(spark, tmp_path)
         return result.select("emoji_type", "window_start", "event_count")
 
     recent = [("a", at(300), 1), ("b", at(300), 1)]
-    assert_rows(counts(counting.counts_table(spark, complete.output).read()), [("a", at(0), 3), *recent])
-    assert_rows(counts(counting.counts_table(spark, update.output).read()), [("a", at(0), 2), *recent])
+    assert_rows(
+        counts(counting.counts_table(spark, complete.output).read()), [("a", at(0), 3), *recent]
+    )
+    assert_rows(
+        counts(counting.counts_table(spark, update.output).read()), [("a", at(0), 2), *recent]
+    )
     assert_rows(counts(counting.read_window_history(spark, append.output)), [("a", at(0), 2)])
     assert bounded.lastProgress.stateOperators[0].numRowsTotal == len(recent)
 
@@ -136,7 +150,9 @@ def test_leaderboard_keeps_its_totals(spark, job, awkward_dir):
 
 def test_fan_out_neither_loses_nor_repeats_a_delivery(spark, job, awkward_dir):
     monitors, clusters = read_tables(spark, awkward_dir, "monitor_subscriptions", "fanout_clusters")
-    start = partial(delivery.start_fan_out, subscriptions=monitors, clusters=clusters, output=job.output)
+    start = partial(
+        delivery.start_fan_out, subscriptions=monitors, clusters=clusters, output=job.output
+    )
     for half in _halves("topic_records"):
         job.feed(start, topic_records=half)
     result = delivery.read_deliveries(spark, job.output)
@@ -147,7 +163,10 @@ def test_fan_out_neither_loses_nor_repeats_a_delivery(spark, job, awkward_dir):
 def test_registry_does_not_depend_on_arrival_order(spark, job, awkward_dir):
     clusters = read_table(spark, awkward_dir, "fanout_clusters")
     for half in _halves("connection_log"):
-        job.feed(partial(delivery.start_registry, clusters=clusters, output=job.output), connection_log=half)
+        job.feed(
+            partial(delivery.start_registry, clusters=clusters, output=job.output),
+            connection_log=half,
+        )
     result = delivery.read_live_subscribers(spark, job.output)
     assert_matches_sql(result, awkward_dir, streams.STREAM_LIVE_SUBSCRIBERS_SQL)
 
@@ -188,7 +207,11 @@ def test_an_alert_comes_once_and_in_the_batch_that_causes_it(spark, job, awkward
 
 def test_latency_when_either_stream_runs_ahead(spark, job, awkward_dir):
     start = partial(monitoring.start_publish_latency, output=job.output)
-    for requests, records in [((-9, 141), (-9, 20)), ((141, 160), (20, 400)), ((160, 1e6), (400, 1e6))]:
+    for requests, records in [
+        ((-9, 141), (-9, 20)),
+        ((141, 160), (20, 400)),
+        ((160, 1e6), (400, 1e6)),
+    ]:
         job.feed(
             start,
             submissions=_between("submissions", 1, *requests),
