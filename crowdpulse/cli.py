@@ -8,6 +8,7 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,20 +28,18 @@ from crowdpulse.streaming.runtime import Run, supervise
 _TABLE_OPTIONS = {
     "requests": "submissions",
     "reactions": "reactions",
-    "subscriptions": "subscriptions",
     "clusters": "fanout_clusters",
     "connection-log": "connection_log",
     "feed-requests": "feed_requests",
     "runs": "consumer_runs",
 }
-# A streaming job reads these once, and its other inputs as streams.
-_STATIC_OPTIONS = {"subscriptions", "clusters"}
 
 _OPTION_HELP = {
     **{option: f"Parquet file or folder of {table}" for option, table in _TABLE_OPTIONS.items()},
+    "subscriptions": "Parquet file or folder of subscriptions, or the output of merge-log",
     "source": "broker to read from: kafka://host:port, or Parquet files of topic records",
     "broker": "broker to publish to: kafka://host:port, or a folder",
-    "output": "folder for the results",
+    "output": "folder for the results; the count and ingest-and-count jobs also take `console`",
 }
 
 
@@ -143,7 +142,10 @@ def _open(spark: SparkSession, option: str, args: argparse.Namespace, streaming:
         return (broker.subscribe if streaming else broker.read)(spark, args.topic)
     if option == "requests" and getattr(args, "lines", False):
         return as_requests(read_submission_files(spark, location, streaming))
-    if streaming and option not in _STATIC_OPTIONS:
+    if option == "subscriptions":
+        read = partial(subscriptions.read_subscriptions, spark, location)
+        return read if streaming else read()
+    if streaming and option != "clusters":
         return stream_parquet(spark, location, SCHEMAS[_TABLE_OPTIONS[option]])
     return read_parquet(spark, location, _TABLE_OPTIONS[option])
 

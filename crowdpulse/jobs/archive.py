@@ -4,107 +4,78 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crowdpulse.functions.times import utc_date
 from crowdpulse.operators.events import decode_events, with_event_time
 from crowdpulse.session import materialize
-from crowdpulse.sources.files import Folder
-from crowdpulse.sources.tables import read_folders
+from crowdpulse.sources.versioned import VersionedTable
 
 ARCHIVED = "archived"
 NO_TIME = "no_time"
 UNDECODABLE = "undecodable"
 
 _POSITION = ["record_partition", "record_offset"]
-
-# The last column of each table names its subfolders.
-_TABLES = {
-    "events": """
-        record_partition long, record_offset long, record_ts timestamp,
-        user_id string, emoji_type string, event_ts timestamp, event_date date
-    """,
-    "quarantine": """
-        record_partition long, record_offset long, record_ts timestamp,
-        user_id string, record_value binary, outcome string
-    """,
-}
-
-
-class TopicArchive:
-    """The archive of one topic, with one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def events(self) -> DataFrame:
-        """The archived events. A filter on `event_date` reads only those days' folders."""
-        return self._read("events")
-
-    def quarantine(self) -> DataFrame:
-        """The other records, bytes intact, with the `outcome` that says what is wrong with them."""
-        return self._read("quarantine")
-
-    def add(self, records: DataFrame) -> None:
-        """Store the records whose partition and offset are not stored yet.
-
-        Whatever an interrupted run did store is found the same way, so running again completes it.
-        """
-        if self._folder.find("*/*=*"):
-            records = records.join(self._stored().select(*_POSITION), _POSITION, "left_anti")
-        outcome = (
-            F.when(F.col("fields").isNull(), UNDECODABLE)
-            .when(F.col("event_ts").isNull(), NO_TIME)
-            .otherwise(ARCHIVED)
-        )
-        is_event = F.col("event_ts").isNotNull()
-        typed = materialize(
-            with_event_time(decode_events(records)).select(
-                *_POSITION,
-                "record_ts",
-                "user_id",
-                "emoji_type",
-                "event_ts",
-                utc_date("event_ts").alias("event_date"),
-                F.when(~is_event, F.col("record_value")).alias("record_value"),
-                outcome.alias("outcome"),
-            )
+_RECORD = "record_partition long, record_offset long, record_ts timestamp, user_id string"
+
+
+def events_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The archived events. A filter on `event_date` reads only those days' folders."""
+    schema = f"{_RECORD}, emoji_type string, event_ts timestamp, event_date date"
+    return VersionedTable(spark, f"{path}/events", schema, folder_per="event_date")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The other records, bytes intact, with the `outcome` that says what is wrong with them."""
+    schema = f"{_RECORD}, record_value binary, outcome string"
+    return VersionedTable(spark, f"{path}/quarantine", schema, folder_per="outcome")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    events = events_table(spark, path).read().withColumn("outcome", F.lit(ARCHIVED))
+    return events.unionByName(quarantine_table(spark, path).read(), allowMissingColumns=True)
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    is_event = F.col("event_ts").isNotNull()
+    outcome = F.when(is_event, ARCHIVED).when(F.isnull("fields"), UNDECODABLE).otherwise(NO_TIME)
+    return with_event_time(decode_events(records)).select(
+        *_POSITION,
+        "record_ts",
+        "user_id",
+        "emoji_type",
+        "event_ts",
+        utc_date("event_ts").alias("event_date"),
+        F.when(~is_event, F.col("record_value")).alias("record_value"),
+        outcome.alias("outcome"),
+    )
+
+
+def archive_records(records: DataFrame, path: str) -> None:
+    """Add a topic's records to its archive, unless their partition and offset are there already.
+
+    Whatever an interrupted run did store is found in the same way, so running again completes it.
+    """
+    spark = records.sparkSession
+    known = _stored(spark, path).select(*_POSITION)
+    typed = materialize(_typed(records.join(known, _POSITION, "left_anti")))
+    is_event = F.col("outcome") == ARCHIVED
+    # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy days.
+    for table, rows in [
+        (events_table(spark, path), typed.where(is_event).hint("rebalance", "event_date")),
+        (quarantine_table(spark, path), typed.where(~is_event).hint("rebalance", "outcome")),
+    ]:
+        table.write(rows, table.next_version())
+
+
+def archive_summary(spark: SparkSession, path: str) -> DataFrame:
+    """What is stored, per `outcome`, `event_date` and partition."""
+    return (
+        _stored(spark, path)
+        .groupBy("outcome", "event_date", "record_partition")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_offset").alias("min_offset"),
+            F.max("record_offset").alias("max_offset"),
+            F.count_distinct("user_id").alias("senders"),
         )
-        self._append("events", typed.where(is_event))
-        self._append("quarantine", typed.where(~is_event))
-
-    def summary(self) -> DataFrame:
-        """What is stored, per `outcome`, `event_date` and partition."""
-        return (
-            self._stored()
-            .groupBy("outcome", "event_date", "record_partition")
-            .agg(
-                F.count("*").alias("records"),
-                F.min("record_offset").alias("min_offset"),
-                F.max("record_offset").alias("max_offset"),
-                F.count_distinct("user_id").alias("senders"),
-            )
-        )
-
-    def _stored(self) -> DataFrame:
-        events = self.events().withColumn("outcome", F.lit(ARCHIVED))
-        return events.unionByName(self.quarantine(), allowMissingColumns=True)
-
-    def _read(self, table: str) -> DataFrame:
-        paths = [self._folder / name for name in self._folder.find(table)]
-        return read_folders(self._spark, paths, _TABLES[table])
-
-    def _append(self, table: str, rows: DataFrame) -> None:
-        columns = StructType.fromDDL(_TABLES[table]).names
-        # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy
-        # days.
-        balanced = rows.select(*columns).hint("rebalance", columns[-1])
-        balanced.write.mode("append").partitionBy(columns[-1]).parquet(self._folder / table)
-
-
-def archive_records(records: DataFrame, path: str) -> TopicArchive:
-    """Add topic records to the archive at a path; those it already holds are skipped."""
-    archive = TopicArchive(records.sparkSession, path)
-    archive.add(records)
-    return archive
+    )

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.scaling import scaled_count
 from crowdpulse.functions.times import utc_date
 from crowdpulse.operators.counting import windowed_counts, with_scaled_count
 from crowdpulse.operators.events import timed_events
-from crowdpulse.primitives.intervals import (
-    as_intervals,
-    ends_of_time,
-    interval_gaps,
-    interval_join,
-)
+from crowdpulse.primitives.intervals import as_intervals, ends_of_time, interval_join
 from crowdpulse.session import materialize
 from crowdpulse.sources.versioned import VersionedTable
 
@@ -83,20 +78,27 @@ def repaired_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, _REPAIRED, key=_WINDOW)
 
 
-def _complement(intervals: DataFrame) -> DataFrame:
-    """All time outside the intervals, as disjoint intervals."""
-    at = F.col("at")
-    bounds = ends_of_time(intervals.sparkSession).select(at.alias("start"), (at + 1).alias("end"))
-    return interval_gaps(intervals.select("start", "end").unionByName(bounds))
-
-
-def _downtimes(runs: DataFrame) -> DataFrame:
-    return _complement(as_intervals(runs, "started_at", "stopped_at"))
+def _periods(runs: DataFrame) -> DataFrame:
+    """All time, cut wherever a run starts or stops, with `is_up`. A restart adds just two rows."""
+    steps = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step")
+    in_order = Window.orderBy("at")
+    return (
+        as_intervals(runs, "started_at", "stopped_at")
+        .where(F.col("start") < F.col("end"))
+        .select(steps)
+        .unionByName(ends_of_time(runs.sparkSession).withColumn("step", F.lit(0)))
+        .select(
+            F.col("at").alias("start"),
+            F.lead("at").over(in_order).alias("end"),
+            (F.sum("step").over(in_order) > 0).alias("is_up"),
+        )
+    )
 
 
-def _counts_within(records: DataFrame, periods: DataFrame) -> DataFrame:
-    """Minute counts of the records published in the periods; the others are never decoded."""
-    return windowed_counts(timed_events(interval_join(records, "record_ts", periods)))
+def _counts_while(records: DataFrame, runs: DataFrame, is_up: bool, name: str) -> DataFrame:
+    """Minute counts of what was published while the job was up, or down. Only that is decoded."""
+    published = interval_join(records, "record_ts", _periods(runs).where(F.col("is_up") == is_up))
+    return windowed_counts(timed_events(published)).withColumnRenamed("event_count", name)
 
 
 def _with_scaled_total(counts: DataFrame) -> DataFrame:
@@ -108,10 +110,8 @@ def _with_scaled_total(counts: DataFrame) -> DataFrame:
 def store_seen_counts(records: DataFrame, runs: DataFrame, path: str) -> None:
     """Store the counts of the records that at least one run of the counting job saw."""
     table = repaired_counts_table(records.sparkSession, path)
-    uptimes = _complement(materialize(_downtimes(runs)))
-    seen = _counts_within(records, uptimes).select(
-        *_WINDOW, F.col("event_count").alias("seen_count"), F.lit(0).alias("missed_count")
-    )
+    seen = _counts_while(records, runs, is_up=True, name="seen_count")
+    seen = seen.withColumn("missed_count", F.lit(0))
     table.replace(_with_scaled_total(seen), table.next_version())
 
 
@@ -121,9 +121,7 @@ def repair_downtime(records: DataFrame, runs: DataFrame, path: str) -> None:
     The missed count is set and not added, so repairing twice changes nothing.
     """
     table = repaired_counts_table(records.sparkSession, path)
-    missed = _counts_within(records, _downtimes(runs)).withColumnRenamed(
-        "event_count", "missed_count"
-    )
+    missed = _counts_while(records, runs, is_up=False, name="missed_count")
     repaired = (
         missed.unionByName(table.read().select(*_WINDOW, "seen_count"), allowMissingColumns=True)
         .groupBy(*_WINDOW)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdpulse.operators.registry import merge_log
-from crowdpulse.sources.tables import SCHEMAS
+from crowdpulse.sources.tables import SCHEMAS, read_parquet
 from crowdpulse.sources.versioned import VersionedTable
 
 
@@ -14,6 +14,14 @@ def merged_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{SCHEMAS['subscriptions']}, outcome string")
 
 
+def read_subscriptions(spark: SparkSession, path: str) -> DataFrame:
+    """The subscriptions at a path: the latest version of a merged table, or plain Parquet."""
+    table = merged_table(spark, path)
+    if table.versions():
+        return table.read().drop("outcome")
+    return read_parquet(spark, path, "subscriptions")
+
+
 def apply_log(subscriptions: DataFrame, log: DataFrame, path: str) -> None:
     """Write the merged subscriptions as the next version of a table, leaving the inputs untouched.
 

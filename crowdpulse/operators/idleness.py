@@ -155,10 +155,9 @@ def _expiring_lulls(lulls: DataFrame, logged: DataFrame, timeout: int) -> DataFr
         }
     )
     own_expiry = F.col("last_at") + timeout
+    timers = lulls.withColumn("expiry", F.timestamp_micros(own_expiry))
     return (
-        interval_join(
-            lulls.withColumn("expiry", F.timestamp_micros(own_expiry)), "expiry", catchments
-        )
+        interval_join(timers, "expiry", materialize(catchments))
         .withColumn("due", F.greatest(own_expiry, "calm_start"))
         .where(F.col("due") < F.col("until"))
         .drop("expiry")

@@ -106,7 +106,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stream_payloads(spark, data_dir, "topic_records")
     audience = read_tables(spark, data_dir, "monitor_subscriptions", "fanout_clusters")
     finish(delivery.start_fan_out(records, *audience, output, run))
-    return delivery.read_deliveries(spark, output)
+    return delivery.deliveries_table(spark, output).read()
 
 
 STREAM_FAN_OUT_SQL = f"""

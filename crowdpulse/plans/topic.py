@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdpulse.jobs.archive import archive_records
+from crowdpulse.jobs.archive import archive_records, archive_summary
 from crowdpulse.operators import topic
 from crowdpulse.plans.shared_sql import RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
 from crowdpulse.session import new_work_folder
@@ -98,8 +98,9 @@ FROM copies GROUP BY emoji_type, window_start
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by event day with a quarantine, and summarize what was stored."""
-    records = read_payloads(spark, data_dir, "topic_records")
-    return archive_records(records, new_work_folder(spark, "archive")).summary()
+    path = new_work_folder(spark, "archive")
+    archive_records(read_payloads(spark, data_dir, "topic_records"), path)
+    return archive_summary(spark, path)
 
 
 ARCHIVE_TOPIC_SQL = f"""

@@ -65,10 +65,10 @@ def interval_join(points: DataFrame, instant: str, intervals: DataFrame) -> Data
     Spark would run a bare range condition as a nested loop. This is an equi-join on grid cells: an
     interval of any length, open ones included, takes a few hundred cells at most, and a point looks
     up its one cell in each grid. Cells too many to broadcast are copied into lanes instead, since
-    all points of a busy period share the same cells.
+    all points of a busy period share the same cells. `intervals` is read twice, once to measure.
     """
     at = F.unix_micros(instant)
-    cells = materialize(_covering_cells(intervals))
+    cells = _covering_cells(intervals)
     probes = points.withColumn("_width", F.explode(F.lit(_CELL_WIDTHS)))
     probes = probes.withColumn("_cell", floor_to(at, F.col("_width")))
     if fits_broadcast(cells):

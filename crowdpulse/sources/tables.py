@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from crowdpulse.sources.files import Folder, glob_literal
 
@@ -50,13 +47,6 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: str | StructType) -> DataFrame:
-    """Read any number of Parquet folders; none gives an empty table."""
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a folder, or one file, with a declared schema.
 

@@ -53,6 +53,10 @@ class FolderBroker:
         records = stream_parquet(spark, self.path, _STORED_RECORD, **self.options)
         return records.where(F.col("topic") == topic)
 
+    def from_oldest(self) -> FolderBroker:
+        """The broker for a new consumer that must not miss a record."""
+        return self
+
     def publish(self, messages: DataFrame) -> None:
         """Append a table of messages behind the records that are there."""
         spark = messages.sparkSession
@@ -96,6 +100,10 @@ class KafkaBroker:
         settings = self.settings(subscribe=topic, includeHeaders="true", startingOffsets="latest")
         return from_kafka(spark.readStream.format("kafka").options(**settings).load())
 
+    def from_oldest(self) -> KafkaBroker:
+        """The broker for a new consumer that must not miss a record."""
+        return KafkaBroker(self.servers, {"startingOffsets": "earliest", **self.options})
+
     def publish(self, messages: DataFrame) -> None:
         """Send a table of messages."""
         to_kafka(messages).write.format("kafka").options(**self.settings()).save()

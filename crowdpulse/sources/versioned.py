@@ -1,8 +1,8 @@
 """Parquet result tables that a job can change safely although it may stop at any moment.
 
 Overwriting a folder is not atomic, and appending twice doubles rows. So every change goes to a new
-subfolder, which counts once its marker file exists. A change is numbered by the micro-batch or load
-that causes it, and a repeated number is read only once.
+subfolder `commit=<name>`, which counts once the empty file `_commits/<name>` exists. A change is
+numbered by the micro-batch or load that causes it, and a repeated number is read only once.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql.types import StructType
 
 from crowdpulse.primitives.ranking import top_rows
 from crowdpulse.sources.files import Folder
-from crowdpulse.sources.tables import read_folders
-
-_MARKER = "_COMMITTED"
 
 
 class _Commit(NamedTuple):
@@ -32,23 +29,26 @@ class VersionedTable:
     """A table with one writer. With a `key`, a row replaces the earlier one with the same key.
 
     After `compact_every` changes a keyed table is written out whole, so that a read merges a
-    bounded number of folders. Folders behind the last `keep_snapshots` whole copies are removed if
-    this very object wrote them; `None` keeps all.
+    bounded number of folders. Changes behind the last `keep_snapshots` whole copies are removed if
+    this very object wrote them; `None` keeps all. `folder_per` names a column by which the table is
+    split into folders first.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str,
         key: Sequence[str] = (),
+        folder_per: str | None = None,
         compact_every: int = 30,
         keep_snapshots: int | None = 30,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema)
         self._key = list(key)
+        self._folder_per = folder_per
         self._compact_every = compact_every
         self._keep_snapshots = keep_snapshots
         self._found: list[_Commit] | None = None
@@ -56,7 +56,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The versions that are stored, oldest first."""
-        return [commit.version for commit in self._list()]
+        return [commit.version for commit in self._commits()]
 
     def next_version(self) -> int:
         """The version after the latest one."""
@@ -64,15 +64,14 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from `before` a version, on which a retry must build."""
-        commits = [c for c in self._list() if before is None or c.version < before]
-        return self._merged(self._scan(commits), len(_since_snapshot(commits)))
+        current = self._current(before)
+        return self._newest_rows(self._scan(current), len(current))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert `rows`, or append them if the table has no key."""
-        earlier = _since_snapshot([c for c in self._history() if c.version < version])
-        if self._key and len(earlier) >= self._compact_every:
+        if self._key and len(earlier := self._current(before=version)) >= self._compact_every:
             both = self._scan(earlier).unionByName(self._stamped(rows, version))
-            self.replace(self._merged(both, len(earlier) + 1), version)
+            self.replace(self._newest_rows(both, len(earlier) + 1), version)
         else:
             self._commit(rows, version, is_snapshot=False)
 
@@ -82,35 +81,45 @@ class VersionedTable:
         snapshots = sorted({commit.version for commit in self._written if commit.is_snapshot})
         if self._keep_snapshots and len(snapshots) >= self._keep_snapshots:
             while self._written[0].version < snapshots[-self._keep_snapshots]:
-                name = self._written.pop(0).name
-                self._folder.remove(f"{name}/{_MARKER}")
-                self._folder.remove(name)
+                self._discard(self._written.pop(0).name)
 
     def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        history = self._history()
-        if history and version < history[-1].version:
+        if self._found is None:
+            self._found = self._commits()
+        if version < (latest := self.next_version() - 1):
             raise ValueError(
-                f"{self._folder.path} is at version {history[-1].version} and cannot go back to "
-                f"{version}. Changes must come in order, and a stream must keep its checkpoint."
+                f"{self._folder.path} is at version {latest} and cannot go back to {version}. "
+                "Changes must come in order, and a stream must keep its checkpoint."
             )
         name = f"{version:012d}-{'whole' if is_snapshot else 'part'}-{uuid.uuid4().hex[:12]}"
-        self._stamped(rows, version).write.parquet(self._folder / name)
-        self._folder.touch(f"{name}/{_MARKER}")
+        rows = self._stamped(rows, version)
+        if self._folder_per:
+            writer = rows.withColumn("commit", F.lit(name)).write.mode("append")
+            writer.partitionBy(self._folder_per, "commit").parquet(self._folder.path)
+        else:
+            rows.write.parquet(self._folder / f"commit={name}")
+        self._folder.touch(f"_commits/{name}")
         self._written.append(_Commit(version, is_snapshot, name))
 
-    def _list(self) -> list[_Commit]:
-        commits = {}
-        for marker in self._folder.find(f"*/{_MARKER}"):
-            name = marker.partition("/")[0]
-            version, kind, _ = name.split("-")
-            commits.setdefault(version, _Commit(int(version), kind == "whole", name))
-        return list(commits.values())
+    def _discard(self, name: str) -> None:
+        self._folder.remove(f"_commits/{name}")
+        for data in self._folder.find(f"*/commit={name}" if self._folder_per else f"commit={name}"):
+            self._folder.remove(data)
 
-    def _history(self) -> list[_Commit]:
-        """The writer's view. Nobody else commits, so it lists the folder only once."""
-        if self._found is None:
-            self._found = self._list()
-        return list({commit.version: commit for commit in self._found + self._written}.values())
+    def _commits(self) -> list[_Commit]:
+        """One commit per version. The writer, being the only one, lists the folder just once."""
+        if self._found is not None:
+            commits = self._found + self._written
+        else:
+            names = [marker.partition("/")[2] for marker in self._folder.find("_commits/[0-9]*")]
+            commits = [_Commit(int(name[:12]), "-whole-" in name, name) for name in names]
+        return list({commit.version: commit for commit in commits}.values())
+
+    def _current(self, before: int | None) -> list[_Commit]:
+        """The commits that make up the table: the last whole copy and every change after it."""
+        commits = [each for each in self._commits() if before is None or each.version < before]
+        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
+        return commits[max(snapshots, default=0) :]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -118,16 +127,17 @@ class VersionedTable:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_version", "long")
-        paths = [self._folder / commit.name for commit in _since_snapshot(commits)]
-        return read_folders(self._spark, paths, schema)
-
-    def _merged(self, rows: DataFrame, folders: int) -> DataFrame:
-        if self._key and folders > 1:
+        names = [commit.name for commit in commits]
+        if not names:
+            return self._spark.createDataFrame([], schema).limit(0)
+        if self._folder_per:
+            reader = self._spark.read.schema(schema.add("commit", "string"))
+            rows = reader.parquet(self._folder.path)
+            return rows.where(F.col("commit").isin(names)).drop("commit")
+        paths = [self._folder / f"commit={name}" for name in names]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _newest_rows(self, rows: DataFrame, commits: int) -> DataFrame:
+        if self._key and commits > 1:
             rows = top_rows(rows, self._key, [F.desc("_version")], 1)
         return rows.select(*self._schema.names)
-
-
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    """The commits that make up the table: the last whole copy and every change after it."""
-    snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-    return commits[snapshots[-1] if snapshots else 0 :]

@@ -52,7 +52,7 @@ def start_ingest_and_counting(
     try:
         if run.refresh is None:
             finish(ingest)
-        records = broker.subscribe(requests.sparkSession, topic)
+        records = broker.from_oldest().subscribe(requests.sparkSession, topic)
         return [ingest, start_counting(records, output, run.stage("counting"))]
     except BaseException:
         ingest.stop()

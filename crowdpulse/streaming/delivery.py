@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from crowdpulse.operators.delivery import deliver
 from crowdpulse.operators.events import non_empty_payloads
@@ -21,24 +22,34 @@ _REGISTRY = """
 """
 
 
+def deliveries_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored deliveries. A filter on `cluster_id` reads only that cluster's folder."""
+    return VersionedTable(spark, path, _DELIVERIES, folder_per="cluster_id")
+
+
 def start_fan_out(
-    records: DataFrame, subscriptions: DataFrame, clusters: DataFrame, output: str, run: Run
+    records: DataFrame,
+    subscriptions: DataFrame | Callable[[], DataFrame],
+    clusters: DataFrame,
+    output: str,
+    run: Run,
 ) -> StreamingQuery:
     """Store each non-empty record once per connection that was live, in a folder per cluster.
 
-    The subscriptions are taken as they are at the start. A restart picks up changes to them, and
-    never revises what was delivered.
+    Subscribers come and go while the job runs, so give a function that reads the subscriptions, and
+    every batch will call it. What has been delivered is never revised.
     """
-    deliveries = deliver(non_empty_payloads(records), subscriptions, clusters)
-    writer = deliveries.select(*StructType.fromDDL(_DELIVERIES).names).writeStream
-    writer = writer.format("parquet").partitionBy("cluster_id").option("path", output)
-    return run.start(records.sparkSession, writer)
+    spark = records.sparkSession
+    table = deliveries_table(spark, output)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        connections = subscriptions() if callable(subscriptions) else subscriptions
+        table.write(deliver(batch, connections, clusters), batch_id)
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The stored deliveries. A filter on `cluster_id` reads only that cluster's folder."""
-    schema = StructType.fromDDL(_DELIVERIES)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    forwarded = non_empty_payloads(records).select(
+        "record_partition", "record_offset", "record_ts", "payload"
+    )
+    return run.start(spark, forwarded.writeStream.foreachBatch(store))
 
 
 def _registry_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdpulse.functions.times import floor_div
 from crowdpulse.session import new_work_folder
 from crowdpulse.sources.files import Folder, glob_literal
-from crowdpulse.streaming.runtime import Run
+from crowdpulse.streaming.runtime import Run, catch_up
 
 
 def replay(
@@ -38,9 +38,7 @@ def replay(
     try:
         for number in numbers:
             work.move(f"waiting/period={number}", f"played/{number}")
-            # The first call can be answered by a look for files that began before the move.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     work.remove("played")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from crowdpulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_STARTING = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State with a key per user, connection or event outgrows the heap, so it is kept on disk.
@@ -76,7 +78,7 @@ class Run:
         settings = {name: wanted[name] for name in wanted if spark.conf.get(name, None) is None}
         partitions = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
         settings[_PARTITIONS] = str(math.ceil(partitions / 4) if few_keys else partitions)
-        with _changed_settings(spark, settings):
+        with _STARTING, _changed_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
@@ -106,6 +108,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has handled all input that is there now."""
+    # The first wait can be ended by a look for input that began before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait for a query to end and raise its error, if any. If interrupted, stop it."""
     try:

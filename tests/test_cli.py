@@ -11,7 +11,7 @@ from crowdpulse.plans.feeds import USER_FEED_SQL
 from crowdpulse.plans.streams import STREAM_FAN_OUT_SQL
 from crowdpulse.sources.tables import table_path
 from crowdpulse.streaming.counting import counts_table
-from crowdpulse.streaming.delivery import read_deliveries
+from crowdpulse.streaming.delivery import deliveries_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import at, event
 
@@ -58,7 +58,7 @@ def test_fan_out(spark, run, awkward_dir):
         subscriptions="monitor_subscriptions",
         clusters="fanout_clusters",
     )
-    assert_matches_sql(read_deliveries(spark, output), awkward_dir, STREAM_FAN_OUT_SQL)
+    assert_matches_sql(deliveries_table(spark, output).read(), awkward_dir, STREAM_FAN_OUT_SQL)
 
 
 def test_feeds(spark, run, awkward_dir):

@@ -42,6 +42,8 @@ def test_a_location_selects_the_broker_and_options_override_defaults():
         "subscribe": "t",
         "startingOffsets": "earliest",
     }
+    rewound = topics.open_broker("kafka://a:9092").from_oldest()
+    assert rewound.settings(startingOffsets="latest")["startingOffsets"] == "earliest"
     assert topics.open_broker("hdfs:///topics") == topics.FolderBroker("hdfs:///topics")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdpulse.jobs import count_tables, feed_store, subscriptions
-from crowdpulse.jobs.archive import archive_records
+from crowdpulse.jobs.archive import archive_records, archive_summary, quarantine_table
 from crowdpulse.plans.counts import UPSERT_MINUTE_COUNTS_SQL
 from crowdpulse.plans.feeds import USER_FEED_SQL
 from crowdpulse.plans.streams import STREAM_SCALED_COUNTS_SQL
@@ -62,10 +62,11 @@ def test_a_writer_removes_only_old_snapshots_of_its_own(spark, tmp_path):
 def test_archiving_overlapping_replays_stores_each_record_once(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "topic_records")
     for replayed in (records.where("record_offset % 3 = 0"), records, records):
-        archive = archive_records(replayed, str(tmp_path))
-    assert_matches_sql(archive.summary(), awkward_dir, ARCHIVE_TOPIC_SQL)
+        archive_records(replayed, str(tmp_path))
+    assert_matches_sql(archive_summary(spark, str(tmp_path)), awkward_dir, ARCHIVE_TOPIC_SQL)
     assert (tmp_path / "events" / "event_date=2025-03-08").is_dir()
-    kept = archive.quarantine().select("record_partition", "record_offset", "record_value")
+    quarantine = quarantine_table(spark, str(tmp_path)).read()
+    kept = quarantine.select("record_partition", "record_offset", "record_value")
     assert set(rows_of(kept)) <= set(rows_of(records.select(*kept.columns)))
 
 
@@ -74,7 +75,7 @@ def test_loads_resume_after_a_stop_within_one(spark, awkward_dir, tmp_path, monk
     commit = Folder.touch
 
     def fail_on_the_second_load(folder, name):
-        if folder.find("*/_COMMITTED"):
+        if folder.find("_commits/*"):
             raise OSError("stopped")
         commit(folder, name)
 

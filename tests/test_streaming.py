@@ -7,14 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from crowdpulse.jobs import subscriptions
 from crowdpulse.plans import streams
 from crowdpulse.plans.ingest import VALIDATE_SUBMISSIONS_SQL
 from crowdpulse.sources.tables import SCHEMAS, read_table, read_tables, stream_parquet
 from crowdpulse.sources.topics import FolderBroker
 from crowdpulse.streaming import counting, delivery, first_seen, ingest, monitoring, sessions
-from crowdpulse.streaming.runtime import Run, finish
+from crowdpulse.streaming.runtime import Run, catch_up, finish
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.tables import arrive, at, awkward_tables, event, record
+from tests.tables import CLUSTERS, arrive, at, awkward_tables, event, frame, record
 
 TABLES = awkward_tables(seed=1)
 
@@ -155,11 +156,37 @@ def test_fan_out_neither_loses_nor_repeats_a_delivery(spark, job, awkward_dir):
     )
     for half in _halves("topic_records"):
         job.feed(start, topic_records=half)
-    result = delivery.read_deliveries(spark, job.output)
+    result = delivery.deliveries_table(spark, job.output).read()
     assert_matches_sql(result, awkward_dir, streams.STREAM_FAN_OUT_SQL)
     assert (Path(job.output) / "cluster_id=cluster_0").is_dir()
 
 
+def test_fan_out_follows_subscribers_who_come_and_go_while_it_runs(spark, job, tmp_path):
+    stored = str(tmp_path / "subscriptions")
+    load = partial(subscriptions.read_subscriptions, spark, stored)
+    log = [
+        (1, 1, "send_failed", at(10), None, None, "timeout"),
+        (2, 0, "connect", at(10), "desk", "/cluster_2", None),
+    ]
+    first = frame(spark, "subscriptions", [(1, "wall", "/cluster_1", at(0), None)])
+    subscriptions.apply_log(first, frame(spark, "connection_log", []), stored)
+    arrive(tmp_path / "topic_records", "topic_records", [record(7, '"early"', 5)])
+
+    clusters, run = frame(spark, "fanout_clusters", CLUSTERS), Run(job.run.checkpoint, refresh=0)
+    query = delivery.start_fan_out(job.stream("topic_records"), load, clusters, job.output, run)
+    try:
+        catch_up(query)
+        subscriptions.apply_log(load(), frame(spark, "connection_log", log), stored)
+        arrive(tmp_path / "topic_records", "topic_records", [record(8, '"later"', 10)])
+        catch_up(query)
+    finally:
+        query.stop()
+    assert_rows(
+        delivery.deliveries_table(spark, job.output).read(),
+        [(1, 0, 7, "cluster_1", "wall", '"early"'), (2, 0, 8, "cluster_2", "desk", '"later"')],
+    )
+
+
 def test_registry_does_not_depend_on_arrival_order(spark, job, awkward_dir):
     clusters = read_table(spark, awkward_dir, "fanout_clusters")
     for half in _halves("connection_log"):
