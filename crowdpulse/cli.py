@@ -119,9 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crowdpulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in _JOBS.items():
-        description = inspect.getdoc(job.function)
-        summary = description.splitlines()[0]
-        _add_job_options(commands.add_parser(name, help=summary, description=description), job)
+        summary = inspect.getdoc(job.function).splitlines()[0]
+        _add_job_options(commands.add_parser(name, help=summary, description=summary), job)
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a folder of stored tables.")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")

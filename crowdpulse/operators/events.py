@@ -53,7 +53,7 @@ def non_empty_payloads(records: DataFrame, payload: str = "record_value") -> Dat
     """
     text = F.col(payload).cast("string")
     worthwhile = ~payloads.is_empty_value(text) & payloads.is_json_value(text)
-    return records.where(worthwhile).withColumn("payload", text)
+    return with_values(with_column_once(records, "payload", F.when(worthwhile, text)), "payload")
 
 
 def encode_events(reactions: DataFrame) -> DataFrame:

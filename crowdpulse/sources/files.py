@@ -34,9 +34,12 @@ class Folder:
         """Whether the operating system serves the folder, from a disk or a network share."""
         return self._system.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes in all files below the path."""
-        return self._system.getContentSummary(self._to_path(self.path)).getLength()
+    def is_smaller_than(self, size: int) -> bool:
+        """Whether the files below the path have fewer bytes. A large folder is not listed whole."""
+        files = self._system.listFiles(self._to_path(self.path), True)
+        while size > 0 and files.hasNext():
+            size -= files.next().getLen()
+        return size > 0
 
     def make_folder(self, name: str = "") -> None:
         self._system.mkdirs(self._to_path(self / name))

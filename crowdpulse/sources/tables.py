@@ -92,6 +92,6 @@ def _across_cores(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, path).size() < cores * _SMALLEST_SPLIT:
+    if Folder(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT):
         return rows.repartition(cores, rows.columns[0])
     return rows

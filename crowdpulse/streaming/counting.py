@@ -47,7 +47,10 @@ def start_counting(records: DataFrame, output: str, run: Run) -> StreamingQuery:
 def start_ingest_and_counting(
     requests: DataFrame, broker: Broker, output: str, run: Run, topic: str = REACTION_TOPIC
 ) -> list[StreamingQuery]:
-    """Start both stages. They share only the topic, so either can stop and resume on its own."""
+    """Publish a stream of requests, and count what reaches the topic.
+
+    The two stages share only the topic, so either can stop and resume on its own.
+    """
     ingest = start_ingest(requests, broker, run.stage("ingest"), topic)
     try:
         if run.refresh is None:
