@@ -50,6 +50,11 @@ def elapsed(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def mean_seconds(duration: Column) -> Column:
+    """Aggregate: the mean of durations in seconds, from a sum that no row order can change."""
+    return F.sum(duration.cast("decimal(20,0)")).cast("double") / F.count(duration) / SECOND
+
+
 def end_micros(instant: Column | str) -> Column:
     """An interval's end in microseconds; null, which means still open, becomes `FOREVER`."""
     return F.coalesce(F.unix_micros(instant), F.lit(FOREVER))

@@ -35,6 +35,15 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return events.unionByName(quarantine_table(spark, path).read(), allowMissingColumns=True)
 
 
+def _not_yet_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Only what was published in the same period is compared, not the archive's whole history."""
+    if stored.isEmpty():
+        return records
+    period = records.agg(*(F.unix_micros(end("record_ts")) for end in (F.min, F.max))).first()
+    same_period = F.col("record_ts").between(*(F.timestamp_micros(F.lit(t or 0)) for t in period))
+    return records.join(stored.where(same_period), _POSITION, "left_anti")
+
+
 def _typed(records: DataFrame) -> DataFrame:
     is_event = F.col("event_ts").isNotNull()
     outcome = F.when(is_event, ARCHIVED).when(F.isnull("fields"), UNDECODABLE).otherwise(NO_TIME)
@@ -56,8 +65,7 @@ def archive_records(records: DataFrame, path: str) -> None:
     Whatever an interrupted run did store is found in the same way, so running again completes it.
     """
     spark = records.sparkSession
-    known = _stored(spark, path).select(*_POSITION)
-    typed = materialize(_typed(records.join(known, _POSITION, "left_anti")))
+    typed = materialize(_typed(_not_yet_stored(records, _stored(spark, path))))
     is_event = F.col("outcome") == ARCHIVED
     # Rebalancing gathers the stray days of wrong clocks into few files, and splits the busy days.
     for table, rows in [

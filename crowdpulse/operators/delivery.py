@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdpulse.functions.routing import DEFAULT_CLUSTER
 from crowdpulse.functions.times import MINUTE, floor_to
 from crowdpulse.operators.events import non_empty_payloads, with_values
-from crowdpulse.operators.registry import live_changes, live_intervals, route
-from crowdpulse.primitives.intervals import interval_gaps, interval_join, newest_live
+from crowdpulse.operators.registry import live_intervals, route
+from crowdpulse.primitives.intervals import (
+    interval_changes,
+    interval_gaps,
+    interval_join,
+    newest_live,
+)
 from crowdpulse.primitives.joins import setting_array
 from crowdpulse.primitives.running import Running, latest, with_running
 from crowdpulse.primitives.timeline import with_events_within
@@ -93,10 +99,9 @@ def egress(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) ->
         .groupBy(F.unix_micros("record_ts").alias("at"))
         .agg(F.count("*").alias("records"), F.sum(F.octet_length("payload")).alias("bytes"))
     )
-    merged = fan_out(traffic, clusters).unionByName(
-        live_changes(subscriptions, clusters), allowMissingColumns=True
-    )
-    change = Running(F.sum, F.col("connects") - F.col("disconnects"))
+    changes = interval_changes(live_intervals(route(subscriptions, clusters)), ["cluster_id"])
+    merged = fan_out(traffic, clusters).unionByName(changes, allowMissingColumns=True)
+    change = Running(F.sum, F.col("starts") - F.col("ends"))
     live = F.zeroifnull("live")
     # A change has no `records`, so it sorts before the traffic of the same instant.
     return (
@@ -124,7 +129,7 @@ def counts_by_sender_cluster(
     """
     connections = live_intervals(route(with_values(subscriptions, "recipient"), clusters))
     # Clusters travel as their numbers from 1, with 0 for none, which aggregate without a sort.
-    cluster_ids = setting_array(clusters, "cluster_id")
+    cluster_ids = F.array_append(setting_array(clusters, "cluster_id"), DEFAULT_CLUSTER)
     number = F.array_position(cluster_ids, F.col("cluster_id")).cast("int").alias("number")
     switches = newest_live(connections, "recipient", F.struct("connection_id", number)).select(
         F.col("recipient").alias("user_id"), "at", F.zeroifnull("label.number").alias("switch")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions import payloads
-from crowdpulse.functions.times import MINUTE, SECOND, bucket_start, floor_to
-from crowdpulse.operators.events import with_fields
+from crowdpulse.functions.times import MINUTE, SECOND, bucket_start, elapsed, floor_to
+from crowdpulse.operators.events import complete_events, with_event_time, with_fields
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
 
@@ -87,6 +87,27 @@ def key_profile(submissions: DataFrame) -> DataFrame:
     )
 
 
+def time_formats(submissions: DataFrame, tolerance: int = 15 * MINUTE) -> DataFrame:
+    """How accepted requests write their time: the `zone` and `fraction_digits`, null if invalid.
+
+    `far_off` counts the times more than `tolerance` from the server's. Zoneless text is read as
+    UTC, so a high share there points to senders who write local time.
+    """
+    text, is_valid = F.col("timestamp_text"), F.col("event_ts").isNotNull()
+    zone = F.when(text.endswith("Z"), "utc").when(F.col("has_zone"), "offset").otherwise("none")
+    digits = F.length(F.regexp_extract(text, r"\.(\d+)", 1))
+    return (
+        with_event_time(complete_events(submissions, "request_body"))
+        .withColumns({"zone": F.when(is_valid, zone), "fraction_digits": F.when(is_valid, digits)})
+        .groupBy("zone", "fraction_digits")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("user_id").alias("senders"),
+            F.count_if(F.abs(elapsed("event_ts", "received_at")) > tolerance).alias("far_off"),
+        )
+    )
+
+
 def health(submissions: DataFrame) -> DataFrame:
     """Per minute: load, rejections, the busiest second and the longest silence before a request.
 

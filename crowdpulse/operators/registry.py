@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.routing import DEFAULT_CLUSTER, client_id, first_segment
-from crowdpulse.functions.times import FOREVER, MINUTE, SECOND, elapsed, floor_to, utc_date
+from crowdpulse.functions.times import MINUTE, SECOND, elapsed, floor_to, mean_seconds, utc_date
 from crowdpulse.operators.events import with_values
-from crowdpulse.primitives.intervals import as_intervals, merge_intervals
-from crowdpulse.primitives.joins import setting_values
-from crowdpulse.primitives.running import Running, with_running
+from crowdpulse.primitives.intervals import as_intervals, merge_intervals, overlap_counts
+from crowdpulse.primitives.joins import lookup_join, setting_values
+from crowdpulse.primitives.timeline import with_events_within
+from crowdpulse.session import materialize
 
 CONNECT = "connect"
 DISCONNECT = "disconnect"
@@ -54,7 +55,7 @@ def eviction_rates(subscriptions: DataFrame, log: DataFrame, clusters: DataFrame
     """Per cluster and day of connecting: how often, why and how soon a failed send evicted one."""
     first_failure = F.min(F.struct("logged_at", "seq", "failure_reason")).alias("failure")
     evictions = _failed_sends(log).groupBy("connection_id").agg(first_failure)
-    lifetime = elapsed("connected_at", "failure.logged_at") / SECOND
+    lifetime = elapsed("connected_at", "failure.logged_at")
     return (
         route(subscriptions, clusters)
         .join(evictions, "connection_id", "left")
@@ -64,7 +65,7 @@ def eviction_rates(subscriptions: DataFrame, log: DataFrame, clusters: DataFrame
             F.count("failure").alias("evicted"),
             F.count_if(F.col("failure.failure_reason") == "timeout").alias("timeouts"),
             (F.count("failure") / F.count("*")).alias("eviction_rate"),
-            F.avg(lifetime).alias("mean_seconds_to_eviction"),
+            mean_seconds(lifetime).alias("mean_seconds_to_eviction"),
         )
     )
 
@@ -125,42 +126,63 @@ def merge_log(subscriptions: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def live_changes(subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The `connects` and `disconnects` of each cluster at each instant `at`."""
-    ends = F.posexplode(F.array("start", "end")).alias("side", "at")
-    return (
-        live_intervals(route(subscriptions, clusters))
-        .where(F.col("start") < F.col("end"))
-        .select("cluster_id", ends)
-        .where(F.col("at") < FOREVER)
-        .groupBy("cluster_id", "at")
-        .agg(
-            F.count_if(F.col("side") == 0).alias("connects"),
-            F.count_if(F.col("side") == 1).alias("disconnects"),
-        )
-    )
-
-
 def concurrency(subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per cluster and minute with a change: arrivals, departures, and peak and final size.
 
     Changes at one instant take effect together, so a reconnect never counts as two connections.
     """
-    at, live = F.col("at"), F.col("live")
-    change = F.col("connects") - F.col("disconnects")
-    minute = floor_to(at, MINUTE)
-    live_just_before = F.when(at > minute, live - change)
-    changes = live_changes(subscriptions, clusters)
-    return (
-        with_running(changes, ["cluster_id"], ["at"], live=Running(F.sum, change))
-        .groupBy("cluster_id", F.timestamp_micros(minute).alias("minute_start"))
+    connections = live_intervals(route(subscriptions, clusters))
+    return overlap_counts(connections, ["cluster_id"], MINUTE).toDF(
+        "cluster_id", "minute_start", "connects", "disconnects", "peak_live", "live_at_end"
+    )
+
+
+def mass_disconnects(
+    subscriptions: DataFrame,
+    clusters: DataFrame,
+    min_dropped: int = 5,
+    min_percent: int = 25,
+    patience: int = MINUTE,
+) -> DataFrame:
+    """The seconds in which a cluster lost much of its audience at once, as when a server restarts.
+
+    Of the `connections` that it had in that second, at least `min_dropped` and `min_percent` ended.
+    One has `returned` if its recipient connected again, to any cluster, in less than `patience`.
+    """
+    connections = live_intervals(route(subscriptions, clusters))
+    connections = connections.where(F.col("start") < F.col("end"))
+    second = F.timestamp_micros(floor_to(F.col("end"), SECOND))
+    dropped, present = F.col("ends"), F.col("ends") + F.col("final")
+    incidents = materialize(
+        overlap_counts(connections, ["cluster_id"], SECOND)
+        .where((dropped >= min_dropped) & (dropped * 100 >= present * min_percent))
+        .withColumns({"incident": F.struct("cluster_id", "bucket_start"), "connections": present})
+    )
+    waits = with_values(connections, "recipient").select(
+        F.struct("cluster_id", second.alias("bucket_start")).alias("incident"),
+        "connection_id",
+        "recipient",
+        F.col("end").alias("start"),
+        (F.col("end") + patience).alias("end"),
+    )
+    waits = lookup_join(waits, incidents, "incident", "left_semi")
+    connects = connections.select("recipient", F.col("start").alias("at"))
+    recovery = (
+        with_events_within(waits, connects, ["recipient"])
+        .groupBy("incident")
         .agg(
-            F.sum("connects").alias("connects"),
-            F.sum("disconnects").alias("disconnects"),
-            F.max(F.greatest(live, live_just_before)).alias("peak_live"),
-            F.max_by(live, at).alias("live_at_end"),
+            F.count("first_at").alias("returned"),
+            mean_seconds(F.col("first_at") - F.col("start")).alias("mean_seconds_to_return"),
         )
     )
+    return incidents.join(recovery, "incident", "left").select(
+        "incident.cluster_id",
+        F.col("incident.bucket_start").alias("second_start"),
+        "connections",
+        dropped.alias("dropped"),
+        F.zeroifnull("returned").alias("returned"),
+        "mean_seconds_to_return",
+    )
 
 
 def watch_time(subscriptions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdpulse.functions.times import SECOND, elapsed, utc_date
+from crowdpulse.functions.times import SECOND, elapsed, mean_seconds, utc_date
 from crowdpulse.operators.emojis import in_palette
 from crowdpulse.operators.events import require_user, with_values
 from crowdpulse.primitives.debounce import debounce
@@ -166,6 +166,7 @@ def funnel(feed_requests: DataFrame, subscriptions: DataFrame, reactions: DataFr
     )
     reacted = _next_stage(connected, reactions.select("user_id", F.col("received_at").alias("at")))
     stage = F.col("stage")
+    time_to_react = F.when(stage == "reacted", elapsed("opened_at", "reached_at"))
     return (
         opened.withColumn("stage", F.lit("opened"))
         .unionByName(connected.withColumn("stage", F.lit("connected")))
@@ -175,8 +176,6 @@ def funnel(feed_requests: DataFrame, subscriptions: DataFrame, reactions: DataFr
             F.count_if(stage == "opened").alias("opened_users"),
             F.count_if(stage == "connected").alias("connected_users"),
             F.count_if(stage == "reacted").alias("reacted_users"),
-            F.avg(F.when(stage == "reacted", elapsed("opened_at", "reached_at") / SECOND)).alias(
-                "mean_seconds_to_react"
-            ),
+            mean_seconds(time_to_react).alias("mean_seconds_to_react"),
         )
     )

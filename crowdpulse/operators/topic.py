@@ -9,14 +9,18 @@ from crowdpulse.functions.scaling import scaled_count
 from crowdpulse.functions.times import HOUR, MILLISECOND, MINUTE, floor_to
 from crowdpulse.operators.counting import event_minute
 from crowdpulse.operators.events import EVENT_TEXT, complete_events, timed_events
-from crowdpulse.primitives.intervals import as_intervals, interval_join
+from crowdpulse.primitives.intervals import as_intervals, interval_join, overlap_counts
 from crowdpulse.primitives.running import Running, latest, with_running
 from crowdpulse.primitives.timeline import with_events_within
+from crowdpulse.session import materialize
 from crowdpulse.sources.topics import REACTION_TOPIC
 
 # The ingest API flushes to the topic at least this often.
 FLUSH_INTERVAL = 500 * MILLISECOND
 
+# An accepted request that is not on the topic after this long counts as not published.
+PUBLISH_DEADLINE = MINUTE
+
 _OFFSET_BLOCK = 2**18
 
 
@@ -127,17 +131,34 @@ def sightings(submissions: DataFrame, records: DataFrame) -> DataFrame:
     return requests.unionByName(published, allowMissingColumns=True)
 
 
-def publish_latency(seen: DataFrame, deadline: int = MINUTE) -> DataFrame:
-    """For each request among `sightings`: its `matches` within the deadline, and `latency_us`.
-
-    A much-retried event has many requests and many records, so they are counted, not joined.
-    """
+def _matched_requests(seen: DataFrame, deadline: int) -> DataFrame:
+    """A much-retried event has many requests and many records, so they are counted, not joined."""
     at, is_request = F.col("at"), F.col("request_id").isNotNull()
     waits = seen.where(is_request).select(
         "request_id", "event", at.alias("start"), (at + (deadline + 1)).alias("end")
     )
-    return with_events_within(waits, seen.where(~is_request), ["event"]).select(
+    return with_events_within(waits, seen.where(~is_request), ["event"])
+
+
+def publish_latency(seen: DataFrame, deadline: int = PUBLISH_DEADLINE) -> DataFrame:
+    """For each request among `sightings`: its `matches` within the deadline, and `latency_us`."""
+    return _matched_requests(seen, deadline).select(
         "request_id",
         F.col("events").alias("matches"),
         (F.col("first_at") - F.col("start")).alias("latency_us"),
     )
+
+
+def publish_backlog(
+    submissions: DataFrame, records: DataFrame, deadline: int = PUBLISH_DEADLINE
+) -> DataFrame:
+    """Per minute, the most accepted requests that were waiting to be published at any one instant.
+
+    This is the room that the API's buffer needs. A request waits until its first matching record.
+    One that has none within the deadline was lost rather than queued, and is left out.
+    """
+    matched = _matched_requests(materialize(sightings(submissions, records)), deadline)
+    waits = materialize(matched.select("start", F.col("first_at").alias("end")))
+    return overlap_counts(waits, [], MINUTE).toDF(
+        "minute_start", "queued", "published", "peak_waiting", "waiting_at_end"
+    )

@@ -80,6 +80,24 @@ FROM last_entries GROUP BY 1, 2
 """
 
 
+def time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms in which senders write the time, and how often each is far from the server's."""
+    return ingest.time_formats(read_payloads(spark, data_dir, "submissions"))
+
+
+TIME_FORMAT_PROFILE_SQL = f"""
+WITH {REQUESTS}
+SELECT CASE WHEN event_ts IS NULL THEN NULL WHEN timestamp_text LIKE '%Z' THEN 'utc'
+            WHEN names_zone THEN 'offset' ELSE 'none' END AS zone,
+       CASE WHEN event_ts IS NOT NULL
+            THEN length(regexp_extract(timestamp_text, '[.]([0-9]+)', 1))::INTEGER END
+           AS fraction_digits,
+       count(*) AS requests, count(DISTINCT user_id) AS senders,
+       count(*) FILTER (abs(epoch_us(event_ts) - epoch_us(received_at)) > 900000000) AS far_off
+FROM requests WHERE status = 'accepted' GROUP BY 1, 2
+"""
+
+
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's load, rejections, busiest second and longest silence in each minute."""
     return ingest.health(read_payloads(spark, data_dir, "submissions"))

@@ -46,7 +46,8 @@ evictions AS (
 SELECT cluster_id, connected_at::DATE AS connected_date, count(*) AS connections,
        count(logged_at) AS evicted, count(*) FILTER (failure_reason = 'timeout') AS timeouts,
        count(logged_at) / count(*) AS eviction_rate,
-       avg(epoch_us(logged_at) - epoch_us(connected_at)) / 1e6 AS mean_seconds_to_eviction
+       sum(epoch_us(logged_at) - epoch_us(connected_at)) / count(logged_at) / 1e6
+           AS mean_seconds_to_eviction
 FROM connections LEFT JOIN evictions USING (connection_id) GROUP BY 1, 2
 """
 
@@ -120,6 +121,36 @@ FROM levels GROUP BY 1, 2
 """
 
 
+def mass_disconnects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds in which a cluster lost much of its audience, and how many soon came back."""
+    tables = read_tables(spark, data_dir, "subscriptions", "fanout_clusters")
+    return registry.mass_disconnects(*tables)
+
+
+MASS_DISCONNECTS_SQL = f"""
+WITH {CONNECTIONS},
+valid AS (FROM connections WHERE connected_at < until),
+ended AS (
+    SELECT cluster_id, date_trunc('second', disconnected_at) AS second_start,
+           (SELECT epoch_us(min(again.connected_at)) FROM valid again
+            WHERE again.recipient = lost.recipient AND again.connected_at >= lost.disconnected_at
+              AND again.connected_at < lost.disconnected_at + INTERVAL 60 SECOND)
+           - epoch_us(disconnected_at) AS wait
+    FROM valid lost
+),
+seconds AS (
+    SELECT cluster_id, second_start,
+           (SELECT count(*) FROM valid WHERE valid.cluster_id = ended.cluster_id
+            AND connected_at < second_start + INTERVAL 1 SECOND AND until >= second_start)
+               AS connections,
+           count(*) AS dropped, count(wait) AS returned,
+           sum(wait) / count(wait) / 1e6 AS mean_seconds_to_return
+    FROM ended WHERE second_start IS NOT NULL GROUP BY cluster_id, second_start
+)
+FROM seconds WHERE dropped >= 5 AND 4 * dropped >= connections
+"""
+
+
 def watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's connections merged into stays, and the time they were connected."""
     return registry.watch_time(read_table(spark, data_dir, "subscriptions"))

@@ -134,7 +134,7 @@ reacted AS (
 )
 SELECT opened::DATE AS opened_date, count(*) AS opened_users, count(connected) AS connected_users,
        count(reacted) AS reacted_users,
-       avg(epoch_us(reacted) - epoch_us(opened)) / 1e6 AS mean_seconds_to_react
+       sum(epoch_us(reacted) - epoch_us(opened)) / count(reacted) / 1e6 AS mean_seconds_to_react
 FROM reacted GROUP BY 1
 """
 

@@ -130,6 +130,17 @@ bodies AS (
     FROM submissions
 ), {decoded("bodies", "requests")}"""
 
+# Accepted requests with the topic records of the same event in the minute after them.
+MATCHES = f"""{REQUESTS}, {TOPIC_EVENTS},
+matched AS (
+    SELECT request_id, received_at, count(record_ts) AS matches, min(record_ts) AS published_at
+    FROM requests r LEFT JOIN (FROM topic_events WHERE status = 'accepted') t
+      ON r.user_id IS NOT DISTINCT FROM t.user_id AND r.emoji_type IS NOT DISTINCT FROM t.emoji_type
+     AND r.timestamp_text IS NOT DISTINCT FROM t.timestamp_text
+     AND record_ts BETWEEN received_at AND received_at + INTERVAL 60 SECOND
+    WHERE r.status = 'accepted' GROUP BY request_id, received_at
+)"""
+
 
 def stays(spans: str) -> str:
     """Merged `(recipient, connected_at, until)` rows, as `since`, `until` and `parts`."""

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.times import HOUR, WEEK
 from crowdpulse.operators.events import EVENT_TEXT, decode_events
 from crowdpulse.plans.registry import LIVE_SUBSCRIBERS_SQL
-from crowdpulse.plans.shared_sql import CLICKS, FEEDS, MONITORS, REQUESTS, TOPIC_EVENTS, scaled
+from crowdpulse.plans.shared_sql import (
+    CLICKS,
+    FEEDS,
+    MATCHES,
+    MONITORS,
+    REQUESTS,
+    TOPIC_EVENTS,
+    scaled,
+)
 from crowdpulse.session import new_work_folder
 from crowdpulse.sources.tables import read_table, read_tables, stream_payloads, stream_table
 from crowdpulse.sources.topics import FolderBroker
@@ -265,12 +273,7 @@ def stream_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_PUBLISH_LATENCY_SQL = f"""
-WITH {REQUESTS}, {TOPIC_EVENTS}
-SELECT request_id, count(record_ts) AS matches,
-       epoch_us(min(record_ts)) - epoch_us(received_at) AS latency_us
-FROM requests r LEFT JOIN (FROM topic_events WHERE status = 'accepted') t
-  ON r.user_id IS NOT DISTINCT FROM t.user_id AND r.emoji_type IS NOT DISTINCT FROM t.emoji_type
- AND r.timestamp_text IS NOT DISTINCT FROM t.timestamp_text
- AND record_ts BETWEEN received_at AND received_at + INTERVAL 60 SECOND
-WHERE r.status = 'accepted' GROUP BY request_id, received_at
+WITH {MATCHES}
+SELECT request_id, matches, epoch_us(published_at) - epoch_us(received_at) AS latency_us
+FROM matched
 """

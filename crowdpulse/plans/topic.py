@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdpulse.jobs.archive import archive_records, archive_summary
 from crowdpulse.operators import topic
-from crowdpulse.plans.shared_sql import RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
+from crowdpulse.plans.shared_sql import MATCHES, RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
 from crowdpulse.session import new_work_folder
 from crowdpulse.sources.tables import read_payloads, read_table, read_tables
 
@@ -79,6 +79,31 @@ GROUP BY user_id, emoji_type, timestamp_text HAVING accepted <> published
 """
 
 
+def publish_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accepted requests were waiting to be published, at each minute's worst instant."""
+    return topic.publish_backlog(
+        read_payloads(spark, data_dir, "submissions"),
+        read_payloads(spark, data_dir, "topic_records"),
+    )
+
+
+PUBLISH_BACKLOG_SQL = f"""
+WITH {MATCHES},
+steps AS (
+    SELECT unnest([received_at, published_at]) AS tick, unnest([1, -1]) AS step
+    FROM matched WHERE received_at < published_at
+),
+levels AS (
+    SELECT *, (sum(step) OVER (ORDER BY tick))::BIGINT AS waiting
+    FROM (FROM steps UNION ALL SELECT date_trunc('minute', tick), 0 FROM steps)
+)
+SELECT date_trunc('minute', tick) AS minute_start, count(*) FILTER (step = 1) AS queued,
+       count(*) FILTER (step = -1) AS published, max(waiting) AS peak_waiting,
+       arg_max(waiting, tick) AS waiting_at_end
+FROM levels GROUP BY 1
+"""
+
+
 def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much retries and resent flushes inflate each emoji's minute count."""
     return topic.resend_inflation(read_payloads(spark, data_dir, "topic_records"))

@@ -124,6 +124,41 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def interval_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """How many of a key's intervals have their `starts` and their `ends` at each instant `at`."""
+    return (
+        intervals.where(F.col("start") < F.col("end"))
+        .select(*keys, F.posexplode(F.array("start", "end")).alias("side", "at"))
+        .where(F.col("at") < FOREVER)
+        .groupBy(*keys, "at")
+        .agg(
+            F.count_if(F.col("side") == 0).alias("starts"),
+            F.count_if(F.col("side") == 1).alias("ends"),
+        )
+    )
+
+
+def overlap_counts(intervals: DataFrame, keys: Sequence[str], bucket: int) -> DataFrame:
+    """Per key and `bucket_start` with a change: `starts`, `ends`, `peak` and `final` overlap.
+
+    Changes at one instant take effect together, so intervals that touch never count as two.
+    """
+    at, level = F.col("at"), F.col("level")
+    change = F.col("starts") - F.col("ends")
+    opening = floor_to(at, bucket)
+    level_just_before = F.when(at > opening, level - change)
+    return (
+        with_running(interval_changes(intervals, keys), keys, ["at"], level=Running(F.sum, change))
+        .groupBy(*keys, F.timestamp_micros(opening).alias("bucket_start"))
+        .agg(
+            F.sum("starts").alias("starts"),
+            F.sum("ends").alias("ends"),
+            F.max(F.greatest(level, level_just_before)).alias("peak"),
+            F.max_by(level, at).alias("final"),
+        )
+    )
+
+
 def with_session(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Label pieces of activity, `first_at` to `last_at`, with the first instant of their `session`.
 

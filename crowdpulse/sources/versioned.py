@@ -83,6 +83,11 @@ class VersionedTable:
             while self._written[0].version < snapshots[-self._keep_snapshots]:
                 self._discard(self._written.pop(0).name)
 
+    def compact(self) -> None:
+        """Rewrite the latest version as one whole copy, to spare readers many small folders."""
+        if versions := self.versions():
+            self.replace(self.read(), versions[-1])
+
     def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         if self._found is None:
             self._found = self._commits()

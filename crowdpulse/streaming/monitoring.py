@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.functions.scaling import SCALE_THRESHOLD
-from crowdpulse.functions.times import FOREVER, MINUTE, SECOND, bucket_start
+from crowdpulse.functions.times import FOREVER, SECOND, bucket_start
 from crowdpulse.operators.counting import event_minute
 from crowdpulse.operators.events import with_values
-from crowdpulse.operators.topic import publish_latency, sightings
+from crowdpulse.operators.topic import PUBLISH_DEADLINE, publish_latency, sightings
 from crowdpulse.primitives.joins import fits_broadcast
 from crowdpulse.sources.versioned import VersionedTable
 from crowdpulse.streaming.runtime import Ledger, Run, cached
 
-# An accepted request that is not on the topic after this long counts as not published.
-PUBLISH_DEADLINE = MINUTE
-
 _WINDOW = ["emoji_type", "window_start"]
 _WINDOW_SCHEMA = "emoji_type string, window_start timestamp"
 
@@ -48,7 +45,7 @@ def start_publish_latency(
             last_request, last_record = seen.agg(newest(is_request), newest(~is_request)).first()
             waiting = is_request & (at >= last_record - PUBLISH_DEADLINE)
             matchable = ~is_request & (at >= min(last_request, last_record - PUBLISH_DEADLINE))
-            settled = publish_latency(seen.where(~waiting), PUBLISH_DEADLINE)
+            settled = publish_latency(seen.where(~waiting))
             ledger.commit(settled, seen.where(waiting | matchable), batch_id)
 
     return run.start(spark, sightings(requests, records).writeStream.foreachBatch(advance))
@@ -57,7 +54,7 @@ def start_publish_latency(
 def read_publish_latency(spark: SparkSession, path: str) -> DataFrame:
     """Every accepted request's `matches` and `latency_us`; those still waiting as they stand."""
     settled, carried = _latency_ledger(spark, path).read()
-    return settled.unionByName(publish_latency(carried, PUBLISH_DEADLINE))
+    return settled.unionByName(publish_latency(carried))
 
 
 def alerts_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,5 +1,6 @@
 """Stored tables and the batch jobs that maintain them survive stops and reruns."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from crowdpulse.sources.files import Folder
 from crowdpulse.sources.tables import read_table, read_tables
 from crowdpulse.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.tables import at, frame
+from tests.tables import at, frame, record
 
 PAIRS = "key string, value long"
 
@@ -50,6 +51,18 @@ def test_a_repeated_version_counts_once_and_an_older_one_is_refused(spark, tmp_p
         table.write(_pairs(spark, ("a", 9)), 0)
 
 
+def test_compacting_changes_no_row_even_if_the_last_batch_is_then_retried(spark, tmp_path):
+    def table():
+        return VersionedTable(spark, str(tmp_path), PAIRS, folder_per="key")
+
+    table().write(_pairs(spark, ("a", 0), ("b", 0)), 0)
+    table().write(_pairs(spark, ("a", 1)), 1)
+    table().compact()
+    table().write(_pairs(spark, ("a", 1)), 1)
+    table().write(_pairs(spark, ("b", 2)), 2)
+    assert_rows(table().read(), [("a", 0), ("b", 0), ("a", 1), ("b", 2)])
+
+
 def test_a_writer_removes_only_old_snapshots_of_its_own(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), PAIRS).replace(_pairs(spark, ("a", 0)), 0)
     table = VersionedTable(spark, str(tmp_path), PAIRS, keep_snapshots=2)
@@ -70,6 +83,14 @@ def test_archiving_overlapping_replays_stores_each_record_once(spark, awkward_di
     assert set(rows_of(kept)) <= set(rows_of(records.select(*kept.columns)))
 
 
+def test_the_archive_takes_the_first_and_last_times_that_can_be_written(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+18:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-18:00"]
+    records = [record(n, json.dumps({"timestamp": time}), 0) for n, time in enumerate(times)]
+    archive_records(frame(spark, "topic_records", records), str(tmp_path))
+    days = archive_summary(spark, str(tmp_path)).select(F.col("event_date").cast("string"))
+    assert_rows(days, [("0000-12-31",), ("1582-10-10",), ("+10000-01-01",)])
+
+
 def test_loads_resume_after_a_stop_within_one(spark, awkward_dir, tmp_path, monkeypatch):
     reactions, path = read_table(spark, awkward_dir, "reactions"), str(tmp_path)
     commit = Folder.touch
