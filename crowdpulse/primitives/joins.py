@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from crowdpulse.session import materialize
 
@@ -63,7 +63,7 @@ class Lanes:
     identical rows, and unlike a random salt it does not change when a task is retried.
     """
 
-    key: str
+    key: StructField
     hot_hashes: list[int]
     count: int
 
@@ -72,19 +72,20 @@ class Lanes:
         """Find the keys above a lane's share of the rows, in one pass with bounded memory."""
         count = min(shuffle_partitions(facts.sparkSession), _MOST_LANES)
         hashes = facts.select(F.xxhash64(key).alias("hash"))
-        return cls(key, hashes.freqItems(["hash"], 1 / (4 * count)).first()[0], count)
+        return cls(facts.schema[key], hashes.freqItems(["hash"], 1 / (4 * count)).first()[0], count)
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row of the large side one lane."""
-        lane = F.when(
-            F.xxhash64(self.key).isin(self.hot_hashes), F.spark_partition_id() % self.count
-        )
-        return facts.withColumn("_lane", lane.otherwise(0))
+        return facts.withColumn("_lane", F.spark_partition_id() % self._lanes_of_key())
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of the other side into every lane that its key uses."""
-        last = F.when(F.xxhash64(self.key).isin(self.hot_hashes), self.count - 1).otherwise(0)
-        return lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
+        return lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes_of_key() - 1)))
+
+    def _lanes_of_key(self) -> Column:
+        # An int and a long that join as equal hash differently, so both sides hash one type.
+        key_hash = F.xxhash64(F.col(self.key.name).try_cast(self.key.dataType))
+        return F.when(key_hash.isin(self.hot_hashes), self.count).otherwise(1)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -234,6 +234,13 @@ def test_lanes_split_a_hot_key_even_when_its_rows_are_identical(spark):
     assert max(size for _, size in sizes) <= 3_000 / lanes.count + 8
 
 
+@pytest.mark.parametrize(("how", "rows"), [("inner", 600), ("left", 900), ("left_anti", 300)])
+def test_a_split_join_loses_no_row_when_the_key_types_differ(spark, how, rows):
+    facts = spark.range(0, 900, 1, 8).select((F.col("id") % 3).alias("key"))
+    lookup = spark.range(2).select(F.col("id").cast("int").alias("key"))
+    assert joins.lookup_join(facts, lookup, "key", how).count() == rows
+
+
 def test_broadcast_check_counts_the_bytes_of_text(spark, settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", "10m")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)

@@ -21,10 +21,15 @@ MAIN_JOBS = [
 SIZE_DEPENDENT = [
     "audience_funnel",
     "clock_corrected_counts",
+    "downtime_backfill",
     "echo_rank",
+    "hops_to_known_automation",
+    "idle_sessions",
+    "mass_disconnects",
     "reactions_by_sender_cluster",
     "stream_fan_out",
     "stream_threshold_alerts",
+    "topic_scan_from_latest",
     "user_feed",
 ]
 
