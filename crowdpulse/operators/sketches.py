@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.times import HOUR, bucket_start, elapsed, utc_date
 from crowdpulse.operators.counting import event_minute, periods_of
 from crowdpulse.operators.events import with_values
+from crowdpulse.session import materialize
 
 
 def _sender_hash() -> Column:
@@ -95,7 +96,7 @@ def heavy_senders(reactions: DataFrame, one_in: int = 200) -> DataFrame:
 
 def audience_overlap(reactions: DataFrame, precision: int = 14) -> DataFrame:
     """For each pair of days: estimated senders on either and on both, from daily theta sketches."""
-    days = (
+    days = materialize(
         with_values(reactions, "user_id")
         .groupBy(utc_date("received_at").alias("day"))
         .agg(F.theta_sketch_agg(_sender_hash(), precision).alias("audience"))

@@ -75,7 +75,7 @@ def with_events_within(spans: DataFrame, events: DataFrame, keys: Sequence[str]
 def _look_back(window: WindowSpec, k: int) -> Column:
     """The `_event` values of the last `k` earlier rows that have one, nearest first."""
     lags = [F.expr(f"lag(_event, {step}) IGNORE NULLS").over(window) for step in range(1, k + 1)]
-    return F.array(*lags)
+    return F.array_compact(F.array(*lags))
 
 
 def with_latest_events(
@@ -100,18 +100,17 @@ def with_latest_events(
         block_ends.unionByName(block_starts, allowMissingColumns=True)
         .withColumn("_inherited", _look_back(Window.orderBy(*oldest_first), k))
         .where(F.col("place").isNull())
-        .select("_block", "_inherited")
+        .select("_block", F.posexplode("_inherited").alias("place", "_event"))
+        .withColumn("at", F.col("_event.at"))
     )
 
     in_block = Window.partitionBy("_block").orderBy(*oldest_first)
-    from_block_start = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    candidates = F.concat(_look_back(in_block, k), F.first("_inherited").over(from_block_start))
     answers = (
         top_rows(events, ["at"], ties, k)
         .select(*slim)
         .unionByName(marks, allowMissingColumns=True)
         .unionByName(inherited, allowMissingColumns=True)
-        .withColumn("latest", F.slice(F.array_compact(candidates), 1, k))
+        .withColumn("latest", _look_back(in_block, k))
         .where(F.col("_salt").isNotNull())
         .select("at", "_salt", "latest")
     )

@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -51,20 +51,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator:
     """A function that changes a session setting until the test ends."""
-    changed = []
+    before = {}
 
     def change(name: str, value: str) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture
 def like_a_large_job(settings) -> None:
     """Make small inputs behave like large ones: no broadcasts, many tasks and Arrow batches."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "4")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -1,6 +1,7 @@
-"""The command line reaches every job with the inputs that it names."""
+"""The command line reaches the jobs with the inputs that it names."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +73,31 @@ def test_feeds(spark, run, awkward_dir):
     assert_matches_sql(feeds_table(spark, output).read(), awkward_dir, USER_FEED_SQL)
 
 
+@pytest.mark.parametrize(
+    ("words", "tables"),
+    [
+        (["bounded-count", "--once"], {"reactions": "reactions"}),
+        (
+            ["registry", "--once"],
+            {"connection_log": "connection_log", "clusters": "fanout_clusters"},
+        ),
+        (["publish-latency", "--once"], {"requests": "submissions", "source": "topic_records"}),
+        (["backfill"], {"source": "topic_records", "runs": "consumer_runs"}),
+        (["merge-log"], {"subscriptions": "subscriptions", "connection_log": "connection_log"}),
+    ],
+)
+def test_jobs_with_other_kinds_of_input_store_a_result(run, words, tables):
+    assert list(Path(run(*words, **tables)).rglob("_commits/[0-9]*"))
+
+
+def test_counts_can_be_printed_instead_of_stored(spark, awkward_dir, tmp_path):
+    source = table_path(awkward_dir, "topic_records")
+    cli.main(
+        ["count", "--once", f"--source={source}", "--output=console", f"--checkpoint={tmp_path}"]
+    )
+    assert (tmp_path / "commits" / "0").exists() and not Path("console").exists()
+
+
 def test_named_queries_are_listed_and_run(spark, run, awkward_dir, capsys):
     cli.main(["list"])
     assert "scaled_counts " in capsys.readouterr().out

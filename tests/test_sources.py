@@ -1,5 +1,6 @@
 """Brokers, JSON-lines files and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -59,6 +60,7 @@ def test_publishing_twice_to_a_folder_keeps_offsets_unique_and_topics_apart(spar
 
 
 def test_every_line_comes_back_whole(spark, tmp_path):
+    # These damaged bodies are made up for the test.
     bodies = ["", " ", "a\r\nb", "\ufeff{}", "x\u2028y\x00", "ü" * 300_000, "same", "same", None]
     requests = frame(
         spark, "submissions", [(n, at(100 * n), body) for n, body in enumerate(bodies)]
@@ -77,6 +79,14 @@ def test_work_folders_are_new_and_lie_in_the_configured_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    stored = session.materialize(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) - before
+    assert session.materialize(stored) is stored
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
