@@ -11,7 +11,7 @@ from crowdpulse.operators.counting import event_minute
 from crowdpulse.operators.events import EVENT_TEXT, complete_events, timed_events
 from crowdpulse.primitives.intervals import as_intervals, interval_join, overlap_counts
 from crowdpulse.primitives.running import Running, latest, with_running
-from crowdpulse.primitives.timeline import with_events_within
+from crowdpulse.primitives.timeline import with_events_ahead
 from crowdpulse.session import materialize
 from crowdpulse.sources.topics import REACTION_TOPIC
 
@@ -133,11 +133,8 @@ def sightings(submissions: DataFrame, records: DataFrame) -> DataFrame:
 
 def _matched_requests(seen: DataFrame, deadline: int) -> DataFrame:
     """A much-retried event has many requests and many records, so they are counted, not joined."""
-    at, is_request = F.col("at"), F.col("request_id").isNotNull()
-    waits = seen.where(is_request).select(
-        "request_id", "event", at.alias("start"), (at + (deadline + 1)).alias("end")
-    )
-    return with_events_within(waits, seen.where(~is_request), ["event"])
+    is_request = F.col("request_id").isNotNull()
+    return with_events_ahead(seen.where(is_request), seen.where(~is_request), ["event"], deadline)
 
 
 def publish_latency(seen: DataFrame, deadline: int = PUBLISH_DEADLINE) -> DataFrame:
@@ -145,7 +142,7 @@ def publish_latency(seen: DataFrame, deadline: int = PUBLISH_DEADLINE) -> DataFr
     return _matched_requests(seen, deadline).select(
         "request_id",
         F.col("events").alias("matches"),
-        (F.col("first_at") - F.col("start")).alias("latency_us"),
+        (F.col("first_at") - F.col("at")).alias("latency_us"),
     )
 
 
@@ -158,7 +155,7 @@ def publish_backlog(
     One that has none within the deadline was lost rather than queued, and is left out.
     """
     matched = _matched_requests(materialize(sightings(submissions, records)), deadline)
-    waits = materialize(matched.select("start", F.col("first_at").alias("end")))
+    waits = materialize(matched.select("at", "first_at").toDF("start", "end"))
     return overlap_counts(waits, [], MINUTE).toDF(
         "minute_start", "queued", "published", "peak_waiting", "waiting_at_end"
     )

@@ -72,6 +72,39 @@ def with_events_within(spans: DataFrame, events: DataFrame, keys: Sequence[str]
     )
 
 
+def with_events_ahead(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int
+) -> DataFrame:
+    """Add the number of `events` from a probe's `at` to `reach` later, inclusive, and `first_at`.
+
+    Cheaper than `with_events_within`: as the reach is fixed, a block of time needs no summaries of
+    the others, only a copy of the events just behind its end.
+    """
+    probes = _salted(probes)
+    place = [*keys, "at", "_salt"]
+    at, is_event = F.col("at"), F.isnull("_salt")
+    block = 10 * reach
+    earliest_asker = F.when(is_event, at - reach).otherwise(at)
+    needed_in = F.array_distinct(F.array(floor_to(at, block), floor_to(earliest_asker, block)))
+
+    newest_first = Window.partitionBy("_block", *keys).orderBy(-at)
+    onwards = newest_first.rangeBetween(Window.unboundedPreceding, 0)
+    beyond = newest_first.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    total = F.sum(F.when(is_event, F.col("count")).otherwise(0))
+    inside = total.over(onwards) - F.zeroifnull(total.over(beyond))
+    answers = (
+        events.select(*keys, "at")
+        .unionByName(probes.select(*place), allowMissingColumns=True)
+        .groupBy(*place)
+        .count()
+        .withColumn("_block", F.explode(needed_in))
+        .withColumns({"events": inside, "first_at": F.min(F.when(is_event, at)).over(onwards)})
+        .where(~is_event)
+        .select(*place, "events", F.when(F.col("events") > 0, F.col("first_at")).alias("first_at"))
+    )
+    return probes.join(answers, place).drop("_salt")
+
+
 def _look_back(window: WindowSpec, k: int) -> Column:
     """The `_event` values of the last `k` earlier rows that have one, nearest first."""
     lags = [F.expr(f"lag(_event, {step}) IGNORE NULLS").over(window) for step in range(1, k + 1)]

@@ -1,4 +1,4 @@
-"""Publish latency and volume alerts. Both need batches that come in order of arrival."""
+"""Jobs that watch the service: publish latency and volume alerts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.functions.scaling import SCALE_THRESHOLD
 from crowdpulse.functions.times import FOREVER, SECOND, bucket_start
-from crowdpulse.operators.counting import event_minute
+from crowdpulse.operators.counting import ALLOWED_LATENESS, event_minute
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.topic import PUBLISH_DEADLINE, publish_latency, sightings
 from crowdpulse.primitives.joins import fits_broadcast
@@ -25,26 +25,29 @@ def _latency_ledger(spark: SparkSession, path: str) -> Ledger:
 
 
 def start_publish_latency(
-    requests: DataFrame, records: DataFrame, output: str, run: Run
+    requests: DataFrame, records: DataFrame, output: str, run: Run, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Match accepted requests with their topic records. Either stream may run ahead of the other.
 
     A request is settled once the topic has moved past its deadline. A record is carried as long as
     a waiting or future request could match it. A stream-to-stream join would pair all copies of a
     retried event with each other, and would withhold the last unmatched requests.
+
+    Each stream may be out of order across batches by up to `lateness`.
     """
     spark = requests.sparkSession
     ledger = _latency_ledger(spark, output)
     at, is_request = F.col("at"), F.col("request_id").isNotNull()
 
-    def newest(side: Column) -> Column:
-        return F.coalesce(F.max(F.when(side, at)), F.lit(-FOREVER))
+    def mark(side: Column) -> Column:
+        """The time before which a stream has delivered everything."""
+        return F.coalesce(F.max(F.when(side, at)) - lateness, F.lit(-FOREVER))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(ledger.carried_into(batch_id).unionByName(batch)) as seen:
-            last_request, last_record = seen.agg(newest(is_request), newest(~is_request)).first()
-            waiting = is_request & (at >= last_record - PUBLISH_DEADLINE)
-            matchable = ~is_request & (at >= min(last_request, last_record - PUBLISH_DEADLINE))
+            request_mark, record_mark = seen.agg(mark(is_request), mark(~is_request)).first()
+            waiting = is_request & (at >= record_mark - PUBLISH_DEADLINE)
+            matchable = ~is_request & (at >= min(request_mark, record_mark - PUBLISH_DEADLINE))
             settled = publish_latency(seen.where(~waiting))
             ledger.commit(settled, seen.where(waiting | matchable), batch_id)
 
@@ -97,7 +100,8 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Append one alert when an emoji's minute count first passes the threshold, however late.
 
-    The alert names the exact arrival that did it, and the count including arrivals tied with it.
+    Given batches in order of arrival, the alert names the exact arrival that did it, and the count
+    including arrivals tied with it.
     """
     spark = reactions.sparkSession
     alerts = alerts_table(spark, output)

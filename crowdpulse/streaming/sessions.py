@@ -1,4 +1,4 @@
-"""Senders' sessions from a stream of reactions whose batches come in order of arrival."""
+"""Senders' sessions from a stream of reactions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.functions.times import floor_to
+from crowdpulse.operators.counting import ALLOWED_LATENESS
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.idleness import IDLE_TIMEOUT
 from crowdpulse.primitives.intervals import with_session
@@ -52,13 +53,19 @@ def _extend(still_open: DataFrame, reactions: DataFrame, gap: int) -> DataFrame:
 
 
 def start_sender_sessions(
-    reactions: DataFrame, output: str, run: Run, gap: int = IDLE_TIMEOUT
+    reactions: DataFrame,
+    output: str,
+    run: Run,
+    gap: int = IDLE_TIMEOUT,
+    lateness: int = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Group each sender's reactions into sessions that end after a pause longer than `gap`.
 
     Spark's `session_window` would shuffle a shared id's every row to one task, and would withhold
     the sessions that are open when the input ends. Here rows are reduced per slot of time first,
     and open sessions, with their set of distinct emoji, are stored and can be read.
+
+    Arrivals may be out of order across batches by up to `lateness`.
     """
     spark = reactions.sparkSession
     ledger = Ledger(spark, output, _CLOSED, _OPEN)
@@ -66,7 +73,7 @@ def start_sender_sessions(
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(_extend(ledger.carried_into(batch_id), batch, gap)) as sessions:
             now = sessions.agg(F.max("last_at")).first()[0]
-            is_over = F.col("last_at") + gap < F.lit(now)
+            is_over = F.col("last_at") + (gap + lateness) < F.lit(now)
             ledger.commit(sessions.where(is_over), sessions.where(~is_over), batch_id)
 
     return run.start(spark, reactions.writeStream.foreachBatch(advance))

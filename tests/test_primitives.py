@@ -142,6 +142,18 @@ def test_events_within_spans(spark):
     assert_rows(result, expected)
 
 
+def test_events_ahead_across_block_boundaries(spark):
+    draw = random.Random(12)
+    instants = [(draw.choice(KEYS), draw.randrange(-99, 99)) for _ in range(400)]
+    probes, events = instants[:200], instants[200:]
+    tables = (spark.createDataFrame(rows, "key string, at long") for rows in (probes, events))
+    expected = []
+    for key, at in probes:
+        ahead = [t for k, t in events if k == key and at <= t <= at + 3]
+        expected.append((key, at, len(ahead), min(ahead, default=None)))
+    assert_rows(timeline.with_events_ahead(*tables, ["key"], 3), expected)
+
+
 def test_latest_events_reach_back_over_sparse_blocks(spark):
     draw = random.Random(7)
     events = [(draw.randrange(-40, 40) * 5 * SECOND, draw.randrange(3)) for _ in range(70)]

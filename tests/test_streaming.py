@@ -222,6 +222,13 @@ def test_a_restart_splits_no_session(spark, job, awkward_dir):
     assert_matches_sql(result, awkward_dir, streams.STREAM_SENDER_SESSIONS_SQL)
 
 
+def test_a_slightly_late_reaction_still_joins_two_sessions(spark, job):
+    start = partial(sessions.start_sender_sessions, output=job.output)
+    job.feed(start, reactions=[("ann", "👍", None, at(0)), ("ann", "🔥", None, at(40))])
+    job.feed(start, reactions=[("ann", "👍", None, at(20))])
+    assert_rows(sessions.read_sender_sessions(spark, job.output), [("ann", at(0), at(60), 3, 2)])
+
+
 def test_an_alert_comes_once_and_in_the_batch_that_causes_it(spark, job, awkward_dir):
     alerts, raised = monitoring.alerts_table(spark, job.output), []
     start = partial(monitoring.start_threshold_alerts, output=job.output)
@@ -248,6 +255,14 @@ def test_latency_when_either_stream_runs_ahead(spark, job, awkward_dir):
     assert_matches_sql(result, awkward_dir, streams.STREAM_PUBLISH_LATENCY_SQL)
 
 
+def test_a_slightly_late_record_still_matches_its_request(spark, job):
+    start = partial(monitoring.start_publish_latency, output=job.output)
+    own, other = event("ann", "👍", 0), event("bob", "👍", 0)
+    job.feed(start, submissions=[(1, at(0), own)], topic_records=[record(0, other, 90)])
+    job.feed(start, submissions=[], topic_records=[record(1, own, 45)])
+    assert_rows(monitoring.read_publish_latency(spark, job.output), [(1, 1, 45_000_000)])
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, job):
     before = spark.conf.getAll
     job.feed(partial(first_seen.start_user_register, output=job.output), feed_requests=[])
