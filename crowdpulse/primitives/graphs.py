@@ -29,7 +29,7 @@ def _stars_per_batch(edges: DataFrame) -> DataFrame:
 
     def to_stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ends, nodes = pd.factorize(frame[["source", "target"]].to_numpy().ravel(), sort=True)
+            nodes, ends = np.unique(frame.to_numpy().ravel(), return_inverse=True)
             sources, targets, roots = ends[::2], ends[1::2], np.arange(len(nodes))
             while not np.array_equal(roots[sources], roots[targets]):
                 lesser, greater = np.sort([roots[sources], roots[targets]], axis=0)

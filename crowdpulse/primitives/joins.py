@@ -14,7 +14,7 @@ BROADCAST_BYTES = 64 * 2**20
 SETTINGS_ROWS = 10_000
 
 _FIELD_BYTES = 16
-_MOST_LANES = 256
+_MOST_LANES = 2048
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,8 +1,12 @@
-"""Senders' sessions from a stream of reactions."""
+"""Senders' sessions from a stream of reactions.
+
+A session is worked on as parts, one per emoji. Ingest takes any text as an emoji, so a busy id's
+set of them is not something to hold in one row.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,45 +17,46 @@ from crowdpulse.operators.idleness import IDLE_TIMEOUT
 from crowdpulse.primitives.intervals import with_session
 from crowdpulse.streaming.runtime import Ledger, Run, cached
 
-_CLOSED = """
+_SESSIONS = """
     user_id string, session_start timestamp, session_end timestamp,
     event_count long, distinct_emojis long
 """
-_OPEN = f"{_CLOSED}, first_at long, last_at long, emojis array<string>"
+_PARTS = "user_id string, emoji_type string, first_at long, last_at long, events long, end long"
 
 
-def _extend(still_open: DataFrame, reactions: DataFrame, gap: int) -> DataFrame:
-    """The open sessions continued by new reactions, and the sessions that those begin."""
+def _extend(open_parts: DataFrame, reactions: DataFrame, gap: int) -> DataFrame:
+    """The parts of the open sessions as new reactions continue them, and of new sessions."""
     at = F.unix_micros("received_at")
-    slots = (
-        with_values(reactions, "user_id")
-        .groupBy(floor_to(at, gap).alias("slot"), "user_id")
-        .agg(
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
-            F.count("*").alias("event_count"),
-            F.collect_set("emoji_type").alias("emojis"),
-        )
-        .drop("slot")
+    clicks = with_values(reactions, "user_id").select(
+        "user_id", "emoji_type", at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("events")
+    )
+    bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    pieces = clicks.unionByName(open_parts.drop("end"))
+    pieces = pieces.withColumn("slot", floor_to(F.col("first_at"), gap))
+    slots = with_session(pieces.groupBy("slot", "user_id").agg(*bounds), ["user_id"], gap).select(
+        "slot",
+        "user_id",
+        F.col("session").alias("first_at"),
+        F.max("last_at").over(Window.partitionBy("user_id", "session")).alias("last_at"),
     )
     return (
-        with_session(slots.unionByName(still_open.select(*slots.columns)), ["user_id"], gap)
-        .groupBy("user_id", F.col("session").alias("first_at"))
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("event_count").alias("event_count"),
-            F.array_distinct(F.flatten(F.collect_list("emojis"))).alias("emojis"),
-        )
-        .withColumns(
-            {
-                "session_start": F.timestamp_micros("first_at"),
-                "session_end": F.timestamp_micros(F.col("last_at") + gap),
-                "distinct_emojis": F.size("emojis"),
-            }
-        )
+        pieces.groupBy("slot", "user_id", "emoji_type")
+        .agg(F.sum("events").alias("events"))
+        .join(slots, ["slot", "user_id"])
+        .groupBy("user_id", "emoji_type", "first_at", "last_at")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("end", F.col("last_at") + gap)
     )
 
 
+def _whole_sessions(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(
+        "user_id",
+        F.timestamp_micros("first_at").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
+    ).agg(F.sum("events").alias("event_count"), F.count("emoji_type").alias("distinct_emojis"))
+
+
 def start_sender_sessions(
     reactions: DataFrame,
     output: str,
@@ -63,23 +68,23 @@ def start_sender_sessions(
 
     Spark's `session_window` would shuffle a shared id's every row to one task, and would withhold
     the sessions that are open when the input ends. Here rows are reduced per slot of time first,
-    and open sessions, with their set of distinct emoji, are stored and can be read.
+    and open sessions are stored and can be read.
 
     Arrivals may be out of order across batches by up to `lateness`.
     """
     spark = reactions.sparkSession
-    ledger = Ledger(spark, output, _CLOSED, _OPEN)
+    ledger = Ledger(spark, output, _SESSIONS, _PARTS)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(_extend(ledger.carried_into(batch_id), batch, gap)) as sessions:
-            now = sessions.agg(F.max("last_at")).first()[0]
-            is_over = F.col("last_at") + (gap + lateness) < F.lit(now)
-            ledger.commit(sessions.where(is_over), sessions.where(~is_over), batch_id)
+        with cached(_extend(ledger.carried_into(batch_id), batch, gap)) as parts:
+            now = parts.agg(F.max("last_at")).first()[0]
+            is_over = F.col("end") + lateness < F.lit(now)
+            ledger.commit(_whole_sessions(parts.where(is_over)), parts.where(~is_over), batch_id)
 
     return run.start(spark, reactions.writeStream.foreachBatch(advance))
 
 
 def read_sender_sessions(spark: SparkSession, path: str) -> DataFrame:
     """All sessions so far, those that are still open included."""
-    closed, still_open = Ledger(spark, path, _CLOSED, _OPEN).read()
-    return closed.unionByName(still_open.select(*closed.columns))
+    closed, open_parts = Ledger(spark, path, _SESSIONS, _PARTS).read()
+    return closed.unionByName(_whole_sessions(open_parts))

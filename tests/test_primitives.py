@@ -213,7 +213,7 @@ def test_components_of_a_long_shuffled_chain_and_a_random_graph(spark):
         *zip(chain, chain[1:], strict=False),
         *(draw.sample(range(300, 500), 2) for _ in range(120)),
     ]
-    edges = [(f"n{a}", f"n{b}") for a, b in pairs]
+    edges = [(f"n\0{a}", f"n\0{b}") for a, b in pairs]
     result = graphs.connected_components(
         spark.createDataFrame(edges, "source string, target string")
     )
