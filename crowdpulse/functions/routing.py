@@ -31,4 +31,4 @@ def client_id(cluster_id: Column, connection_id: Column) -> Column:
     """
     wide = connection_id.cast("long")
     digits = wide.bitwiseXOR(F.xxhash64(F.shiftright(wide, 32))).bitwiseAND(0xFFFFFFFF)
-    return F.concat(cluster_id, F.lit("_"), F.lpad(F.lower(F.hex(digits)), 8, "0"))
+    return F.format_string("%s_%08x", cluster_id, digits)

@@ -66,7 +66,8 @@ class Run:
         """Start a query. `defaults` apply to it alone, and only where the session sets nothing.
 
         Every state partition is committed in every batch. So there is one per core unless the
-        session says otherwise, and a quarter as many for state with `few_keys`, like minute counts.
+        session says otherwise, and one per four cores for state with `few_keys`, like minute
+        counts.
         """
         if self.refresh is None:
             writer = writer.trigger(availableNow=True)
@@ -76,8 +77,11 @@ class Run:
         if Folder(spark, self.checkpoint).is_mounted():
             wanted |= _MOUNTED_CHECKPOINT
         settings = {name: wanted[name] for name in wanted if spark.conf.get(name, None) is None}
-        partitions = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(math.ceil(partitions / 4) if few_keys else partitions)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = int(spark.conf.get(_PARTITIONS, None) or cores)
+        if few_keys:
+            partitions = min(partitions, math.ceil(cores / 4))
+        settings[_PARTITIONS] = str(partitions)
         with _STARTING, _changed_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 

@@ -1,5 +1,7 @@
 """The models are judged on held-out data, and that data must not inform them."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -33,6 +35,56 @@ def _palette(spark):
     return frame(spark, "emoji_palette", [(emoji, "a button") for emoji in PALETTE])
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Five days of regulars with one favourite each, one-time visitors, programs and odd rows."""
+    draw = random.Random(13)
+    rows = []
+    for day in range(5):
+        start = 86_400 * day - 3_600
+        for number in range(30):
+            for user in (f"regular{number}", f"visitor{day}-{number}"):
+                times = [at(start + draw.randrange(600)) for _ in range(8)]
+                rows += [(user, PALETTE[number % 3], time, time) for time in times]
+            times = [at(start + number + 30.000001 * tick) for tick in range(19)]
+            rows += [(f"program{number}", draw.choice(PALETTE), time, time) for time in times]
+        rows += [(None, None, None, at(start)), ("", "", at(-1.7e9), at(start))] * 2
+        rows += [(None, "🔥", None, at(start + 250))] * 500
+    labels = [
+        (f"{kind}{n}", kind == "program") for kind in ("regular", "program") for n in range(30)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        reactions=rows,
+        sender_labels=[*labels, ("never seen", True)],
+        emoji_palette=[(emoji, "a button") for emoji in PALETTE],
+    )
+
+
+def test_planted_programs_score_above_planted_people(spark, planted_dir):
+    held_out = _pandas(models.automated_sender_model(spark, planted_dir)).query("split == 'test'")
+    assert _area_under_roc(held_out.user_id.str.startswith("program"), held_out.score) == 1
+
+
+def test_planted_regulars_are_expected_back_and_visitors_are_not(spark, planted_dir):
+    scores = _pandas(models.returning_sender_model(spark, planted_dir))
+    assert (scores.came_back != scores.user_id.str.startswith("visitor")).all()
+    assert ((scores.score > 0.5) == scores.came_back).all()
+
+
+def test_a_planted_favourite_is_suggested_first(spark, planted_dir):
+    first = models.emoji_suggestions(spark, planted_dir).where("place = 1")
+    offered = dict(rows_of(first.select("user_id", "emoji_type")))
+    assert all(offered[f"regular{number}"] == PALETTE[number % 3] for number in range(30))
+    assert "visitor4-0" not in offered
+
+
+def test_a_planted_burst_is_not_forecast_to_go_on(spark, planted_dir):
+    rows = _pandas(models.volume_forecast(spark, planted_dir))
+    after_burst = rows.loc[rows.previous.idxmax()]
+    assert after_burst.previous > 500 and after_burst.forecast < 60
+
+
 def test_programs_are_told_from_people_among_held_out_senders(spark, data_dir):
     result = models.automated_sender_model(spark, data_dir)
     splits = """
