@@ -26,6 +26,11 @@ _STRICT = {
 _EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
+# How Java writes what other JSON writers leave plain: floats from 10^7 to 10^16 or just under
+# 10^-3, and characters beyond the basic plane.
+_JAVA_FLOAT = r"\d\.\d{1,17}E(?:-4|[7-9]|1[0-5])(?!\d)"
+_JAVA_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
@@ -77,6 +82,31 @@ def field_value(fields: Column, name: str | Column) -> Column:
     return F.get(F.map_values(fields), F.size(fields) - from_end)
 
 
+def plain_spelling(value: Column, payload: Column) -> Column:
+    """Undo Java's way of writing a `field_value` that is no string.
+
+    The time 1741030453.974 would read `1.741030453974E9`, and an emoji inside an array would be
+    escaped. Text that the payload itself spells so is left alone, which keeps strings unchanged.
+    """
+    source = payload.cast("string")
+
+    def with_plain_float(text: Column, token: Column) -> Column:
+        digits = F.regexp_replace(token.cast("decimal(38,21)").cast("string"), r"(?<=\d)0+$", "")
+        whole_token = F.concat(F.lit(r"\Q"), token, F.lit(r"\E(?!\d)"))
+        return F.when(source.contains(token), text).otherwise(
+            F.regexp_replace(text, whole_token, digits)
+        )
+
+    def with_plain_character(text: Column, pair: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(pair, F.lit(r"\u"))), "UTF-16BE")
+        return F.when(source.contains(r"\\uD"), text).otherwise(F.replace(text, pair, character))
+
+    respelled = value
+    for pattern, respell in [(_JAVA_FLOAT, with_plain_float), (_JAVA_PAIR, with_plain_character)]:
+        respelled = F.aggregate(F.regexp_extract_all(value, F.lit(pattern), 0), respelled, respell)
+    return F.when(value.contains("E") | value.contains(r"\uD"), respelled).otherwise(value)
+
+
 def missing_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
     """The required keys that an object lacks, in the given order; null where there is no object."""
     return F.array_except(F.lit(list(required)), F.map_keys(fields))

@@ -24,7 +24,10 @@ def decode_events(rows: DataFrame, payload: str = "record_value") -> DataFrame:
     An absent key, a JSON null and an unreadable payload all give null.
     """
     values = (payloads.field_value(F.col("fields"), key) for key in payloads.EVENT_FIELDS)
-    return with_fields(rows, payload).withColumns(dict(zip(EVENT_TEXT, values, strict=True)))
+    decoded = with_fields(rows, payload).withColumns(dict(zip(EVENT_TEXT, values, strict=True)))
+    return decoded.withColumns(
+        {name: payloads.plain_spelling(F.col(name), F.col(payload)) for name in EVENT_TEXT}
+    )
 
 
 def with_event_time(events: DataFrame, text: str = "timestamp_text") -> DataFrame:

@@ -35,6 +35,11 @@ def _strict(text):
         return UNREADABLE
 
 
+def _as_text(value):
+    is_plain = value is None or isinstance(value, str)
+    return value if is_plain else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def _damaged_payloads(count):
     draw = random.Random(7)
     sound = [
@@ -84,10 +89,6 @@ def test_validation_checks_only_that_the_keys_are_present(spark):
 
 
 def test_decoding_agrees_with_a_strict_parser_on_damaged_payloads(spark):
-    def as_text(value):
-        is_plain = value is None or isinstance(value, str)
-        return value if is_plain else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-
     payloads = _damaged_payloads(20_000)
     decoded = events.decode_events(_texts(spark, payloads), "request_body")
     expected = []
@@ -95,11 +96,24 @@ def test_decoding_agrees_with_a_strict_parser_on_damaged_payloads(spark):
         value = _strict(text)
         fields = value if isinstance(value, dict) else {}
         expected.append(
-            (text, isinstance(value, dict), *(as_text(fields.get(key)) for key in KEYS))
+            (text, isinstance(value, dict), *(_as_text(fields.get(key)) for key in KEYS))
         )
     assert_rows(decoded.select("request_body", F.isnotnull("fields"), *events.EVENT_TEXT), expected)
 
 
+def test_values_that_are_no_strings_keep_their_usual_spelling(spark):
+    numbers = [1741030453.974, -12345678.0, 1e7, 1e15, 0.0005, 0.00012345, 1.5, 10**30]
+    others = [*numbers, numbers, ["👍", "é", {"b": "❤️🔥", "a": None}]]
+    strings = ["1.5E9", "Eve", r'["\uD83D\uDC4D"]']
+    expected = [
+        (json.dumps({"emoji_type": value}, ensure_ascii=escaped), _as_text(value))
+        for value in others + strings
+        for escaped in (True, False)
+    ]
+    decoded = events.decode_events(_texts(spark, [body for body, _ in expected]), "request_body")
+    assert_rows(decoded.select("request_body", "emoji_type"), expected)
+
+
 def test_only_readable_and_truthy_payloads_are_forwarded(spark):
     payloads = _damaged_payloads(20_000)
     forwarded = events.non_empty_payloads(_texts(spark, payloads), "request_body")
