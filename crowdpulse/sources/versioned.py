@@ -2,7 +2,7 @@
 
 Overwriting a folder is not atomic, and appending twice doubles rows. So every change goes to a new
 subfolder `commit=<name>`, which counts once the empty file `_commits/<name>` exists. A change is
-numbered by the micro-batch or load that causes it, and a repeated number is read only once.
+numbered by the micro-batch or load that causes it, and a repeated number changes nothing.
 """
 
 from __future__ import annotations
@@ -85,8 +85,8 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the latest version as one whole copy, to spare readers many small folders."""
-        if versions := self.versions():
-            self.replace(self.read(), versions[-1])
+        if len(current := self._current(before=None)) > 1:
+            self._store(self.read(), current[-1].version, is_snapshot=True)
 
     def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         if self._found is None:
@@ -96,6 +96,13 @@ class VersionedTable:
                 f"{self._folder.path} is at version {latest} and cannot go back to {version}. "
                 "Changes must come in order, and a stream must keep its checkpoint."
             )
+        if version == latest:
+            # A retried micro-batch must still be computed, or its stream could not save its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._store(rows, version, is_snapshot)
+
+    def _store(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         name = f"{version:012d}-{'whole' if is_snapshot else 'part'}-{uuid.uuid4().hex[:12]}"
         rows = self._stamped(rows, version)
         if self._folder_per:
@@ -112,7 +119,7 @@ class VersionedTable:
             self._folder.remove(data)
 
     def _commits(self) -> list[_Commit]:
-        """One commit per version. The writer, being the only one, lists the folder just once."""
+        """Each version's commit, the compacted one if any. The writer lists them just once."""
         if self._found is not None:
             commits = self._found + self._written
         else:

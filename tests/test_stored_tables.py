@@ -42,9 +42,9 @@ def test_upserts_replace_by_key_through_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_repeated_version_counts_once_and_an_older_one_is_refused(spark, tmp_path):
-    for version in (0, 1, 1):
-        VersionedTable(spark, str(tmp_path), PAIRS).write(_pairs(spark, ("a", version)), version)
+def test_a_repeated_version_changes_nothing_and_an_older_one_is_refused(spark, tmp_path):
+    for value, version in enumerate([0, 1, 1, 1]):
+        VersionedTable(spark, str(tmp_path), PAIRS).write(_pairs(spark, ("a", value)), version)
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     assert_rows(table.read(), [("a", 0), ("a", 1)])
     with pytest.raises(ValueError, match="cannot go back"):
