@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from crowdpulse.session import materialize
 
-BROADCAST_BYTES = 64 * 2**20
 SETTINGS_ROWS = 10_000
 
 _FIELD_BYTES = 16
@@ -39,12 +39,20 @@ def setting_array(table: DataFrame, column: str) -> Column:
     return F.lit(setting_values(table, column)).cast("array<string>")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy.
 
-    Always false where the session has switched broadcast joins off.
+    The limit is the session's broadcast threshold, so this is false where that is switched off.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-1"):
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0:
         return False
     row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
@@ -52,7 +60,7 @@ def fits_broadcast(table: DataFrame) -> bool:
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
 @dataclass(frozen=True)
@@ -69,10 +77,17 @@ class Lanes:
 
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> Lanes:
-        """Find the keys above a lane's share of the rows, in one pass with bounded memory."""
+        """Find the keys above a quarter of a lane's share of the rows, with bounded memory.
+
+        A sketch names the suspects, and a count of only those clears the ones that are not hot.
+        """
         count = min(shuffle_partitions(facts.sparkSession), _MOST_LANES)
-        hashes = facts.select(F.xxhash64(key).alias("hash"))
-        return cls(facts.schema[key], hashes.freqItems(["hash"], 1 / (4 * count)).first()[0], count)
+        hashes, share = facts.select(F.xxhash64(key).alias("hash")), 1 / (4 * count)
+        suspect = F.col("hash").isin(hashes.freqItems(["hash"], share).first()[0])
+        rows = dict(hashes.groupBy(F.when(suspect, F.col("hash"))).count().collect())
+        least = max(share * sum(rows.values()), 1)
+        rows.pop(None, None)
+        return cls(facts.schema[key], [one for one in sorted(rows) if rows[one] > least], count)
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row of the large side one lane."""

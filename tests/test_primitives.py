@@ -242,7 +242,7 @@ def test_lanes_split_a_hot_key_even_when_its_rows_are_identical(spark):
     )
     lanes = joins.Lanes.measure(facts, "key")
     sizes = rows_of(lanes.split(facts).where("key = 0").groupBy("_lane").count())
-    assert len(sizes) == lanes.count
+    assert len(lanes.hot_hashes) == 1 and len(sizes) == lanes.count
     assert max(size for _, size in sizes) <= 3_000 / lanes.count + 8
 
 
@@ -253,9 +253,8 @@ def test_a_split_join_loses_no_row_when_the_key_types_differ(spark, how, rows):
     assert joins.lookup_join(facts, lookup, "key", how).count() == rows
 
 
-def test_broadcast_check_counts_the_bytes_of_text(spark, settings, monkeypatch):
-    settings("spark.sql.autoBroadcastJoinThreshold", "10m")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+def test_broadcast_check_counts_the_bytes_of_text_against_the_sessions_limit(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "10k")
     ids, long_text = spark.range(100), F.repeat(F.lit("x"), 200).alias("text")
     assert joins.fits_broadcast(ids)
     assert not joins.fits_broadcast(ids.select(long_text))
