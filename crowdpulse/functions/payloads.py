@@ -1,19 +1,24 @@
-"""Strict JSON for untrusted payloads, at the cost of one parse per row.
+"""Strict JSON for untrusted payloads of any size and depth, without leaving the JVM.
 
-Spark's JSON functions stop at the end of the first value, so they accept `{}{}` and `{} junk`. To
-make the parser read all of a payload, it is placed in an array in front of an end marker. It is
-exactly one JSON value if the array then holds two items and the second is the marker. The marker is
-random, so a payload cannot close the array early with a copy of it.
+An ordinary payload is parsed once. Spark's JSON functions stop at the end of the first value, so
+they accept `{}{}` and `{} junk`. To make the parser read all of a payload, it is placed in an array
+in front of an end marker. It is exactly one JSON value if the array then holds two items and the
+second is the marker. The marker is random, so a payload cannot close the array early with a copy.
+
+That parser respells numbers, and refuses very long keys and numbers and very deep nesting. So the
+rare payload that could be affected is cut into tokens instead, and read from its own text.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdpulse.primitives.columns import let
+
 # The keys that every reaction event must carry.
 EVENT_FIELDS = ("user_id", "emoji_type", "timestamp")
 
@@ -23,22 +28,25 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_ANY_DEPTH = {"maxNestingDepth": str(2**31 - 1)}
+# No limit of the parser can be reached with fewer bytes.
+_ORDINARY_BYTES = 990
 
-# How Java writes what other JSON writers leave plain: floats from 10^7 to 10^16 or just under
-# 10^-3, and characters beyond the basic plane.
-_JAVA_FLOAT = r"\d\.\d{1,17}E(?:-4|[7-9]|1[0-5])(?!\d)"
-_JAVA_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+_EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
+_KEY_OF_A_NON_STRING = r'"\s*+:\s*+[^"n]'
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Each token must follow the one before, so only a sound text reaches the empty token at its end.
+_TOKEN = rf"\G[ \t\r\n]*+({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,]|\z)"
+# The type of a value by its first character; any other is a number.
+_TYPES = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _text(payload: Column) -> Column:
+    return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_with_marker(payload: Column, item_type: str, marker_item: str) -> Column:
-    text = F.try_validate_utf8(payload.cast("string"))
+def _parse_with_marker(text: Column, item_type: str, marker_item: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{marker_item}]}}"))
     return F.from_json(wrapped, f"items array<{item_type}>, error string", _STRICT)
 
@@ -47,19 +55,96 @@ def _holds_two_items(parsed: Column) -> Column:
     return parsed["error"].isNull() & (F.array_size(parsed["items"]) == 2)
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+
+
+def _are_one_value(tokens: Column) -> Column:
+    """Check the grammar on a copy with empty strings and short numbers, which meets no limit.
+
+    Only exactly one value can stand both behind a key and in an array.
+    """
+
+    def shortened(token: Column) -> Column:
+        is_string, is_number = token.startswith('"'), token.rlike(r"^[-\d]")
+        return F.when(is_string, '""').when(is_number, "0").otherwise(token)
+
+    def parses(shape: Column) -> Column:
+        wrapped = F.format_string('{"value":%s,"item":[%s],"end":true}', shape, shape)
+        return F.from_json(wrapped, "end boolean", _ANY_DEPTH)["end"]
+
+    shape = F.array_join(F.transform(tokens, shortened), " ")
+    return (F.array_contains(tokens, "") & let(shape, parses)).eqNullSafe(True)
+
+
+def _unescaped(token: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
+
+
+def _value_text(tokens: Column) -> Column:
+    """A string unescaped, or another value's tokens without white space and needless escapes."""
+
+    def respelt(token: Column) -> Column:
+        plain = F.btrim(F.to_json(F.array(_unescaped(token))), F.lit("[]"))
+        return F.when(token.contains("\\"), plain).otherwise(token)
+
+    first, compact = tokens[0], F.array_join(F.transform(tokens, respelt), "")
+    return F.when(first.startswith('"'), _unescaped(first)).when(first != "null", compact)
+
+
+def _members(text: Column) -> Column:
+    """Each top-level `key` and its value's `tokens`; null unless the text is one strict object."""
+
+    def scan(depth: Column, at: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), at.alias("at"), cuts.alias("cuts"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth, at, cuts = before["depth"], before["at"], before["cuts"]
+        ends_member = (depth == 1) & token.isin(",", "}") & (at > 1)
+        nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        more_cuts = F.when(ends_member, F.array_append(cuts, at)).otherwise(cuts)
+        return scan(depth + nesting, at + 1, more_cuts)
+
+    def split(tokens: Column) -> Column:
+        def member(after: Column, end: Column) -> Column:
+            value = F.slice(tokens, after + 4, end - after - 3)
+            return F.struct(_unescaped(tokens[after + 1]).alias("key"), value.alias("tokens"))
+
+        def between(cuts: Column) -> Column:
+            return F.transform(F.array_remove(cuts, 0), lambda end, at: member(cuts[at], end))
+
+        cuts = F.aggregate(tokens, scan(F.lit(0), F.lit(0), F.array(F.lit(0))), step)["cuts"]
+        return F.when((F.get(tokens, 0) == "{") & _are_one_value(tokens), let(cuts, between))
+
+    return let(_tokens(text), split)
+
+
+def _fields(keys: Column, values: Column) -> Column:
+    return F.when(keys.isNotNull(), F.struct(keys.alias("keys"), values.alias("values")))
+
+
 def object_fields(payload: Column) -> Column:
-    """The top-level fields of a text or binary payload, or null unless it is one strict object.
+    """The top-level `keys` and `values` of a payload, or null unless it is one strict object.
 
-    Strings are unescaped and other values become compact JSON text. A repeated key stays repeated,
-    so read values with `field_value`.
+    Strings are unescaped. Other values become compact JSON text, with numbers as the sender wrote
+    them. A repeated key stays repeated, so read values with `field_value`.
     """
 
-    def first_item(parsed: Column) -> Column:
+    def of_parsed(parsed: Column) -> Column:
         marked = F.map_contains_key(F.get(parsed["items"], 1), _MARKER)
-        return F.when(_holds_two_items(parsed) & marked, F.get(parsed["items"], 0))
+        found = F.get(parsed["items"], 0)
+        sound = _holds_two_items(parsed) & marked
+        return F.when(sound, _fields(F.map_keys(found), F.map_values(found)))
+
+    def of_members(members: Column) -> Column:
+        return _fields(members["key"], F.transform(members["tokens"], _value_text))
+
+    def read(text: Column) -> Column:
+        is_rare = (F.octet_length(text) > _ORDINARY_BYTES) | text.rlike(_KEY_OF_A_NON_STRING)
+        parsed = _parse_with_marker(text, "map<string,string>", f'{{"{_MARKER}":null}}')
+        return F.when(is_rare, let(_members(text), of_members)).otherwise(let(parsed, of_parsed))
 
-    marker_item = f'{{"{_MARKER}":null}}'
-    return _bind(_parse_with_marker(payload, "map<string,string>", marker_item), first_item)
+    return let(_text(payload), read)
 
 
 def is_json_value(payload: Column) -> Column:
@@ -68,7 +153,9 @@ def is_json_value(payload: Column) -> Column:
     def is_marked(parsed: Column) -> Column:
         return _holds_two_items(parsed) & F.get(parsed["items"], 1).eqNullSafe(_MARKER)
 
-    return _bind(_parse_with_marker(payload, "string", f'"{_MARKER}"'), is_marked)
+    text, is_rare = _text(payload), F.octet_length(payload) > _ORDINARY_BYTES
+    parsed = _parse_with_marker(text, "string", f'"{_MARKER}"')
+    return F.when(is_rare, let(_tokens(text), _are_one_value)).otherwise(let(parsed, is_marked))
 
 
 def is_empty_value(text: Column) -> Column:
@@ -78,38 +165,13 @@ def is_empty_value(text: Column) -> Column:
 
 def field_value(fields: Column, name: str | Column) -> Column:
     """The value under a key of `object_fields`: the last if repeated, null if absent."""
-    from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
-    return F.get(F.map_values(fields), F.size(fields) - from_end)
-
-
-def plain_spelling(value: Column, payload: Column) -> Column:
-    """Undo Java's way of writing a `field_value` that is no string.
-
-    The time 1741030453.974 would read `1.741030453974E9`, and an emoji inside an array would be
-    escaped. Text that the payload itself spells so is left alone, which keeps strings unchanged.
-    """
-    source = payload.cast("string")
-
-    def with_plain_float(text: Column, token: Column) -> Column:
-        digits = F.regexp_replace(token.cast("decimal(38,21)").cast("string"), r"(?<=\d)0+$", "")
-        whole_token = F.concat(F.lit(r"\Q"), token, F.lit(r"\E(?!\d)"))
-        return F.when(source.contains(token), text).otherwise(
-            F.regexp_replace(text, whole_token, digits)
-        )
-
-    def with_plain_character(text: Column, pair: Column) -> Column:
-        character = F.decode(F.unhex(F.replace(pair, F.lit(r"\u"))), "UTF-16BE")
-        return F.when(source.contains(r"\\uD"), text).otherwise(F.replace(text, pair, character))
-
-    respelled = value
-    for pattern, respell in [(_JAVA_FLOAT, with_plain_float), (_JAVA_PAIR, with_plain_character)]:
-        respelled = F.aggregate(F.regexp_extract_all(value, F.lit(pattern), 0), respelled, respell)
-    return F.when(value.contains("E") | value.contains(r"\uD"), respelled).otherwise(value)
+    from_end = F.array_position(F.reverse(fields["keys"]), name).cast("int")
+    return F.get(fields["values"], F.array_size(fields["keys"]) - from_end)
 
 
 def missing_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
     """The required keys that an object lacks, in the given order; null where there is no object."""
-    return F.array_except(F.lit(list(required)), F.map_keys(fields))
+    return F.array_except(F.lit(list(required)), fields["keys"])
 
 
 def has_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
@@ -117,32 +179,20 @@ def has_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column
     return F.array_size(missing_fields(fields, required)).eqNullSafe(0)
 
 
-def field_types(text: Column) -> Column:
-    """One `(json_key, json_type)` struct per distinct top-level key; null where there is no object.
+def field_types(payload: Column) -> Column:
+    """One `(json_key, json_type)` struct per distinct top-level key; null without an object."""
 
-    Once decoded, the string "7" and the number 7 look alike. So a tag is put at the start of every
-    string beforehand, which changes no payload's validity, and the first character gives the type.
-    """
-
-    def type_of(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(value.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
+    def type_of(tokens: Column) -> Column:
+        types = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
+        return F.coalesce(types[F.substring(tokens[0], 1, 1)], F.lit("number"))
 
     def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(fields)),
-            lambda key: F.struct(
-                F.substr(key, F.lit(2)).alias("json_key"),
-                _bind(field_value(fields, key), type_of).alias("json_type"),
-            ),
-        )
-
-    tagged = F.regexp_replace(F.try_validate_utf8(text), _STRING_TOKEN, '"s$1"')
-    return _bind(object_fields(tagged), describe)
+        def entry(key: Column) -> Column:
+            return F.struct(key.alias("json_key"), field_value(fields, key).alias("json_type"))
+
+        return F.transform(F.array_distinct(fields["keys"]), entry)
+
+    def typed(members: Column) -> Column:
+        return let(_fields(members["key"], F.transform(members["tokens"], type_of)), describe)
+
+    return let(_members(_text(payload)), typed)

@@ -114,6 +114,45 @@ def test_values_that_are_no_strings_keep_their_usual_spelling(spark):
     assert_rows(decoded.select("request_body", "emoji_type"), expected)
 
 
+def test_strings_are_never_rewritten_and_numbers_keep_their_text(spark):
+    cases = {
+        r'{"user_id":"v1.5\u00459"}': "v1.5E9",
+        '{"user_id":15000000.5,"note":"1.50000005E7"}': "15000000.5",
+        '{"user_id":1e400}': "1e400",
+        '{"user_id":-0}': "-0",
+        '{"user_id":0.12345678901234567891}': "0.12345678901234567891",
+        '{"user_id":0.12345678901234567892}': "0.12345678901234567892",
+        r'{"user_id": [1.50, "\u005b \"", {"\ud83d\udc4d" : { }}]}': r'[1.50,"[ \"",{"👍":{}}]',
+        f'{{"user_id":{"[" * 3_000}{"]" * 3_000}}}': "[" * 3_000 + "]" * 3_000,
+    }
+    decoded = events.decode_events(_texts(spark, cases), "request_body")
+    assert_rows(decoded.select("request_body", "user_id"), cases.items())
+
+
+def test_no_size_or_depth_makes_a_complete_event_malformed(spark):
+    extras = [
+        f'"{"k" * 51_000}":"x"',
+        f'"big":{"9" * 1_100}',
+        f'"deep":{"[" * 998}{"]" * 998}',
+        '"deeper":' + '[{"a":' * 20_000 + "0" + "}]" * 20_000,
+    ]
+    sound = [f"{{{extra},{COMPLETE[1:]}" for extra in extras]
+    broken = [f"{{{extra}{fault},{COMPLETE[1:]}" for extra in extras for fault in '],"']
+    requests = _texts(spark, sound + broken)
+    expected = [(body, "accepted", "ann") for body in sound]
+    expected += [(body, "malformed", None) for body in broken]
+    checked = events.decode_events(validate(requests), "request_body")
+    assert_rows(checked.select("request_body", "status", "user_id"), expected)
+    assert_rows(events.non_empty_payloads(requests, "request_body").select("payload"), zip(sound))
+
+
+def test_padding_changes_no_verdict(spark):
+    payloads = [text + " " * 1_000 for text in _damaged_payloads(5_000)]
+    forwarded = events.non_empty_payloads(_texts(spark, payloads), "request_body")
+    expected = [(text,) for text in payloads if _strict(text) is not UNREADABLE and _strict(text)]
+    assert_rows(forwarded.select("payload"), expected)
+
+
 def test_only_readable_and_truthy_payloads_are_forwarded(spark):
     payloads = _damaged_payloads(20_000)
     forwarded = events.non_empty_payloads(_texts(spark, payloads), "request_body")

@@ -40,7 +40,7 @@ def test_the_main_count_reads_two_columns_and_shuffles_partial_counts_once(plan_
     ],
 )
 def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+    assert plan_of(name).count('{"items":[') == 1
 
 
 @pytest.mark.parametrize("name", ["require_user", "encode_events", "route_subscribers"])
