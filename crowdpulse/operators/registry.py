@@ -140,7 +140,7 @@ def concurrency(subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
 def mass_disconnects(
     subscriptions: DataFrame,
     clusters: DataFrame,
-    min_dropped: int = 5,
+    min_dropped: int = 1,
     min_percent: int = 25,
     patience: int = MINUTE,
 ) -> DataFrame:

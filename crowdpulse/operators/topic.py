@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.scaling import scaled_count
@@ -11,7 +11,7 @@ from crowdpulse.operators.counting import event_minute
 from crowdpulse.operators.events import EVENT_TEXT, complete_events, timed_events
 from crowdpulse.primitives.intervals import as_intervals, interval_join, overlap_counts
 from crowdpulse.primitives.running import Running, latest, with_running
-from crowdpulse.primitives.timeline import with_events_ahead
+from crowdpulse.primitives.timeline import with_events_ahead, with_events_before
 from crowdpulse.session import materialize
 from crowdpulse.sources.topics import REACTION_TOPIC
 
@@ -131,31 +131,42 @@ def sightings(submissions: DataFrame, records: DataFrame) -> DataFrame:
     return requests.unionByName(published, allowMissingColumns=True)
 
 
-def _matched_requests(seen: DataFrame, deadline: int) -> DataFrame:
-    """A much-retried event has many requests and many records, so they are counted, not joined."""
-    is_request = F.col("request_id").isNotNull()
-    return with_events_ahead(seen.where(is_request), seen.where(~is_request), ["event"], deadline)
+def _requests_and_records(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return seen.where(F.col("request_id").isNotNull()), seen.where(F.col("request_id").isNull())
 
 
 def publish_latency(seen: DataFrame, deadline: int = PUBLISH_DEADLINE) -> DataFrame:
-    """For each request among `sightings`: its `matches` within the deadline, and `latency_us`."""
-    return _matched_requests(seen, deadline).select(
+    """For each request among `sightings`: its `matches` within the deadline, and `latency_us`.
+
+    A much-retried event has many requests and many records, so they are counted, not joined.
+    """
+    return with_events_ahead(*_requests_and_records(seen), ["event"], deadline).select(
         "request_id",
         F.col("events").alias("matches"),
         (F.col("first_at") - F.col("at")).alias("latency_us"),
     )
 
 
-def publish_backlog(
-    submissions: DataFrame, records: DataFrame, deadline: int = PUBLISH_DEADLINE
-) -> DataFrame:
+def publish_backlog(submissions: DataFrame, records: DataFrame) -> DataFrame:
     """Per minute, the most accepted requests that were waiting to be published at any one instant.
 
-    This is the room that the API's buffer needs. A request waits until its first matching record.
-    One that has none within the deadline was lost rather than queued, and is left out.
+    This is the room that the API's buffer needs. A request waits until its event's next record,
+    however long that takes, and every minute of a wait has a row. A request that no record follows
+    was lost rather than queued, and is left out.
     """
-    matched = _matched_requests(materialize(sightings(submissions, records)), deadline)
-    waits = materialize(matched.select("at", "first_at").toDF("start", "end"))
-    return overlap_counts(waits, [], MINUTE).toDF(
-        "minute_start", "queued", "published", "peak_waiting", "waiting_at_end"
+    seen = materialize(sightings(submissions, records))
+    matched = with_events_before(*_requests_and_records(seen), ["event"])
+    waits = materialize(matched.select("at", "next_at").toDF("start", "end"))
+    minutes = overlap_counts(waits, [], MINUTE).withColumn("at", F.unix_micros("bucket_start"))
+
+    # Until the next minute with a change, the requests that are left just go on waiting.
+    at, minute = F.col("at"), F.col("minute")
+    last_quiet = F.when(F.col("final") > 0, F.lead(at).over(Window.orderBy(at)) - MINUTE)
+    ranged = minutes.withColumn("through", F.coalesce(last_quiet, at))
+    return ranged.withColumn("minute", F.explode(F.sequence(at, "through", F.lit(MINUTE)))).select(
+        F.timestamp_micros(minute).alias("minute_start"),
+        F.when(minute == at, F.col("starts")).otherwise(0).alias("queued"),
+        F.when(minute == at, F.col("ends")).otherwise(0).alias("published"),
+        F.when(minute == at, F.col("peak")).otherwise(F.col("final")).alias("peak_waiting"),
+        F.col("final").alias("waiting_at_end"),
     )

@@ -147,7 +147,7 @@ seconds AS (
            sum(wait) / count(wait) / 1e6 AS mean_seconds_to_return
     FROM ended WHERE second_start IS NOT NULL GROUP BY cluster_id, second_start
 )
-FROM seconds WHERE dropped >= 5 AND 4 * dropped >= connections
+FROM seconds WHERE 4 * dropped >= connections
 """
 
 

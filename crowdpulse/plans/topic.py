@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdpulse.jobs.archive import archive_records, archive_summary
 from crowdpulse.operators import topic
-from crowdpulse.plans.shared_sql import MATCHES, RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
+from crowdpulse.plans.shared_sql import RECORDS, REQUESTS, RUNS, TOPIC_EVENTS, scaled
 from crowdpulse.session import new_work_folder
 from crowdpulse.sources.tables import read_payloads, read_table, read_tables
 
@@ -88,14 +88,24 @@ def publish_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_BACKLOG_SQL = f"""
-WITH {MATCHES},
+WITH {REQUESTS}, {TOPIC_EVENTS},
+waits AS (
+    SELECT received_at, min(record_ts) AS published_at
+    FROM requests r JOIN topic_events t
+      ON r.user_id IS NOT DISTINCT FROM t.user_id AND r.emoji_type IS NOT DISTINCT FROM t.emoji_type
+     AND r.timestamp_text IS NOT DISTINCT FROM t.timestamp_text AND record_ts >= received_at
+    WHERE r.status = 'accepted' AND t.status = 'accepted'
+    GROUP BY request_id, received_at HAVING received_at < published_at
+),
 steps AS (
-    SELECT unnest([received_at, published_at]) AS tick, unnest([1, -1]) AS step
-    FROM matched WHERE received_at < published_at
+    SELECT unnest([received_at, published_at]) AS tick, unnest([1, -1]) AS step FROM waits
+    UNION ALL
+    SELECT unnest(generate_series(
+        date_trunc('minute', received_at), published_at, INTERVAL 1 MINUTE)), 0
+    FROM waits
 ),
 levels AS (
-    SELECT *, (sum(step) OVER (ORDER BY tick))::BIGINT AS waiting
-    FROM (FROM steps UNION ALL SELECT date_trunc('minute', tick), 0 FROM steps)
+    SELECT *, (sum(step) OVER (ORDER BY tick))::BIGINT AS waiting FROM steps
 )
 SELECT date_trunc('minute', tick) AS minute_start, count(*) FILTER (step = 1) AS queued,
        count(*) FILTER (step = -1) AS published, max(waiting) AS peak_waiting,
