@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.times import SECOND
 from crowdpulse.operators.events import with_values
 from crowdpulse.primitives import graphs
+from crowdpulse.primitives.joins import lookup_join
 from crowdpulse.primitives.ranking import top_rows
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
@@ -52,11 +53,11 @@ def lockstep_links(
 def lockstep_groups(reactions: DataFrame) -> DataFrame:
     """Each linked sender's group, named after its lowest id, its size, and their own `links`."""
     links = materialize(lockstep_links(reactions))
-    members = graphs.connected_components(links).toDF("user_id", "group_id")
+    members = materialize(graphs.connected_components(links).toDF("user_id", "group_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     degrees = graphs.both_ways(links).groupBy("source").count().toDF("user_id", "links")
     return (
-        members.join(sizes, "group_id")
+        lookup_join(members, sizes, "group_id")
         .join(degrees, "user_id")
         .select("user_id", "group_id", "group_size", "links")
     )
@@ -65,10 +66,9 @@ def lockstep_groups(reactions: DataFrame) -> DataFrame:
 def hops_to_automation(reactions: DataFrame, labels: DataFrame) -> DataFrame:
     """The senders whom lockstep links connect to a known program, with the nearest and `hops`."""
     links = materialize(lockstep_links(reactions))
-    linked = graphs.both_ways(links).select(F.col("source").alias("node"))
     programs = labels.where("is_automated").select(F.col("user_id").alias("node"))
     return (
-        graphs.nearest_seeds(links, programs.join(linked, "node", "left_semi"))
+        graphs.nearest_seeds(links, programs)
         .select(F.col("node").alias("user_id"), "hops", F.col("seed").alias("nearest_seed"))
         .join(labels.select("user_id", "is_automated"), "user_id", "left")
     )

@@ -37,17 +37,21 @@ def fan_out(rows: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def deliver(
-    records: DataFrame, subscriptions: DataFrame, clusters: DataFrame, instant: str = "record_ts"
+    records: DataFrame,
+    subscriptions: DataFrame,
+    clusters: DataFrame,
+    instant: str = "record_ts",
+    span: tuple[int, int] | None = None,
 ) -> DataFrame:
     """One row per record and connection live at its `instant`, for a table or stream of records.
 
     Adds `connection_id`, `cluster_id` and `recipient`. All clusters carry all records, so a
-    connection's cluster only labels its deliveries.
+    connection's cluster only labels its deliveries. A known `span` of the records saves a pass.
     """
     connections = live_intervals(route(subscriptions, clusters)).select(
         "connection_id", "cluster_id", "recipient", "start", "end"
     )
-    return interval_join(records, instant, connections)
+    return interval_join(records, instant, connections, span)
 
 
 def delivery_totals(

@@ -22,9 +22,9 @@ from crowdpulse.functions.times import FOREVER, end_micros
 from crowdpulse.operators.delivery import arrivals, deliver
 from crowdpulse.operators.events import decode_events, with_values
 from crowdpulse.operators.registry import live_intervals, route
-from crowdpulse.primitives.intervals import interval_join
+from crowdpulse.primitives.intervals import interval_join, time_span
 from crowdpulse.primitives.joins import setting_values
-from crowdpulse.primitives.timeline import with_events_before, with_latest_events
+from crowdpulse.primitives.timeline import bundled, with_events_before, with_latest_events
 from crowdpulse.session import materialize
 
 
@@ -93,7 +93,8 @@ def broadcast_notices(sent: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def reaction_lines(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
     """The deliveries of the records that name an emoji and a sender, each with its feed `line`."""
     printable = decode_events(records).where(has_fields(F.col("fields"), ["emoji_type", "user_id"]))
-    deliveries = deliver(printable.drop("fields"), subscriptions, clusters)
+    span = time_span(records, "record_ts")
+    deliveries = deliver(printable.drop("fields"), subscriptions, clusters, span=span)
     return deliveries.withColumn("line", render(REACTION_LINE))
 
 
@@ -150,7 +151,7 @@ def backlog(feed_requests: DataFrame, reactions: DataFrame) -> DataFrame:
     remaining = reactions.count() - F.col("events_before")
     left_at = F.timestamp_micros(F.nullif("left", F.lit(FOREVER))).alias("left_at")
     return (
-        with_events_before(probes, arrivals(reactions))
+        with_events_before(probes, bundled(arrivals(reactions), probes))
         .groupBy("user_id", "feeds", "left")
         .agg(F.max(remaining).alias("queued"), F.min(remaining).alias("unread"))
         .select("user_id", "feeds", left_at, "queued", "unread")

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.primitives.joins import Lanes, fits_broadcast, lookup_join, shuffle_partitions
-from crowdpulse.session import materialize
+from crowdpulse.session import materialize, new_work_folder
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -76,24 +78,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.toDF("node", "component").distinct()
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each `node` reachable from the seed nodes, with its `hops` and the least `seed` that near.
-
-    A breadth-first search. In an undirected graph a level's neighbours lie at most one level back,
-    so an iteration does not look at all that has been visited.
+def _search_in_tasks(arcs: DataFrame) -> DataFrame:
+    """A breadth-first search of each `batch` of whole components, a level at a time in numpy."""
+
+    def search(batch: pa.Table) -> pa.Table:
+        ends = np.concatenate([batch[end].to_numpy() for end in ("node", "neighbour")])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        tails, heads = np.split(numbers, 2)
+        level = np.unique(tails[batch["is_seed"].to_numpy()])
+        heads, degrees = heads[np.argsort(tails)], np.bincount(tails)
+        firsts = np.cumsum(degrees) - degrees
+        hops, seed = np.full(len(nodes), -1, np.int32), np.full(len(nodes), len(nodes))
+        seed[level], distance = level, 0
+        while len(level):
+            hops[level], sizes = distance, degrees[level]
+            skips = np.repeat(firsts[level] - np.cumsum(sizes) + sizes, sizes)
+            reached, via = heads[skips + np.arange(len(skips))], np.repeat(seed[level], sizes)
+            is_new = hops[reached] < 0
+            np.minimum.at(seed, reached[is_new], via[is_new])
+            level, distance = np.unique(reached[is_new]), distance + 1
+        names, found = pa.array(nodes, batch["node"].type), np.flatnonzero(hops >= 0)
+        columns = [names.take(found), names.take(seed[found]), hops[found]]
+        return pa.table(columns, names=["node", "seed", "hops"])
+
+    kind = arcs.schema["node"].dataType.simpleString()
+    return arcs.groupBy("batch").applyInArrow(search, f"node {kind}, seed {kind}, hops int")
+
+
+def _search_by_joins(arcs: DataFrame) -> DataFrame:
+    """A breadth-first search with one job per level, whose results gather in one table.
+
+    In an undirected graph a level's neighbours lie at most one level back, so an iteration does not
+    look at all that has been visited.
     """
-    links = both_ways(materialize(edges)).toDF("node", "neighbour")
-    levels = [materialize(seeds.select("node", F.col("node").alias("seed")))]
-    while not levels[-1].isEmpty():
-        reached = (
-            lookup_join(links, levels[-1], "node")
+    spark, links = arcs.sparkSession, arcs.select("node", "neighbour")
+    folder = new_work_folder(spark, "search")
+    level = arcs.where("is_seed").select("node", F.col("node").alias("seed")).distinct()
+    recent = []
+    for hops in count():
+        level.write.parquet(f"{folder}/hops={hops}")
+        recent = [*recent[-1:], spark.read.schema(level.schema).parquet(f"{folder}/hops={hops}")]
+        if recent[-1].isEmpty():
+            return spark.read.parquet(folder)
+        level = (
+            lookup_join(links, recent[-1], "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.min("seed").alias("seed"))
+            .join(reduce(DataFrame.unionByName, recent), "node", "left_anti")
         )
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(reached.join(known, "node", "left_anti")))
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, task_arcs: int = 2**19) -> DataFrame:
+    """Each linked `node` that the seed nodes reach, with its `hops` and the least `seed` that near.
+
+    Components of at most `task_arcs` directed links are searched inside tasks, in one pass however
+    long their chains are. Only larger ones take an iteration per hop.
+    """
+    edges = materialize(edges)
+    marked = seeds.select("node", F.lit(True).alias("is_seed")).distinct()
+    nodes = connected_components(edges).join(marked, "node", "left").fillna({"is_seed": False})
+    arcs = materialize(lookup_join(both_ways(edges).toDF("node", "neighbour"), nodes, "node"))
+    sizes = arcs.groupBy("component").agg(F.count("*").alias("arcs"), F.max("is_seed").alias("any"))
+    sizes = materialize(sizes.where("any").drop("any"))
+    seeded, is_large = lookup_join(arcs, sizes, "component"), F.col("arcs") > task_arcs
+
+    batch = F.pmod(F.xxhash64("component"), F.lit(arcs.count() // task_arcs + 1))
+    found = _search_in_tasks(seeded.where(~is_large).withColumn("batch", batch))
+    if sizes.where(is_large).isEmpty():
+        return found
+    return found.unionByName(_search_by_joins(materialize(seeded.where(is_large))))
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

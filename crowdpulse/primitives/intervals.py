@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import FOREVER, end_micros, floor_div, floor_to
-from crowdpulse.primitives.joins import fits_broadcast, lookup_join
+from crowdpulse.primitives.joins import broadcast_limit, lookup_join, row_bytes, shuffle_partitions
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
 
 # Nested grids of time, from cells of about a minute to cells of about two thousand years.
 _CELL_FAN_OUT = 64
 _CELL_WIDTHS = [2**26 * _CELL_FAN_OUT**level for level in range(6)]
-_JOIN_LANES = 32
 
 
 def as_intervals(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -59,23 +58,40 @@ def _covering_cells(intervals: DataFrame) -> DataFrame:
     )
 
 
-def interval_join(points: DataFrame, instant: str, intervals: DataFrame) -> DataFrame:
+def time_span(rows: DataFrame, instant: str) -> tuple[int, int]:
+    """The shortest interval that holds a timestamp column; all time for a stream."""
+    if rows.isStreaming:
+        return -FOREVER, FOREVER
+    first, last = rows.agg(*(F.unix_micros(end(instant)) for end in (F.min, F.max))).first()
+    return (0, 0) if first is None else (first, last + 1)
+
+
+def interval_join(
+    points: DataFrame, instant: str, intervals: DataFrame, span: tuple[int, int] | None = None
+) -> DataFrame:
     """Pair each row of a table or stream with every interval that holds its timestamp `instant`.
 
-    Spark would run a bare range condition as a nested loop. This is an equi-join on grid cells: an
-    interval of any length, open ones included, takes a few hundred cells at most, and a point looks
-    up its one cell in each grid. Cells too many to broadcast are copied into lanes instead, since
-    all points of a busy period share the same cells. `intervals` is read twice, once to measure.
+    Spark would run a bare range condition as a nested loop. This is an equi-join on grid cells.
+    Intervals are clipped to the points' `time_span`, which can be given where the points are costly
+    to compute. Each then takes a few hundred cells at most, and a point looks up its one cell in
+    each grid that is in use. Cells too many to broadcast are copied into a lane per task instead,
+    since all points of a busy period share the same cells. `intervals` is read twice.
     """
     at = F.unix_micros(instant)
-    cells = _covering_cells(intervals)
-    probes = points.withColumn("_width", F.explode(F.lit(_CELL_WIDTHS)))
+    low, high = map(F.lit, span or time_span(points, instant))
+    clipped = {"start": F.greatest("start", low), "end": F.least("end", high)}
+    cells = _covering_cells(intervals.where(F.col("start") < F.col("end")).withColumns(clipped))
+    grids = dict(cells.groupBy("_width").agg(F.sum(row_bytes(cells))).collect())
+    probes = points.withColumn("_width", F.explode(F.lit(sorted(grids)).cast("array<long>")))
     probes = probes.withColumn("_cell", floor_to(at, F.col("_width")))
-    if fits_broadcast(cells):
+    if sum(grids.values()) <= broadcast_limit(points.sparkSession):
         pairs = probes.join(F.broadcast(cells), ["_width", "_cell"])
     else:
-        probes = probes.withColumn("_lane", F.spark_partition_id() % _JOIN_LANES)
-        cells = cells.withColumn("_lane", F.explode(F.lit(list(range(_JOIN_LANES)))))
+        lanes = shuffle_partitions(points.sparkSession)
+        # The partition separates equal points, and the instant those of one partition.
+        lane = F.pmod(F.hash(at, F.spark_partition_id()), F.lit(lanes))
+        cells = cells.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        probes = probes.withColumn("_lane", lane)
         pairs = probes.join(cells.hint("merge"), ["_width", "_cell", "_lane"])
     inside = (F.col("start") <= at) & (at < F.col("end"))
     return pairs.where(inside).drop("_width", "_cell", "_lane", "start", "end")

@@ -46,21 +46,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of the table takes in a broadcast."""
+    size = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy.
 
     The limit is the session's broadcast threshold, so this is false where that is switched off.
     """
     limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    return limit >= 0 and table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0] <= limit
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crowdpulse.functions.times import floor_to
-from crowdpulse.primitives.joins import shuffle_partitions
+from crowdpulse.functions.times import DAY, floor_to
+from crowdpulse.primitives.joins import lookup_join, shuffle_partitions
 from crowdpulse.primitives.ranking import top_rows
 from crowdpulse.primitives.running import TIME_BLOCK, Running, with_running
+from crowdpulse.session import materialize
+
+# Cells of time have 2 ** bits microseconds, from 64 to some 19 hours, and 2 ** 6 slices each.
+_CELL_BITS = range(6, 37, 2)
+_SLICE_BITS = 6
+_PROBES_PER_CELL = 3
 
 
 def _salted(probes: DataFrame) -> DataFrame:
@@ -28,26 +34,60 @@ def _salted(probes: DataFrame) -> DataFrame:
     return probes.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), F.lit(salts)))
 
 
+def _cell_bits(probes: DataFrame, keys: Sequence[str]) -> int:
+    """The widest cells that hold only a few of the probes' instants each, on average."""
+    widths = probes.withColumn("bits", F.explode(F.lit([0, *_CELL_BITS])))
+    cell = F.xxhash64(*keys, F.call_function("shiftright", F.col("at"), F.col("bits")))
+    cells = F.hll_sketch_estimate(F.hll_sketch_agg(cell))
+    taken = dict(widths.groupBy("bits").agg(cells).collect())
+    return max([_SLICE_BITS, *(n for n in taken if taken[0] <= _PROBES_PER_CELL * taken[n])])
+
+
+def bundled(events: DataFrame, probes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Reduce events to bundles that no probe divides: the first `at`, `last_at`, and `events`.
+
+    One word per cell of time marks the slices that hold a probe. Only there are single instants
+    kept; the events between two marked slices are combined before they are shuffled and sorted.
+    """
+    probes = probes.select(*(F.col(key).cast(events.schema[key].dataType) for key in keys), "at")
+    bits, at = _cell_bits(probes, keys), F.col("at").cast("long")
+    cell = F.shiftright(at, bits)
+    # Two cells with the same hash share their marks, which only makes their bundles smaller.
+    address = F.xxhash64(*keys, cell).alias("_cell")
+    number = F.shiftright(at, bits - _SLICE_BITS).bitwiseAND(2**_SLICE_BITS - 1).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), number)
+    marks = probes.groupBy(address).agg(F.bit_or(mark).alias("_marks"))
+
+    onwards = F.call_function("shiftrightunsigned", F.zeroifnull("_marks"), number)
+    return materialize(
+        lookup_join(events.select(*keys, "at", address), marks, "_cell", "left")
+        .groupBy(*keys, cell, F.bit_count(onwards), F.when(onwards.bitwiseAND(1) == 1, at))
+        .agg(F.min(at).alias("at"), F.max(at).alias("last_at"), F.count("*").alias("events"))
+        .select(*keys, "at", "last_at", "events")
+    )
+
+
 def with_events_before(probes: DataFrame, events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Place each probe's `at` among the `at` values of the events with equal, non-null keys.
 
     Adds `events_before`, the number strictly earlier; `previous_at`, the latest of those; and
-    `next_at`, the earliest of the others.
+    `next_at`, the earliest of the others. Events that far outnumber the probes should be `bundled`.
     """
+    if events.columns != [*keys, "at", "last_at", "events"]:
+        instants = events.groupBy(*keys, "at").agg(F.count("*").alias("events"))
+        events = instants.withColumn("last_at", F.col("at"))
     probes = _salted(probes)
     place = [*keys, "at", "_salt"]
-    merged = events.select(*keys, "at").unionByName(probes.select(*place), allowMissingColumns=True)
-    event_at = F.when(F.col("_is_event"), F.col("at"))
+    # A probe has no `events`, so it sorts before those of its own instant.
     placed = with_running(
-        merged.withColumn("_is_event", F.isnull("_salt")),
+        events.unionByName(probes.select(*place).distinct(), allowMissingColumns=True),
         keys,
-        ["at", "_is_event"],
-        copies="_copies",
-        events_before=Running(F.sum, F.when(F.col("_is_event"), F.col("_copies"))),
-        previous_at=Running(F.max, event_at),
-        next_at=Running(F.min, event_at, "onwards"),
+        ["at", "events"],
+        events_before=Running(F.sum, F.col("events")),
+        previous_at=Running(F.max, F.col("last_at")),
+        next_at=Running(F.min, F.when(F.isnull("_salt"), F.col("at")), "onwards"),
     )
-    answers = placed.where(~F.col("_is_event")).select(
+    answers = placed.where(F.isnotnull("_salt")).select(
         *place, F.zeroifnull("events_before").alias("events_before"), "previous_at", "next_at"
     )
     return probes.join(answers, place).drop("_salt")
@@ -58,8 +98,8 @@ def with_events_within(spans: DataFrame, events: DataFrame, keys: Sequence[str]
 
     Only events with equal, non-null keys count. A span whose end is not after its start has none.
     """
-    ends = F.posexplode(F.array("start", "end")).alias("_side", "at")
-    placed = with_events_before(spans.select("*", ends), events, keys)
+    ends = spans.select("*", F.posexplode(F.array("start", "end")).alias("_side", "at"))
+    placed = with_events_before(ends, bundled(events, ends, keys), keys)
 
     def at_side(side: int, column: str) -> Column:
         return F.max(F.when(F.col("_side") == side, F.col(column)))
@@ -117,8 +157,8 @@ def with_latest_events(
     """Add `latest`: the last `k` events strictly before each probe's `at`, newest first.
 
     `ties` orders the events of one instant. A probe looks back through its own block of time, and
-    then at the `k` events before that block. Those are found among each block's last `k` events,
-    which is all that has to be seen in one place.
+    then at the `k` events before that block. Those are found by number among each block's last `k`
+    events, so no task sees the events of more than one block.
     """
     probes = _salted(probes)
     block = floor_to(F.col("at"), TIME_BLOCK).alias("_block")
@@ -127,14 +167,24 @@ def with_latest_events(
     slim = ["_block", "at", "place", "_event"]
     oldest_first = [F.col("at"), F.desc_nulls_first("place")]
 
-    block_ends = top_rows(events, ["_block"], [F.desc("at"), *ties], k).select(*slim)
-    block_starts = marks.select("_block", F.col("_block").alias("at")).distinct()
+    block_ends = materialize(top_rows(events, ["_block"], [F.desc("at"), *ties], k).select(*slim))
+    blocks = (
+        block_ends.unionByName(marks, allowMissingColumns=True)
+        .groupBy(F.col("_block").alias("_start"))
+        .agg(F.count("place").alias("_ends"), F.count("_salt").alias("_marks"))
+    )
+    through = Running(F.sum, F.col("_ends"))
+    blocks = with_running(blocks, [], ["_start"], DAY, _through=through)
+    blocks = materialize(blocks.withColumnRenamed("_start", "_block"))
+    numbered = block_ends.join(blocks, "_block").select(
+        (F.col("_through") - F.col("place")).alias("_number"), "at", "_event"
+    )
     inherited = (
-        block_ends.unionByName(block_starts, allowMissingColumns=True)
-        .withColumn("_inherited", _look_back(Window.orderBy(*oldest_first), k))
-        .where(F.col("place").isNull())
-        .select("_block", F.posexplode("_inherited").alias("place", "_event"))
-        .withColumn("at", F.col("_event.at"))
+        blocks.where("_marks > 0")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .withColumn("_number", F.col("_through") - F.col("_ends") - F.col("place"))
+        .join(numbered, "_number")
+        .select(*slim)
     )
 
     in_block = Window.partitionBy("_block").orderBy(*oldest_first)

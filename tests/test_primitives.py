@@ -94,6 +94,16 @@ def test_interval_join_finds_each_pair_once(spark):
     assert_rows(joined.select("at", "number"), expected)
 
 
+def test_interval_join_spreads_a_busy_minute_and_probes_only_the_grid_in_use(spark, capsys):
+    points = spark.range(0, 4_000, 1, 1).select(F.timestamp_micros("id").alias("instant"))
+    always = _span_frame(spark, [(1, "hot", -FOREVER, FOREVER)])
+    joined = intervals.interval_join(points, "instant", always)
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4_000 and max(sizes) < 2_200
+    joined.explain()
+    assert f"explode([{2**26}])" in capsys.readouterr().out
+
+
 def test_merged_intervals_and_their_gaps(spark):
     draw = random.Random(4)
     starts = [draw.randrange(-200, 200) for _ in range(200)]
@@ -142,6 +152,22 @@ def test_events_within_spans(spark):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_dense_events_are_bundled_without_changing_any_count(spark, settings, threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    times = range(-30_000_000, 30_000_000, 1_001)
+    edges = [at + at % 3 - 1 for at in random.Random(13).sample(times, 80)]
+    spans = [(n, "hot", edges[n], edges[-1 - n]) for n in range(40)]
+    events = spark.range(times.start, times.stop, times.step, 3).toDF("at")
+    probes = spark.createDataFrame(zip(edges), "at long")
+    assert timeline.bundled(events, probes).count() < len(times) / 10
+    expected = []
+    for span in spans:
+        inside = [at for at in times if span[2] <= at < span[3]]
+        expected.append((*span, len(inside), min(inside, default=None), max(inside, default=None)))
+    assert_rows(timeline.with_events_within(_span_frame(spark, spans), events), expected)
+
+
 def test_events_ahead_across_block_boundaries(spark):
     draw = random.Random(12)
     instants = [(draw.choice(KEYS), draw.randrange(-99, 99)) for _ in range(400)]
@@ -221,13 +247,15 @@ def test_components_of_a_long_shuffled_chain_and_a_random_graph(spark):
     assert_rows(result, [(node, min(_distances(edges, [node]))) for node in nodes])
 
 
-def test_nearest_seed_is_the_least_of_the_equally_near(spark):
+@pytest.mark.parametrize("task_arcs", [4, 1_000])
+def test_nearest_seed_is_the_least_of_the_equally_near(spark, task_arcs):
     draw = random.Random(10)
     edges = [tuple(draw.sample(range(40), 2)) for _ in range(55)]
     reach = {seed: _distances(edges, [seed]) for seed in {edge[0] for edge in edges[:5]}}
     result = graphs.nearest_seeds(
         spark.createDataFrame(edges, "source long, target long"),
         spark.createDataFrame([(seed,) for seed in reach], "node long"),
+        task_arcs,
     )
     expected = [
         (node, *min((hops[node], seed) for seed, hops in reach.items() if node in hops))
@@ -236,6 +264,13 @@ def test_nearest_seed_is_the_least_of_the_equally_near(spark):
     assert_rows(result.select("node", "hops", "seed"), expected)
 
 
+def test_a_chain_of_500_hops_needs_no_iteration_per_hop(spark, monkeypatch):
+    monkeypatch.delattr(graphs, "_search_by_joins")
+    edges = spark.range(500).selectExpr("id AS source", "id + 1 AS target")
+    result = graphs.nearest_seeds(edges, spark.createDataFrame([(500,), (999,)], "node long"))
+    assert_rows(result, [(node, 500, 500 - node) for node in range(501)])
+
+
 def test_lanes_split_a_hot_key_even_when_its_rows_are_identical(spark):
     facts = spark.range(0, 9_000, 1, 8).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
