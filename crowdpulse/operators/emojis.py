@@ -69,6 +69,21 @@ def transitions(reactions: DataFrame, max_gap: int = 20 * SECOND) -> DataFrame:
     )
 
 
+def _tile_pairs(sets: DataFrame) -> DataFrame:
+    """Each sender's sets as `left` and `right`, once for every unordered pair of their tiles.
+
+    Both joins are on a sender and a tile, so a sender with many tiles is spread over as many tasks.
+    """
+    tiles = sets.groupBy("user_id").agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
+    onwards = F.slice("tiles", F.col("place") + 1, F.size("tiles"))
+    return (
+        tiles.select("*", F.posexplode("tiles").alias("place", "tile"))
+        .join(sets.hint("merge"), ["user_id", "tile"])
+        .select("user_id", F.col("emojis").alias("left"), F.explode(onwards).alias("tile"))
+        .join(sets.withColumnRenamed("emojis", "right").hint("merge"), ["user_id", "tile"])
+    )
+
+
 def affinity(reactions: DataFrame, tile_size: int = 256) -> DataFrame:
     """For each pair of emoji that share a sender: the exact `shared_users`, `jaccard` and `lift`.
 
@@ -84,17 +99,18 @@ def affinity(reactions: DataFrame, tile_size: int = 256) -> DataFrame:
     sets = used.groupBy("user_id", tile.alias("tile")).agg(
         F.sort_array(F.collect_list("emoji_type")).alias("emojis")
     )
-    left = sets.select("user_id", F.col("emojis").alias("left"))
     if vocabulary <= tile_size:
-        tile_pairs = left.withColumn("right", F.col("left"))
+        tile_pairs = sets.select(F.col("emojis").alias("left"), F.col("emojis").alias("right"))
     else:
-        tile_pairs = left.join(sets.select("user_id", F.col("emojis").alias("right")), "user_id")
+        tile_pairs = _tile_pairs(materialize(sets))
+    left, right = F.col("left"), F.col("right")
+    later = F.slice(right, F.when(left == right, F.col("place") + 2).otherwise(1), F.size(right))
     shared = (
-        tile_pairs.groupBy("left", "right")
+        tile_pairs.groupBy(left, right)
         .count()
-        .withColumn("emoji_a", F.explode("left"))
-        .withColumn("emoji_b", F.explode("right"))
-        .where(F.col("emoji_a") < F.col("emoji_b"))
+        .select("*", F.posexplode(left).alias("place", "one"))
+        .withColumn("other", F.explode(later))
+        .withColumns({"emoji_a": F.least("one", "other"), "emoji_b": F.greatest("one", "other")})
         .groupBy("emoji_a", "emoji_b")
         .agg(F.sum("count").alias("shared_users"))
     )

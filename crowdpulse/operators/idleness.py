@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.lines import DISCONNECTED_LINE, render, user_or_unknown
-from crowdpulse.functions.times import FOREVER, HOUR, SECOND, floor_to
+from crowdpulse.functions.times import DAY, FOREVER, SECOND, floor_to
 from crowdpulse.operators.delivery import arrivals
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.feeds import notices
@@ -164,13 +165,11 @@ def _expiring_lulls(lulls: DataFrame, logged: DataFrame, timeout: int) -> DataFr
     )
 
 
-def _waves(expiring: DataFrame, timeout: int) -> DataFrame:
-    """The instants `at` which idle disconnects happen. Each resets all running timers.
+def _decisive_lulls(expiring: DataFrame, timeout: int) -> DataFrame:
+    """The lulls that can decide when a wave comes.
 
-    That makes the waves a chain, which has to be followed in order. Two things keep it short. The
-    next wave depends only on the longest lull among those due within a timeout of the last wave, so
-    only lulls that outlast all before them or all after them in their slot matter. And a timer that
-    is due right at the start of a calm expires whatever went before, so the chain can be cut there.
+    The next wave depends only on the longest lull among those due within a timeout of the last one.
+    So only lulls that outlast all before them, or all after them, in their slot of time matter.
     """
     until = F.col("until")
     in_slot = Window.partitionBy(floor_to(F.col("due"), timeout))
@@ -180,31 +179,59 @@ def _waves(expiring: DataFrame, timeout: int) -> DataFrame:
         return F.coalesce(until > F.max(until).over(others), F.lit(True))
 
     is_decisive = outlasts_all_before(F.asc("due")) | outlasts_all_before(F.desc("due"))
-    decisive = materialize(
-        expiring.groupBy("due", "calm_start", "calm_end", "next_calm")
+    return (
+        expiring.groupBy("due", "calm_end", "next_calm")
         .agg(F.max(until).alias("until"))
         .withColumn("is_decisive", is_decisive)
         .where("is_decisive")
     )
-    certain = F.when(F.col("due") == F.col("calm_start"), F.col("due")).otherwise(-FOREVER)
-    episodes = with_running(decisive, [], ["due"], HOUR, episode=Running(F.max, certain))
-    never = -FOREVER
-
-    def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_wave = never
-        for frame in frames:
-            found = []
-            for lull in frame.itertuples():
-                expiry = max(lull.due, last_wave + timeout)
-                if expiry >= lull.calm_end:
-                    expiry = lull.next_calm
-                if last_wave < lull.due and expiry < lull.until:
-                    last_wave = expiry
-                    found.append(expiry)
-            yield pd.DataFrame({"at": pd.Series(found, dtype="int64")})
-
-    ordered = episodes.repartition("episode").sortWithinPartitions("due")
-    return ordered.mapInPandas(follow, "at long")
+
+
+def _waves_in_blocks(lulls: DataFrame, entries: Mapping[int, int], timeout: int) -> DataFrame:
+    """The waves `at` of each `block`, given the last wave before it; one step per wave."""
+
+    def follow(rows: pa.Table) -> pa.Table:
+        rows, block = rows.sort_by("due"), rows["block"][0].as_py()
+        due, until, calm_end, next_calm = (
+            rows[name].to_numpy() for name in ("due", "until", "calm_end", "next_calm")
+        )
+        waves = [entries[block]]
+        while True:
+            # The timers that the last wave has reset, and the first one that it has not.
+            first, end = np.searchsorted(due, [waves[-1], waves[-1] + timeout], "right")
+            running = slice(first, end + 1)
+            expiry = np.maximum(due[running], waves[-1] + timeout)
+            expiry = np.where(expiry < calm_end[running], expiry, next_calm[running])
+            if not len(expired := expiry[expiry < until[running]]):
+                at = np.array(waves[1:], np.int64)
+                return pa.table({"block": np.full_like(at, block), "at": at})
+            waves.append(expired[0])
+
+    chosen = lulls.where(F.col("block").isin(*entries))
+    return chosen.groupBy("block").applyInArrow(follow, "block long, at long")
+
+
+def _waves(expiring: DataFrame, timeout: int, block: int) -> DataFrame:
+    """The instants `at` which idle disconnects happen. Each resets all running timers.
+
+    That makes the waves a chain. All blocks of time are solved at once as if no wave came before
+    them. Then only those are solved again that a wave of an earlier block turns out to reach.
+    """
+    lulls = _decisive_lulls(expiring, timeout)
+    lulls = materialize(lulls.withColumn("block", floor_to(F.col("due"), block)))
+    starts = sorted(start for (start,) in lulls.select("block").distinct().collect())
+    entries, exits, stale = {}, {}, dict.fromkeys(starts, -FOREVER)
+    while stale:
+        entries |= stale
+        solved = _waves_in_blocks(lulls, stale, timeout).groupBy("block").agg(F.max("at"))
+        exits |= dict.fromkeys(stale, -FOREVER) | dict(solved.collect())
+        stale, last_wave = {}, -FOREVER
+        for start in starts:
+            entry = last_wave if last_wave + timeout > start else -FOREVER
+            if entry != entries[start]:
+                stale[start] = entry
+            last_wave = max(last_wave, exits[start])
+    return _waves_in_blocks(lulls, entries, timeout).select("at")
 
 
 def disconnect_cascade(
@@ -212,6 +239,7 @@ def disconnect_cascade(
     subscriptions: DataFrame,
     feed_requests: DataFrame,
     timeout: int = IDLE_TIMEOUT,
+    block: int = DAY,
 ) -> DataFrame:
     """The idle disconnects when every presence notice resets everybody's timer, these included.
 
@@ -219,7 +247,7 @@ def disconnect_cascade(
     their last feed closes or when it runs out. A line that arrives at the very instant of expiry
     still saves them. Because a disconnect is itself a notice, it postpones all others, and
     disconnects come in waves at least a timeout apart. `postponed_us` is the delay that notices
-    added.
+    added. A task solves one `block` of time, whose length does not change the result.
     """
     logged = notices(feed_requests).select(F.unix_micros("notice_at").alias("at"))
     lulls = _lulls(reactions, subscriptions, feed_requests, timeout)
@@ -228,7 +256,7 @@ def disconnect_cascade(
         F.col("recipient").alias("user_id"), "last_at", "until", F.col("due").alias("at")
     )
     return (
-        with_events_before(waiting, materialize(_waves(expiring, timeout)))
+        with_events_before(waiting, materialize(_waves(expiring, timeout, block)))
         .where(F.col("next_at") < F.col("until"))
         .select(
             "user_id",

@@ -5,17 +5,19 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from crowdpulse.functions.times import SECOND
 from crowdpulse.operators import counting, emojis, feeds, idleness, registry, trends
 from crowdpulse.plans.feeds import assign_clusters, idle_disconnect_cascade
 from crowdpulse.plans.registry import route_subscribers
 from crowdpulse.plans.senders import cooldown_filter
 from crowdpulse.plans.shared_sql import CLICKS, CONNECTIONS, FEEDS
 from crowdpulse.plans.trends import EMOJI_AFFINITY_SQL, thinned_feed
-from crowdpulse.sources.tables import read_table
+from crowdpulse.sources.tables import read_table, read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.tables import CLUSTERS, at, frame, write_tables
 
@@ -85,6 +87,16 @@ def test_affinity_with_a_vocabulary_of_many_tiles(spark, awkward_dir):
     assert_matches_sql(result, awkward_dir, EMOJI_AFFINITY_SQL)
 
 
+def test_affinity_of_one_sender_with_most_of_the_vocabulary(spark):
+    sent = [("guest", f"{n:02}") for n in range(40)] + [("ann", "03"), ("ann", "31")]
+    reactions = frame(spark, "reactions", [(*pair, None, at(0)) for pair in sent])
+    pairs = combinations([emoji for _, emoji in sent[:40]], 2)
+    assert_rows(
+        emojis.affinity(reactions, tile_size=4).select("emoji_a", "emoji_b", "shared_users"),
+        [(*pair, 2 if pair == ("03", "31") else 1) for pair in pairs],
+    )
+
+
 def test_thinned_feed_draws_real_rows_whatever_the_input_order(spark, awkward_dir):
     groups, picks = defaultdict(Counter), defaultdict(list)
     timed = """
@@ -192,3 +204,19 @@ def test_disconnect_cascade_equals_replaying_every_timer(spark, tmp_path):
     assert len(expected) > 200
     result = idle_disconnect_cascade(spark, folder)
     assert_rows(result.select("user_id", "last_activity_at", "disconnected_at"), expected)
+    tables = read_tables(spark, folder, "reactions", "subscriptions", "feed_requests")
+    in_short_blocks = idleness.disconnect_cascade(*tables, block=150 * SECOND)
+    assert_rows(in_short_blocks.select("user_id", "last_activity_at", "disconnected_at"), expected)
+
+
+def test_one_long_calm_in_which_every_wave_postpones_the_next(spark):
+    # Each user's last reaction comes 5 seconds after the wave before the one that postpones them.
+    users = range(1, 60)
+    result = idleness.disconnect_cascade(
+        frame(spark, "reactions", [("x", "👍", None, at(20 * n - 15)) for n in users]),
+        frame(spark, "subscriptions", [(n, str(n), None, at(0), at(20 * n - 14)) for n in users]),
+        frame(spark, "feed_requests", [(n, str(n), None, at(0), None) for n in range(60)]),
+        block=300 * SECOND,
+    )
+    expected = [(str(n), at(20 * n + 20)) for n in range(60)]
+    assert_rows(result.select("user_id", "disconnected_at"), expected)
