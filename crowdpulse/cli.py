@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 import signal
@@ -15,13 +16,22 @@ from pyspark.sql import SparkSession
 
 from crowdpulse import catalog
 from crowdpulse.functions.times import SECOND
-from crowdpulse.jobs import archive, count_tables, feed_store, subscriptions
+from crowdpulse.jobs import archive, count_tables, feed_store, purge, subscriptions
 from crowdpulse.operators.counting import REFRESH_INTERVAL
 from crowdpulse.session import build_session
 from crowdpulse.sources.submission_files import as_requests, read_submission_files
 from crowdpulse.sources.tables import SCHEMAS, read_parquet, stream_parquet
 from crowdpulse.sources.topics import REACTION_TOPIC, open_broker
-from crowdpulse.streaming import counting, delivery, first_seen, ingest, monitoring, sessions
+from crowdpulse.streaming import (
+    consumers,
+    counting,
+    delivery,
+    first_seen,
+    ingest,
+    monitoring,
+    service,
+    sessions,
+)
 from crowdpulse.streaming.runtime import Run, supervise
 
 # The options that name a Parquet input, and the table whose schema it has.
@@ -32,6 +42,7 @@ _TABLE_OPTIONS = {
     "connection-log": "connection_log",
     "feed-requests": "feed_requests",
     "runs": "consumer_runs",
+    "labels": "sender_labels",
 }
 
 _OPTION_HELP = {
@@ -49,13 +60,13 @@ class _Job(NamedTuple):
     function: Callable
     options: Sequence[str]
 
-    @property
-    def is_streaming(self) -> bool:
-        return "run" in inspect.signature(self.function).parameters
+    def takes(self, parameter: str) -> bool:
+        return parameter in inspect.signature(self.function).parameters
 
 
 _JOBS = {
-    "ingest": _Job(ingest.start_ingest, ["requests", "broker"]),
+    "ingest": _Job(ingest.start_ingest, ["requests", "broker", "output"]),
+    "follow": _Job(consumers.start_following, ["source", "output"]),
     "count": _Job(counting.start_counting, ["source", "output"]),
     "ingest-and-count": _Job(counting.start_ingest_and_counting, ["requests", "broker", "output"]),
     "bounded-count": _Job(counting.start_bounded_counting, ["reactions", "output"]),
@@ -63,6 +74,9 @@ _JOBS = {
     "leaderboard": _Job(counting.start_leaderboard, ["source", "output"]),
     "fan-out": _Job(delivery.start_fan_out, ["source", "subscriptions", "clusters", "output"]),
     "registry": _Job(delivery.start_registry, ["connection-log", "clusters", "output"]),
+    "delivery-service": _Job(
+        service.start_delivery_service, ["connection-log", "source", "clusters", "output"]
+    ),
     "user-register": _Job(first_seen.start_user_register, ["feed-requests", "output"]),
     "drop-resends": _Job(first_seen.start_resend_filter, ["source", "output"]),
     "sender-sessions": _Job(sessions.start_sender_sessions, ["reactions", "output"]),
@@ -76,6 +90,8 @@ _JOBS = {
     "store-seen": _Job(count_tables.store_seen_counts, ["source", "runs", "output"]),
     "backfill": _Job(count_tables.repair_downtime, ["source", "runs", "output"]),
     "merge-log": _Job(subscriptions.apply_log, ["subscriptions", "connection-log", "output"]),
+    "store-history": _Job(purge.store_history, ["reactions", "output"]),
+    "purge": _Job(purge.purge_automated, ["labels", "output"]),
 }
 
 
@@ -103,7 +119,17 @@ def _add_job_options(parser: argparse.ArgumentParser, job: _Job) -> None:
         parser.add_argument(
             "--lines", action="store_true", help="the requests are daily folders of JSON lines"
         )
-    if job.is_streaming:
+    if job.takes("through"):
+        parser.add_argument(
+            "--through", type=datetime.date.fromisoformat, help="the last day that is complete"
+        )
+    if job.takes("run") and "source" in job.options:
+        parser.add_argument(
+            "--start",
+            choices=[consumers.OLDEST, consumers.LATEST],
+            help="where a new consumer joins; by default latest for Kafka and oldest for a folder",
+        )
+    if job.takes("run"):
         parser.add_argument(
             "--checkpoint", required=True, help="folder that a restart resumes from"
         )
@@ -129,15 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open(spark: SparkSession, option: str, args: argparse.Namespace, streaming: bool) -> object:
-    """The DataFrame, broker or path that an option names."""
-    location = getattr(args, option)
+def _open(spark: SparkSession, option: str, args: argparse.Namespace, run: Run | None) -> object:
+    """The DataFrame, broker or path that an option names; with a `run`, tables are streams."""
+    location, streaming = getattr(args, option), run is not None
     if option == "output":
         return location
     if option in ("source", "broker"):
         broker = open_broker(location, dict(args.broker_option))
         if option == "broker":
             return broker
+        if streaming and args.start:
+            return consumers.attach(spark, broker, run, args.start, args.topic)
         return (broker.subscribe if streaming else broker.read)(spark, args.topic)
     if option == "requests" and getattr(args, "lines", False):
         return as_requests(read_submission_files(spark, location, streaming))
@@ -150,13 +178,15 @@ def _open(spark: SparkSession, option: str, args: argparse.Namespace, streaming:
 
 
 def _run_job(spark: SparkSession, job: _Job, args: argparse.Namespace) -> None:
-    inputs = [_open(spark, option, args, job.is_streaming) for option in job.options]
-    if not job.is_streaming:
-        job.function(*inputs)
+    run = None
+    if job.takes("run"):
+        run = Run(args.checkpoint, None if args.once else int(args.refresh * SECOND))
+    inputs = [_open(spark, option, args, run) for option in job.options]
+    named = {name: getattr(args, name) for name in ("topic", "through") if job.takes(name)}
+    if not run:
+        job.function(*inputs, **named)
         return
-    run = Run(args.checkpoint, None if args.once else int(args.refresh * SECOND))
-    topic = {"topic": args.topic} if "broker" in job.options else {}
-    started = job.function(*inputs, run, **topic)
+    started = job.function(*inputs, run, **named)
     # A scheduler ends a job with SIGTERM; exiting through Python lets the queries stop first.
     previous = signal.signal(signal.SIGTERM, lambda *_: sys.exit(0))
     try:

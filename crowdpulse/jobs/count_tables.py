@@ -28,7 +28,7 @@ _REPAIRED = """
 
 def loaded_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `merge_loads` maintains. Its versions are the loads, so all are kept."""
-    return VersionedTable(spark, path, _LOADED, key=_WINDOW, keep_snapshots=None)
+    return VersionedTable(spark, path, _LOADED, key=_WINDOW, keep_versions=None)
 
 
 def _merge_load(table: VersionedTable, counts: DataFrame, day: datetime.date) -> None:
@@ -55,17 +55,24 @@ def _merge_load(table: VersionedTable, counts: DataFrame, day: datetime.date) ->
     table.write(with_scaled_count(changed), day.toordinal())
 
 
-def merge_loads(reactions: DataFrame, path: str) -> list[datetime.date]:
+def merge_loads(
+    reactions: DataFrame, path: str, through: datetime.date | None = None
+) -> list[datetime.date]:
     """Merge each whole day of arrivals into the stored counts, and return the days merged.
 
     Late reactions correct the windows of earlier days. A load is committed whole or not at all, and
     one that is already in the table is skipped, so the job can be run again after any stop. A new
     load that is older than the table's latest is refused.
+
+    A day is taken only once, so it has to be over: days after `through`, by default yesterday in
+    UTC, are left for a later run.
     """
+    today = datetime.datetime.now(datetime.timezone.utc).date()
+    through = through or today - datetime.timedelta(days=1)
     table = loaded_counts_table(reactions.sparkSession, path)
     applied = [datetime.date.fromordinal(version) for version in table.versions()]
     arrivals = reactions.withColumn("day", utc_date("received_at"))
-    arrivals = arrivals.where(~F.col("day").isin(applied))
+    arrivals = arrivals.where(~F.col("day").isin(applied) & (F.col("day") <= through))
     counts = materialize(windowed_counts(arrivals, ["day", "emoji_type"]))
     days = sorted(row["day"] for row in counts.select("day").distinct().collect())
     for day in days:

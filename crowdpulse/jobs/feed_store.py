@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdpulse.operators.feeds import user_feeds
 from crowdpulse.sources.versioned import VersionedTable
 
+_SHELVES = 256
 
-def feeds_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Every recipient's lines."""
-    return VersionedTable(
-        spark, path, "recipient string, line_at timestamp, kind string, line string"
-    )
+
+def _feeds_table(spark: SparkSession, path: str) -> VersionedTable:
+    schema = "recipient string, line_at timestamp, kind string, line string, shelf int"
+    return VersionedTable(spark, path, schema, folder_per="shelf")
+
+
+def _shelf(recipient: Column) -> Column:
+    """A recipient's folder. Names are free text, so they cannot be folder names themselves."""
+    return F.pmod(F.hash(recipient), F.lit(_SHELVES))
 
 
 def write_feeds(
@@ -25,15 +30,22 @@ def write_feeds(
 ) -> None:
     """Rebuild all feeds and switch readers over to them at once.
 
-    Every file is sorted by recipient and time, so reading one feed skips the others by Parquet's
-    statistics. Lines are not shuffled by recipient, since each of them gets all the traffic.
+    Recipients are spread over folders, so reading one feed does not open the others. Lines are not
+    shuffled by recipient, since each of them gets all the traffic.
     """
-    table = feeds_table(records.sparkSession, path)
+    table = _feeds_table(records.sparkSession, path)
     lines = user_feeds(records, subscriptions, clusters, feed_requests)
-    table.replace(lines.sortWithinPartitions("recipient", "line_at"), table.next_version())
+    shelved = lines.withColumn("shelf", _shelf(F.col("recipient")))
+    table.replace(shelved, table.next_version())
+
+
+def read_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Every recipient's lines."""
+    return _feeds_table(spark, path).read().drop("shelf")
 
 
 def read_feed(spark: SparkSession, path: str, recipient: str) -> DataFrame:
     """One recipient's lines in time order."""
-    lines = feeds_table(spark, path).read().where(F.col("recipient") == recipient)
+    own = (F.col("shelf") == _shelf(F.lit(recipient))) & (F.col("recipient") == recipient)
+    lines = _feeds_table(spark, path).read().where(own).drop("shelf")
     return lines.orderBy("line_at", "kind", "line")

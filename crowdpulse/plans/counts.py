@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.jobs import count_tables
+from crowdpulse.jobs import count_tables, purge
 from crowdpulse.operators import counting
 from crowdpulse.plans.shared_sql import CLICKS, RUNS, TOPIC_EVENTS, scaled
 from crowdpulse.session import new_work_folder
@@ -153,7 +155,7 @@ FROM judged GROUP BY lateness_seconds
 def upsert_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's arrivals into a stored table of minute counts, and return that table."""
     path = new_work_folder(spark, "loaded-counts")
-    count_tables.merge_loads(read_table(spark, data_dir, "reactions"), path)
+    count_tables.merge_loads(read_table(spark, data_dir, "reactions"), path, datetime.date.max)
     return count_tables.loaded_counts_table(spark, path).read()
 
 
@@ -187,3 +189,21 @@ SELECT emoji_type, window_start, count(*) FILTER (seen) AS seen_count,
        count(*) FILTER (NOT seen) AS missed_count, {scaled("count(*)")} AS scaled_count
 FROM judged GROUP BY emoji_type, window_start HAVING missed_count > 0
 """
+
+
+def purge_automated_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete automated senders' reactions from a stored history, and show each window's change."""
+    path = new_work_folder(spark, "purged-history")
+    purge.store_history(read_table(spark, data_dir, "reactions"), path)
+    removed = purge.purge_automated(read_table(spark, data_dir, "sender_labels"), path)
+    return purge.beside_counts(removed, purge.history_counts_table(spark, path).read())
+
+
+PURGE_AUTOMATED_SENDERS_SQL = f"""
+WITH {CLICKS}
+SELECT emoji_type, window_start, count(*) FILTER (is_automated) AS removed_count,
+       count(*) - removed_count AS event_count,
+       CASE WHEN event_count > 0 THEN {scaled("event_count")} END AS scaled_count
+FROM clicks LEFT JOIN sender_labels USING (user_id)
+WHERE event_ts IS NOT NULL GROUP BY emoji_type, window_start
+"""

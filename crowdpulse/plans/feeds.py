@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdpulse.jobs.feed_store import feeds_table, write_feeds
+from crowdpulse.jobs.feed_store import read_feeds, write_feeds
 from crowdpulse.operators import feeds, idleness
 from crowdpulse.plans.shared_sql import CLICKS, CONNECTIONS, FEEDS, MONITORS, TOPIC_EVENTS, stays
 from crowdpulse.session import new_work_folder
@@ -22,7 +22,7 @@ def user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         *read_tables(spark, data_dir, "monitor_subscriptions", "fanout_clusters", "feed_requests"),
         path,
     )
-    return feeds_table(spark, path).read()
+    return read_feeds(spark, path)
 
 
 USER_FEED_SQL = f"""

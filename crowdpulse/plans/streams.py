@@ -7,22 +7,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.functions.times import HOUR, WEEK
+from crowdpulse.functions.times import FOREVER, HOUR, WEEK, bucket_start
 from crowdpulse.operators.events import EVENT_TEXT, decode_events
 from crowdpulse.plans.registry import LIVE_SUBSCRIBERS_SQL
 from crowdpulse.plans.shared_sql import (
+    CHANGES,
     CLICKS,
     FEEDS,
     MATCHES,
     MONITORS,
+    RECORDS,
     REQUESTS,
+    RUNS,
     TOPIC_EVENTS,
     scaled,
 )
 from crowdpulse.session import new_work_folder
-from crowdpulse.sources.tables import read_table, read_tables, stream_payloads, stream_table
+from crowdpulse.sources.tables import (
+    read_table,
+    read_tables,
+    stream_payloads,
+    stream_table,
+    table_path,
+)
 from crowdpulse.sources.topics import FolderBroker
-from crowdpulse.streaming import counting, delivery, first_seen, ingest, monitoring, sessions
+from crowdpulse.streaming import (
+    consumers,
+    counting,
+    delivery,
+    first_seen,
+    ingest,
+    monitoring,
+    service,
+    sessions,
+)
 from crowdpulse.streaming.replay import replay
 from crowdpulse.streaming.runtime import Run, finish
 
@@ -61,8 +79,10 @@ def _reaction_history(
 def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job: validate the stream of requests, and return the records it published."""
     output, run = _locations(spark, "ingest")
-    broker = FolderBroker(output)
-    finish(ingest.start_ingest(stream_payloads(spark, data_dir, "submissions"), broker, run))
+    requests = stream_payloads(spark, data_dir, "submissions")
+    broker = FolderBroker(f"{output}/topics")
+    for stage in ingest.start_ingest(requests, broker, f"{output}/reports", run):
+        finish(stage)
     published = decode_events(ingest.with_request_id(broker.read(spark)))
     payload = F.col("record_value").cast("string").alias("payload")
     return published.select("request_id", "topic", payload, *EVENT_TEXT)
@@ -75,6 +95,53 @@ FROM requests WHERE status = 'accepted'
 """
 
 
+def stream_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest job's reports over hourly batches: published, rejected, and the total so far."""
+    output = new_work_folder(spark, "ingest-totals")
+    broker, reports = FolderBroker(f"{output}/topics"), f"{output}/reports"
+    history = [(read_table(spark, data_dir, "submissions"), "received_at")]
+    replay(history, HOUR, partial(ingest.start_ingest, broker=broker, output=reports))
+    hour = bucket_start("first_received", HOUR).alias("hour_start")
+    stored = ingest.read_reports(spark, reports)
+    return stored.select(hour, "published", "rejected", "running_total")
+
+
+STREAM_INGEST_TOTALS_SQL = f"""
+WITH {REQUESTS}
+SELECT date_trunc('hour', received_at) AS hour_start,
+       count(*) FILTER (status = 'accepted') AS published, count(*) - published AS rejected,
+       (sum(published) OVER (ORDER BY hour_start))::BIGINT AS running_total
+FROM requests GROUP BY hour_start
+"""
+
+
+def stream_follow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two consumers store that join the topic's end at the first and at the last run."""
+    starts = (F.unix_micros(end("started_at")) for end in (F.min, F.max))
+    joined = read_table(spark, data_dir, "consumer_runs").agg(*starts).first()
+    broker, stored = FolderBroker(table_path(data_dir, "topic_records")), []
+    for name, start in zip(("early", "late"), joined, strict=True):
+        output, run = _locations(spark, f"{name}-consumer")
+        records = consumers.attach(spark, broker, run, FOREVER if start is None else start)
+        finish(consumers.start_following(records, output, run))
+        stored.append(consumers.read_followed(spark, output).withColumn("consumer", F.lit(name)))
+    size = F.zeroifnull(F.octet_length("record_value")).cast("long").alias("value_bytes")
+    both = DataFrame.unionByName(*stored)
+    return both.select("consumer", "record_partition", "record_offset", "record_ts", size)
+
+
+STREAM_FOLLOW_TOPIC_SQL = f"""
+WITH {RECORDS}, {RUNS},
+consumers AS (
+    SELECT unnest(['early', 'late']) AS consumer, unnest([min(since), max(since)]) AS joined
+    FROM runs
+)
+SELECT consumer, record_partition, record_offset, record_ts,
+       coalesce(octet_length(record_value), 0) AS value_bytes
+FROM records JOIN consumers ON record_ts >= joined WHERE topic = 'emoji_topic'
+"""
+
+
 def stream_scaled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting job: scaled counts per emoji and minute from the topic, late events too."""
     output, run = _locations(spark, "counting")
@@ -138,6 +205,41 @@ def stream_live_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LIVE_SUBSCRIBERS_SQL = LIVE_SUBSCRIBERS_SQL
 
 
+def stream_delivery_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's tally of deliveries, from the log and the topic in weekly batches."""
+    output = new_work_folder(spark, "delivery-service")
+    tables = "connection_log", "topic_records", "fanout_clusters"
+    log, records, clusters = read_tables(spark, data_dir, *tables)
+    histories = [(log, "logged_at"), (records.select("record_value", "record_ts"), "record_ts")]
+    start = partial(service.start_delivery_service, clusters=clusters, output=output)
+    replay(histories, WEEK, start)
+    return service.read_delivery_tallies(spark, output)
+
+
+STREAM_DELIVERY_SERVICE_SQL = f"""
+WITH {CHANGES}, {TOPIC_EVENTS},
+entries AS (
+    SELECT *, lead(logged_at, 1, 'infinity')
+        OVER (PARTITION BY connection_id ORDER BY logged_at, seq) AS until
+    FROM (SELECT DISTINCT * FROM changes)
+),
+connects AS (
+    SELECT connection_id, logged_at, until,
+           first_value(coalesce(cluster_id, 'cluster_0')) OVER own AS cluster_id,
+           first_value(recipient) OVER own AS recipient
+    FROM entries LEFT JOIN fanout_clusters ON cluster_id = split_part(trim(url_path, '/'), '/', 1)
+    WHERE change_kind = 'connect'
+    WINDOW own AS (PARTITION BY connection_id ORDER BY logged_at, seq)
+)
+SELECT connection_id, cluster_id, recipient, count(record_ts) AS delivered,
+       coalesce(sum(octet_length(record_value)), 0)::BIGINT AS delivered_bytes,
+       max(record_ts) AS last_delivery, max(until) = 'infinity' AS is_live
+FROM connects LEFT JOIN (FROM topic_events WHERE is_forwarded)
+  ON record_ts >= logged_at AND record_ts < until
+GROUP BY connection_id, cluster_id, recipient
+"""
+
+
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of users, each announced once, from the stream of feed requests."""
     output, run = _locations(spark, "user-register")

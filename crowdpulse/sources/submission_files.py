@@ -14,23 +14,19 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_submission_files(submissions: DataFrame, path: str) -> None:
-    """Export the non-null request bodies to a new folder. Line breaks in a body become spaces."""
-    line = F.col("request_body")
+    """Export the non-null request bodies to a new folder. Line breaks in a body become spaces.
+
+    Readers drop a byte order mark that opens a file. So a body that begins with one is written
+    behind a space, into a subfolder whose name says to take that off again.
+    """
+    body = F.col("request_body")
+    padded = body.startswith(_BYTE_ORDER_MARK)
+    line = F.when(padded, F.concat(F.lit(" "), body)).otherwise(body)
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
-    columns = [line.alias("line"), utc_date("received_at").alias("received_date")]
-    has_mark = F.col("request_body").startswith(_BYTE_ORDER_MARK)
-    submissions.where(~has_mark).select(columns).write.partitionBy("received_date").text(path)
-    _append_marked_lines(submissions.where(has_mark).select(columns), path)
-
-
-def _append_marked_lines(lines: DataFrame, path: str) -> None:
-    """Readers drop a byte order mark that opens a file, so such a file gets a spare one."""
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    padded = F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), "line")
-    for (day,) in lines.select("received_date").distinct().collect():
-        of_day = lines.where(F.col("received_date") == day).select(padded)
-        of_day.write.mode("append").text(f"{path}/received_date={day}")
+    day = utc_date("received_at").alias("received_date")
+    lines = submissions.where(body.isNotNull()).select(line, day, padded.alias("padded"))
+    lines.write.partitionBy("received_date", "padded").text(path)
 
 
 def read_submission_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -38,12 +34,14 @@ def read_submission_files(spark: SparkSession, path: str, streaming: bool = Fals
     reader = spark.readStream if streaming else spark.read
     # Partition discovery would fail on a folder that has no day yet.
     from_day = F.substring_index("_metadata.file_path", "/received_date=", -1)
+    unpadded = F.when(from_day.contains("/padded=true/"), F.substr("value", F.lit(2)))
     return reader.text(path, recursiveFileLookup=True).select(
-        F.col("value").alias("request_body"),
+        F.coalesce(unpadded, "value").alias("request_body"),
         F.substring_index(from_day, "/", 1).try_cast("date").alias("received_date"),
     )
 
 
 def as_requests(lines: DataFrame) -> DataFrame:
-    """Give each line the `request_id` that ingest needs: a random one, as lines can be equal."""
-    return lines.withColumn("request_id", F.shiftrightunsigned(F.xxhash64(F.uuid()), 1))
+    """Lines as requests that are received now. Lines can be equal, so their ids are random."""
+    request_id = F.shiftrightunsigned(F.xxhash64(F.uuid()), 1)
+    return lines.withColumns({"request_id": request_id, "received_at": F.current_timestamp()})

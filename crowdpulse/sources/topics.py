@@ -7,13 +7,15 @@ key.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crowdpulse.functions.times import FOREVER, MILLISECOND
 from crowdpulse.sources.files import Folder
 from crowdpulse.sources.tables import stream_parquet
 
@@ -37,42 +39,50 @@ def rejects_topic(topic: str) -> str:
 class FolderBroker:
     """Topics as Parquet files, one subfolder each. It also reads a stored `topic_records` table.
 
-    A stream publishes exactly once, and a new consumer starts at the oldest record. `options` go to
-    Spark's file source.
+    Every file that a task publishes is a partition, and its row numbers are the offsets. So they
+    have no holes, and writers need not agree on them. A stream publishes exactly once, and a new
+    consumer starts at the oldest record unless told otherwise. `options` go to Spark's file source.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    start: int | None = None
 
     def read(self, spark: SparkSession, topic: str = REACTION_TOPIC) -> DataFrame:
         """All records of a topic."""
-        return spark.read.schema(_STORED_RECORD).parquet(self.path).where(F.col("topic") == topic)
+        records = spark.read.schema(_STORED_RECORD).parquet(self.path)
+        return _with_positions(records).where(F.col("topic") == topic)
 
-    def subscribe(self, spark: SparkSession, topic: str = REACTION_TOPIC) -> DataFrame:
-        """A topic as a stream."""
-        records = stream_parquet(spark, self.path, _STORED_RECORD, **self.options)
-        return records.where(F.col("topic") == topic)
+    def subscribe(self, spark: SparkSession, topic: str = REACTION_TOPIC, *more: str) -> DataFrame:
+        """One or more topics as a stream."""
+        records = _with_positions(stream_parquet(spark, self.path, _STORED_RECORD, **self.options))
+        if self.start is not None:
+            records = records.where(F.col("record_ts") >= F.timestamp_micros(F.lit(self.start)))
+        return records.where(F.col("topic").isin(topic, *more))
 
     def from_oldest(self) -> FolderBroker:
         """The broker for a new consumer that must not miss a record."""
-        return self
+        return replace(self, start=None)
+
+    def since(self, start: int) -> FolderBroker:
+        """The broker for a new consumer of what is published from a microsecond on."""
+        return replace(self, start=start)
+
+    def end_time(self, spark: SparkSession, topic: str = REACTION_TOPIC) -> int:
+        """The first microsecond that is behind all records of a topic."""
+        newest = self.read(spark, topic).agg(F.unix_micros(F.max("record_ts"))).first()[0]
+        return -FOREVER if newest is None else newest + 1
 
     def publish(self, messages: DataFrame) -> None:
-        """Append a table of messages behind the records that are there."""
-        spark = messages.sparkSession
-        folder = Folder(spark, self.path)
-        if folder.find("_spark_metadata"):
+        """Add a table of messages to the records that are there."""
+        if Folder(messages.sparkSession, self.path).find("_spark_metadata"):
             raise ValueError(f"A stream owns {self.path}; its readers would not see added files.")
-        offset = F.monotonically_increasing_id()
-        if folder.find("topic=*"):
-            stored = spark.read.schema(_STORED_RECORD).parquet(self.path)
-            offset += stored.agg(F.max("record_offset") + 1).first()[0]
-        _as_records(messages, offset).write.mode("append").partitionBy("topic").parquet(self.path)
+        _as_records(messages).write.mode("append").partitionBy("topic").parquet(self.path)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of messages, whose unique `sequence` numbers become the offsets."""
-        records = _as_records(messages, F.col("sequence"))
-        return records.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
+        """A writer for a stream of messages."""
+        writer = _as_records(messages).writeStream.format("parquet")
+        return writer.partitionBy("topic").option("path", self.path)
 
 
 @dataclass(frozen=True)
@@ -95,15 +105,28 @@ class KafkaBroker:
         settings = self.settings(subscribe=topic, includeHeaders="true")
         return from_kafka(spark.read.format("kafka").options(**settings).load())
 
-    def subscribe(self, spark: SparkSession, topic: str = REACTION_TOPIC) -> DataFrame:
-        """A topic as a stream."""
-        settings = self.settings(subscribe=topic, includeHeaders="true", startingOffsets="latest")
+    def subscribe(self, spark: SparkSession, topic: str = REACTION_TOPIC, *more: str) -> DataFrame:
+        """One or more topics as a stream."""
+        topics = ",".join([topic, *more])
+        settings = self.settings(subscribe=topics, includeHeaders="true", startingOffsets="latest")
         return from_kafka(spark.readStream.format("kafka").options(**settings).load())
 
     def from_oldest(self) -> KafkaBroker:
         """The broker for a new consumer that must not miss a record."""
         return KafkaBroker(self.servers, {"startingOffsets": "earliest", **self.options})
 
+    def since(self, start: int) -> KafkaBroker:
+        """The broker for a new consumer of what is published from a microsecond on."""
+        position = {
+            "startingTimestamp": str(-(-start // MILLISECOND)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return KafkaBroker(self.servers, {**position, **self.options})
+
+    def end_time(self, spark: SparkSession, topic: str = REACTION_TOPIC) -> int:
+        """The present microsecond, as records carry the time at which they are published."""
+        return time.time_ns() // 1000
+
     def publish(self, messages: DataFrame) -> None:
         """Send a table of messages."""
         to_kafka(messages).write.format("kafka").options(**self.settings()).save()
@@ -151,10 +174,19 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(messages: DataFrame, offset: Column) -> DataFrame:
+def _with_positions(records: DataFrame) -> DataFrame:
+    """Number the published records by file and row. Those of a stored table keep their numbers."""
+    file = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 1)
+    return records.withColumns(
+        {
+            "record_offset": F.coalesce("record_offset", "_metadata.row_index"),
+            "record_partition": F.coalesce("record_partition", file),
+        }
+    )
+
+
+def _as_records(messages: DataFrame) -> DataFrame:
     return messages.select(
-        offset.cast("long").alias("record_offset"),
-        F.lit(0).cast("long").alias("record_partition"),
         F.lit(None).cast("binary").alias("record_key"),
         F.col("payload").cast("binary").alias("record_value"),
         F.current_timestamp().alias("record_ts"),

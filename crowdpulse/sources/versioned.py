@@ -9,29 +9,47 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdpulse.primitives.ranking import top_rows
 from crowdpulse.sources.files import Folder
 
+# Set while a micro-batch is handled. A restart from the same checkpoint keeps the id.
+_STREAM_ID = "sql.streaming.queryId"
+
 
 class _Commit(NamedTuple):
+    """The changes of the versions `first` to `version`, and the stream that made them, if any."""
+
     version: int
-    is_snapshot: bool
+    first: int
+    stream: str
     name: str
 
+    @classmethod
+    def new(cls, version: int, first: int, stream: str) -> _Commit:
+        reach = {version: "part", 0: "whole"}.get(first, first)
+        return cls.named(f"{version:012d}-{reach}-{uuid.uuid4().hex[:12]}{stream}")
+
+    @classmethod
+    def named(cls, name: str) -> _Commit:
+        version, reach, tail = name.split("-", 2)
+        first = {"part": version, "whole": 0}.get(reach, reach)
+        return cls(int(version), int(first), tail[12:], name)
+
 
 class VersionedTable:
     """A table with one writer. With a `key`, a row replaces the earlier one with the same key.
 
-    After `compact_every` changes a keyed table is written out whole, so that a read merges a
-    bounded number of folders. Changes behind the last `keep_snapshots` whole copies are removed if
-    this very object wrote them; `None` keeps all. `folder_per` names a column by which the table is
-    split into folders first.
+    Whenever `compact_every` changes of a similar reach have piled up they are merged into one, so
+    the folders that a read opens grow only with the logarithm of the versions. A folder that has
+    been superseded for `keep_versions` versions is removed if this very object wrote it; `None`
+    keeps all. `folder_per` names a column by which the table is split into folders first.
     """
 
     def __init__(
@@ -41,8 +59,8 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         folder_per: str | None = None,
-        compact_every: int = 30,
-        keep_snapshots: int | None = 30,
+        compact_every: int = 16,
+        keep_versions: int | None = 30,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -50,13 +68,13 @@ class VersionedTable:
         self._key = list(key)
         self._folder_per = folder_per
         self._compact_every = compact_every
-        self._keep_snapshots = keep_snapshots
+        self._keep_versions = keep_versions
         self._found: list[_Commit] | None = None
         self._written: list[_Commit] = []
 
     def versions(self) -> list[int]:
         """The versions that are stored, oldest first."""
-        return [commit.version for commit in self._commits()]
+        return sorted({commit.version for commit in self._commits()})
 
     def next_version(self) -> int:
         """The version after the latest one."""
@@ -64,92 +82,107 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from `before` a version, on which a retry must build."""
-        current = self._current(before)
-        return self._newest_rows(self._scan(current), len(current))
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Upsert `rows`, or append them if the table has no key."""
-        if self._key and len(earlier := self._current(before=version)) >= self._compact_every:
-            both = self._scan(earlier).unionByName(self._stamped(rows, version))
-            self.replace(self._newest_rows(both, len(earlier) + 1), version)
-        else:
-            self._commit(rows, version, is_snapshot=False)
+        return self._rows(self._current(before))
+
+    def write(self, rows: DataFrame, version: int, retain: Column | None = None) -> None:
+        """Upsert `rows`, or append them if the table has no key.
+
+        Earlier rows that fail `retain` have expired, and are left out when folders are merged.
+        """
+        if self._is_new(rows, version):
+            while self._are_mergeable(pile := self._current()[-self._compact_every :]):
+                merged = self._rows(pile) if retain is None else self._rows(pile).where(retain)
+                whole = _Commit.new(pile[-1].version, pile[0].first, self._stream())
+                self._store(merged, whole)
+            self._store(rows, _Commit.new(version, version, self._stream()))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, version, is_snapshot=True)
-        snapshots = sorted({commit.version for commit in self._written if commit.is_snapshot})
-        if self._keep_snapshots and len(snapshots) >= self._keep_snapshots:
-            while self._written[0].version < snapshots[-self._keep_snapshots]:
-                self._discard(self._written.pop(0).name)
+        if self._is_new(rows, version):
+            self._store(rows, _Commit.new(version, 0, self._stream()))
 
     def compact(self) -> None:
-        """Rewrite the latest version as one whole copy, to spare readers many small folders."""
-        if len(current := self._current(before=None)) > 1:
-            self._store(self.read(), current[-1].version, is_snapshot=True)
+        """Rewrite the latest version as one whole copy."""
+        if len(current := self._current()) > 1:
+            self._store(self.read(), _Commit.new(current[-1].version, 0, current[-1].stream))
+
+    def _stream(self) -> str:
+        return self._spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
 
-    def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
+    def _is_new(self, rows: DataFrame, version: int) -> bool:
+        """False for a retry. A change that would be lost or misplaced is refused."""
         if self._found is None:
             self._found = self._commits()
+        if {commit.stream for commit in self._commits()} - {"", self._stream()}:
+            raise ValueError(
+                f"{self._folder.path} belongs to another stream. "
+                "Resume that one from its checkpoint, or choose a new output."
+            )
         if version < (latest := self.next_version() - 1):
             raise ValueError(
                 f"{self._folder.path} is at version {latest} and cannot go back to {version}. "
-                "Changes must come in order, and a stream must keep its checkpoint."
+                "Changes must come in order."
             )
         if version == latest:
             # A retried micro-batch must still be computed, or its stream could not save its state.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._store(rows, version, is_snapshot)
+        return version > latest
+
+    def _are_mergeable(self, pile: Sequence[_Commit]) -> bool:
+        def tier(commit: _Commit) -> int:
+            reach = commit.version - commit.first + 1
+            return next(power for power in count() if reach < self._compact_every**power)
 
-    def _store(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        name = f"{version:012d}-{'whole' if is_snapshot else 'part'}-{uuid.uuid4().hex[:12]}"
-        rows = self._stamped(rows, version)
+        return len(pile) == self._compact_every and tier(pile[0]) <= tier(pile[-1])
+
+    def _store(self, rows: DataFrame, commit: _Commit) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        rows = rows.select(*columns, F.lit(commit.version).cast("long").alias("_version"))
         if self._folder_per:
-            writer = rows.withColumn("commit", F.lit(name)).write.mode("append")
+            writer = rows.withColumn("commit", F.lit(commit.name)).write.mode("append")
             writer.partitionBy(self._folder_per, "commit").parquet(self._folder.path)
         else:
-            rows.write.parquet(self._folder / f"commit={name}")
-        self._folder.touch(f"_commits/{name}")
-        self._written.append(_Commit(version, is_snapshot, name))
-
-    def _discard(self, name: str) -> None:
-        self._folder.remove(f"_commits/{name}")
-        for data in self._folder.find(f"*/commit={name}" if self._folder_per else f"commit={name}"):
-            self._folder.remove(data)
+            rows.write.parquet(self._folder / f"commit={commit.name}")
+        self._folder.touch(f"_commits/{commit.name}")
+        self._written.append(commit)
+        if self._keep_versions:
+            self._discard_superseded(oldest_kept=commit.version - self._keep_versions + 1)
+
+    def _discard_superseded(self, oldest_kept: int) -> None:
+        needed, parents = self._current(before=oldest_kept + 1), "*/" if self._folder_per else ""
+        for commit in [c for c in self._written if c.version <= oldest_kept and c not in needed]:
+            self._written.remove(commit)
+            self._folder.remove(f"_commits/{commit.name}")
+            for data in self._folder.find(f"{parents}commit={commit.name}"):
+                self._folder.remove(data)
 
     def _commits(self) -> list[_Commit]:
-        """Each version's commit, the compacted one if any. The writer lists them just once."""
+        """The writer lists them just once."""
         if self._found is not None:
-            commits = self._found + self._written
-        else:
-            names = [marker.partition("/")[2] for marker in self._folder.find("_commits/[0-9]*")]
-            commits = [_Commit(int(name[:12]), "-whole-" in name, name) for name in names]
-        return list({commit.version: commit for commit in commits}.values())
-
-    def _current(self, before: int | None) -> list[_Commit]:
-        """The commits that make up the table: the last whole copy and every change after it."""
-        commits = [each for each in self._commits() if before is None or each.version < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[max(snapshots, default=0) :]
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*columns, F.lit(version).cast("long").alias("_version"))
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+            return self._found + self._written
+        markers = self._folder.find("_commits/[0-9]*")
+        return [_Commit.named(marker.partition("/")[2]) for marker in markers]
+
+    def _current(self, before: int | None = None) -> list[_Commit]:
+        """The fewest commits that make up the table, oldest first."""
+        chosen = []
+        for commit in sorted(self._commits(), key=lambda each: (-each.version, each.first)):
+            if before is None or commit.version < before:
+                chosen.append(commit)
+                before = commit.first
+        return chosen[::-1]
+
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_version", "long")
         names = [commit.name for commit in commits]
         if not names:
-            return self._spark.createDataFrame([], schema).limit(0)
-        if self._folder_per:
+            rows = self._spark.createDataFrame([], schema).limit(0)
+        elif self._folder_per:
             reader = self._spark.read.schema(schema.add("commit", "string"))
-            rows = reader.parquet(self._folder.path)
-            return rows.where(F.col("commit").isin(names)).drop("commit")
-        paths = [self._folder / f"commit={name}" for name in names]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _newest_rows(self, rows: DataFrame, commits: int) -> DataFrame:
-        if self._key and commits > 1:
+            rows = reader.parquet(self._folder.path).where(F.col("commit").isin(names))
+        else:
+            paths = [self._folder / f"commit={name}" for name in names]
+            rows = self._spark.read.schema(schema).parquet(*paths)
+        if self._key and len(names) > 1:
             rows = top_rows(rows, self._key, [F.desc("_version")], 1)
         return rows.select(*self._schema.names)

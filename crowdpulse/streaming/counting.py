@@ -10,8 +10,8 @@ from crowdpulse.operators.counting import ALLOWED_LATENESS, plausibly_timed, sca
 from crowdpulse.operators.events import decode_events, timed_events, with_values
 from crowdpulse.sources.topics import REACTION_TOPIC, Broker
 from crowdpulse.sources.versioned import VersionedTable
-from crowdpulse.streaming.ingest import start_ingest
-from crowdpulse.streaming.runtime import Run, cached, finish
+from crowdpulse.streaming.ingest import start_publishing
+from crowdpulse.streaming.runtime import LARGE_STATE, Run, cached
 
 CONSOLE = "console"
 
@@ -41,7 +41,7 @@ def start_counting(records: DataFrame, output: str, run: Run) -> StreamingQuery:
         writer = writer.format("console").option("truncate", "false")
     else:
         writer = writer.foreachBatch(counts_table(spark, output).replace)
-    return run.start(spark, writer, few_keys=True)
+    return run.start(spark, writer, LARGE_STATE)
 
 
 def start_ingest_and_counting(
@@ -51,15 +51,12 @@ def start_ingest_and_counting(
 
     The two stages share only the topic, so either can stop and resume on its own.
     """
-    ingest = start_ingest(requests, broker, run.stage("ingest"), topic)
-    try:
-        if run.refresh is None:
-            finish(ingest)
+
+    def count() -> StreamingQuery:
         records = broker.from_oldest().subscribe(requests.sparkSession, topic)
-        return [ingest, start_counting(records, output, run.stage("counting"))]
-    except BaseException:
-        ingest.stop()
-        raise
+        return start_counting(records, output, run.stage("counting"))
+
+    return run.chain(start_publishing(requests, broker, run.stage("ingest"), topic), count)
 
 
 def start_bounded_counting(
@@ -75,7 +72,7 @@ def start_bounded_counting(
     writer = counts.writeStream.outputMode("update").foreachBatch(counts_table(spark, output).write)
     # A batch without input could change no count, and the next one with input frees the state too.
     no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return run.start(spark, writer, no_empty_batches, few_keys=True)
+    return run.start(spark, writer, no_empty_batches)
 
 
 def start_window_history(
@@ -84,7 +81,7 @@ def start_window_history(
     """Append each window to a Parquet folder once, when the watermark has passed its end."""
     counts = scaled_counts(plausibly_timed(reactions), lateness=lateness)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return run.start(reactions.sparkSession, writer, few_keys=True)
+    return run.start(reactions.sparkSession, writer, appends_to=output)
 
 
 def read_window_history(spark: SparkSession, path: str) -> DataFrame:
@@ -128,4 +125,4 @@ def start_leaderboard(records: DataFrame, output: str, run: Run) -> StreamingQue
         .agg(F.count("*").alias("event_count"), F.max("record_ts").alias("last_published"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return run.start(spark, writer, few_keys=True)
+    return run.start(spark, writer, LARGE_STATE)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdpulse.operators.delivery import deliver
 from crowdpulse.operators.events import non_empty_payloads
 from crowdpulse.operators.registry import latest_entries, only_live
+from crowdpulse.primitives.intervals import time_span
 from crowdpulse.sources.versioned import VersionedTable
 from crowdpulse.streaming.runtime import LARGE_STATE, Run
 
@@ -44,12 +45,12 @@ def start_fan_out(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         connections = subscriptions() if callable(subscriptions) else subscriptions
-        table.write(deliver(batch, connections, clusters), batch_id)
+        span = time_span(batch, "record_ts")
+        forwarded = non_empty_payloads(batch).drop("record_value")
+        table.write(deliver(forwarded, connections, clusters, span=span), batch_id)
 
-    forwarded = non_empty_payloads(records).select(
-        "record_partition", "record_offset", "record_ts", "payload"
-    )
-    return run.start(spark, forwarded.writeStream.foreachBatch(store))
+    needed = records.select("record_partition", "record_offset", "record_ts", "record_value")
+    return run.start(spark, needed.writeStream.foreachBatch(store))
 
 
 def _registry_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,29 +1,42 @@
-"""The ingest job: validate submitted requests and publish the accepted ones."""
+"""The ingest job: validate submitted requests, publish the accepted ones, and report the totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdpulse.functions.times import MILLISECOND
+from crowdpulse.operators.events import with_values
 from crowdpulse.operators.ingest import ACCEPTED, validate
-from crowdpulse.operators.topic import throughput
-from crowdpulse.sources.topics import REACTION_TOPIC, Broker, rejects_topic
-from crowdpulse.streaming.runtime import Run
+from crowdpulse.sources.topics import REACTION_TOPIC, Broker, FolderBroker, rejects_topic
+from crowdpulse.sources.versioned import VersionedTable
+from crowdpulse.streaming.runtime import Run, cached
+
+log = logging.getLogger(__name__)
 
 # The name under which each batch's `published` and `rejected` counts appear in the query's
 # progress.
 INGEST_METRICS = "ingest"
 
+_REPORTS = """
+    batch_time timestamp, first_received timestamp,
+    published long, rejected long, running_total long
+"""
+
 
 def as_messages(requests: DataFrame, topic: str = REACTION_TOPIC) -> DataFrame:
     """Address each request body, unchanged, to the topic or to its rejects topic.
 
-    Headers carry the `request_id`, and for a rejected request its `status` and `missing_fields`.
+    Headers carry the `request_id`, the microseconds of `received_at` and of the `batch_time`, and
+    for a rejected request its `status` and `missing_fields`.
     """
     accepted = F.col("status") == ACCEPTED
-    identity = F.create_map(F.lit("request_id"), F.col("request_id").cast("string"))
+    numbers = F.array("request_id", *map(F.unix_micros, ["received_at", F.current_timestamp()]))
+    identity = F.map_from_arrays(
+        F.lit(["request_id", "received_at", "batch_time"]), numbers.cast("array<string>")
+    )
     reason = F.create_map(
         F.lit("status"), "status", F.lit("missing_fields"), F.concat_ws(",", "missing_fields")
     )
@@ -31,11 +44,10 @@ def as_messages(requests: DataFrame, topic: str = REACTION_TOPIC) -> DataFrame:
         F.when(accepted, topic).otherwise(rejects_topic(topic)).alias("topic"),
         F.col("request_body").alias("payload"),
         F.when(accepted, identity).otherwise(F.map_concat(identity, reason)).alias("headers"),
-        F.col("request_id").alias("sequence"),
     )
 
 
-def start_ingest(
+def start_publishing(
     requests: DataFrame, broker: Broker, run: Run, topic: str = REACTION_TOPIC
 ) -> StreamingQuery:
     """Validate a stream of requests and publish them, the rejected ones to a topic apart."""
@@ -45,7 +57,68 @@ def start_ingest(
         F.count_if(published).alias("published"),
         F.count_if(~published).alias("rejected"),
     )
-    return run.start(requests.sparkSession, broker.publisher(messages))
+    folder = broker.path if isinstance(broker, FolderBroker) else None
+    return run.start(requests.sparkSession, broker.publisher(messages), appends_to=folder)
+
+
+def _start_reporting(
+    spark: SparkSession, broker: Broker, output: str, run: Run, topic: str
+) -> StreamingQuery:
+    """Count what has reached the topics, so that the total is right however publishing stopped."""
+    reports = VersionedTable(spark, output, _REPORTS)
+    so_far = F.sum("published").over(Window.orderBy("batch_time"))
+
+    def report(records: DataFrame, batch_id: int) -> None:
+        # The total so far has no batch time, and so comes first.
+        earlier = reports.read(before=batch_id).agg(F.max("running_total").alias("published"))
+        batches = records.groupBy("batch_time").agg(
+            F.min("received_at").alias("first_received"),
+            F.count_if(F.col("topic") == topic).alias("published"),
+            F.count_if(F.col("topic") != topic).alias("rejected"),
+        )
+        totals = batches.unionByName(earlier, allowMissingColumns=True)
+        with cached(with_values(totals.withColumn("running_total", so_far), "batch_time")) as new:
+            reports.write(new, batch_id)
+            for row in new.select("published", "rejected", "running_total").collect():
+                log.info("Published %d records and rejected %d requests; %d records so far", *row)
+
+    times = [
+        F.timestamp_micros(F.col("headers")[name].try_cast("long")).alias(name)
+        for name in ("batch_time", "received_at")
+    ]
+    records = broker.from_oldest().subscribe(spark, topic, rejects_topic(topic))
+    own = with_values(records.select("topic", *times), "batch_time")
+    return run.start(spark, own.writeStream.foreachBatch(report))
+
+
+def start_ingest(
+    requests: DataFrame, broker: Broker, output: str, run: Run, topic: str = REACTION_TOPIC
+) -> list[StreamingQuery]:
+    """Validate and publish a stream of requests, and report each batch and the total so far.
+
+    The reports are logged and stored in `output`. The total survives restarts, and a batch that is
+    run again counts once.
+    """
+    spark = requests.sparkSession
+    return run.chain(
+        start_publishing(requests, broker, run.stage("ingest"), topic),
+        lambda: _start_reporting(spark, broker, output, run.stage("report"), topic),
+    )
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Per `batch_time`: its `first_received` request, `published`, `rejected`, `running_total`."""
+    # A limit on the size of a batch can spread one batch's records over several reports.
+    return (
+        VersionedTable(spark, path, _REPORTS)
+        .read()
+        .groupBy("batch_time")
+        .agg(
+            F.min("first_received").alias("first_received"),
+            *(F.sum(name).alias(name) for name in ("published", "rejected")),
+            F.max("running_total").alias("running_total"),
+        )
+    )
 
 
 def with_request_id(records: DataFrame) -> DataFrame:
@@ -61,14 +134,3 @@ def read_rejected(spark: SparkSession, broker: Broker, topic: str = REACTION_TOP
         F.col("headers")["missing_fields"].alias("missing_fields"),
         F.col("record_value").cast("string").alias("request_body"),
     )
-
-
-def published_per_batch(
-    spark: SparkSession, broker: Broker, topic: str = REACTION_TOPIC
-) -> DataFrame:
-    """The `messages` that each batch put in a folder topic, and the `running_total` over all runs.
-
-    The records of a batch all carry its time, so the topic itself is the tally.
-    """
-    report = throughput(broker.read(spark, topic), bucket=MILLISECOND)
-    return report.withColumnRenamed("bucket_start", "batch_time")

@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.functions.scaling import SCALE_THRESHOLD
-from crowdpulse.functions.times import FOREVER, SECOND, bucket_start
+from crowdpulse.functions.times import SECOND, bucket_start
 from crowdpulse.operators.counting import ALLOWED_LATENESS, event_minute
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.topic import PUBLISH_DEADLINE, publish_latency, sightings
 from crowdpulse.primitives.joins import fits_broadcast
 from crowdpulse.sources.versioned import VersionedTable
-from crowdpulse.streaming.runtime import Ledger, Run, cached
+from crowdpulse.streaming.runtime import Run, cached, progress_marks
 
 _WINDOW = ["emoji_type", "window_start"]
 _WINDOW_SCHEMA = "emoji_type string, window_start timestamp"
+_SIGHTINGS = "event string, at long, request_id long"
 
 
-def _latency_ledger(spark: SparkSession, path: str) -> Ledger:
-    results = "request_id long, matches long, latency_us long"
-    return Ledger(spark, path, results, "event string, at long, request_id long")
+def _latency_tables(spark: SparkSession, path: str) -> tuple[VersionedTable, VersionedTable]:
+    """The settled requests, and the sightings that were still needed after their own batch.
+
+    `due` is the time before which that batch had settled all requests.
+    """
+    return (
+        VersionedTable(spark, f"{path}/settled", "request_id long, matches long, latency_us long"),
+        VersionedTable(spark, f"{path}/carried", f"{_SIGHTINGS}, due long"),
+    )
 
 
 def start_publish_latency(
@@ -29,35 +36,44 @@ def start_publish_latency(
 ) -> StreamingQuery:
     """Match accepted requests with their topic records. Either stream may run ahead of the other.
 
-    A request is settled once the topic has moved past its deadline. A record is carried as long as
-    a waiting or future request could match it. A stream-to-stream join would pair all copies of a
-    retried event with each other, and would withhold the last unmatched requests.
+    A request is settled once the topic has moved past its deadline. Until then it is stored, as is
+    a record that a waiting or future request could match; both are appended once and expire by
+    time. A stream-to-stream join would pair all copies of a retried event with each other, and
+    would withhold the last unmatched requests.
 
     Each stream may be out of order across batches by up to `lateness`.
     """
     spark = requests.sparkSession
-    ledger = _latency_ledger(spark, output)
+    settled, carried = _latency_tables(spark, output)
     at, is_request = F.col("at"), F.col("request_id").isNotNull()
 
-    def mark(side: Column) -> Column:
-        """The time before which a stream has delivered everything."""
-        return F.coalesce(F.max(F.when(side, at)) - lateness, F.lit(-FOREVER))
+    def is_needed(request_mark: int, record_mark: int) -> Column:
+        return at >= min(request_mark, record_mark - PUBLISH_DEADLINE)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(ledger.carried_into(batch_id).unionByName(batch)) as seen:
-            request_mark, record_mark = seen.agg(mark(is_request), mark(~is_request)).first()
-            waiting = is_request & (at >= record_mark - PUBLISH_DEADLINE)
-            matchable = ~is_request & (at >= min(request_mark, record_mark - PUBLISH_DEADLINE))
-            settled = publish_latency(seen.where(~waiting))
-            ledger.commit(settled, seen.where(waiting | matchable), batch_id)
+        with cached(batch):
+            stored = carried.read(before=batch_id).drop("due")
+            before, after = progress_marks(stored, batch, is_request, lateness)
+            was_due, due = (marks[1] - PUBLISH_DEADLINE for marks in (before, after))
+            unsettled = stored.where(is_needed(*before) & (~is_request | (at >= was_due)))
+            seen = unsettled.unionByName(batch).where(~is_request | (at < due))
+            # However many records wait for a quiet request stream, only those in reach are read.
+            earliest = seen.agg(F.min(F.when(is_request, at))).first()[0]
+            in_reach = at.between(F.lit(earliest).cast("long"), due + PUBLISH_DEADLINE)
+            settled.write(publish_latency(seen.where(in_reach)), batch_id)
+            kept = batch.where(is_needed(*after)).withColumn("due", F.lit(due))
+            carried.write(kept, batch_id, retain=is_needed(*before))
 
     return run.start(spark, sightings(requests, records).writeStream.foreachBatch(advance))
 
 
 def read_publish_latency(spark: SparkSession, path: str) -> DataFrame:
     """Every accepted request's `matches` and `latency_us`; those still waiting as they stand."""
-    settled, carried = _latency_ledger(spark, path).read()
-    return settled.unionByName(publish_latency(carried))
+    tables = _latency_tables(spark, path)
+    following = tables[-1].next_version()
+    settled, carried = (table.read(before=following) for table in tables)
+    is_open = F.col("request_id").isNull() | (F.col("at") >= carried.agg(F.max("due")).scalar())
+    return settled.unionByName(publish_latency(carried.where(is_open).drop("due")))
 
 
 def alerts_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -95,29 +111,37 @@ def _new_alerts(rows: DataFrame, seconds: DataFrame, threshold: int) -> DataFram
     )
 
 
+def _totals_of(totals: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored totals of the windows that have rows. The others are dropped as they are read."""
+    touched = rows.select(_WINDOW).distinct().toDF("emoji", "minute")
+    if fits_broadcast(touched):
+        touched = F.broadcast(touched)
+    same = F.col("emoji_type").eqNullSafe(F.col("emoji")) & F.expr("window_start = minute")
+    return totals.join(touched, same, "left_semi")
+
+
 def start_threshold_alerts(
     reactions: DataFrame, output: str, run: Run, threshold: int = SCALE_THRESHOLD
 ) -> StreamingQuery:
     """Append one alert when an emoji's minute count first passes the threshold, however late.
 
     Given batches in order of arrival, the alert names the exact arrival that did it, and the count
-    including arrivals tied with it.
+    including arrivals tied with it. A batch writes only the windows that it has reactions for.
     """
     spark = reactions.sparkSession
     alerts = alerts_table(spark, output)
-    totals = VersionedTable(spark, f"{output}/totals", f"{_WINDOW_SCHEMA}, count long")
+    totals = VersionedTable(spark, f"{output}/totals", f"{_WINDOW_SCHEMA}, count long", _WINDOW)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         second = bucket_start("received_at", SECOND).alias("second")
         rows = with_values(batch, "event_ts").select(
             "emoji_type", event_minute(), second, "received_at"
         )
-        # The totals so far have no second, and so come first.
-        seconds = totals.read(before=batch_id).unionByName(
-            rows.groupBy(*_WINDOW, "second").count(), allowMissingColumns=True
-        )
-        with cached(seconds):
-            alerts.write(_new_alerts(rows, seconds, threshold), batch_id)
-            totals.replace(seconds.groupBy(*_WINDOW).agg(F.sum("count").alias("count")), batch_id)
+        with cached(rows.groupBy(*_WINDOW, "second").count()) as new:
+            # The totals so far have no second, and so come first.
+            earlier = _totals_of(totals.read(before=batch_id), new)
+            with cached(earlier.unionByName(new, allowMissingColumns=True)) as seconds:
+                alerts.write(_new_alerts(rows, seconds, threshold), batch_id)
+                totals.write(seconds.groupBy(*_WINDOW).agg(F.sum("count").alias("count")), batch_id)
 
     return run.start(spark, reactions.writeStream.foreachBatch(advance))

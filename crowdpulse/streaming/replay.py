@@ -15,7 +15,9 @@ from crowdpulse.streaming.runtime import Run, catch_up
 
 
 def replay(
-    histories: Sequence[tuple[DataFrame, str]], period: int, start: Callable[..., StreamingQuery]
+    histories: Sequence[tuple[DataFrame, str]],
+    period: int,
+    start: Callable[..., StreamingQuery | list[StreamingQuery]],
 ) -> None:
     """Run `start(*streams, run=...)` over tables, each given with its column of arrival times.
 
@@ -34,11 +36,15 @@ def replay(
         streams.append(spark.readStream.schema(rows.schema).parquet(pattern))
     numbers = sorted(int(name.partition("=")[2]) for name in work.find("waiting/period=*"))
 
-    query = start(*streams, run=Run(work / "checkpoint", refresh=0))
+    started = start(*streams, run=Run(work / "checkpoint", refresh=0))
+    first, *later = stages = started if isinstance(started, list) else [started]
     try:
         for number in numbers:
             work.move(f"waiting/period={number}", f"played/{number}")
-            catch_up(query)
+            catch_up(first)
+        for stage in later:
+            catch_up(stage)
     finally:
-        query.stop()
+        for stage in stages:
+            stage.stop()
     work.remove("played")

@@ -1,29 +1,28 @@
-"""How streaming jobs start and stop, and how they carry rows from batch to batch."""
+"""How streaming jobs start and stop, and how far their inputs have come."""
 
 from __future__ import annotations
 
 import logging
-import math
 import threading
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crowdpulse.functions.times import as_interval
+from crowdpulse.functions.times import FOREVER, as_interval
 from crowdpulse.operators.counting import REFRESH_INTERVAL
 from crowdpulse.sources.files import Folder
-from crowdpulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 _STARTING = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State with a key per user, connection or event outgrows the heap, so it is kept on disk.
+# State that is never freed outgrows the heap, so it is kept on disk.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,14 +60,17 @@ class Run:
         spark: SparkSession,
         writer: DataStreamWriter,
         defaults: Mapping[str, str] | None = None,
-        few_keys: bool = False,
+        appends_to: str | None = None,
     ) -> StreamingQuery:
         """Start a query. `defaults` apply to it alone, and only where the session sets nothing.
 
-        Every state partition is committed in every batch. So there is one per core unless the
-        session says otherwise, and one per four cores for state with `few_keys`, like minute
-        counts.
+        The state has as many partitions as the session's shuffles, or one per core if that is not
+        set. `appends_to` names the folder of a file sink, which would silently skip the batch
+        numbers that it has had from another checkpoint.
         """
+        if appends_to and not Folder(spark, self.checkpoint).find("offsets/[0-9]*"):
+            if Folder(spark, appends_to).find("_spark_metadata/[0-9]*"):
+                raise ValueError(f"{appends_to} belongs to another stream; use its checkpoint.")
         if self.refresh is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -78,13 +80,22 @@ class Run:
             wanted |= _MOUNTED_CHECKPOINT
         settings = {name: wanted[name] for name in wanted if spark.conf.get(name, None) is None}
         cores = spark.sparkContext.defaultParallelism
-        partitions = int(spark.conf.get(_PARTITIONS, None) or cores)
-        if few_keys:
-            partitions = min(partitions, math.ceil(cores / 4))
-        settings[_PARTITIONS] = str(partitions)
+        settings[_PARTITIONS] = spark.conf.get(_PARTITIONS, None) or str(cores)
         with _STARTING, _changed_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def chain(
+        self, first: StreamingQuery, start_next: Callable[[], StreamingQuery]
+    ) -> list[StreamingQuery]:
+        """Start a stage that reads what `first` writes: beside it, or after it if it will end."""
+        try:
+            if self.refresh is None:
+                finish(first)
+            return [first, start_next()]
+        except BaseException:
+            first.stop()
+            raise
+
 
 @contextmanager
 def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -154,27 +165,19 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
     return after
 
 
-class Ledger:
-    """The stored output of a job that settles some rows in each batch and carries the rest over.
+def progress_marks(
+    stored: DataFrame, batch: DataFrame, is_first: Column, lateness: int
+) -> tuple[tuple[int, int], tuple[int, int]]:
+    """The times before which each of two streams has delivered all: without a batch, and with it.
 
-    Spark's keyed state would send all of a busy key to one task. Carried rows are a table instead,
-    which the next batch processes with its own rows and with any batch operator.
+    Rows have their time in `at`, and `is_first` tells the streams apart. `stored` must still hold
+    the newest row of each stream.
     """
-
-    def __init__(self, spark: SparkSession, path: str, settled_schema: str, carried_schema: str):
-        self._settled = VersionedTable(spark, f"{path}/settled", settled_schema)
-        self._carried = VersionedTable(spark, f"{path}/carried", carried_schema)
-
-    def carried_into(self, batch_id: int) -> DataFrame:
-        """The rows that the batch before left open."""
-        return self._carried.read(before=batch_id)
-
-    def commit(self, settled: DataFrame, carried: DataFrame, batch_id: int) -> None:
-        """Append the settled rows and replace the carried ones."""
-        self._settled.write(settled, batch_id)
-        self._carried.replace(carried, batch_id)
-
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """The settled and the carried rows as of the last batch that wrote both."""
-        following = self._carried.next_version()
-        return self._settled.read(before=following), self._carried.read(before=following)
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+    newest = (
+        F.max(F.when(included & side, F.col("at")))
+        for included in (F.col("is_stored"), F.lit(True))
+        for side in (is_first, ~is_first)
+    )
+    marks = [-FOREVER if at is None else at - lateness for at in rows.agg(*newest).first()]
+    return tuple(marks[:2]), tuple(marks[2:])

@@ -15,7 +15,8 @@ from crowdpulse.operators.counting import ALLOWED_LATENESS
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.idleness import IDLE_TIMEOUT
 from crowdpulse.primitives.intervals import with_session
-from crowdpulse.streaming.runtime import Ledger, Run, cached
+from crowdpulse.sources.versioned import VersionedTable
+from crowdpulse.streaming.runtime import Run, cached
 
 _SESSIONS = """
     user_id string, session_start timestamp, session_end timestamp,
@@ -24,6 +25,14 @@ _SESSIONS = """
 _PARTS = "user_id string, emoji_type string, first_at long, last_at long, events long, end long"
 
 
+def _tables(spark: SparkSession, path: str) -> tuple[VersionedTable, VersionedTable]:
+    """The sessions that have ended, and the parts of those that are open."""
+    return (
+        VersionedTable(spark, f"{path}/settled", _SESSIONS),
+        VersionedTable(spark, f"{path}/carried", _PARTS),
+    )
+
+
 def _extend(open_parts: DataFrame, reactions: DataFrame, gap: int) -> DataFrame:
     """The parts of the open sessions as new reactions continue them, and of new sessions."""
     at = F.unix_micros("received_at")
@@ -73,18 +82,20 @@ def start_sender_sessions(
     Arrivals may be out of order across batches by up to `lateness`.
     """
     spark = reactions.sparkSession
-    ledger = Ledger(spark, output, _SESSIONS, _PARTS)
+    ended, still_open = _tables(spark, output)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(_extend(ledger.carried_into(batch_id), batch, gap)) as parts:
+        with cached(_extend(still_open.read(before=batch_id), batch, gap)) as parts:
             now = parts.agg(F.max("last_at")).first()[0]
             is_over = F.col("end") + lateness < F.lit(now)
-            ledger.commit(_whole_sessions(parts.where(is_over)), parts.where(~is_over), batch_id)
+            ended.write(_whole_sessions(parts.where(is_over)), batch_id)
+            still_open.replace(parts.where(~is_over), batch_id)
 
     return run.start(spark, reactions.writeStream.foreachBatch(advance))
 
 
 def read_sender_sessions(spark: SparkSession, path: str) -> DataFrame:
     """All sessions so far, those that are still open included."""
-    closed, open_parts = Ledger(spark, path, _SESSIONS, _PARTS).read()
-    return closed.unionByName(_whole_sessions(open_parts))
+    ended, still_open = _tables(spark, path)
+    following = still_open.next_version()
+    return ended.read(following).unionByName(_whole_sessions(still_open.read(following)))

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from crowdpulse import cli
-from crowdpulse.jobs.feed_store import feeds_table
+from crowdpulse.jobs.feed_store import read_feeds
 from crowdpulse.plans.counts import SCALED_COUNTS_SQL
 from crowdpulse.plans.feeds import USER_FEED_SQL
 from crowdpulse.plans.streams import STREAM_FAN_OUT_SQL
 from crowdpulse.sources.tables import table_path
+from crowdpulse.streaming.consumers import read_followed
 from crowdpulse.streaming.counting import counts_table
 from crowdpulse.streaming.delivery import deliveries_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -70,7 +71,7 @@ def test_feeds(spark, run, awkward_dir):
         clusters="fanout_clusters",
         feed_requests="feed_requests",
     )
-    assert_matches_sql(feeds_table(spark, output).read(), awkward_dir, USER_FEED_SQL)
+    assert_matches_sql(read_feeds(spark, output), awkward_dir, USER_FEED_SQL)
 
 
 @pytest.mark.parametrize(
@@ -82,6 +83,7 @@ def test_feeds(spark, run, awkward_dir):
             {"connection_log": "connection_log", "clusters": "fanout_clusters"},
         ),
         (["publish-latency", "--once"], {"requests": "submissions", "source": "topic_records"}),
+        (["merge-loads", "--through=2025-03-08"], {"reactions": "reactions"}),
         (["backfill"], {"source": "topic_records", "runs": "consumer_runs"}),
         (["merge-log"], {"subscriptions": "subscriptions", "connection_log": "connection_log"}),
     ],
@@ -90,6 +92,12 @@ def test_jobs_with_other_kinds_of_input_store_a_result(run, words, tables):
     assert list(Path(run(*words, **tables)).rglob("_commits/[0-9]*"))
 
 
+@pytest.mark.parametrize(("start", "is_empty"), [("oldest", False), ("latest", True)])
+def test_a_consumer_joins_where_it_is_told_to(spark, run, start, is_empty):
+    output = run("follow", "--once", f"--start={start}", source="topic_records")
+    assert read_followed(spark, output).isEmpty() == is_empty
+
+
 def test_counts_can_be_printed_instead_of_stored(spark, awkward_dir, tmp_path):
     source = table_path(awkward_dir, "topic_records")
     cli.main(

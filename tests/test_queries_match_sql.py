@@ -26,9 +26,11 @@ SIZE_DEPENDENT = [
     "hops_to_known_automation",
     "idle_sessions",
     "mass_disconnects",
+    "purge_automated_senders",
     "reactions_by_sender_cluster",
     "stream_fan_out",
     "stream_threshold_alerts",
+    "subscriber_deliveries",
     "topic_scan_from_latest",
     "user_feed",
 ]

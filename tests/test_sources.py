@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdpulse import session
+from crowdpulse.operators.topic import offset_gaps
 from crowdpulse.sources import topics
 from crowdpulse.sources.submission_files import read_submission_files, write_submission_files
 from tests.compare import assert_rows, rows_of
@@ -45,6 +46,7 @@ def test_a_location_selects_the_broker_and_options_override_defaults():
     }
     rewound = topics.open_broker("kafka://a:9092").from_oldest()
     assert rewound.settings(startingOffsets="latest")["startingOffsets"] == "earliest"
+    assert rewound.since(1_500_001).settings()["startingTimestamp"] == "1501"
     assert topics.open_broker("hdfs:///topics") == topics.FolderBroker("hdfs:///topics")
 
 
@@ -55,13 +57,24 @@ def test_publishing_twice_to_a_folder_keeps_offsets_unique_and_topics_apart(spar
     )
     broker.publish(messages)
     broker.publish(messages)
-    records = rows_of(broker.read(spark, "a").select("record_offset", "record_value"))
-    assert len(dict(records)) == 4 and {value for _, value in records} == {b"1"}
+    records = broker.read(spark, "a").select("record_partition", "record_offset", "record_value")
+    assert [value for *_, value in set(rows_of(records))] == [b"1"] * 4
+
+
+def test_a_topic_published_by_many_tasks_has_no_offset_gaps(spark, tmp_path):
+    broker = topics.FolderBroker(str(tmp_path))
+    columns = "if(id % 7 = 0, 'other', 'a') AS topic", "string(id) AS payload", "NULL AS headers"
+    broker.publish(spark.range(0, 700, 1, 4).selectExpr(*columns))
+    records = broker.read(spark, "a")
+    assert offset_gaps(records).isEmpty()
+    ends = records.groupBy("record_partition").agg(F.min("record_offset"), F.max("record_offset"))
+    assert_rows(ends.drop("record_partition"), [(0, 149)] * 4)
 
 
 def test_every_line_comes_back_whole(spark, tmp_path):
     # These damaged bodies are made up for the test.
     bodies = ["", " ", "a\r\nb", "\ufeff{}", "x\u2028y\x00", "ü" * 300_000, "same", "same", None]
+    bodies += ["\ufeff", "\ufeff\ufeff{}"]
     requests = frame(
         spark, "submissions", [(n, at(100 * n), body) for n, body in enumerate(bodies)]
     )

@@ -1,15 +1,16 @@
 """Stored tables and the batch jobs that maintain them survive stops and reruns."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from crowdpulse.jobs import count_tables, feed_store, subscriptions
+from crowdpulse.jobs import count_tables, feed_store, purge, subscriptions
 from crowdpulse.jobs.archive import archive_records, archive_summary, quarantine_table
-from crowdpulse.plans.counts import UPSERT_MINUTE_COUNTS_SQL
+from crowdpulse.plans.counts import PURGE_AUTOMATED_SENDERS_SQL, UPSERT_MINUTE_COUNTS_SQL
 from crowdpulse.plans.feeds import USER_FEED_SQL
 from crowdpulse.plans.streams import STREAM_SCALED_COUNTS_SQL
 from crowdpulse.plans.topic import ARCHIVE_TOPIC_SQL
@@ -39,7 +40,18 @@ def test_upserts_replace_by_key_through_compaction(spark, tmp_path):
     table.write(_pairs(spark, ("c", 4)), 3)
     assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 4), (None, 2)])
     assert_rows(table.read(before=2), [("a", 1), ("b", 2), (None, 2)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_a_long_run_of_appends_leaves_few_folders_and_drops_expired_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, compact_every=3, keep_versions=2)
+    for version in range(40):
+        rows = _pairs(spark, ("kept", version), ("passing", version))
+        table.write(rows, version, retain=F.col("key") == "kept")
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 7
+        assert len(list(tmp_path.glob("commit=*"))) <= 10
+    reopened = VersionedTable(spark, str(tmp_path), PAIRS)
+    assert_rows(reopened.read(), [*(("kept", version) for version in range(40)), ("passing", 39)])
 
 
 def test_a_repeated_version_changes_nothing_and_an_older_one_is_refused(spark, tmp_path):
@@ -65,7 +77,7 @@ def test_compacting_changes_no_row_even_if_the_last_batch_is_then_retried(spark,
 
 def test_a_writer_removes_only_old_snapshots_of_its_own(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), PAIRS).replace(_pairs(spark, ("a", 0)), 0)
-    table = VersionedTable(spark, str(tmp_path), PAIRS, keep_snapshots=2)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, keep_versions=2)
     for version in (1, 2, 3):
         table.replace(_pairs(spark, ("a", version)), version)
     assert table.versions() == [0, 2, 3]
@@ -112,6 +124,42 @@ def test_loads_resume_after_a_stop_within_one(spark, awkward_dir, tmp_path, monk
         count_tables.merge_loads(frame(spark, "reactions", [("a", "👍", at(0), at(-1e6))]), path)
 
 
+def test_a_day_that_is_still_open_is_merged_only_once_it_is_over(spark, tmp_path):
+    arrivals = [("ann", "👍", at(0), at(seconds)) for seconds in (0, 200, 300)]
+    for known, through in [(arrivals[:2], date(2025, 3, 8)), (arrivals, date(2025, 3, 9))]:
+        merged = count_tables.merge_loads(frame(spark, "reactions", known), str(tmp_path), through)
+        assert merged == [through]
+    stored = count_tables.loaded_counts_table(spark, str(tmp_path)).read()
+    assert_rows(stored.select("event_count", "loads"), [(3, 2)])
+
+
+def test_a_purge_that_stopped_is_completed_and_another_writes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    reactions, labels = read_tables(spark, awkward_dir, "reactions", "sender_labels")
+    path, commit = str(tmp_path), Folder.touch
+    purge.store_history(reactions, path)
+
+    def fail_on_the_counts(folder, name):
+        if folder.path.endswith("counts"):
+            raise OSError("stopped")
+        commit(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "touch", fail_on_the_counts)
+        purge.purge_automated(labels, path)
+    purge.purge_automated(labels, path)
+    files = set(tmp_path.rglob("*"))
+    assert purge.purge_automated(labels, path).isEmpty() and set(tmp_path.rglob("*")) == files
+
+    left = f"SELECT * EXCLUDE (removed_count) FROM ({PURGE_AUTOMATED_SENDERS_SQL})"
+    counts = purge.history_counts_table(spark, path).read()
+    assert_matches_sql(counts, awkward_dir, f"{left} WHERE event_count > 0")
+    programs = {user for user, is_automated in rows_of(labels) if is_automated}
+    human = [row for row in rows_of(reactions) if row[0] not in programs]
+    assert_rows(purge.history_table(spark, path).read(), human)
+
+
 def test_repairing_downtime_twice_equals_a_full_recount(spark, awkward_dir, tmp_path):
     inputs = *read_tables(spark, awkward_dir, "topic_records", "consumer_runs"), str(tmp_path)
     count_tables.store_seen_counts(*inputs)
@@ -131,10 +179,14 @@ def test_applying_the_connection_log_again_changes_nothing(spark, awkward_dir, t
     assert_rows(table.read(), [(*row, "unchanged") for row in once])
 
 
-def test_feeds_are_the_same_after_a_rerun_and_read_in_time_order(spark, awkward_dir, tmp_path):
+def test_feeds_survive_a_rerun_and_are_read_in_order_from_one_folder(
+    spark, awkward_dir, tmp_path, capsys
+):
     tables = "topic_records", "monitor_subscriptions", "fanout_clusters", "feed_requests"
     for _ in range(2):
         feed_store.write_feeds(*read_tables(spark, awkward_dir, *tables), str(tmp_path))
     expected = f"FROM ({USER_FEED_SQL}) WHERE recipient = 'wall' ORDER BY line_at, kind, line"
-    lines = rows_of(feed_store.read_feed(spark, str(tmp_path), "wall"))
-    assert lines == sql_rows(awkward_dir, expected)
+    feed = feed_store.read_feed(spark, str(tmp_path), "wall")
+    assert rows_of(feed) == sql_rows(awkward_dir, expected)
+    feed.explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(shelf#\d+ = \d+\)", capsys.readouterr().out)

@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and crashes."""
 
+import logging
 import random
 import time
 from functools import partial
@@ -8,11 +9,21 @@ from pathlib import Path
 import pytest
 
 from crowdpulse.jobs import subscriptions
+from crowdpulse.operators.topic import offset_gaps
 from crowdpulse.plans import streams
 from crowdpulse.plans.ingest import VALIDATE_SUBMISSIONS_SQL
 from crowdpulse.sources.tables import SCHEMAS, read_table, read_tables, stream_parquet
 from crowdpulse.sources.topics import FolderBroker
-from crowdpulse.streaming import counting, delivery, first_seen, ingest, monitoring, sessions
+from crowdpulse.streaming import (
+    consumers,
+    counting,
+    delivery,
+    first_seen,
+    ingest,
+    monitoring,
+    service,
+    sessions,
+)
 from crowdpulse.streaming.runtime import Run, catch_up, finish
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.tables import CLUSTERS, arrive, at, awkward_tables, event, frame, record
@@ -63,10 +74,12 @@ def _between(table, column, start, end):
     return [row for row in TABLES[table] if at(start) <= row[column] < at(end)]
 
 
-def test_ingest_accounts_for_every_request_once(spark, job, awkward_dir):
-    broker, reported = FolderBroker(job.output), []
+def test_ingest_accounts_for_every_request_once(spark, job, awkward_dir, caplog):
+    broker, reported = FolderBroker(str(job.folder / "topics")), []
+    start = partial(ingest.start_ingest, broker=broker, output=job.output)
     for half in _halves("submissions"):
-        query = job.feed(partial(ingest.start_ingest, broker=broker), submissions=half)
+        with caplog.at_level(logging.INFO, "crowdpulse"):
+            query, _ = job.feed(start, submissions=half)
         reported.append(query.lastProgress.observedMetrics[ingest.INGEST_METRICS]["published"])
 
     verdicts = sql_rows(awkward_dir, VALIDATE_SUBMISSIONS_SQL)
@@ -82,8 +95,73 @@ def test_ingest_accounts_for_every_request_once(spark, job, awkward_dir):
             if status != "accepted"
         ],
     )
-    report = ingest.published_per_batch(spark, broker).drop("batch_time")
+    report = ingest.read_reports(spark, job.output).select("published", "running_total")
     assert_rows(report, [(reported[0], reported[0]), (reported[1], sum(reported))])
+    assert f"; {sum(reported)} records so far" in caplog.text
+    assert offset_gaps(broker.read(spark)).isEmpty()
+
+
+def test_a_consumer_joins_at_the_end_and_resumes_where_it_stopped(spark, job):
+    topic = job.folder / "topic"
+    broker = FolderBroker(str(topic))
+    for published in ([record(5, "old", 10)], [record(1, b"\xff", 11)], [record(9, None, 12)]):
+        arrive(topic, "topic_records", published)
+        records = consumers.attach(spark, broker, job.run)
+        job.feed(partial(consumers.start_following, records, job.output))
+    followed = consumers.read_followed(spark, job.output)
+    assert_rows(followed, [record(1, b"\xff", 11), record(9, None, 12)])
+
+
+@pytest.mark.parametrize("start", [counting.start_counting, consumers.start_following])
+def test_a_new_checkpoint_on_a_used_output_is_refused(job, start):
+    job.feed(partial(start, output=job.output), topic_records=[record(0, event("a", "👍", 0), 0)])
+    with pytest.raises(Exception, match="belongs to another stream"):
+        finish(start(job.stream("topic_records"), job.output, job.run.stage("new")))
+
+
+def test_the_counting_state_is_on_disk_in_the_sessions_partitions(job, settings):
+    settings("spark.sql.shuffle.partitions", "5")
+    start = partial(counting.start_counting, output=job.output)
+    query = job.feed(start, topic_records=[record(0, event("ann", "👍", 0), 0)])
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 5 and "rocksdbGetCount" in state.customMetrics
+
+
+def test_delivery_tallies_when_either_stream_runs_ahead(spark, job, awkward_dir):
+    clusters = read_table(spark, awkward_dir, "fanout_clusters")
+    start = partial(service.start_delivery_service, clusters=clusters, output=job.output)
+    for entries, records in [
+        ((-1e6, 300), (-1e6, 130)),
+        ((300, 340), (130, 1e6)),
+        ((340, 1e6), (0, 0)),
+    ]:
+        job.feed(
+            start,
+            connection_log=_between("connection_log", 3, *entries),
+            topic_records=_between("topic_records", 5, *records),
+        )
+    result = service.read_delivery_tallies(spark, job.output)
+    assert_matches_sql(result, awkward_dir, streams.STREAM_DELIVERY_SERVICE_SQL)
+
+
+def _rows_of_last_commit(spark, table):
+    return spark.read.parquet(str(max(Path(table).glob("commit=*")))).count()
+
+
+def test_a_small_batch_writes_only_the_alert_totals_that_it_changes(spark, job):
+    start = partial(monitoring.start_threshold_alerts, output=job.output, threshold=1)
+    job.feed(start, reactions=[("ann", None, at(60 * minute), at(0)) for minute in range(50)])
+    job.feed(start, reactions=[("bob", None, at(61), at(1))])
+    assert _rows_of_last_commit(spark, f"{job.output}/totals") == 1
+    assert_rows(monitoring.alerts_table(spark, job.output).read(), [(None, at(60), at(1), 2)])
+
+
+def test_records_that_wait_for_quiet_requests_are_written_once(spark, job):
+    start = partial(monitoring.start_publish_latency, output=job.output)
+    records = [record(n, event("ann", "👍", n), 100 * n) for n in range(51)]
+    job.feed(start, submissions=[], topic_records=records[:50])
+    job.feed(start, submissions=[], topic_records=records[50:])
+    assert _rows_of_last_commit(spark, f"{job.output}/carried") == 1
 
 
 def test_ingest_and_counting_resume_together(spark, job, awkward_dir, tmp_path):
