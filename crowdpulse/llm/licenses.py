@@ -18,9 +18,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.columns import indexes, let, total, with_fields
+from crowdpulse.llm.columns import indexes, total, with_fields
 from crowdpulse.llm.license_templates import TEMPLATES, Template
 from crowdpulse.llm.text import PLAIN_WORD, ascii_lower, text_of, words
+from crowdpulse.primitives.columns import let
 
 MOST_TEMPLATE_WORDS = 100_000
 
@@ -126,7 +127,7 @@ def _compared(file_words: Column, vote: Column, entries: Column) -> Column:
         return F.struct(
             number.alias("template"),
             template["label"].alias("label"),
-            F.greatest(start, F.lit(0)).alias("first_word"),
+            start.alias("first_word"),
             F.when(complete, share).otherwise(0.0).alias("score"),
             template["drift"].alias("drift"),
         )
@@ -147,8 +148,11 @@ def _best_of_neighbours(matches: Column, drift: int) -> Column:
         nearby = F.slice(matches, F.greatest(at - 2 * drift, F.lit(0)) + 1, 4 * drift + 1)
         return ~F.exists(nearby, beats)
 
-    best = F.array_distinct(F.filter(matches, is_best))
-    return F.transform(best, lambda match: match.dropFields("drift"))
+    def shown(match: Column) -> Column:
+        first_word = F.greatest(match["first_word"], F.lit(0))
+        return match.withField("first_word", first_word).dropFields("drift")
+
+    return F.transform(F.filter(matches, is_best), shown)
 
 
 def scan_licenses(
