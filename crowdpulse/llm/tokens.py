@@ -9,7 +9,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
