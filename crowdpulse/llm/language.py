@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 SUBWORDS = Subwords(r"[^\x00-\x60\x7B-\x7F]+", shortest=1, longest=4, padding=200)
 
 _CALIBRATION_EVERY = 5
+_BETTER_THAN_CHANCE = 0.1
+_EXCERPTS = 2
 _EXCERPT_WORDS = (1, 2, 4, 8, 16)
 _TEMPERATURES = np.geomspace(1 / 8, 8, 49)
 
@@ -39,7 +41,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    max_error: float = 0.01,
+    max_error: float = 0.05,
     max_rows: int = 4000,
     max_bytes: int = 8 * 2**20,
     subwords: Subwords = SUBWORDS,
@@ -48,7 +50,8 @@ def train_language_model(
 
     It learns from a balanced sample of at most `max_rows` texts and `max_bytes`. A fifth of each
     language is set aside to find the temperature at which scores are probabilities, and the least
-    score above which at most `max_error` of the accepted texts are wrong.
+    score above which at most `max_error` of the accepted documents are wrong. In any case a text
+    is rejected if its language is more likely wrong than right, or hardly better than a guess.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
@@ -62,25 +65,27 @@ def train_language_model(
     # Without a bias, a text of unknown subwords is equally likely in all languages, and rejected.
     classifier = fit_classifier(subwords, texts, truth, len(languages), learn_bias=False, epochs=5)
 
-    temperature, threshold = 1.0, (1 + 1 / len(languages)) / 2
+    temperature, threshold = 1.0, float(np.clip(1 / len(languages) + _BETTER_THAN_CHANCE, 0.5, 1))
     if aside.any():
         texts, truth = _with_excerpts(sample.texts.filter(aside), sample.labels[aside])
         logits = np.vstack([classifier.logits(shard) for shard in shards(texts, SHARD_BYTES)])
         temperature = _best_temperature(logits, truth)
-        threshold = max(threshold, _least_safe_score(logits / temperature, truth, max_error))
+        whole = slice(None, None, 1 + _EXCERPTS)
+        safe = _least_safe_score(logits[whole] / temperature, truth[whole], max_error)
+        threshold = max(threshold, safe)
     return LanguageModel(languages, classifier, temperature, threshold)
 
 
 def _with_excerpts(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each whole text and two short excerpts: long texts alone are too easy to learn doubt from."""
+    """Each whole text, then short excerpts: long texts alone are too easy to learn doubt from."""
     random, examples = np.random.default_rng(0), []
     for text in texts.to_pylist():
         words = text.split()
         examples.append(text)
-        for size in random.choice(_EXCERPT_WORDS, 2):
+        for size in random.choice(_EXCERPT_WORDS, _EXCERPTS):
             first = random.integers(max(len(words) - size, 0) + 1)
             examples.append(" ".join(words[first : first + size]))
-    return pa.array(examples, pa.string()), np.repeat(labels, 3)
+    return pa.array(examples, pa.string()), np.repeat(labels, 1 + _EXCERPTS)
 
 
 def _best_temperature(logits: np.ndarray, truth: np.ndarray) -> float:

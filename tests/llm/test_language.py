@@ -34,6 +34,16 @@ def test_an_unknown_script_gets_a_guess_but_is_rejected(spark, model):
     assert all(row.lang_pred in SYLLABLES and row.rejected and row.score < 0.5 for row in rows)
 
 
+def test_foreign_quotations_in_a_corpus_do_not_get_its_documents_rejected(spark):
+    draw = random.Random(4)
+    quoting = [
+        (n, f"{text} {prose(draw, 20, draw.choice([*SYLLABLES]))}", language)
+        for n, text, language in _corpus(5, 300, 80)
+    ]
+    docs = table(spark, LABELLED, quoting + _corpus(6, 30, 5))
+    assert keep_identified(docs, train_language_model(docs)).count() == 330
+
+
 def test_scores_are_probabilities_where_languages_overlap(spark):
     draw = random.Random(3)
 
