@@ -30,7 +30,7 @@ def fullest_bin(stock: Mapping[int, int], capacity: int) -> Counter[int]:
     longest = max(stock)
     room = capacity - longest
     sums, within, steps = 1, (2 << room) - 1, []
-    for length in sorted((length for length in stock if length <= room), reverse=True):
+    for length in (length for length in range(min(room, longest), 0, -1) if length in stock):
         copies, bundle = min(stock[length] - (length == longest), room // length), 1
         # Bundles of 1, 2, 4, ... copies can make up any number of them.
         while copies and not sums >> room:
