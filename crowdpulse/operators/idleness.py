@@ -24,7 +24,7 @@ from crowdpulse.primitives.intervals import (
 )
 from crowdpulse.primitives.joins import lookup_join
 from crowdpulse.primitives.running import Running, with_running
-from crowdpulse.primitives.timeline import with_events_before, with_events_within
+from crowdpulse.primitives.timeline import bundled, with_events_before
 from crowdpulse.session import materialize
 
 # How long a feed waits for its next line.
@@ -48,26 +48,15 @@ def _silences(events: DataFrame, timeout: int) -> DataFrame:
     )
 
 
-def _cut_after_silences(spans: DataFrame, silences: DataFrame) -> DataFrame:
-    """Cut recipients' spans where a silence ends, so that no piece has one between two events."""
-    in_order = Window.orderBy("end")
-    periods = materialize(
-        silences.select(
-            F.row_number().over(in_order).alias("number"),
-            F.lag("end").over(in_order).alias("begin"),
-            F.col("end").alias("at"),
-        )
-    )
-    probes = spans.withColumn("at", F.explode(F.array(F.col("start") + 1, "end")))
-    touched = F.sequence(F.min("events_before") + 1, F.max("events_before") + 1)
-    pieces = (
-        with_events_before(probes, periods)
-        .groupBy("recipient", "start", "end")
-        .agg(touched.alias("number"))
-        .withColumn("number", F.explode("number"))
-    )
-    return lookup_join(pieces, periods, "number").select(
-        "recipient", F.greatest("start", "begin").alias("start"), F.least("end", "at").alias("end")
+def _spells(events: DataFrame, timeout: int) -> DataFrame:
+    """The stretches of events between silences, each with its `number` and the events `through` it.
+
+    As with the silences, one row per slot of the calendar is all that is put in order.
+    """
+    at, in_order = F.col("at"), Window.orderBy("first_at")
+    single = events.select(at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("events"))
+    return sessions(single, [], timeout).withColumns(
+        {"number": F.row_number().over(in_order), "through": F.sum("events").over(in_order)}
     )
 
 
@@ -75,14 +64,42 @@ def _delivery_runs(reactions: DataFrame, subscriptions: DataFrame, timeout: int)
     """Each recipient's deliveries as runs without an idle pause: `first_at`, `last_at`, `events`.
 
     Everybody who is connected gets the same reactions. So a connected recipient is idle only when
-    the whole audience is silent, and single deliveries need not be listed.
+    the whole audience is silent, and single deliveries need not be listed: a stay's first and last
+    delivery tell which spells of traffic it overlaps.
     """
     events = arrivals(reactions)
     connections = live_intervals(with_values(subscriptions, "recipient"))
     connected = materialize(disjoint_parts(connections, ["recipient"]))
-    pieces = _cut_after_silences(connected, _silences(events, timeout))
-    runs = with_events_within(materialize(pieces), events).where(F.col("events") > 0)
-    return runs.select("recipient", "first_at", "last_at", "events")
+    spells = materialize(_spells(events, timeout))
+
+    ends = connected.select("*", F.posexplode(F.array("start", "end")).alias("side", "at"))
+    inner = F.when(F.col("side") == 0, F.col("next_at")).otherwise(F.col("previous_at"))
+    outermost = with_events_before(ends, bundled(events, ends)).where(
+        inner.between(F.col("start"), F.col("end") - 1)
+    )
+    deliveries = outermost.select(
+        "recipient", F.col("start").alias("span"), "events_before", inner.alias("at")
+    ).withColumn("instant", F.timestamp_micros("at"))
+    extents = spells.selectExpr("number", "first_at AS start", "last_at + 1 AS end")
+    touched = (
+        interval_join(deliveries, "instant", extents, span=(-FOREVER, FOREVER))
+        .groupBy("recipient", "span")
+        .agg(
+            F.min("at").alias("earliest"),
+            F.max("at").alias("latest"),
+            F.min("events_before").alias("skipped"),
+            F.max("events_before").alias("reached"),
+            F.sequence(F.min("number"), F.max("number")).alias("number"),
+        )
+        .withColumn("number", F.explode("number"))
+    )
+    skipped = F.greatest("skipped", F.col("through") - F.col("events"))
+    return lookup_join(touched, spells, "number").select(
+        "recipient",
+        F.greatest("earliest", "first_at").alias("first_at"),
+        F.least("latest", "last_at").alias("last_at"),
+        (F.least("reached", "through") - skipped).alias("events"),
+    )
 
 
 def idle_sessions(

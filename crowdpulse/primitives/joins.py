@@ -106,15 +106,18 @@ class Lanes:
         return F.when(key_hash.isin(self.hot_hashes), self.count).otherwise(1)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", most_bytes: int | None = None
+) -> DataFrame:
     """Join a large, possibly skewed table to one with a row per key; `how` is inner or a left join.
 
     A lookup that measures small is broadcast, so the facts are not shuffled. Otherwise the hot keys
     are split. Adaptive execution cannot be left to do that, since it does not split a join whose
-    partitioning a following aggregate on the same key relies on.
+    partitioning a following aggregate on the same key relies on. An upper bound on the lookup's
+    size, `most_bytes`, spares the measuring if it is low enough.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    is_small = most_bytes is not None and most_bytes <= broadcast_limit(facts.sparkSession)
+    if is_small or fits_broadcast(lookup := materialize(lookup)):
         return facts.join(F.broadcast(lookup), key, how)
     lanes = Lanes.measure(facts, key)
     copies = lanes.copy(lookup).hint("merge")

@@ -23,6 +23,7 @@ from crowdpulse.session import materialize
 _CELL_BITS = range(6, 37, 2)
 _SLICE_BITS = 6
 _PROBES_PER_CELL = 3
+_MARK_BYTES = 32
 
 
 def _salted(probes: DataFrame) -> DataFrame:
@@ -34,13 +35,16 @@ def _salted(probes: DataFrame) -> DataFrame:
     return probes.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), F.lit(salts)))
 
 
-def _cell_bits(probes: DataFrame, keys: Sequence[str]) -> int:
-    """The widest cells that hold only a few of the probes' instants each, on average."""
+def _cell_bits(probes: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The widest cells that hold only a few of the probes' instants each, and the probes' count."""
     widths = probes.withColumn("bits", F.explode(F.lit([0, *_CELL_BITS])))
     cell = F.xxhash64(*keys, F.call_function("shiftright", F.col("at"), F.col("bits")))
-    cells = F.hll_sketch_estimate(F.hll_sketch_agg(cell))
-    taken = dict(widths.groupBy("bits").agg(cells).collect())
-    return max([_SLICE_BITS, *(n for n in taken if taken[0] <= _PROBES_PER_CELL * taken[n])])
+    cells = F.hll_sketch_estimate(F.hll_sketch_agg(cell)).alias("cells")
+    if not (grids := sorted(widths.groupBy("bits").agg(cells, F.count("*")).collect())):
+        return _SLICE_BITS, 0
+    _, instants, count = grids[0]
+    sparse = (grid.bits for grid in grids if instants <= _PROBES_PER_CELL * grid.cells)
+    return max(_SLICE_BITS, *sparse), count
 
 
 def bundled(events: DataFrame, probes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +54,7 @@ def bundled(events: DataFrame, probes: DataFrame, keys: Sequence[str] = ()) -> D
     kept; the events between two marked slices are combined before they are shuffled and sorted.
     """
     probes = probes.select(*(F.col(key).cast(events.schema[key].dataType) for key in keys), "at")
-    bits, at = _cell_bits(probes, keys), F.col("at").cast("long")
+    (bits, count), at = _cell_bits(probes, keys), F.col("at").cast("long")
     cell = F.shiftright(at, bits)
     # Two cells with the same hash share their marks, which only makes their bundles smaller.
     address = F.xxhash64(*keys, cell).alias("_cell")
@@ -59,8 +63,9 @@ def bundled(events: DataFrame, probes: DataFrame, keys: Sequence[str] = ()) -> D
     marks = probes.groupBy(address).agg(F.bit_or(mark).alias("_marks"))
 
     onwards = F.call_function("shiftrightunsigned", F.zeroifnull("_marks"), number)
+    addressed = events.select(*keys, "at", address)
     return materialize(
-        lookup_join(events.select(*keys, "at", address), marks, "_cell", "left")
+        lookup_join(addressed, marks, "_cell", "left", count * _MARK_BYTES)
         .groupBy(*keys, cell, F.bit_count(onwards), F.when(onwards.bitwiseAND(1) == 1, at))
         .agg(F.min(at).alias("at"), F.max(at).alias("last_at"), F.count("*").alias("events"))
         .select(*keys, "at", "last_at", "events")
