@@ -31,6 +31,9 @@ def per_shard(text: Column, schema: str, compute: ShardFunction, size: int = SHA
         for columns in compute(shard for batch in batches for shard in shards(batch, size)):
             arrays = [_typed(column, field) for column, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # A worker outlives its task, and its allocators would keep the task's peak for good.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(run, result)(text)
 

@@ -18,7 +18,7 @@ from crowdpulse.llm.columns import spare_name, spread
 from crowdpulse.primitives.joins import shuffle_partitions
 from crowdpulse.session import materialize
 
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 64
 
 
 def fullest_bin(stock: Mapping[int, int], capacity: int) -> Counter[int]:

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.columns import indexes, let, spare_name, spread, total, with_fields
+from crowdpulse.llm.columns import indexes, spare_name, spread, total, with_fields
 from crowdpulse.llm.text import SPACED_WORD, text_of, words
+from crowdpulse.primitives.columns import let
 from crowdpulse.primitives.joins import lookup_join
 from crowdpulse.session import materialize
 

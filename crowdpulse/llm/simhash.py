@@ -1,6 +1,6 @@
 """Near-duplicate groups by SimHash (Charikar, 2002) and pigeonring filtering (Qin and Xiao, 2018).
 
-Copies collapse to one fingerprint before any search. The distinct fingerprints are shuffled once
+Copies collapse to one fingerprint before any search. The distinct fingerprints are shuffled twice
 per segment, each task reduces the links that it finds to a spanning forest, and the forests are
 joined into components. No step lists all pairs of a group.
 """
@@ -8,7 +8,7 @@ joined into components. No step lists all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
@@ -27,7 +27,6 @@ from crowdpulse.session import materialize
 _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
-_MOST_CELLS = 2**16
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -65,7 +64,7 @@ class Ring:
 
     By the pigeonring principle, two fingerprints within the distance have a segment from which on
     every chain of consecutive segments differs by no more than its proportional share of the
-    distance. That share is 0 bits for one segment, so the pair meets in that segment's bucket.
+    distance: 0 bits for one segment, 1 bit for two, and so on.
     """
 
     max_distance: int
@@ -110,10 +109,18 @@ class Ring:
             if all(count <= self.budget(length) for count, (length, _) in enumerate(spoilt, 1)):
                 yield np.uint64(whole - sum(mask for _, mask in spoilt))
 
-    def roots(self, prints: np.ndarray, start: int) -> np.ndarray:
-        """For each fingerprint, the first that links with a chain from `start` connect it to."""
+    def buckets(self) -> list[tuple[int, np.uint64]]:
+        """Each `start` with the key masks of its first two segments, by which rows are shuffled."""
+        short = replace(self, chain_length=min(self.chain_length, 2))
+        starts = range(len(self.segments))
+        return [(start, mask) for start in starts for mask in short.key_masks(start)]
+
+    def roots(self, prints: np.ndarray, start: int, bucket_mask: np.uint64) -> np.ndarray:
+        """For each fingerprint, the first that the links found under a bucket connect it to."""
         roots, prefixes = np.arange(len(prints)), self.prefixes(start)
         for key_mask in self.key_masks(start):
+            if bucket_mask & ~key_mask:
+                continue
             for left, right in _unconnected_pairs(prints & key_mask, roots):
                 differing, viable = prints[left] ^ prints[right], np.arange(len(left))
                 for mask, budget in prefixes:
@@ -148,35 +155,34 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 def spanning_links(prints: DataFrame, ring: Ring, block_rows: int = 2**19) -> DataFrame:
     """Edges `source`, `target` with the same components as all links among distinct `fingerprint`s.
 
-    A segment's buckets are hashed to cells. A cell above `block_rows`, such as one with a large
-    family of near copies, is cut into blocks, and every pair of blocks is a task's group. `prints`
-    is read several times, so materialize it.
+    Buckets are hashed to cells. A cell above `block_rows`, such as one with a large family of near
+    copies, is cut into blocks, and every pair of blocks is a task's group. `prints` is read several
+    times, so materialize it.
     """
-    wanted = max(shuffle_partitions(prints.sparkSession), 2 * prints.count() // block_rows)
-    masks = np.array([_bit_range(*segment) for segment in ring.segments], np.uint64).view(np.int64)
-    buckets = F.array(*(F.col("fingerprint").bitwiseAND(int(mask)) for mask in masks))
-    cell = F.pmod(F.xxhash64("bucket"), F.lit(min(wanted, _MOST_CELLS))).alias("cell")
-    entries = prints.select("fingerprint", F.posexplode(buckets).alias("start", "bucket"))
-    entries = entries.select("fingerprint", "start", cell)
-
-    # At most one row per segment and cell, whatever the size of the corpus.
-    sizes = entries.groupBy("start", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded, blocks = F.broadcast(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
+    cells = max(shuffle_partitions(prints.sparkSession) // 2, 2 * prints.count() // block_rows) + 1
+    buckets = ring.buckets()
+    keys = F.array(*(F.col("fingerprint").bitwiseAND(int(m.view(np.int64))) for _, m in buckets))
+    cell = F.col("bucket").cast("long") * cells + F.pmod(F.xxhash64("key"), F.lit(cells))
+    entries = prints.select("fingerprint", F.posexplode(keys).alias("bucket", "key"))
+    entries = entries.select("fingerprint", cell.alias("cell"))
+
+    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks, other = F.coalesce("blocks", F.lit(1)), F.col("other")
+    own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tiles = (
-        entries.join(crowded, ["start", "cell"], "left")
+        lookup_join(entries, sizes.where("blocks > 1"), "cell", "left")
         .withColumn("other", F.explode(indexes(blocks)))
         .where((own != other) | (blocks == 1))
         .withColumn("tile", F.least(own, other) * blocks + F.greatest(own, other))
-        .select("start", "cell", "tile", "fingerprint")
+        .select("cell", "tile", "fingerprint")
     )
 
     def forest(tile: pa.Table) -> pa.Table:
-        members = tile["fingerprint"].to_numpy()
-        roots = members[ring.roots(members.view(np.uint64), tile["start"][0].as_py())]
+        members, bucket = tile["fingerprint"].to_numpy(), buckets[tile["cell"][0].as_py() // cells]
+        roots = members[ring.roots(members.view(np.uint64), *bucket)]
         return pa.table({"source": members[roots != members], "target": roots[roots != members]})
 
-    return tiles.groupBy("start", "cell", "tile").applyInArrow(forest, "source long, target long")
+    return tiles.groupBy("cell", "tile").applyInArrow(forest, "source long, target long")
 
 
 def _identity() -> Column:
@@ -191,7 +197,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = materialize(docs.select(_identity().alias("identity"), bits))
     copies = F.min("identity").alias("first"), F.count("*").alias("rows")
     prints = materialize(rows.groupBy("fingerprint").agg(*copies))
-    linked = connected_components(spanning_links(prints, Ring(max_distance)))
+    linked = connected_components(materialize(spanning_links(prints, Ring(max_distance))))
     shared = materialize(
         prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("rows") > 1))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import string
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdpulse.primitives.columns import let
+
 # Runs of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Runs of digits, a to z and all characters beyond ASCII, so punctuation separates words too.
@@ -30,23 +31,25 @@ def words(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with each stretch that the sorted `spans` cover replaced; overlaps count as one.
+    """The text with each stretch that `spans` cover replaced; overlapping spans count as one.
 
-    Spans have `start` and `end` in code points. A text without spans never leaves the JVM.
+    Spans have `start` and `end` in code points. With the starts and the ends each in order, the
+    text from one end to the next start is in no span.
     """
-
-    def replaced(whole: str, cuts: list[dict]) -> str:
-        kept, done = [], 0
-        for cut in cuts:
-            if cut["start"] > done or not kept:
-                kept.append(whole[done : cut["start"]])
-            done = max(done, cut["end"])
-        return replacement.join([*kept, whole[done:]])
-
-    def of_batch(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(map(replaced, texts.to_pylist(), cuts.to_pylist()), pa.string())
-
-    edit = F.arrow_udf(of_batch, "string")
-    touched = F.size(spans) > 0
-    edited = edit(F.when(touched, F.make_valid_utf8(text)).otherwise(""), spans)
-    return F.when(touched, edited).otherwise(text)
+    sound = F.make_valid_utf8(text)
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
+        F.array_append(F.sort_array(spans["start"]), F.length(sound)).alias("end"),
+    )
+    kept = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, F.size(spans)))
+
+    def pieces(characters: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            first, size = gap["start"] + 1, gap["end"] - gap["start"]
+            return F.array_join(F.slice(characters, first.cast("int"), size.cast("int")), "")
+
+        return F.transform(kept, piece)
+
+    # A substring would walk the text from its beginning for every span.
+    edited = F.array_join(let(F.split(sound, ""), pieces), replacement)
+    return F.when(F.size(spans) > 0, edited).otherwise(text)

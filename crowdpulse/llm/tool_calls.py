@@ -1,7 +1,8 @@
 """Turning chat logs with tool use into ordered, validated and canonical training records.
 
 A conversation is never gathered in one task. Python sees one message or one event at a time, and
-linking and numbering are joins and running counts over blocks of turns.
+linking and numbering are joins and running counts over blocks of turns. They work on the events'
+keys alone, so the texts are shuffled only once.
 """
 
 from __future__ import annotations
@@ -91,9 +92,9 @@ def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
         return _in_dependency_order([_checked(call, schemas) for call in calls or [] if call])
 
     said = ("role", "text", "tool_calls", "tool_call_id")
-    distinct = messages.select("conv_id", "turn", *said).distinct()
+    messages = messages.select("conv_id", "turn", *said)
     calls, is_result = F.col("calls"), F.col("role").eqNullSafe("tool")
-    steps = distinct.withColumn("calls", planned("tool_calls")).select(
+    steps = messages.withColumn("calls", planned("tool_calls")).select(
         "*",
         F.xxhash64(F.to_json(F.struct(*said))).alias("message"),
         F.posexplode(F.array_insert(calls, 1, F.lit(None))).alias("number", "call"),
@@ -152,6 +153,30 @@ def _links(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _placements(events: DataFrame) -> DataFrame:
+    """Per distinct `event`: its `position`, the `tool` that a result is of, and `link_problems`."""
+    outline = materialize(
+        events.select("event", "conv_id", *_PLACE, "kind", "call_id", "tool", "needs").distinct()
+    )
+    kind, alone = F.col("kind"), F.col("linked").isNull()
+    problems = F.array(
+        F.when(F.col("unmet"), "unmet dependency"),
+        F.when(alone & (kind == "call"), "no result").when(alone & (kind == "result"), "no call"),
+    )
+    placed = outline.join(_links(materialize(_mentions(outline))), "event", "left").select(
+        "event",
+        "conv_id",
+        F.coalesce("call.at", "at").alias("at"),
+        F.coalesce("call.message", "message").alias("message"),
+        F.coalesce(F.col("call.step") + 1, "step").alias("step"),
+        F.coalesce("call.tool", "tool").alias("tool"),
+        F.array_compact(problems).alias("link_problems"),
+    )
+    earlier = Running(F.sum, F.lit(1).cast("long"), "before")
+    numbered = with_running(materialize(placed), ["conv_id"], _PLACE, _TURNS_PER_BLOCK, n=earlier)
+    return numbered.select("event", F.zeroifnull("n").alias("position"), "tool", "link_problems")
+
+
 def _serialised() -> Column:
     @F.udf("string", useArrow=True)
     def write(kind: str, role: str, content: str, call_id: str, tool: str, arguments: str) -> str:
@@ -164,7 +189,7 @@ def _serialised() -> Column:
         return f'{{"arguments":{arguments},{canonical(record)[1:]}'
 
     texts = ("kind", "role", "content", "call_id", "tool", "arguments")
-    return write(*map(F.make_valid_utf8, texts))
+    return write(*map(F.make_valid_utf8, texts)).alias("json")
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -187,25 +212,9 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     for schema in schemas.values():
         check_schema(schema)
     events = materialize(_events(messages, schemas))
-    keyed = events.withColumn("event", F.struct("conv_id", *_PLACE))
-    joined = keyed.join(_links(materialize(_mentions(events))), "event", "left")
-
-    kind, alone = F.col("kind"), F.col("linked").isNull()
-    found = F.array(
-        F.when(F.col("unmet"), "unmet dependency"),
-        F.when(alone & (kind == "call"), "no result").when(alone & (kind == "result"), "no call"),
+    events = events.withColumn("event", F.struct("conv_id", *_PLACE))
+    placed = events.drop("tool").dropDuplicates(["event"]).join(_placements(events), "event")
+    problems = F.concat(F.coalesce("problems", F.array()), "link_problems").alias("problems")
+    return placed.select(
+        "conv_id", "position", "turn", "kind", "call_id", "tool", problems, _serialised()
     )
-    placed = joined.withColumns(
-        {
-            "at": F.coalesce("call.at", "at"),
-            "message": F.coalesce("call.message", "message"),
-            "step": F.coalesce(F.col("call.step") + 1, "step"),
-            "tool": F.coalesce("call.tool", "tool"),
-            "problems": F.array_compact(F.concat(F.coalesce("problems", F.array()), found)),
-        }
-    )
-    shown = ("turn", "kind", "call_id", "tool", "problems")
-    records = materialize(placed.select("conv_id", *_PLACE, *shown, _serialised().alias("json")))
-    earlier = Running(F.sum, F.lit(1).cast("long"), "before")
-    numbered = with_running(records, ["conv_id"], _PLACE, _TURNS_PER_BLOCK, earlier=earlier)
-    return numbered.select("conv_id", F.zeroifnull("earlier").alias("position"), *shown, "json")

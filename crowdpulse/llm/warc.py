@@ -7,14 +7,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdpulse.llm.columns import let
+from crowdpulse.functions.times import names_zone
+from crowdpulse.primitives.columns import let, with_column_once
 
 _BLANK_LINE = "\r\n\r\n"
+_VALUE = r"[ \t]*+((?:[^\r\n]*[^\s])?)"
+_HEADER = rf"\n([^:\s]++)[ \t]*:{_VALUE}"
 # The parts of a URL, in the order: scheme, user, host, port, path and query.
-_URL = (
-    r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?([^/?#]*?)\.?(?::([0-9]*))?"
-    r"(/[^?#]*)?(\?[^#]*)?(?:#.*)?$"
-)
+_URL = r"(?s)^([A-Za-z][\w+.-]*)://([^/?]*@)?([^/?]*?)\.?(?::(\d*))?(/[^?]*)?(\?.*)?\z"
 # Query parameters that record where a visitor came from and do not select the page.
 _TRACKING = r"^(?i:utm_[a-z]+|gclid|fbclid|msclkid)(?:=|$)"
 _UNRESERVED = string.ascii_letters + string.digits + "-._~"
@@ -25,31 +25,18 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name), 0)["value"]
 
 
-def _message(raw: Column) -> Column:
-    """Bytes as their `first_line`, `headers` and what follows the blank line, as `rest`."""
+def _head(message: Column) -> Column:
+    """The bytes before the first blank line. Spark searches bytes, so the body is not decoded."""
+    return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
 
-    def cut(head: Column) -> Column:
-        lines = F.split(F.regexp_replace(head, r"\r\n[ \t]+", " "), "\r\n")
-        headers = F.transform(
-            F.filter(lines, lambda line, at: (at > 0) & line.contains(":")),
-            lambda line: F.struct(
-                F.trim(F.substring_index(line, ":", 1)).alias("name"),
-                F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t")).alias("value"),
-            ),
-        )
-        return F.struct(lines[0].alias("first_line"), headers.alias("headers"))
-
-    def split(whole: Column) -> Column:
-        # Latin-1 has one character for every byte, so its positions are those of the bytes.
-        size = F.length(F.substring_index(F.decode(whole, "ISO-8859-1"), _BLANK_LINE, 1))
-        return let(
-            size,
-            lambda head_bytes: let(
-                F.make_valid_utf8(F.substr(whole, F.lit(1), head_bytes).cast("string")), cut
-            ).withField("rest", F.substr(whole, head_bytes + len(_BLANK_LINE) + 1)),
-        )
 
-    return let(raw, split)
+def _behind(head: str, message: Column, size: Column | None = None) -> Column:
+    return F.substr(message, F.octet_length(head) + len(_BLANK_LINE) + 1, size)
+
+
+def _unfolded(head: str) -> Column:
+    folded = F.col(head).contains("\n ") | F.col(head).contains("\n\t")
+    return F.when(folded, F.regexp_replace(head, r"\r\n[ \t]+", " ")).otherwise(F.col(head))
 
 
 def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
@@ -60,31 +47,35 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
     lacks or garbles is null, and a record with fewer bytes than it declares is `truncated`.
     """
 
-    def with_block(warc: Column) -> Column:
-        def field(name: str) -> Column:
-            return header(warc["headers"], name)
-
-        declared = F.coalesce(field("content-length").try_cast("int"), F.length(warc["rest"]))
-        cut_short = field("warc-truncated").isNotNull() | (declared > F.length(warc["rest"]))
-        zoned = F.regexp_extract(field("warc-date"), r"^.*T.*(?:Z|[+-]\d\d:\d\d)$", 0)
-        return let(
-            _message(F.substr(warc["rest"], F.lit(1), declared)),
-            lambda http: F.struct(
-                field("warc-record-id").alias("record_id"),
-                F.lower(field("warc-type")).alias("record_type"),
-                F.btrim(field("warc-target-uri"), F.lit("<>")).alias("url"),
-                zoned.try_cast("timestamp").alias("captured_at"),
-                field("warc-profile").alias("profile"),
-                cut_short.alias("truncated"),
-                F.regexp_extract(http["first_line"], r"^HTTP/\S+ +(\d{3})", 1)
-                .try_cast("int")
-                .alias("status"),
-                http["headers"].alias("headers"),
-                http["rest"].alias("body"),
-            ),
-        )
-
-    return raw.select(F.inline_outer(F.array(let(_message(F.col(column)), with_block))))
+    def field(name: str) -> Column:
+        value = F.regexp_extract("fields", rf"\n(?i:{name}):{_VALUE}", 1)
+        return F.nullif(value, F.lit(""))
+
+    record, block, declared = F.col("record"), F.col("block"), F.col("declared")
+    parts = (
+        raw.select(F.col(column).alias("record"))
+        .withColumn("warc_head", _head(record))
+        .withColumn("fields", _unfolded("warc_head"))
+        .withColumn("declared", field("content-length").try_cast("int"))
+        .withColumn("block", _behind("warc_head", record, F.coalesce(declared, F.length(record))))
+        .withColumn("http_head", _head(block))
+        .withColumns({"lines": _unfolded("http_head"), "date": field("warc-date")})
+    )
+    zoned = F.when(F.col("date").contains("T") & names_zone(F.col("date")), F.col("date"))
+    cut_short = (declared > F.length(block)).eqNullSafe(True)
+    names, values = (F.regexp_extract_all("lines", F.lit(_HEADER), group) for group in (1, 2))
+    parsed = F.struct(
+        field("warc-record-id").alias("record_id"),
+        F.lower(field("warc-type")).alias("record_type"),
+        F.btrim(field("warc-target-uri"), F.lit("<>")).alias("url"),
+        zoned.try_cast("timestamp").alias("captured_at"),
+        field("warc-profile").alias("profile"),
+        (field("warc-truncated").isNotNull() | cut_short).alias("truncated"),
+        F.regexp_extract("lines", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
+        F.arrays_zip(names.alias("name"), values.alias("value")).alias("headers"),
+        _behind("http_head", block).alias("body"),
+    )
+    return with_column_once(parts, "parsed", parsed).select("parsed.*")
 
 
 def _plain_escapes(text: Column) -> Column:
@@ -97,7 +88,8 @@ def _plain_escapes(text: Column) -> Column:
         escape = escape.otherwise(F.concat(F.lit("%"), code))
         return F.when(code == "", part).otherwise(F.concat(escape, F.substr(part, F.lit(4))))
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+    rewritten = F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+    return F.when(text.contains("%"), rewritten).otherwise(text)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -107,7 +99,22 @@ def _without_dot_segments(path: Column) -> Column:
         return moved.otherwise(F.array_append(kept, segment))
 
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
+def _selecting_query(query: Column) -> Column:
+    """A query with its `?`, sorted by name and without tracking; empty if nothing is left."""
+
+    def keyed(parameter: Column, at: Column) -> Column:
+        return F.struct(F.substring_index(parameter, "=", 1), at, parameter.alias("whole"))
+
+    parameters = F.filter(
+        F.split(_plain_escapes(F.substr(query, F.lit(2))), "&"),
+        lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING),
+    )
+    kept = F.array_join(F.sort_array(F.transform(parameters, keyed))["whole"], "&")
+    return F.when(query == "", "").otherwise(F.regexp_replace(kept, "^(?=.)", "?"))
 
 
 def canonical_url(url: Column) -> Column:
@@ -118,26 +125,20 @@ def canonical_url(url: Column) -> Column:
     name. Schemes, subdomains and trailing slashes can select other pages, so they stay.
     """
 
-    def rebuilt(text: Column) -> Column:
-        parts = (F.regexp_extract(text, _URL, group) for group in range(1, 7))
-        scheme, user, host, port, path, query = parts
+    def rebuilt(parts: Column) -> Column:
+        scheme, user, host, port, path, query = (parts[number] for number in range(6))
         is_default = F.concat(F.lower(scheme), F.lit(":"), port).isin("http:80", "https:443")
-        parameters = F.filter(
-            F.split(_plain_escapes(F.substr(query, F.lit(2))), "&"),
-            lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING),
-        )
-        named = F.transform(
-            parameters, lambda p, at: F.struct(F.substring_index(p, "=", 1), at, p.alias("whole"))
-        )
         address = F.concat(
             F.lower(scheme),
             F.lit("://"),
             user,
             F.lower(host),
-            F.when(is_default | (port == ""), "").otherwise(F.concat(F.lit(":"), port)),
-            F.when(path == "", "/").otherwise(_without_dot_segments(_plain_escapes(path))),
+            F.when((port == "") | is_default, "").otherwise(F.concat(F.lit(":"), port)),
+            F.when(path == "", "/").otherwise(let(_plain_escapes(path), _without_dot_segments)),
+            _selecting_query(query),
         )
-        kept = F.array_join(F.sort_array(named)["whole"], "&")
-        return F.when(host != "", F.concat(address, F.regexp_replace(kept, "^(?=.)", "?")))
+        return F.when(F.get(parts, 2) != "", address)
 
-    return let(F.trim(url), rebuilt)
+    # Once the fragment is gone, its sign can separate the parts that a single match finds.
+    bare = F.substring_index(F.trim(url), "#", 1)
+    return let(F.split(F.regexp_replace(bare, _URL, "$1#$2#$3#$4#$5#$6"), "#"), rebuilt)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions import payloads
@@ -13,9 +15,21 @@ from crowdpulse.primitives.columns import with_column_once
 EVENT_TEXT = ("user_id", "emoji_type", "timestamp_text")
 
 
+# These two expressions take hundreds of calls to the JVM to build, and streams need them per batch.
+@cache
+def _fields_of(payload: str) -> Column:
+    return payloads.object_fields(F.col(payload))
+
+
+@cache
+def _worthwhile_text(payload: str) -> Column:
+    text = F.col(payload).cast("string")
+    return F.when(~payloads.is_empty_value(text) & payloads.is_json_value(text), text)
+
+
 def with_fields(rows: DataFrame, payload: str = "record_value") -> DataFrame:
     """Add `fields`, the payload's top-level keys and values; null unless it is a strict object."""
-    return with_column_once(rows, "fields", payloads.object_fields(F.col(payload)))
+    return with_column_once(rows, "fields", _fields_of(payload))
 
 
 def decode_events(rows: DataFrame, payload: str = "record_value") -> DataFrame:
@@ -51,9 +65,7 @@ def non_empty_payloads(records: DataFrame, payload: str = "record_value") -> Dat
     Undecodable values are skipped, as are null, false, zero and empty strings, arrays and objects.
     Everything else passes, whether or not it is a reaction.
     """
-    text = F.col(payload).cast("string")
-    worthwhile = ~payloads.is_empty_value(text) & payloads.is_json_value(text)
-    return with_values(with_column_once(records, "payload", F.when(worthwhile, text)), "payload")
+    return with_values(with_column_once(records, "payload", _worthwhile_text(payload)), "payload")
 
 
 def encode_events(reactions: DataFrame) -> DataFrame:

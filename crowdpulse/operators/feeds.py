@@ -80,14 +80,15 @@ def notice_reach(feed_requests: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_notices(sent: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def broadcast_notices(feed_requests: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per notice and `recipient` who had connected by then, even if they have left."""
     known = (
         with_values(subscriptions, "recipient")
         .groupBy("recipient")
         .agg(F.unix_micros(F.min("connected_at")).alias("start"), F.lit(FOREVER).alias("end"))
     )
-    return interval_join(sent, "notice_at", known)
+    instants = feed_requests.select(F.explode(F.array("opened_at", "closed_at")).alias("instant"))
+    return interval_join(notices(feed_requests), "notice_at", known, time_span(instants, "instant"))
 
 
 def reaction_lines(records: DataFrame, subscriptions: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def user_feeds(
     reactions = reaction_lines(records, subscriptions, clusters).select(
         "recipient", F.col("record_ts").alias("line_at"), F.lit("reaction").alias("kind"), "line"
     )
-    presence = broadcast_notices(notices(feed_requests), subscriptions).select(
+    presence = broadcast_notices(feed_requests, subscriptions).select(
         "recipient", F.col("notice_at").alias("line_at"), "kind", "line"
     )
     return reactions.unionByName(presence)

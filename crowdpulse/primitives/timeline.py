@@ -64,7 +64,7 @@ def bundled(events: DataFrame, probes: DataFrame, keys: Sequence[str] = ()) -> D
 
     onwards = F.call_function("shiftrightunsigned", F.zeroifnull("_marks"), number)
     addressed = events.select(*keys, "at", address)
-    return materialize(
+    return (
         lookup_join(addressed, marks, "_cell", "left", count * _MARK_BYTES)
         .groupBy(*keys, cell, F.bit_count(onwards), F.when(onwards.bitwiseAND(1) == 1, at))
         .agg(F.min(at).alias("at"), F.max(at).alias("last_at"), F.count("*").alias("events"))

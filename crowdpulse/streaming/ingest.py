@@ -12,7 +12,7 @@ from crowdpulse.operators.events import with_values
 from crowdpulse.operators.ingest import ACCEPTED, validate
 from crowdpulse.sources.topics import REACTION_TOPIC, Broker, FolderBroker, rejects_topic
 from crowdpulse.sources.versioned import VersionedTable
-from crowdpulse.streaming.runtime import Run, cached
+from crowdpulse.streaming.runtime import Run
 
 log = logging.getLogger(__name__)
 
@@ -69,18 +69,18 @@ def _start_reporting(
     so_far = F.sum("published").over(Window.orderBy("batch_time"))
 
     def report(records: DataFrame, batch_id: int) -> None:
-        # The total so far has no batch time, and so comes first.
-        earlier = reports.read(before=batch_id).agg(F.max("running_total").alias("published"))
+        earlier = reports.read(before=batch_id).agg(F.max("running_total")).scalar()
         batches = records.groupBy("batch_time").agg(
             F.min("received_at").alias("first_received"),
             F.count_if(F.col("topic") == topic).alias("published"),
             F.count_if(F.col("topic") != topic).alias("rejected"),
         )
-        totals = batches.unionByName(earlier, allowMissingColumns=True)
-        with cached(with_values(totals.withColumn("running_total", so_far), "batch_time")) as new:
-            reports.write(new, batch_id)
-            for row in new.select("published", "rejected", "running_total").collect():
-                log.info("Published %d records and rejected %d requests; %d records so far", *row)
+        new = batches.coalesce(1).withColumn("running_total", F.zeroifnull(earlier) + so_far)
+        # One row per batch of the publishing stage.
+        rows = new.toArrow()
+        reports.write(spark.createDataFrame(rows).coalesce(1), batch_id)
+        for row in rows.select(["published", "rejected", "running_total"]).to_pylist():
+            log.info("Published %d records, rejected %d requests; %d records so far", *row.values())
 
     times = [
         F.timestamp_micros(F.col("headers")[name].try_cast("long")).alias(name)

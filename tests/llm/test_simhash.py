@@ -66,8 +66,8 @@ def test_the_ring_filter_loses_no_link(distance, chain):
     column = np.array(prints, np.uint64)
     links = [
         link
-        for start in range(distance + 1)
-        for link in zip(prints, column[ring.roots(column, start)].tolist(), strict=True)
+        for bucket in ring.buckets()
+        for link in zip(prints, column[ring.roots(column, *bucket)].tolist(), strict=True)
     ]
     assert _groups(prints, links) == _all_pairs(prints, distance)
 
@@ -75,8 +75,8 @@ def test_the_ring_filter_loses_no_link(distance, chain):
 def test_a_chain_over_its_budget_is_pruned_although_its_first_segment_is_equal():
     # Both differing bits lie in the second segment, so the chain from the first one fails.
     pair = np.array([0, 0b11 << 12], np.uint64)
-    linked = [Ring(4).roots(pair, start)[1] == 0 for start in range(5)]
-    assert linked == [False, False, True, True, True]
+    starts = {bucket[0] for bucket in Ring(4).buckets() if Ring(4).roots(pair, *bucket)[1] == 0}
+    assert starts == {2, 3, 4}
 
 
 def test_crowded_cells_are_cut_into_blocks_without_losing_a_link(spark):
