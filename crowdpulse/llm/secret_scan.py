@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ _CONTEXT = re.compile(
     """,
     _ANY_CASE | re.VERBOSE,
 )
+# Every shape and every context holds one of these, and Arrow finds them in one linear pass.
+_HINT = r"(?i:pass|pwd|secret|token|credential|key|authorization:)|://[^/:@]*:|AKIA|[0-9a-f]{16}"
 # A variable, a template slot or a call, which names a secret without being one.
 _REFERENCE = re.compile(r"\$[A-Z_]+$|\$[{(]|\{\{|%\(|<[^>]*>?$|[a-z_][a-z_.]*[(\[]")
 
@@ -96,7 +99,8 @@ def scan_secrets(
     def scan(shards: Iterator[pa.Array]) -> Iterator[tuple]:
         cost = GuessCost(ranked_words)
         for texts in shards:
-            yield ([_secrets(text, cost, min_bits) for text in texts.to_pylist()],)
+            suspects = pc.if_else(pc.match_substring_regex(texts, _HINT), texts, "").to_pylist()
+            yield ([_secrets(text, cost, min_bits) if text else [] for text in suspects],)
 
     return with_fields(docs, per_shard(text_of("text"), _SCHEMA, scan))
 

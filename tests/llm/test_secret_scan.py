@@ -94,6 +94,17 @@ def test_passwords_are_redacted_and_placeholders_are_not(spark):
     assert_rows(redacted, [(n, secret.get(text, text)) for n, text in enumerate(texts)])
 
 
+def test_each_context_is_found_in_a_text_that_has_nothing_else(spark):
+    names = """
+        PASSWORD passwd passphrase passcode db-pass PWD Secret token credential credentials
+        apikey access_key private-key
+    """.split()
+    contexts = [*(f"{name}: %s" for name in names), "x://:%s@db", "AUTHORIZATION: basic %s"]
+    texts = [context % "q8ZkLm29x" for context in contexts]
+    expected = [context % "[SECRET]" for context in contexts]
+    assert_rows(redact_secrets(documents(spark, texts)), enumerate(expected))
+
+
 def test_a_long_value_is_priced_whole(spark):
     noise = random.Random(3).randbytes(10_000).hex()
     rows = scan_secrets(documents(spark, ["token=" + "z" * 20_000, f"token={noise}"])).collect()
