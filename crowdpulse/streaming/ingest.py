@@ -12,7 +12,7 @@ from crowdpulse.operators.events import with_values
 from crowdpulse.operators.ingest import ACCEPTED, validate
 from crowdpulse.sources.topics import REACTION_TOPIC, Broker, FolderBroker, rejects_topic
 from crowdpulse.sources.versioned import VersionedTable
-from crowdpulse.streaming.runtime import Run
+from crowdpulse.streaming.runtime import Run, cached
 
 log = logging.getLogger(__name__)
 
@@ -76,11 +76,11 @@ def _start_reporting(
             F.count_if(F.col("topic") != topic).alias("rejected"),
         )
         new = batches.coalesce(1).withColumn("running_total", F.zeroifnull(earlier) + so_far)
-        # One row per batch of the publishing stage.
-        rows = new.toArrow()
-        reports.write(spark.createDataFrame(rows).coalesce(1), batch_id)
-        for row in rows.select(["published", "rejected", "running_total"]).to_pylist():
-            log.info("Published %d records, rejected %d requests; %d records so far", *row.values())
+        with cached(new):
+            reports.write(new, batch_id)
+            # One row per batch of the publishing stage.
+            for row in new.select("published", "rejected", "running_total").collect():
+                log.info("Published %d records, rejected %d requests; %d records so far", *row)
 
     times = [
         F.timestamp_micros(F.col("headers")[name].try_cast("long")).alias(name)
