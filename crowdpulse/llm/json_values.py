@@ -32,6 +32,7 @@ _LIMITS = {
 _ALTERNATIVES = {"allOf": all, "anyOf": any, "oneOf": lambda passed: sum(passed) == 1}
 _OTHER_KEYWORDS = "type enum const pattern required properties additionalProperties items".split()
 _ANNOTATIONS = "$schema $comment title description default examples format deprecated".split()
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
 
 def parse(text: str) -> object:
@@ -61,7 +62,7 @@ def canonical(value: object) -> str:
         digits = Decimal(repr(value + 0.0)).normalize()
         return format(digits, "f" if -7 < digits.adjusted() < 21 else "e")
     # A lone surrogate cannot be UTF-8, so it stays an escape.
-    return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()
+    return _ENCODER.encode(value).encode(errors="backslashreplace").decode()
 
 
 def check_schema(schema: Mapping | bool) -> None:

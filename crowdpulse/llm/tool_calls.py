@@ -1,26 +1,35 @@
 """Turning chat logs with tool use into ordered, validated and canonical training records.
 
-A conversation is never gathered in one task. Python sees one message or one event at a time, and
-linking and numbering are joins and running counts over blocks of turns. They work on the events'
-keys alone, so the texts are shuffled only once.
+A conversation of a measured, bounded size is shuffled once, to the task that links it. A larger one
+is never gathered: Python sees one message or one event of it at a time, and linking and numbering
+are joins and running counts over blocks of turns. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crowdpulse.llm.json_values import canonical, check_schema, parse, violations
+from crowdpulse.primitives.joins import lookup_join, row_bytes
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
 
 # An argument {"$result": "<call id>"} stands for the result of another call.
 RESULT_REFERENCE = "$result"
 
+_SAID = ("role", "text", "tool_calls", "tool_call_id")
+_WRITTEN = ("kind", "role", "content", "call_id", "tool", "arguments")
+_CHARACTERS_PER_BATCH = 2**21
 _TURNS_PER_BLOCK = 256
 _AFTER_ALL_TURNS = 2**62
 # Where an event stands in its conversation: the turn, the message among those of that turn, and
@@ -44,7 +53,7 @@ def _references(value: object) -> Iterator[str]:
             yield from _references(part)
 
 
-def _checked(call: Row, schemas: Mapping[str, Mapping]) -> dict:
+def _checked(call: Mapping, schemas: Mapping[str, Mapping]) -> dict:
     """A call with canonical arguments, the calls that it needs, and what is wrong with it."""
     problems = [] if call["name"] in schemas else ["unknown tool"]
     try:
@@ -84,20 +93,109 @@ def _in_dependency_order(calls: Sequence[dict]) -> list[dict]:
     return ordered + [{**c, "problems": [*c["problems"], "circular dependency"]} for c in stuck]
 
 
-def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """A row per text, call and result. Calls take the odd steps, and leave room for results."""
+def _planned(calls: Sequence[Mapping] | None, schemas: Mapping[str, Mapping]) -> list[dict]:
+    return _in_dependency_order([_checked(call, schemas) for call in calls]) if calls else []
+
+
+def _record(kind: str, role: str, content: str, call_id: str, tool: str, arguments: str) -> str:
+    """An event as canonical JSON."""
+    record = {"type": kind, "role": role}
+    if kind != "message":
+        record |= {"id": call_id, "name": tool}
+    if kind != "call":
+        return canonical(record | {"content": content})
+    # The arguments are canonical already, and their key sorts first.
+    return f'{{"arguments":{arguments},{canonical(record)[1:]}'
+
+
+def _with_places(messages: DataFrame) -> DataFrame:
+    """Add `at` and `message`, and put U+FFFD in place of bytes that are not UTF-8."""
+
+    def sound(call: Column) -> Column:
+        return F.struct(*(F.make_valid_utf8(call[n]).alias(n) for n in ("id", "name", "arguments")))
+
+    return messages.withColumns(
+        {
+            "at": F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)),
+            "message": F.xxhash64(F.to_json(F.struct(*_SAID))),
+            "tool_calls": F.transform(F.array_compact("tool_calls"), sound),
+            **{name: F.make_valid_utf8(name) for name in ("role", "text", "tool_call_id")},
+        }
+    )
+
+
+def _events_of(message: dict, schemas: Mapping[str, Mapping]) -> Iterator[dict]:
+    """A message's text or result, and then its calls."""
+    calls = _planned(message["tool_calls"], schemas)
+    event = dict.fromkeys(_WRITTEN) | {name: message[name] for name in ("conv_id", "turn", "role")}
+    said = dict(event, content=message["text"], problems=[])
+    if message["role"] == "tool":
+        yield dict(said, kind="result", call_id=message["tool_call_id"])
+    elif message["text"] or not calls:
+        yield dict(said, kind="message")
+    yield from (dict(event, kind="call", **call) for call in calls)
+
+
+def _transcript(events: Sequence[dict]) -> Iterator[dict]:
+    """Hash-join one conversation's calls to its results, and move each result behind its call."""
+    results, answers, made = defaultdict(deque), {}, set()
+    for number, event in enumerate(events):
+        if event["kind"] == "result" and event["call_id"] is not None:
+            results[event["call_id"]].append(number)
+    for number, event in enumerate(events):
+        if event["kind"] == "call" and results.get(event["call_id"]):
+            answers[number] = results[event["call_id"]].popleft()
+
+    moved = set(answers.values())
+    for number, event in enumerate(events):
+        if event["kind"] == "call":
+            if not made.issuperset(event["needs"]):
+                event["problems"].append("unmet dependency")
+            made.add(event["call_id"])
+        if number in answers:
+            yield from (event, dict(events[answers[number]], tool=event["tool"]))
+        elif number not in moved:
+            if event["kind"] != "message":
+                event["problems"].append("no result" if event["kind"] == "call" else "no call")
+            yield event
+
+
+def _link_in_tasks(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """Link conversations of bounded size; a task holds one of them at a time."""
+    fields = (
+        StructType()
+        .add("conv_id", messages.schema["conv_id"].dataType)
+        .add("position", "long")
+        .add("turn", messages.schema["turn"].dataType)
+    ).fields
+    rest = "kind string, call_id string, tool string, problems array<string>, json string"
+    result = StructType(fields + StructType.fromDDL(rest).fields)
+    layout, written = to_arrow_schema(result), itemgetter(*_WRITTEN)
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, ready, size = (row for batch in batches for row in batch.to_pylist()), [], 0
+        for _, logged in groupby(rows, itemgetter("conv_id")):
+            distinct = (next(same) for _, same in groupby(logged, itemgetter("at", "message")))
+            events = [event for message in distinct for event in _events_of(message, schemas)]
+            for position, event in enumerate(_transcript(events)):
+                event.update(position=position, json=_record(*written(event)))
+                ready.append(event)
+                size += len(event["json"])
+            if size >= _CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(ready, layout)
+                ready, size = [], 0
+        yield pa.RecordBatch.from_pylist(ready, layout)
+
+    placed = _with_places(messages.repartition("conv_id"))
+    return placed.sortWithinPartitions("conv_id", "at", "message").mapInArrow(link, result)
 
-    @F.udf(_PLANNED, useArrow=True)
-    def planned(calls: list[Row] | None) -> list[dict]:
-        return _in_dependency_order([_checked(call, schemas) for call in calls or [] if call])
 
-    said = ("role", "text", "tool_calls", "tool_call_id")
-    messages = messages.select("conv_id", "turn", *said)
+def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """A row per text, call and result. Calls take the odd steps, and leave room for results."""
+    planned = F.udf(lambda calls: _planned(calls, schemas), _PLANNED, useArrow=True)
     calls, is_result = F.col("calls"), F.col("role").eqNullSafe("tool")
     steps = messages.withColumn("calls", planned("tool_calls")).select(
-        "*",
-        F.xxhash64(F.to_json(F.struct(*said))).alias("message"),
-        F.posexplode(F.array_insert(calls, 1, F.lit(None))).alias("number", "call"),
+        "*", F.posexplode(F.array_insert(calls, 1, F.lit(None))).alias("number", "call")
     )
     is_call = F.col("number") > 0
     only_calls = (F.size(calls) > 0) & (F.coalesce("text", F.lit("")) == "") & ~is_result
@@ -105,7 +203,7 @@ def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     return steps.where(is_call | ~only_calls).select(
         "conv_id",
         "turn",
-        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("at"),
+        "at",
         "message",
         F.greatest(2 * F.col("number") - 1, F.lit(0)).alias("step"),
         F.when(is_call, "call").when(is_result, "result").otherwise("message").alias("kind"),
@@ -177,22 +275,19 @@ def _placements(events: DataFrame) -> DataFrame:
     return numbered.select("event", F.zeroifnull("n").alias("position"), "tool", "link_problems")
 
 
-def _serialised() -> Column:
-    @F.udf("string", useArrow=True)
-    def write(kind: str, role: str, content: str, call_id: str, tool: str, arguments: str) -> str:
-        record = {"type": kind, "role": role}
-        if kind != "message":
-            record |= {"id": call_id, "name": tool}
-        if kind != "call":
-            return canonical(record | {"content": content})
-        # The arguments are canonical already, and their key sorts first.
-        return f'{{"arguments":{arguments},{canonical(record)[1:]}'
-
-    texts = ("kind", "role", "content", "call_id", "tool", "arguments")
-    return write(*map(F.make_valid_utf8, texts)).alias("json")
+def _link_by_joins(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """Link conversations of any size. The joins see only keys, so the texts are shuffled once."""
+    events = materialize(_events(_with_places(messages), schemas))
+    events = events.withColumn("event", F.struct("conv_id", *_PLACE))
+    placed = events.drop("tool").dropDuplicates(["event"]).join(_placements(events), "event")
+    problems = F.concat(F.coalesce("problems", F.array()), "link_problems").alias("problems")
+    record = F.udf(_record, "string", useArrow=True)(*_WRITTEN).alias("json")
+    return placed.select("conv_id", "position", "turn", "kind", "call_id", "tool", problems, record)
 
 
-def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, schemas: Mapping[str, Mapping], task_bytes: int = 2 * 2**20
+) -> DataFrame:
     """One row per text, tool call and tool result, numbered by `position` in its conversation.
 
     `messages` has `conv_id`, `turn`, `role`, `text`, `tool_calls` (an array of `id`, `name` and
@@ -207,14 +302,18 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
 
     Repeated rows count once. Null turns come last, and messages with the same turn follow a hash
     of their content. A null conversation is one like any other, a null call id links to nothing,
-    null or empty arguments are `{}`, and other columns are not read.
+    null or empty arguments are `{}`, bytes that are not UTF-8 become U+FFFD, and other columns are
+    not read. A conversation above `task_bytes` is spread over the tasks, with the same result.
     """
     for schema in schemas.values():
         check_schema(schema)
-    events = materialize(_events(messages, schemas))
-    events = events.withColumn("event", F.struct("conv_id", *_PLACE))
-    placed = events.drop("tool").dropDuplicates(["event"]).join(_placements(events), "event")
-    problems = F.concat(F.coalesce("problems", F.array()), "link_problems").alias("problems")
-    return placed.select(
-        "conv_id", "position", "turn", "kind", "call_id", "tool", problems, _serialised()
-    )
+    messages = messages.select("conv_id", "turn", *_SAID)
+    # Inside a struct, a null id joins like any other.
+    keyed = messages.withColumn("key", F.struct("conv_id"))
+    sizes = keyed.groupBy("key").agg(F.sum(row_bytes(messages)).alias("bytes"))
+    large = materialize(sizes.where(F.col("bytes") > task_bytes).select("key"))
+    if large.isEmpty():
+        return _link_in_tasks(messages, schemas)
+    bounded, others = (lookup_join(keyed, large, "key", how) for how in ("left_anti", "inner"))
+    linked = _link_in_tasks(bounded.drop("key"), schemas)
+    return linked.unionByName(_link_by_joins(others.drop("key"), schemas))

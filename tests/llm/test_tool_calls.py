@@ -34,10 +34,17 @@ def _call(call_id, *needs, name="add", arguments=None):
     return {"id": call_id, "name": name, "arguments": terms if arguments is None else arguments}
 
 
-def _link(spark, rows):
+def _link(spark, rows, task_bytes=0):
+    """The linked rows, which must be the same with conversations above `task_bytes` spread out."""
     messages = with_clashes(table(spark, MESSAGES, rows)).withColumn("kind", F.lit("own"))
-    linked = link_tool_calls(messages, {"add": ADD}).collect()
-    return sorted(linked, key=lambda row: (row.conv_id or 0, row.position))
+    gathered, spread = (
+        link_tool_calls(messages, {"add": ADD}, **options).collect()
+        for options in ({}, {"task_bytes": task_bytes})
+    )
+    for linked in (gathered, spread):
+        linked.sort(key=lambda row: (row.conv_id or 0, row.position))
+    assert gathered == spread
+    return gathered
 
 
 def test_canonical_json():
@@ -133,6 +140,34 @@ def test_faults_and_odd_rows_are_reported_and_kept(spark):
     assert _link(spark, []) == []
 
 
+@pytest.mark.usefixtures("like_a_large_job")
+def test_a_dominant_conversation_among_small_ones_with_random_faults(spark):
+    draw, rows, ids = random.Random(2), [], [None, *"abcde"]
+    for _ in range(600):
+        calls = [
+            _call(draw.choice(ids), *draw.sample(ids[1:], draw.randrange(3)), name=name)
+            for name in draw.choices(["add", "add", "other", None], k=draw.randrange(3))
+        ]
+        conversation = draw.choice([None, draw.randint(1, 6), draw.randint(7, 80)])
+        turn, text = draw.choice([None, *range(0, 900, 60)]), draw.choice([None, "", "said"])
+        role = draw.choice(["user", "assistant", "tool", "tool", None])
+        rows += [(conversation, turn, role, text, calls, draw.choice(ids))] * draw.randint(1, 2)
+    linked = _link(spark, rows, task_bytes=3_000)
+    assert {row.conv_id for row in linked} == {row[0] for row in rows}
+    faults = {"unknown tool", "circular dependency", "unmet dependency", "no result", "no call"}
+    assert {problem for row in linked for problem in row.problems} == faults
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The byte is damaged on purpose.
+    damaged = F.lit(b"\xff").cast("string")
+    call = F.struct(*(damaged.alias(name) for name in ("id", "name", "arguments")))
+    messages = table(spark, MESSAGES, [(1, 0, "assistant", None, None, None)])
+    messages = messages.withColumns({"text": damaged, "tool_calls": F.array(call)})
+    said, called = (json.loads(row.json) for row in link_tool_calls(messages, {}).collect())
+    assert {said["content"], called["id"], called["name"], called["arguments"]} == {"\ufffd"}
+
+
 @pytest.mark.usefixtures("like_a_large_job")
 def test_positions_are_a_topological_order_of_a_long_conversation(spark):
     draw, rows, needs = random.Random(1), [], {}
