@@ -5,8 +5,9 @@ they accept `{}{}` and `{} junk`. To make the parser read all of a payload, it i
 in front of an end marker. It is exactly one JSON value if the array then holds two items and the
 second is the marker. The marker is random, so a payload cannot close the array early with a copy.
 
-That parser respells numbers, and refuses very long keys and numbers and very deep nesting. So the
-rare payload that could be affected is cut into tokens instead, and read from its own text.
+That parser respells numbers, and refuses very long keys and numbers and very deep nesting. So a
+payload is cut into tokens, and read from its own text, where values other than strings are wanted,
+or where the parser has refused one that is long enough to reach a limit.
 """
 
 from __future__ import annotations
@@ -55,6 +56,10 @@ def _holds_two_items(parsed: Column) -> Column:
     return parsed["error"].isNull() & (F.array_size(parsed["items"]) == 2)
 
 
+def _may_reach_a_limit(text: Column) -> Column:
+    return F.octet_length(text) > _ORDINARY_BYTES
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
@@ -123,6 +128,16 @@ def _fields(keys: Column, values: Column) -> Column:
     return F.when(keys.isNotNull(), F.struct(keys.alias("keys"), values.alias("values")))
 
 
+def _parsed_fields(text: Column) -> Column:
+    def of_parsed(parsed: Column) -> Column:
+        marked = F.map_contains_key(F.get(parsed["items"], 1), _MARKER)
+        found = F.get(parsed["items"], 0)
+        sound = _holds_two_items(parsed) & marked
+        return F.when(sound, _fields(F.map_keys(found), F.map_values(found)))
+
+    return let(_parse_with_marker(text, "map<string,string>", f'{{"{_MARKER}":null}}'), of_parsed)
+
+
 def object_fields(payload: Column) -> Column:
     """The top-level `keys` and `values` of a payload, or null unless it is one strict object.
 
@@ -130,19 +145,25 @@ def object_fields(payload: Column) -> Column:
     them. A repeated key stays repeated, so read values with `field_value`.
     """
 
-    def of_parsed(parsed: Column) -> Column:
-        marked = F.map_contains_key(F.get(parsed["items"], 1), _MARKER)
-        found = F.get(parsed["items"], 0)
-        sound = _holds_two_items(parsed) & marked
-        return F.when(sound, _fields(F.map_keys(found), F.map_values(found)))
-
     def of_members(members: Column) -> Column:
         return _fields(members["key"], F.transform(members["tokens"], _value_text))
 
     def read(text: Column) -> Column:
-        is_rare = (F.octet_length(text) > _ORDINARY_BYTES) | text.rlike(_KEY_OF_A_NON_STRING)
-        parsed = _parse_with_marker(text, "map<string,string>", f'{{"{_MARKER}":null}}')
-        return F.when(is_rare, let(_members(text), of_members)).otherwise(let(parsed, of_parsed))
+        has_non_string = text.rlike(_KEY_OF_A_NON_STRING)
+        return F.coalesce(
+            F.when(~has_non_string, _parsed_fields(text)),
+            F.when(_may_reach_a_limit(text) | has_non_string, let(_members(text), of_members)),
+        )
+
+    return let(_text(payload), read)
+
+
+def object_keys(payload: Column) -> Column:
+    """The `keys` of `object_fields` alone, which is cheaper as no value's spelling matters."""
+
+    def read(text: Column) -> Column:
+        from_tokens = F.when(_may_reach_a_limit(text), _members(text)["key"])
+        return F.coalesce(_parsed_fields(text)["keys"], from_tokens)
 
     return let(_text(payload), read)
 
@@ -153,9 +174,12 @@ def is_json_value(payload: Column) -> Column:
     def is_marked(parsed: Column) -> Column:
         return _holds_two_items(parsed) & F.get(parsed["items"], 1).eqNullSafe(_MARKER)
 
-    text, is_rare = _text(payload), F.octet_length(payload) > _ORDINARY_BYTES
-    parsed = _parse_with_marker(text, "string", f'"{_MARKER}"')
-    return F.when(is_rare, let(_tokens(text), _are_one_value)).otherwise(let(parsed, is_marked))
+    text = _text(payload)
+    return (
+        F.when(let(_parse_with_marker(text, "string", f'"{_MARKER}"'), is_marked), True)
+        .when(_may_reach_a_limit(text), let(_tokens(text), _are_one_value))
+        .otherwise(False)
+    )
 
 
 def is_empty_value(text: Column) -> Column:
@@ -169,14 +193,14 @@ def field_value(fields: Column, name: str | Column) -> Column:
     return F.get(fields["values"], F.array_size(fields["keys"]) - from_end)
 
 
-def missing_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
+def missing_fields(keys: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
     """The required keys that an object lacks, in the given order; null where there is no object."""
-    return F.array_except(F.lit(list(required)), fields["keys"])
+    return F.array_except(F.lit(list(required)), keys)
 
 
 def has_fields(fields: Column, required: Sequence[str] = EVENT_FIELDS) -> Column:
     """Whether there is an object and it has every required key, whatever the values."""
-    return F.array_size(missing_fields(fields, required)).eqNullSafe(0)
+    return F.array_size(missing_fields(fields["keys"], required)).eqNullSafe(0)
 
 
 def field_types(payload: Column) -> Column:

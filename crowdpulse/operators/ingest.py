@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions import payloads
 from crowdpulse.functions.times import MINUTE, SECOND, bucket_start, elapsed, floor_to
-from crowdpulse.operators.events import complete_events, with_event_time, with_fields
+from crowdpulse.operators.events import complete_events, with_event_time
+from crowdpulse.primitives.columns import with_column_once
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
 
@@ -32,11 +33,9 @@ def validate(
         .when(F.size(lacking) > 0, MISSING_FIELDS)
         .otherwise(ACCEPTED)
     )
-    return (
-        with_fields(requests, body)
-        .withColumn("missing_fields", payloads.missing_fields(F.col("fields"), required))
-        .select(*requests.columns, status.alias("status"), lacking)
-    )
+    missing = payloads.missing_fields(payloads.object_keys(F.col(body)), required)
+    checked = with_column_once(requests, "missing_fields", missing)
+    return checked.select(*requests.columns, status.alias("status"), lacking)
 
 
 def outcome_counts(submissions: DataFrame) -> DataFrame:

@@ -88,6 +88,15 @@ def test_validation_checks_only_that_the_keys_are_present(spark):
     )
 
 
+def test_validation_agrees_with_a_strict_parser_on_damaged_payloads(spark):
+    payloads = [text + padding for text in _damaged_payloads(10_000) for padding in ("", " " * 999)]
+    expected = [
+        (text, [key for key in KEYS if key not in value] if isinstance(value, dict) else None)
+        for text, value in zip(payloads, map(_strict, payloads), strict=True)
+    ]
+    assert_rows(validate(_texts(spark, payloads)).drop("status"), expected)
+
+
 def test_decoding_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     payloads = _damaged_payloads(20_000)
     decoded = events.decode_events(_texts(spark, payloads), "request_body")
