@@ -89,11 +89,12 @@ def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     salted = salted.withColumn("bucket", F.pmod(F.xxhash64("number"), "buckets"))
 
     # A row per length and a few per task, however many pieces there are.
-    sizes = salted.groupBy("length", "bucket").count()
-    through = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
-    bases = sizes.select("length", "bucket", (through - F.col("count")).alias("base"))
+    bases, ranked = [], Counter()
+    for length, bucket, size in sorted(salted.groupBy("length", "bucket").count().collect()):
+        bases.append((length, bucket, ranked[length]))
+        ranked[length] += size
     in_bucket = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("number"))
-    based = salted.join(F.broadcast(bases), ["length", "bucket"])
+    based = salted.join(_plan_table(spark, bases, "length", "bucket", "base"), ["length", "bucket"])
     return based.select("row", "length", (F.col("base") + in_bucket - 1).alias("rank"))
 
 
