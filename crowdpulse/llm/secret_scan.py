@@ -50,35 +50,36 @@ _REFERENCE = re.compile(r"\$[A-Z_]+$|\$[{(]|\{\{|%\(|<[^>]*>?$|[a-z_][a-z_.]*[(\
 
 _SCHEMA = """
     secrets array<struct<
-        kind: string, start: long, end: long, guess_bits: double, patterns: array<string>
+        kind: string, start: long, end: long, guess_bits: double, patterns: array<string>,
+        match_start: long
     >>
 """
 
 
 def _secrets(text: str, cost: GuessCost, min_bits: float) -> list[tuple]:
     shaped = [
-        (*found.span(1), kind)
+        (*found.span(1), kind, found.start())
         for kind, (shape, shortest) in SHAPES.items()
         for found in shape.finditer(text)
         if len(found[1]) >= shortest
     ]
-    reported = {(start, end) for start, end, _ in shaped}
+    reported = {(start, end) for start, end, *_ in shaped}
     candidates = [
-        (*found.span(found.lastindex), "credential")
+        (*found.span(found.lastindex), "credential", found.start(found.lastindex))
         for found in _CONTEXT.finditer(text)
         if found.span(found.lastindex) not in reported
         and not _REFERENCE.match(found[found.lastindex])
     ]
 
     secrets, segments_of = [], cache(cost.segments)
-    for start, end, kind in sorted(shaped + candidates, key=lambda span: span[0]):
+    for start, end, kind, match_start in sorted(shaped + candidates, key=lambda span: span[0]):
         bits = patterns = None
         if kind in ("assign", "credential"):
             segments = segments_of(text[start:end])
             bits = sum(segment.bits for segment in segments)
             patterns = [segment.pattern for segment in segments]
         if kind != "credential" or bits >= min_bits:
-            secrets.append((kind, start, end, bits, patterns))
+            secrets.append((kind, start, end, bits, patterns, match_start))
     return secrets
 
 
@@ -90,7 +91,8 @@ def scan_secrets(
     A span has a `kind`, and `start` and `end` in code points with the end excluded. The `SHAPES`
     are matched from the left, without overlap within a kind. A `credential` is any other value in
     a credential context that takes `min_bits` to guess. Assigned values and credentials also have
-    their `guess_bits` and the `patterns` of their cheapest segmentation.
+    their `guess_bits` and the `patterns` of their cheapest segmentation. `start` is that of the
+    secret itself, and so is `match_start`, except that an assignment's match begins at its name.
 
     A null or empty text has no secrets. Every row is kept, without a shuffle, and a column of the
     same name is replaced.

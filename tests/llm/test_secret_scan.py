@@ -22,9 +22,9 @@ RULES = [
 ]
 
 
-def _keys_in(text):
+def _keys_in(text, whole_matches=False):
     spans = [
-        (found.start(group), order, kind, found.end(group))
+        (found.start(0 if whole_matches else group), order, kind, found.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(RULES)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= shortest
@@ -120,10 +120,26 @@ def test_odd_rows(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    cases = [
+        ('👍 Token = "0123456789abcdef"', 1, 0, 1, "assign:2:27,hex:11:27"),
+        ("api_key:AKIAQ7Q7Q7Q7Q7Q7Q7", 1, 1, 0, "assign:0:26,access:8:26"),
+        ("0123456789abcdeapikey=zzzzzzzzzzzz", 1, 0, 1, "hex:0:16,assign:15:34"),
+        ("password=zzzzzzzzzzz", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    documents(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert_rows(secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_the_stored_documents(spark, data_dir):
     expected = []
     for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
-        keys = _keys_in(text)
+        keys = _keys_in(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in keys)
         counts = [sum(key[0] == rule[0] for key in keys) for rule in RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
