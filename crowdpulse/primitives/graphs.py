@@ -191,6 +191,8 @@ def page_rank(
         .persist()
     )
     try:
+        # Spark plans with the tiling of a cache only once the cache is filled.
+        links.count()
         nodes = materialize(_tiled_nodes(links))
         even_share = 1 / max(nodes.count(), 1)
         scores = nodes.withColumn("score", F.lit(even_share))
