@@ -24,7 +24,7 @@ from crowdpulse.primitives.intervals import (
 )
 from crowdpulse.primitives.joins import lookup_join
 from crowdpulse.primitives.running import Running, with_running
-from crowdpulse.primitives.timeline import bundled, with_events_before
+from crowdpulse.primitives.timeline import with_events_before
 from crowdpulse.session import materialize
 
 # How long a feed waits for its next line.
@@ -74,7 +74,7 @@ def _delivery_runs(reactions: DataFrame, subscriptions: DataFrame, timeout: int)
 
     ends = connected.select("*", F.posexplode(F.array("start", "end")).alias("side", "at"))
     inner = F.when(F.col("side") == 0, F.col("next_at")).otherwise(F.col("previous_at"))
-    outermost = with_events_before(ends, bundled(events, ends)).where(
+    outermost = with_events_before(ends, events).where(
         inner.between(F.col("start"), F.col("end") - 1)
     )
     deliveries = outermost.select(

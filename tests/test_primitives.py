@@ -191,6 +191,60 @@ def test_dense_events_are_bundled_without_changing_any_count(spark, settings, th
     assert_rows(timeline.with_events_within(_span_frame(spark, spans), events), expected)
 
 
+def test_span_counts_have_no_join_that_could_outgrow_a_broadcast(spark, capsys):
+    spans = [(n, "hot", n * SECOND // 2, (n + 6) * SECOND // 2) for n in range(10)]
+    events = spark.range(0, 9 * SECOND, 1_000, 3).toDF("at")
+    result = timeline.with_events_within(_span_frame(spark, spans), events)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Range (") == 1
+    assert_rows(result, [(*span, 3_000, span[2], span[3] - 1_000) for span in spans])
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_more_probes_and_events_are_sorted_by_more_tasks(spark, monkeypatch, keys):
+    monkeypatch.setattr(timeline, "_TASK_ROWS", 200)
+    rows = spark.range(4_000).select(F.col("id").alias("key"), (F.col("id") * SECOND).alias("at"))
+    placed = timeline.with_events_before(rows, rows, keys)
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("next_at") == F.col("at")))
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 4_000 and max(sizes) <= 150
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_crowded_seconds_change_no_answer(spark, monkeypatch, keys):
+    monkeypatch.setattr(timeline, "_TASK_ROWS", 100)
+    draw = random.Random(15)
+    spread = [(draw.choice(KEYS), draw.randrange(-300, 300) * SECOND // 4) for _ in range(200)]
+    burst = [("hot", draw.randrange(500) * 2_000) for _ in range(330)]
+    events = [*spread[:120], *burst[:300], *[("hot", 7 * SECOND)] * 150, (None, 5)]
+    probes = [*spread[100:], *burst[300:], ("hot", -FOREVER), (None, 9)]
+    probes += [("hot", 7 * SECOND), ("hot", 7 * SECOND + 1), ("hot", FOREVER)] * 150
+    probes = [(number, *probe) for number, probe in enumerate(probes)]
+    result = timeline.with_events_before(
+        spark.createDataFrame(probes, "number long, key string, at long"),
+        spark.createDataFrame(events, "key string, at long"),
+        keys,
+    )
+    expected = []
+    for number, key, at in probes:
+        if key or not keys:
+            own = [t for k, t in events if k == key or not keys]
+            earlier, others = [t for t in own if t < at], [t for t in own if t >= at]
+            nearest = max(earlier, default=None), min(others, default=None)
+            expected.append((number, len(earlier), *nearest))
+    assert_rows(result.select("number", "events_before", "previous_at", "next_at"), expected)
+
+
+def test_probes_of_one_instant_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "_TASK_ROWS", 100)
+    probes = spark.range(4_000).withColumn("at", F.lit(5))
+    placed = timeline.with_events_before(probes, spark.range(9).toDF("at"))
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("events_before") == 5))
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 4_000 and max(sizes) < 700
+
+
 def test_events_ahead_across_block_boundaries(spark):
     draw = random.Random(12)
     instants = [(draw.choice(KEYS), draw.randrange(-99, 99)) for _ in range(400)]
