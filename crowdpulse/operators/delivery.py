Shuffle ordinary senders once in reactions_by_sender_cluster

Symptom: reactions_by_sender_cluster shuffled 646 MB for 0.06 GB of input.
Evidence: Every sender was split up like a hot key. Merging copies, ten-second summaries and the window took 395 MB, and overlaying the connections 248 MB.
Fix: Count the keys first and split only the large ones. Other senders' reactions go to the window in one shuffle, and their few connections are overlaid by one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 653 s, shuffle 7.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.83 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 638 -> 103 MB; at 6 GB of input CPU 6129 -> 1934 s, shuffle 46.02 -> 8.56 GB, spill 9.34 -> 0.00 GB, read 5.64 -> 5.00 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1091 -> 470 MB; with hot keys, at 1 GB of input CPU 904 -> 740 s, shuffle 7.08 -> 2.22 GB, spill 1.36 -> 0.00 GB, read 0.91 -> 0.81 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -20,7 +20,7 @@ from crowdpulse.primitives.intervals import (
     interval_join,
     newest_live,
 )
-from crowdpulse.primitives.joins import setting_array
+from crowdpulse.primitives.joins import has_hot_key, setting_array
 from crowdpulse.primitives.running import Running, latest, with_running
 from crowdpulse.primitives.timeline import with_events_within
 from crowdpulse.session import materialize
@@ -146,6 +146,7 @@ def counts_by_sender_cluster(
         ["user_id"],
         ["at", "is_reaction"],
         copies="copies",
+        is_hot=has_hot_key(merged, "user_id"),
         number=Running(latest, F.col("switch")),
     )
     return (

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import FOREVER, end_micros, floor_div, floor_to
-from crowdpulse.primitives.joins import broadcast_limit, lookup_join, row_bytes, shuffle_partitions
+from crowdpulse.primitives.joins import (
+    broadcast_limit,
+    lookup_join,
+    row_bytes,
+    shuffle_partitions,
+    spread_by,
+)
 from crowdpulse.primitives.running import Running, with_running
 from crowdpulse.session import materialize
 
@@ -16,6 +22,9 @@ from crowdpulse.session import materialize
 _CELL_FAN_OUT = 64
 _CELL_WIDTHS = [2**26 * _CELL_FAN_OUT**level for level in range(6)]
 
+# Even if this many intervals of a key all overlap, their pairs are about as small as their arms.
+_FEW_INTERVALS = 16
+
 
 def as_intervals(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Replace two timestamp columns by `start` and `end`; a null end means still open."""
@@ -211,10 +220,21 @@ def sessions(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     return labelled.groupBy(*keys, F.col("session").alias("first_at")).agg(*combined)
 
 
-def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
-    """Overlay a key's intervals: at each start or end `at`, the `label` of the newest live one.
+def _newest_by_pairs(spans: DataFrame, key: str) -> DataFrame:
+    """The `_best` live claim at each start or end, from all of the key's intervals in turn."""
+    spans, at = spread_by(spans, key), F.col("at")
+    tips = F.explode(F.array("start", "end")).alias("at")
+    instants = spans.select(F.col(key).alias("_key"), tips)
+    is_live = (F.col("_key") == F.col(key)) & (F.col("start") <= at) & (at < F.col("end"))
+    return (
+        instants.join(spans.hint("merge"), is_live, "left")
+        .groupBy(F.col("_key").alias(key), "at")
+        .agg(F.max("_claim").alias("_best"))
+    )
 
-    The newest is the one with the greatest start, then the greatest label; null if none is live.
+
+def _newest_by_arms(spans: DataFrame, key: str) -> DataFrame:
+    """The `_best` live claim at each start or end, for keys with any number of intervals.
 
     An interval crosses exactly one highest power-of-two boundary of time, which splits it into two
     arms. Left of that boundary it is live from its start on, and right of it until its end. So
@@ -222,21 +242,12 @@ def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
     newest live one. Each end asks at the powers of two that its key uses, a start needs no asking,
     and overlapping intervals are never paired.
     """
-    start, end = F.col("start") + FOREVER, F.col("end") + FOREVER
-    level = F.length(F.bin(start.bitwiseXOR(end))) - 1
-    spans = intervals.where(F.col("start") < F.col("end")).select(
-        key,
-        start.alias("start"),
-        end.alias("end"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), level).alias("_width"),
-        F.struct(F.col("start"), label.alias("label")).alias("_claim"),
-    )
     # Rows at one instant are ordered by role: an interval's first instant, its last, a question.
     tips = F.posexplode(F.array("start", F.col("end") - 1)).alias("_role", "at")
     arms = spans.select(key, "_width", "_claim", tips)
-    widths = spans.groupBy(key).agg(F.bit_or("_width").alias("_widths"))
+    ends = spans.select(key, F.col("end").alias("at"), "_widths").distinct()
     questions = (
-        lookup_join(spans.select(key, F.col("end").alias("at")).distinct(), widths, key)
+        spread_by(ends, key, "at")
         .withColumn("_width", F.explode(F.lit([2**power for power in range(63)])))
         .where(F.col("_widths").bitwiseAND(F.col("_width")) != 0)
         .select(key, "_width", F.lit(2).alias("_role"), "at")
@@ -250,7 +261,32 @@ def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
     return (
         with_running(both, ["_arm", "_width", key], ["_inwards", "_role"], _best=best)
         .where(F.col("_role") != 1)
-        .groupBy((F.col("at") - FOREVER).alias("at"), key)
-        .agg(F.max("_best")["label"].alias("label"))
-        .select(key, "at", "label")
+        .groupBy("at", key)
+        .agg(F.max("_best").alias("_best"))
+    )
+
+
+def newest_live(intervals: DataFrame, key: str, label: Column) -> DataFrame:
+    """Overlay a key's intervals: at each start or end `at`, the `label` of the newest live one.
+
+    The newest is the one with the greatest start, then the greatest label; null if none is live.
+    Only the intervals of a key that has few are paired. A null key has rows for its starts alone.
+    """
+    start, end = F.col("start") + FOREVER, F.col("end") + FOREVER
+    level = F.length(F.bin(start.bitwiseXOR(end))) - 1
+    spans = intervals.where(F.col("start") < F.col("end")).select(
+        key,
+        start.alias("start"),
+        end.alias("end"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), level).alias("_width"),
+        F.struct(F.col("start"), label.alias("label")).alias("_claim"),
+    )
+    sizes = spans.groupBy(key).agg(F.bit_or("_width").alias("_widths"), F.count("*").alias("_size"))
+    busy = sizes.where(F.col("_size") > _FEW_INTERVALS).drop("_size")
+    spans = materialize(lookup_join(spans, busy, key, "left"))
+    has_few = F.isnull("_widths") & F.isnotnull(key)
+    return (
+        _newest_by_pairs(spans.where(has_few), key)
+        .unionByName(_newest_by_arms(spans.where(~has_few), key))
+        .select(key, (F.col("at") - FOREVER).alias("at"), "_best.label")
     )

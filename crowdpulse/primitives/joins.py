@@ -15,6 +15,9 @@ SETTINGS_ROWS = 10_000
 
 _FIELD_BYTES = 16
 _MOST_LANES = 2048
+# Tasks stay even while each gets this many keys or more, and a key of few rows troubles no task.
+_KEYS_PER_TASK = 64
+_FEW_ROWS = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,6 +25,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition rows over all of the session's shuffle partitions, unless they already lie so.
+
+    Left alone, Spark merges partitions by their compressed size. That overfills a task with rows
+    that compress well or are about to be multiplied.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def setting_values(table: DataFrame, column: str) -> list[str]:
     """The sorted values of a configuration table, such as the clusters or the palette.
 
@@ -66,6 +78,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0] <= limit
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Count the keys in one pass, and give a condition for those too large to keep whole.
+
+    Any other key is a small part of what a task gets. The condition is never null, and it lists
+    fewer than `_KEYS_PER_TASK` keys per task, however many rows there are.
+    """
+    key_hash, most = F.xxhash64(key), _KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = rows.select(key_hash.alias("hash")).rollup("hash").count()
+    largest = dict(sizes.where(F.col("count") > _FEW_ROWS).orderBy(F.desc("count")).take(most))
+    total = largest.pop(None, 0)
+    return key_hash.isin([one for one in sorted(largest) if largest[one] * most > total])
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Splits the hot keys of a join over several tasks; join on the key and `_lane`.

@@ -1,4 +1,4 @@
-"""Running aggregates that never sort a whole key in one task.
+"""Running aggregates that never sort a whole hot key in one task.
 
 A plain window sends every row of a key to one task. Here the ordering is cut into blocks. Each
 block is reduced to one summary row, a small window over the summaries gives what every block
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import SECOND, floor_to
+from crowdpulse.primitives.joins import spread_by
+from crowdpulse.session import materialize
 
 # About the square root of a year in microseconds, which balances the two levels: a block has at
 # most ten million distinct instants, and a year has three million blocks.
@@ -72,6 +74,7 @@ def with_running(
     order: Sequence[str],
     block: int = TIME_BLOCK,
     copies: str | None = None,
+    is_hot: Column | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed within each key in the given order.
@@ -82,23 +85,31 @@ def with_running(
 
     Rows at one position share a block, so they must be reduced where they can be many. With
     `copies`, equal rows become one, with their number in a column of that name that sums can use.
+
+    `is_hot`, a condition on the keys such as `has_hot_key` gives, confines blocks and the merging
+    of copies to the keys that need them. Any other key is shuffled once, whole, and has no seeds.
     """
+    groups = ["_block", *keys]
     rows = each_row = rows.withColumn("_block", floor_to(F.col(order[0]), block))
     if copies:
         each_row = rows.withColumn(copies, F.lit(1))
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    if is_hot is not None:
+        hot, quiet = rows.where(is_hot), each_row.where(~is_hot).withColumn("_block", F.lit(0))
+        each_row = materialize(spread_by(hot, *hot.drop(copies).columns)) if copies else hot
+        rows = each_row.unionByName(quiet)
+        # A sort is fastest if its first column tells most rows apart.
+        groups = [*keys, "_block"]
 
     results = {}
     for name, (combine, _, frame) in measures.items():
-        in_block = _frame(["_block", *keys], order, frame == "onwards", own=frame != "before")
+        in_block = _frame(groups, order, frame == "onwards", own=frame != "before")
         results[name] = (F.first if frame == "all" else combine)(F.col(name)).over(in_block)
-    return (
-        rows.withColumns({name: measure.value for name, measure in measures.items()})
-        .unionByName(_seeds(each_row, keys, order[0], measures), allowMissingColumns=True)
-        .withColumns(results)
-        .where(F.col(order[0]).isNotNull())
-        .drop("_block")
-    )
+    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    seeded = rows.unionByName(_seeds(each_row, keys, order[0], measures), allowMissingColumns=True)
+    if is_hot is not None:
+        seeded = spread_by(seeded, *groups)
+    return seeded.withColumns(results).where(F.col(order[0]).isNotNull()).drop("_block")
 
 
 def with_trailing_sum(

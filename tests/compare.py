@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +45,14 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _tuples(connect(data_dir).sql(sql).to_arrow_table())
 
 
+def rows_shuffled(result: DataFrame) -> float:
+    """Compute a result, and add up the rows of its plan's shuffles, each to three digits."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
