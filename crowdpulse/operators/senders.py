Debounce ordinary senders in one pass in cooldown_filter

Symptom: cooldown_filter shuffled 511 MB for 0.05 GB of input.
Evidence: Every reaction was shuffled four times (100, 126, 120 and 154 MB): merged by instant and dealt into blocks, once for the blocks' shortcuts and again for the result.
Fix: Count the senders first and cut only the large ones into blocks, merging their instants once. All others are shuffled once by sender and filtered in a single pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 683 s, shuffle 5.71 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.70 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 50 MB; at 6 GB of input CPU 4188 -> 1971 s, shuffle 35.73 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 4.24 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 671 -> 134 MB; with hot keys, at 1 GB of input CPU 815 -> 690 s, shuffle 5.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.69 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -1,7 +1,7 @@
 """Who sends reactions, how fast, and whether they come back.
 
 Ids are compared exactly. A shared id such as `guest` can hold a large part of all rows, so nothing
-here puts a sender's reactions in one task.
+here puts such a sender's reactions in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from crowdpulse.functions.times import SECOND, elapsed, mean_seconds, utc_date
 from crowdpulse.operators.emojis import in_palette
 from crowdpulse.operators.events import require_user, with_values
 from crowdpulse.primitives.debounce import debounce
-from crowdpulse.primitives.joins import lookup_join
+from crowdpulse.primitives.joins import has_hot_key, lookup_join
 from crowdpulse.primitives.ranking import exact_percentile, most_frequent, top_rows
 from crowdpulse.primitives.running import Running, with_running, with_trailing_sum
 
@@ -117,12 +117,14 @@ def cooldown_filter(reactions: DataFrame, cooldown: int = SECOND) -> DataFrame:
 
     Dropped rows do not restart the wait. Of the rows of one instant the lowest emoji goes first.
     """
-    instants = (
-        with_values(reactions, "user_id")
-        .groupBy(F.unix_micros("received_at").alias("at"), "user_id")
-        .agg(F.min("emoji_type").alias("emoji_type"), F.count("*").alias("weight"))
+    clicks = with_values(reactions, "user_id").select(
+        F.unix_micros("received_at").alias("at"),
+        F.lit(1).cast("long").alias("weight"),
+        "user_id",
+        "emoji_type",
     )
-    return debounce(instants, "user_id", cooldown).select(
+    is_hot = has_hot_key(clicks, "user_id")
+    return debounce(clicks, "user_id", cooldown, tie="emoji_type", is_hot=is_hot).select(
         "user_id",
         F.timestamp_micros("at").alias("received_at"),
         "emoji_type",

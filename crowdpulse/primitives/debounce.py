@@ -10,6 +10,8 @@ true entry, every block then finds its kept rows on its own.
 
 A step of a chain has an `entry`, the latest time at which it can be taken, and an `exit`, the last
 instant kept once it is taken. For an input row both are its instant.
+
+Only a hot key needs all that. Any other key is a single block, which one pass solves.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import floor_to
+from crowdpulse.primitives.joins import spread_by
 from crowdpulse.session import materialize
 
 # Block widths in cooldowns, from the blocks of input rows to the widest blocks of shortcuts.
@@ -35,6 +38,8 @@ def _follow_chains(steps: DataFrame, key: str, cooldown: int, shortcuts_of: int
     Returns the steps taken, each with the `weight` of those it skipped added to its own. Given the
     block width as `shortcuts_of`, returns the blocks' shortcuts instead. The helpers are nested so
     that they travel with the task, and executors need not have this package installed.
+
+    The steps of a key and block must lie together in one partition, in the order of their `entry`.
     """
 
     def block_starts(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -55,10 +60,11 @@ def _follow_chains(steps: DataFrame, key: str, cooldown: int, shortcuts_of: int
 
     def successors(table: pa.Table, starts: np.ndarray) -> np.ndarray:
         """Each step's next step in its block, or -1. One search covers all blocks, end to end."""
-        entry, ready = table["entry"].to_numpy(), table["exit"].to_numpy() + cooldown
+        times = table["entry"].combine_chunks().to_numpy()
+        # Ranks stand in for the times, since many long blocks end to end would overflow.
+        entry, ready = np.searchsorted(np.sort(times), [times, table["exit"].to_numpy() + cooldown])
         sizes = np.diff(starts, append=len(entry))
-        lengths = np.maximum.reduceat(ready, starts) - entry[starts]
-        moved = np.repeat(np.cumsum(lengths) - lengths - entry[starts], sizes)
+        moved = np.repeat(starts * len(entry), sizes)
         following = np.searchsorted(entry + moved, ready + moved)
         return np.where(following < np.repeat(starts + sizes, sizes), following, -1)
 
@@ -97,47 +103,89 @@ def _follow_chains(steps: DataFrame, key: str, cooldown: int, shortcuts_of: int
         merges = np.roll(after_early, -1) & (np.roll(exits, -1) == exits)
         return replaced(table, "exit", exits).filter(useful & ~merges)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_steps_taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """However long a block is, the next batch needs only the last step taken."""
+        last = []
+        for batch in batches:
+            taken = steps_taken(pa.Table.from_batches([*last, batch]))
+            yield from taken[:-1].to_batches()
+            last = taken[-1:].to_batches()
+        yield from last
+
+    def all_shortcuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
-            yield from (shortcuts if shortcuts_of else steps_taken)(table).to_batches()
+            yield from shortcuts(table).to_batches()
 
-    ordered = steps.repartition(key, "block").sortWithinPartitions("block", key, "entry")
-    return ordered.mapInArrow(solve, steps.schema)
+    return steps.mapInArrow(all_shortcuts if shortcuts_of else all_steps_taken, steps.schema)
 
 
-def _chain(steps: DataFrame, key: str, cooldown: int, widths: Sequence[int]) -> DataFrame:
+def _chain(
+    steps: DataFrame, key: str, cooldown: int, widths: Sequence[int], are_few: bool = False
+) -> DataFrame:
+    def by_block(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(key, "block") if are_few else spread_by(rows, key, "block")
+        return dealt.sortWithinPartitions("block", key, "entry")
+
     if not widths:
         whole = steps.withColumn("block", F.lit(0).cast("long"))
-        return _follow_chains(whole, key, cooldown).drop("block")
+        return _follow_chains(by_block(whole), key, cooldown).drop("block")
 
     width = widths[0]
     home = floor_to(F.col("entry"), width)
     bare = steps.select(key, "entry", "exit", "weight", home.alias("block"))
-    shortcuts = materialize(_follow_chains(bare, key, cooldown, shortcuts_of=width))
+    shortcuts = materialize(_follow_chains(by_block(bare), key, cooldown, shortcuts_of=width))
 
     # A wait that runs on into the next block becomes that block's first step.
     wait_ends_in = floor_to(F.col("exit") + cooldown, width)
     waits = (
-        _chain(shortcuts, key, cooldown, widths[1:])
+        _chain(shortcuts, key, cooldown, widths[1:], are_few=True)
         .where(wait_ends_in > F.col("exit"))
         .withColumns({"entry": F.col("exit"), "block": wait_ends_in})
     )
     # A block also sees the opening of the next one, so that its last kept row gets its full weight.
     seen_in = F.array_distinct(F.array(home, floor_to(F.col("entry") - cooldown, width)))
     blocks = steps.withColumn("block", F.explode(seen_in))
-    taken = _follow_chains(blocks.unionByName(waits, allowMissingColumns=True), key, cooldown)
+    blocks = blocks.unionByName(waits, allowMissingColumns=True)
+    taken = _follow_chains(by_block(blocks), key, cooldown)
     return taken.where(F.col("block") == home).drop("block")
 
 
 def debounce(
-    instants: DataFrame, key: str, cooldown: int, block_factors: Sequence[int] = BLOCK_FACTORS
+    instants: DataFrame,
+    key: str,
+    cooldown: int,
+    block_factors: Sequence[int] = BLOCK_FACTORS,
+    tie: str | None = None,
+    is_hot: Column | None = None,
 ) -> DataFrame:
-    """Filter rows that are unique in a non-null `key` and `at`, and carry a `weight`.
+    """Filter rows that have a non-null `key` and `at`, and carry a `weight`.
 
     Keeps a key's first row, then each row that is at least `cooldown` after the last kept one. A
     kept row's weight grows by that of the rows dropped after it. Other columns pass through. Each
     block factor must divide the next.
+
+    Rows may share a key and instant only if `tie` names the one column that orders them, nulls
+    last. `is_hot`, a condition on the key such as `has_hot_key` gives, says which keys to cut into
+    blocks; by default all are. The others are shuffled once.
     """
-    steps = instants.withColumnRenamed("at", "entry").withColumn("exit", F.col("entry"))
-    kept = _chain(steps, key, cooldown, [cooldown * factor for factor in block_factors])
-    return kept.drop("exit").withColumnRenamed("entry", "at")
+    if cooldown <= 0:
+        raise ValueError("The cooldown must be positive.")
+    is_hot = F.lit(True) if is_hot is None else is_hot
+    rows = instants.withColumnRenamed("at", "entry")
+    hot, order = rows.where(is_hot), [key, "entry"]
+    if tie:
+        instant = hot.drop(tie, "weight").columns
+        firsts = hot.groupBy(instant).agg(F.min(tie).alias(tie), F.sum("weight").alias("weight"))
+        hot = materialize(spread_by(firsts, *instant))
+        order.append(F.asc_nulls_last(tie))
+
+    quiet = spread_by(rows.where(~is_hot), key).sortWithinPartitions(order)
+    whole = quiet.withColumns({"exit": F.col("entry"), "block": F.lit(0)})
+    widths = [cooldown * factor for factor in block_factors]
+    return (
+        _follow_chains(whole, key, cooldown)
+        .drop("block")
+        .unionByName(_chain(hot.withColumn("exit", F.col("entry")), key, cooldown, widths))
+        .drop("exit")
+        .withColumnRenamed("entry", "at")
+    )

@@ -1,12 +1,16 @@
 """Ordinary keys take the short way and hot keys are split, with the same results either way."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.times import SECOND
 from crowdpulse.operators.delivery import counts_by_sender_cluster
+from crowdpulse.operators.senders import cooldown_filter
 from crowdpulse.plans.delivery import REACTIONS_BY_SENDER_CLUSTER_SQL, reactions_by_sender_cluster
 from crowdpulse.primitives import joins
+from crowdpulse.primitives.debounce import debounce
 from crowdpulse.primitives.intervals import newest_live
 from crowdpulse.primitives.running import Running, with_running
 from tests.compare import assert_matches_sql, assert_rows, rows_of, rows_shuffled
@@ -91,3 +95,45 @@ def test_counts_by_cluster_without_connections_or_senders(spark, copies):
         frame(spark, "fanout_clusters", CLUSTERS),
     )
     assert_rows(counts, [(None, None, at(0), copies)] if copies else [])
+
+
+def test_the_cooldown_shuffles_an_ordinary_senders_reactions_once(spark):
+    assert rows_shuffled(cooldown_filter(_ordinary_reactions(spark, 5_000))) == 5_000
+
+
+@pytest.mark.parametrize("few_rows", [0, 300, 10_000], ids=["all hot", "one hot", "none hot"])
+def test_cooldown_with_ties_copies_and_nulls(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(joins, "_FEW_ROWS", few_rows)
+    draw = random.Random(4)
+    users, emojis = ["guest"] * 4 + ["ann", "Ann", "", None], ["ｚ", "🌟", "", None]
+    rows = [
+        (draw.choice(users), draw.choice(emojis), None, at(100 + draw.randrange(240) / 4))
+        for _ in range(900)
+    ]
+    rows += rows[:200]
+    named = (row for row in rows if row[0] is not None)
+    kept = []
+    for user, emoji, _, time in sorted(named, key=lambda r: (r[0], r[3], r[1] is None, r[1] or "")):
+        if kept and kept[-1][0] == user and (time - kept[-1][1]).total_seconds() < 1:
+            kept[-1][3] += 1
+        else:
+            kept.append([user, time, emoji, 0])
+    assert_rows(cooldown_filter(frame(spark, "reactions", rows)), kept)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "👍", None, at(0))]])
+def test_cooldown_without_senders(spark, rows):
+    assert_rows(cooldown_filter(frame(spark, "reactions", rows)), [])
+
+
+def test_a_cooldown_of_zero_is_refused(spark):
+    with pytest.raises(ValueError, match="positive"):
+        cooldown_filter(_ordinary_reactions(spark, 1), cooldown=0)
+
+
+def test_debounce_of_many_keys_that_each_span_centuries(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    rows = [(key, time, 1) for key in range(1_000) for time in (0, 9, 2**57, 2**57 + 9)]
+    table = spark.createDataFrame(rows, "key long, at long, weight long")
+    expected = [(key, time, 2) for key in range(1_000) for time in (0, 2**57)]
+    assert_rows(debounce(table, "key", 10, is_hot=F.lit(False)), expected)
