Pass over each batch less often in stream_publish_latency

Symptom: stream_publish_latency scanned every batch six times and its waiting rows five times.
Evidence: 12 scans of the cached batches and 31 stages. One pass only looked for the earliest request, and the requests were read again to join them with their own answers.
Fix: Learn all that matching needs in the pass that finds the streams' progress. Requests then carry their id through one window; only a batch with a much-repeated event still merges and joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 970 s, shuffle 4.18 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 8.96 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4454 -> 4015 s, shuffle 25.23 -> 8.74 GB, spill 2.56 -> 0.00 GB, read 76.10 -> 53.70 GB, longest task 62 -> 77 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 901 -> 1004 s, shuffle 4.18 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 8.96 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -135,12 +135,15 @@ def _requests_and_records(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seen.where(F.col("request_id").isNotNull()), seen.where(F.col("request_id").isNull())
 
 
-def publish_latency(seen: DataFrame, deadline: int = PUBLISH_DEADLINE) -> DataFrame:
+def publish_latency(
+    seen: DataFrame, deadline: int = PUBLISH_DEADLINE, skewed: bool = True
+) -> DataFrame:
     """For each request among `sightings`: its `matches` within the deadline, and `latency_us`.
 
     A much-retried event has many requests and many records, so they are counted, not joined.
+    Where there is no such event, `skewed=False` gives the same result for less work.
     """
-    return with_events_ahead(*_requests_and_records(seen), ["event"], deadline).select(
+    return with_events_ahead(*_requests_and_records(seen), ["event"], deadline, skewed).select(
         "request_id",
         F.col("events").alias("matches"),
         (F.col("first_at") - F.col("at")).alias("latency_us"),

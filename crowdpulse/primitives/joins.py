@@ -91,6 +91,15 @@ def has_hot_key(rows: DataFrame, key: str) -> Column:
     return key_hash.isin([one for one in sorted(largest) if largest[one] * most > total])
 
 
+def any_hot_key(key: str) -> Column:
+    """An aggregate that can share a pass with others: whether some key has more than a few rows.
+
+    Its sketch has a fixed size, and may overlook a key with under a two-thousandth of the rows.
+    """
+    commonest = F.get(F.call_function("approx_top_k", F.xxhash64(key), F.lit(1)), 0)
+    return F.zeroifnull(commonest["count"]) > _FEW_ROWS
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Splits the hot keys of a join over several tasks; join on the key and `_lane`.

@@ -215,17 +215,9 @@ def with_events_within(spans: DataFrame, events: DataFrame, keys: Sequence[str]
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_events_ahead(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int
-) -> DataFrame:
-    """Add the number of `events` from a probe's `at` to `reach` later, inclusive, and `first_at`.
-
-    Cheaper than `with_events_within`: as the reach is fixed, a block of time needs no summaries of
-    the others, only a copy of the events just behind its end.
-    """
-    probes = _salted(probes)
-    place = [*keys, "at", "_salt"]
-    at, is_event = F.col("at"), F.isnull("_salt")
+def _looked_ahead(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Answer the probes in one shuffle. A row stands for so many `_events`; a probe has null."""
+    at, is_event = F.col("at"), F.isnotnull("_events")
     block = 10 * reach
     earliest_asker = F.when(is_event, at - reach).otherwise(at)
     needed_in = F.array_distinct(F.array(floor_to(at, block), floor_to(earliest_asker, block)))
@@ -233,19 +225,44 @@ def with_events_ahead(
     newest_first = Window.partitionBy("_block", *keys).orderBy(-at)
     onwards = newest_first.rangeBetween(Window.unboundedPreceding, 0)
     beyond = newest_first.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    total = F.sum(F.when(is_event, F.col("count")).otherwise(0))
-    inside = total.over(onwards) - F.zeroifnull(total.over(beyond))
-    answers = (
-        events.select(*keys, "at")
-        .unionByName(probes.select(*place), allowMissingColumns=True)
-        .groupBy(*place)
-        .count()
-        .withColumn("_block", F.explode(needed_in))
+    total = F.sum("_events")
+    inside = F.zeroifnull(total.over(onwards)) - F.zeroifnull(total.over(beyond))
+    return (
+        rows.withColumn("_block", F.explode(needed_in))
         .withColumns({"events": inside, "first_at": F.min(F.when(is_event, at)).over(onwards)})
         .where(~is_event)
-        .select(*place, "events", F.when(F.col("events") > 0, F.col("first_at")).alias("first_at"))
+        .withColumn("first_at", F.when(F.col("events") > 0, F.col("first_at")))
+        .drop("_block", "_events")
+    )
+
+
+def with_events_ahead(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int, skewed: bool = True
+) -> DataFrame:
+    """Add the number of `events` from a probe's `at` to `reach` later, inclusive, and `first_at`.
+
+    Cheaper than `with_events_within`: as the reach is fixed, a block of time needs no summaries of
+    the others, only a copy of the events just behind its end.
+
+    If the keys may be `skewed`, the rows of an instant are merged first, and the probes are read
+    again to join them with their answers. Probes with a null key or `at` are left out either way.
+    """
+    instant = [*keys, "at"]
+    events = events.select(instant)
+    if not skewed:
+        probes = probes.select(*instant, *probes.drop(*instant).columns)
+        for name in instant:
+            probes = probes.where(F.isnotnull(name))
+        rows = probes.unionByName(events.withColumn("_events", F.lit(1)), allowMissingColumns=True)
+        return _looked_ahead(rows, keys, reach)
+
+    probes, place = _salted(probes), [*instant, "_salt"]
+    merged = (
+        events.unionByName(probes.select(place), allowMissingColumns=True)
+        .groupBy(place)
+        .agg(F.when(F.isnull("_salt"), F.count("*")).alias("_events"))
     )
-    return probes.join(answers, place).drop("_salt")
+    return probes.join(_looked_ahead(merged, keys, reach), place).drop("_salt")
 
 
 def _look_back(window: WindowSpec, k: int) -> Column:

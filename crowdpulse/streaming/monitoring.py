@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.functions.scaling import SCALE_THRESHOLD
-from crowdpulse.functions.times import SECOND, bucket_start
+from crowdpulse.functions.times import FOREVER, SECOND, bucket_start
 from crowdpulse.operators.counting import ALLOWED_LATENESS, event_minute
 from crowdpulse.operators.events import with_values
 from crowdpulse.operators.topic import PUBLISH_DEADLINE, publish_latency, sightings
-from crowdpulse.primitives.joins import fits_broadcast
+from crowdpulse.primitives.joins import any_hot_key, fits_broadcast
 from crowdpulse.sources.versioned import VersionedTable
 from crowdpulse.streaming.runtime import Run, cached, progress_marks
 
@@ -46,6 +46,8 @@ def start_publish_latency(
     spark = requests.sparkSession
     settled, carried = _latency_tables(spark, output)
     at, is_request = F.col("at"), F.col("request_id").isNotNull()
+    first_new_request = F.min(F.when(is_request & F.isnull("is_stored"), at))
+    measures = F.coalesce(first_new_request, F.lit(FOREVER)), any_hot_key("event")
 
     def is_needed(request_mark: int, record_mark: int) -> Column:
         return at >= min(request_mark, record_mark - PUBLISH_DEADLINE)
@@ -53,14 +55,18 @@ def start_publish_latency(
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             stored = carried.read(before=batch_id).drop("due")
-            before, after = progress_marks(stored, batch, is_request, lateness)
+            before, after, earliest, skewed = progress_marks(
+                stored, batch, is_request, lateness, *measures
+            )
             was_due, due = (marks[1] - PUBLISH_DEADLINE for marks in (before, after))
             unsettled = stored.where(is_needed(*before) & (~is_request | (at >= was_due)))
             seen = unsettled.unionByName(batch).where(~is_request | (at < due))
             # However many records wait for a quiet request stream, only those in reach are read.
-            earliest = seen.agg(F.min(F.when(is_request, at))).first()[0]
-            in_reach = at.between(F.lit(earliest).cast("long"), due + PUBLISH_DEADLINE)
-            settled.write(publish_latency(seen.where(in_reach)), batch_id)
+            has_waiting_request = before[0] > -FOREVER and before[0] + lateness >= was_due
+            if has_waiting_request:
+                earliest = min(earliest, was_due)
+            in_reach = at.between(earliest, due + PUBLISH_DEADLINE)
+            settled.write(publish_latency(seen.where(in_reach), skewed=skewed), batch_id)
             kept = batch.where(is_needed(*after)).withColumn("due", F.lit(due))
             carried.write(kept, batch_id, retain=is_needed(*before))
 

@@ -166,12 +166,13 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
 
 
 def progress_marks(
-    stored: DataFrame, batch: DataFrame, is_first: Column, lateness: int
-) -> tuple[tuple[int, int], tuple[int, int]]:
+    stored: DataFrame, batch: DataFrame, is_first: Column, lateness: int, *also: Column
+) -> tuple:
     """The times before which each of two streams has delivered all: without a batch, and with it.
 
     Rows have their time in `at`, and `is_first` tells the streams apart. `stored` must still hold
-    the newest row of each stream.
+    the newest row of each stream. The two pairs of times are followed by the value of each
+    aggregate in `also`, from the same pass. It sees all rows, with `is_stored` null for the batch.
     """
     rows = stored.withColumn("is_stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)
     newest = (
@@ -179,5 +180,6 @@ def progress_marks(
         for included in (F.col("is_stored"), F.lit(True))
         for side in (is_first, ~is_first)
     )
-    marks = [-FOREVER if at is None else at - lateness for at in rows.agg(*newest).first()]
-    return tuple(marks[:2]), tuple(marks[2:])
+    found = rows.agg(*newest, *also).first()
+    marks = [-FOREVER if at is None else at - lateness for at in found[:4]]
+    return tuple(marks[:2]), tuple(marks[2:]), *found[4:]

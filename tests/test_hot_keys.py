@@ -13,6 +13,7 @@ from crowdpulse.primitives import joins
 from crowdpulse.primitives.debounce import debounce
 from crowdpulse.primitives.intervals import newest_live
 from crowdpulse.primitives.running import Running, with_running
+from crowdpulse.primitives.timeline import with_events_ahead
 from tests.compare import assert_matches_sql, assert_rows, rows_of, rows_shuffled
 from tests.tables import CLUSTERS, at, frame
 
@@ -137,3 +138,29 @@ def test_debounce_of_many_keys_that_each_span_centuries(spark, settings):
     table = spark.createDataFrame(rows, "key long, at long, weight long")
     expected = [(key, time, 2) for key in range(1_000) for time in (0, 2**57)]
     assert_rows(debounce(table, "key", 10, is_hot=F.lit(False)), expected)
+
+
+@pytest.mark.parametrize(("rows", "shared"), [(0, 0), (60_000, 500), (60_000, 12_000)])
+def test_a_sketch_tells_whether_any_key_is_hot(spark, rows, shared):
+    table = spark.range(rows).select(F.greatest("id", F.lit(shared)).alias("key"))
+    assert table.agg(joins.any_hot_key("key")).first()[0] is (shared > 10_000)
+
+
+@pytest.mark.parametrize("skewed", [False, True])
+def test_events_ahead_with_copies_and_nulls(spark, skewed):
+    draw = random.Random(6)
+    times = [None, *range(-40, 40)]
+    instants = [(draw.choice(["a", "a", "", None]), draw.choice(times)) for _ in range(300)]
+    probes, events = [(n % 5, *one) for n, one in enumerate(instants[:150])] * 2, instants[150:]
+    result = with_events_ahead(
+        spark.createDataFrame(probes, "id long, key string, at long"),
+        spark.createDataFrame(events, "key string, at long"),
+        ["key"],
+        3,
+        skewed,
+    )
+    expected = []
+    for number, key, time in (probe for probe in probes if None not in probe):
+        ahead = [t for k, t in events if k == key and t in range(time, time + 4)]
+        expected.append((key, time, number, len(ahead), min(ahead, default=None)))
+    assert_rows(result, expected)

@@ -12,6 +12,7 @@ from crowdpulse.jobs import subscriptions
 from crowdpulse.operators.topic import offset_gaps
 from crowdpulse.plans import streams
 from crowdpulse.plans.ingest import VALIDATE_SUBMISSIONS_SQL
+from crowdpulse.primitives import joins
 from crowdpulse.sources.tables import SCHEMAS, read_table, read_tables, stream_parquet
 from crowdpulse.sources.topics import FolderBroker
 from crowdpulse.streaming import (
@@ -341,6 +342,30 @@ def test_a_slightly_late_record_still_matches_its_request(spark, job):
     assert_rows(monitoring.read_publish_latency(spark, job.output), [(1, 1, 45_000_000)])
 
 
+@pytest.mark.parametrize("few_rows", [0, 10_000], ids=["hot event", "no hot event"])
+def test_latency_of_waiting_and_late_requests(spark, job, monkeypatch, few_rows):
+    monkeypatch.setattr(joins, "_FEW_ROWS", few_rows)
+    start = partial(monitoring.start_publish_latency, output=job.output)
+    own, other = event("ann", "👍", 0), event("bob", "👍", 0)
+    # The first batch settles all requests before second 0, so these two only just go on waiting.
+    requests = [(1, at(0), own), (2, at(0), own), (3, at(0), None)]
+    job.feed(start, submissions=requests, topic_records=[record(0, own, 0), record(1, other, 120)])
+    job.feed(start, submissions=[], topic_records=[record(2, other, 900)])
+    job.feed(start, submissions=[(4, at(100), other), (5, at(200), other)], topic_records=[])
+    expected = [(1, 1, 0), (2, 1, 0), (4, 1, 20_000_000), (5, 0, None)]
+    assert_rows(monitoring.read_publish_latency(spark, job.output), expected)
+
+
+def test_a_latency_batch_is_measured_once_and_matched_in_one_shuffle(spark, job):
+    start = partial(monitoring.start_publish_latency, output=job.output)
+    own = event("ann", "👍", 0)
+    records = [record(0, own, 1), record(1, own, 900)]
+    query = job.feed(start, submissions=[(1, at(0), own)], topic_records=records)
+    # One job to cache the batch, two to measure it, two to match it and one to store what waits.
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 6
+    assert_rows(monitoring.read_publish_latency(spark, job.output), [(1, 1, 1_000_000)])
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, job):
     before = spark.conf.getAll
     job.feed(partial(first_seen.start_user_register, output=job.output), feed_requests=[])
